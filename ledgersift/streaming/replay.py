@@ -1,0 +1,65 @@
+"""Running a streaming job over a recording of its input, to backfill its tables or to try a change.
+
+The recorded rows land unchanged in a few deliveries. After each one the job starts from its checkpoint and
+stops again, just as it would on a schedule.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgersift import scratch
+from ledgersift.sources.exports import restore_exports, watch_exports
+from ledgersift.sources.files import Folder
+from ledgersift.streaming.runner import Job, drain, watch_corrections, watch_feed
+
+DELIVERIES = 3
+
+JobBuilder = Callable[[DataFrame], Job]
+
+_DELIVERY = "delivery"
+
+
+def replay_feed(feed: DataFrame, build_job: JobBuilder, deliveries: int = DELIVERIES) -> None:
+    """Deliver a recorded feed in the order of arrival."""
+    _deliver(feed.sparkSession, _stage_in_order(feed, "arrival_step", deliveries), watch_feed, build_job)
+
+
+def replay_corrections(corrections: DataFrame, build_job: JobBuilder, deliveries: int = DELIVERIES) -> None:
+    """Deliver recorded corrections in the order in which they were issued."""
+    folder = _stage_in_order(corrections, "change_id", deliveries)
+    _deliver(corrections.sparkSession, folder, watch_corrections, build_job)
+
+
+def replay_exports(archive: DataFrame, build_job: JobBuilder, deliveries: int = DELIVERIES) -> None:
+    """Deliver archived exports as CSV files, each one whole, in no particular order."""
+    folder = _new_folder(archive.sparkSession)
+    delivery = F.pmod(F.xxhash64("file_name"), F.lit(deliveries))
+    restore_exports(archive.withColumn(_DELIVERY, delivery), folder.path("staged"), _DELIVERY)
+    _deliver(archive.sparkSession, folder, watch_exports, build_job)
+
+
+def _new_folder(spark: SparkSession) -> Folder:
+    return Folder(spark, scratch.new_folder(spark, "replay"))
+
+
+def _stage_in_order(rows: DataFrame, column: str, deliveries: int) -> Folder:
+    folder = _new_folder(rows.sparkSession)
+    starts = rows.approxQuantile(column, [number / deliveries for number in range(deliveries)], 0.01)
+    delivery = sum(((F.col(column) > start).cast("int") for start in starts[1:]), F.lit(0))
+    rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(folder.path("staged"))
+    return folder
+
+
+def _deliver(
+    spark: SparkSession, folder: Folder, watch: Callable[[SparkSession, str], DataFrame], build_job: JobBuilder
+) -> None:
+    folder.make_folder("landed")
+    job = build_job(watch(spark, folder.path("landed")))
+    staged = [name for name in folder.children("staged") if name.startswith(f"{_DELIVERY}=")]
+    for name in sorted(staged, key=lambda name: int(name.partition("=")[2])):
+        folder.rename(f"staged/{name}", f"landed/{name}")
+        drain(job)
