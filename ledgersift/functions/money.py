@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
-MONEY = "decimal(38,2)"
+from ledgersift.schemas import MONEY
 
 # A double holds 15 decimal digits faithfully, two of which are the cents.
 _CENT_PRECISE_BELOW = 1e13

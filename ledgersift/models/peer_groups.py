@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ def train(warehouse: Warehouse, accounts: DataFrame, groups: int = GROUPS, seed:
     scales = [1 / spread if (spread or 0) > _NO_SPREAD else 0.0 for spread in spreads]
     centres = [[0.0] * len(MEASURES)]
     if any(scales):
-        points = accounts.select(F.array(*_standardised(means, scales)).alias("features"))
+        points = accounts.select(array_to_vector(F.array(*_standardised(means, scales))).alias("features"))
         model = KMeans(k=groups, seed=seed, maxIter=100, tol=0.01).fit(points)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
     learned = {"means": F.lit(means), "scales": F.lit(scales), "centres": F.lit(centres)}

@@ -104,7 +104,8 @@ def _is_rejected() -> Column:
 
 
 def _rejection_columns() -> list[Column | str]:
-    return ["file_name", "line_no", F.col("fate").alias("reason"), "bad_column", "line_text"]
+    bad_column = F.when(F.col("fate") == BAD_NUMBER, F.col("bad_column")).alias("bad_column")
+    return ["file_name", "line_no", F.col("fate").alias("reason"), bad_column, "line_text"]
 
 
 def _archive_layouts(archive: DataFrame) -> Lookup:

@@ -54,3 +54,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, rank: str) -
     shifts = slices.select(*slice_key, (last_number - F.col("last_place")).alias("_shift"))
     numbered = lookup_join(placed, shifts, slice_key, match_nulls=True)
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(rank))
+
+
+def _first_rows(rows: DataFrame, keys: Order, order: Order, limit: int, rank: str) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, position).where(F.col(rank) <= limit)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.operators.joins import Lookup
 from ledgersift.settings import STEPS_PER_DAY
-from ledgersift.sources.warehouse import Days, Table, Update, Written
+from ledgersift.sources.warehouse import Days, Snapshot, Table, Update, Written
 
 
 class KeyedRows(Lookup):
@@ -34,10 +34,12 @@ def days_in(aggregate: list[Row]) -> set[int | None]:
 def unseen_rows(update: Update, table: Table, rows: DataFrame, key: str = "tx_rowid") -> DataFrame:
     """Return once each row whose key the table lacks. Rows with equal keys must be copies of each other."""
     distinct = rows.dropDuplicates([key])
-    if update.revision(table) is None:
+    if not update.days(table):
         return distinct
-    delivered = KeyedRows(distinct, table, [key])
-    return delivered.missing_from(update.read(table, delivered.days))
+    delivered = Lookup(distinct, [key], days=days_of(table), lowest=F.min(key), highest=F.max(key))
+    stored = update.read(table, days_in(delivered.metrics["days"]))
+    in_range = F.col(key).between(delivered.metrics["lowest"], delivered.metrics["highest"])
+    return delivered.missing_from(stored.where(in_range))
 
 
 def append_unseen(update: Update, table: Table, rows: DataFrame, key: str = "tx_rowid") -> Written:
@@ -47,7 +49,6 @@ def append_unseen(update: Update, table: Table, rows: DataFrame, key: str = "tx_
 
 def exchange_rows(update: Update, table: Table, stale: KeyedRows, fresh: DataFrame) -> Days:
     """Take the rows with the keys of ``stale`` out of the table and put ``fresh`` in. Returns the days touched."""
-    update.create_if_missing(table, fresh.schema)
     kept = stale.join(update.read(table, stale.days), "left_anti")
     return stale.days | update.append(table, kept.unionByName(fresh), dropping_days=stale.days).days
 
@@ -55,10 +56,13 @@ def exchange_rows(update: Update, table: Table, stale: KeyedRows, fresh: DataFra
 def upsert(update: Update, table: Table, rows: DataFrame, keys: Sequence[str]) -> Days:
     """Add rows, replacing those with the same keys, nulls included. The keys must decide a row's day."""
     changed = KeyedRows(rows, table, keys, match_nulls=True)
-    if not changed.row_count:
-        update.create_if_missing(table, rows.schema)
-        return set()
-    return exchange_rows(update, table, changed, changed.rows)
+    return exchange_rows(update, table, changed, changed.rows) if changed.row_count else set()
+
+
+def read_steps(snapshot: Snapshot, table: Table, first: float, last: float) -> DataFrame:
+    """Read the days of a table that can hold the steps from ``first`` to ``last``."""
+    dated = snapshot.days(table) - {None}
+    return snapshot.read(table, {day for day in dated if first - STEPS_PER_DAY < day < last + STEPS_PER_DAY})
 
 
 def linked_days(days: Days | None, window_steps: int) -> Days | None:

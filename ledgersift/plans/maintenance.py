@@ -60,7 +60,7 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame, settings: Ru
         stored_ids = update.read(tables.TRANSACTIONS).select("tx_rowid", "step")
         stale = KeyedRows(accepted.select("change_kind").join(stored_ids), tables.TRANSACTIONS, ["tx_rowid"])
         days = exchange_rows(update, tables.TRANSACTIONS, stale, stages.as_stored(changes.upserted_rows(accepted.rows)))
-        if days and update.revision(tables.ENRICHED_QUEUE):
+        if days and update.has(tables.ENRICHED_QUEUE):
             _refresh_velocity_alerts(update, days, settings)
             stages.store_signals(update, update.read(tables.TRANSACTIONS, days), settings, days)
             stages.refresh_queue(update, days, settings)
@@ -78,7 +78,7 @@ def accept_changes(update: Update, corrections: DataFrame, ledger: Table) -> Loo
     """
     append_unseen(update, tables.INVALID_CHANGES, corrections.where(~changes.is_valid_change()), "change_id")
     latest = changes.latest_changes(corrections)
-    if update.revision(ledger):
+    if update.days(ledger):
         offered = Lookup(latest, ["tx_rowid"])
         applied = offered.narrow(update.read(ledger)).groupBy("tx_rowid").agg(F.max("change_id").alias("applied_id"))
         is_newer = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
@@ -91,7 +91,7 @@ def accept_changes(update: Update, corrections: DataFrame, ledger: Table) -> Loo
 def _known_ids(update: Update) -> DataFrame:
     """A transaction that a correction deleted stays known, so that a late delivery cannot bring it back."""
     ids = update.read(tables.TRANSACTIONS).select("tx_rowid")
-    if update.revision(tables.APPLIED_CHANGES):
+    if update.days(tables.APPLIED_CHANGES):
         return ids.union(update.read(tables.APPLIED_CHANGES).select("tx_rowid"))
     return ids
 

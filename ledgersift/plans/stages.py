@@ -19,8 +19,6 @@ from ledgersift.sources.warehouse import Days, Update
 
 Counts = dict[str, int]
 
-_BOOKKEEPING_COLUMNS = {"extra_columns": "map<string,string>", "last_change_id": "long"}
-
 
 class DuplicateCaseError(RuntimeError):
     """The enriched queue would hold a case twice, so it was not published."""
@@ -28,14 +26,14 @@ class DuplicateCaseError(RuntimeError):
 
 def as_stored(transactions: DataFrame) -> DataFrame:
     """Give transactions the columns of the stored table, with nulls in those that their source lacks."""
-    columns = {field.name: field.dataType for field in schemas.TRANSACTIONS} | _BOOKKEEPING_COLUMNS
-    absent = {name: F.lit(None).cast(kind) for name, kind in columns.items() if name not in transactions.columns}
-    return transactions.withColumns(absent).select(*columns)
+    absent = [field for field in schemas.STORED_TRANSACTIONS if field.name not in transactions.columns]
+    completed = transactions.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+    return completed.select(schemas.STORED_TRANSACTIONS.names)
 
 
 def store_transactions(update: Update, transactions: DataFrame) -> Counts:
     """Replace the transaction table. Corrections that were merged into the old one are forgotten with it."""
-    if update.revision(tables.APPLIED_CHANGES):
+    if update.days(tables.APPLIED_CHANGES):
         update.replace(tables.APPLIED_CHANGES, update.read(tables.APPLIED_CHANGES, days=()))
     return {"tx_rows": update.replace(tables.TRANSACTIONS, as_stored(transactions)).row_count}
 

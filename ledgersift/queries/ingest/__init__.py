@@ -18,7 +18,7 @@ from ledgersift.sources.warehouse import Warehouse
 def load_tx_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable lines of all exports as typed transactions, numbered by file name and line."""
     with Warehouse.in_scratch(spark).update() as update:
-        stages.load_exports(update, _restored_exports(spark, data_dir), allow_empty=True)
+        stages.load_exports(update, restored_exports(spark, data_dir), allow_empty=True)
     return update.read(tables.TRANSACTIONS).select(schemas.TRANSACTIONS.names)
 
 
@@ -26,7 +26,7 @@ def load_tx_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_run_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched queue that a whole run, from the load on, makes of the exports."""
     warehouse = Warehouse.in_scratch(spark)
-    full_run.run_from_exports(warehouse, _restored_exports(spark, data_dir), allow_empty=True)
+    full_run.run_from_exports(warehouse, restored_exports(spark, data_dir), allow_empty=True)
     return warehouse.read(tables.ENRICHED_QUEUE)
 
 
@@ -42,7 +42,8 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.audit_archive(read_export_archive(spark, data_dir))
 
 
-def _restored_exports(spark: SparkSession, data_dir: str) -> str:
+def restored_exports(spark: SparkSession, data_dir: str) -> str:
+    """Return a new folder that holds the archived exports as CSV files."""
     folder = scratch.new_folder(spark, "exports")
     restore_exports(read_export_archive(spark, data_dir), folder)
     return folder

@@ -1,4 +1,4 @@
-"""The streaming jobs, each replayed over its recorded input; the result is the table that the job keeps."""
+"""The streaming jobs, each run until it has caught up with its input; the result is the table that it keeps."""
 
 from __future__ import annotations
 
@@ -6,68 +6,65 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.plans import stages
 from ledgersift.queries import query
+from ledgersift.queries.ingest import restored_exports
 from ledgersift.queries.triage import with_queue
+from ledgersift.settings import STEPS_PER_DAY
 from ledgersift.sources import tables
-from ledgersift.sources.inputs import read_corrections, read_export_archive, read_feed, read_log
+from ledgersift.sources.exports import watch_exports
+from ledgersift.sources.inputs import read_log, watch_corrections, watch_feed
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.streaming import cases, intake, patterns, windows
-from ledgersift.streaming.replay import replay_corrections, replay_exports, replay_feed
+from ledgersift.streaming.runner import drain
 
-# A replay delivers the feed strictly in the order of arrival.
-_REPLAY_DISORDER = 0
+# All files that have landed are taken together, so the watermark cannot pass any of their rows.
+_MAX_DISORDER = STEPS_PER_DAY
 
 
 @query
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the CSV exports, appended as the files land, each file once."""
     warehouse = Warehouse.in_scratch(spark)
-    replay_exports(read_export_archive(spark, data_dir), lambda lines: intake.csv_ingest_job(lines, warehouse))
-    return warehouse.read(intake.LANDED_TRANSACTIONS).drop("extra_columns")
+    drain(intake.csv_ingest_job(watch_exports(spark, restored_exports(spark, data_dir)), warehouse))
+    return warehouse.read(tables.LANDED_TRANSACTIONS).drop("extra_columns")
 
 
 @query
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, repeats and delays of the feed for each arrival hour."""
     warehouse = Warehouse.in_scratch(spark)
-    replay_feed(read_feed(spark, data_dir), lambda feed: intake.feed_health_job(feed, warehouse))
-    return warehouse.read(intake.FEED_HEALTH)
+    drain(intake.feed_health_job(watch_feed(spark, data_dir), warehouse))
+    return warehouse.read(tables.FEED_HEALTH)
 
 
 @query
 def stream_balance_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's balance signals, each once however often it was delivered."""
     warehouse = Warehouse.in_scratch(spark)
-    replay_feed(read_feed(spark, data_dir), lambda feed: cases.balance_signals_job(feed, warehouse))
-    return warehouse.read(cases.LIVE_SIGNALS)
+    drain(cases.balance_signals_job(watch_feed(spark, data_dir), warehouse))
+    return warehouse.read(tables.LIVE_SIGNALS)
 
 
 @query
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Velocity alerts over the feed's rows that are at most a day late."""
     warehouse = Warehouse.in_scratch(spark)
-    replay_feed(
-        read_feed(spark, data_dir),
-        lambda feed: windows.velocity_alerts_job(feed, warehouse, max_disorder=_REPLAY_DISORDER),
-    )
-    return warehouse.read(windows.LIVE_VELOCITY_ALERTS)
+    drain(windows.velocity_alerts_job(watch_feed(spark, data_dir), warehouse, max_disorder=_MAX_DISORDER))
+    return warehouse.read(tables.LIVE_VELOCITY_ALERTS)
 
 
 @query
 def stream_balance_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance cases over the feed's rows that are at most a day late."""
     warehouse = Warehouse.in_scratch(spark)
-    replay_feed(
-        read_feed(spark, data_dir),
-        lambda feed: windows.balance_cases_job(feed, warehouse, max_disorder=_REPLAY_DISORDER),
-    )
-    return warehouse.read(windows.LIVE_CASES)
+    drain(windows.balance_cases_job(watch_feed(spark, data_dir), warehouse, max_disorder=_MAX_DISORDER))
+    return warehouse.read(tables.LIVE_CASES)
 
 
 @query
 def stream_enriched_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched queue of the feed, brought up to date after every micro-batch."""
     warehouse = Warehouse.in_scratch(spark)
-    replay_feed(read_feed(spark, data_dir), lambda feed: cases.enriched_queue_job(feed, warehouse))
+    drain(cases.enriched_queue_job(watch_feed(spark, data_dir), warehouse))
     return warehouse.read(tables.ENRICHED_QUEUE)
 
 
@@ -75,8 +72,8 @@ def stream_enriched_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_case_open_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notice per case of the feed, from the hour in which it first met the rule."""
     warehouse = Warehouse.in_scratch(spark)
-    replay_feed(read_feed(spark, data_dir), lambda feed: cases.case_notices_job(feed, warehouse))
-    return warehouse.read(cases.CASE_NOTICES)
+    drain(cases.case_notices_job(watch_feed(spark, data_dir), warehouse))
+    return warehouse.read(tables.CASE_NOTICES)
 
 
 @query
@@ -86,7 +83,7 @@ def stream_corrected_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     with warehouse.update() as update:
         stages.store_signals(update, read_log(spark, data_dir))
         stages.store_cases(update)
-    replay_corrections(read_corrections(spark, data_dir), lambda stream: cases.corrected_cases_job(stream, warehouse))
+    drain(cases.corrected_cases_job(watch_corrections(spark, data_dir), warehouse))
     return warehouse.read(tables.CASES)
 
 
@@ -94,31 +91,29 @@ def stream_corrected_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_outgoing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of outgoing transactions among the feed's rows that are at most a day late."""
     warehouse = Warehouse.in_scratch(spark)
-    replay_feed(read_feed(spark, data_dir), lambda feed: patterns.outgoing_bursts_job(feed, warehouse))
-    return warehouse.read(patterns.LIVE_BURSTS)
+    drain(patterns.outgoing_bursts_job(watch_feed(spark, data_dir), warehouse))
+    return warehouse.read(tables.LIVE_BURSTS)
 
 
 @query
 def stream_transfer_cash_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdrawals of a large transfer among the feed's rows that are at most a day late."""
     warehouse = Warehouse.in_scratch(spark)
-    replay_feed(read_feed(spark, data_dir), lambda feed: patterns.transfer_cash_out_job(feed, warehouse))
-    return warehouse.read(patterns.LIVE_CASH_OUTS)
+    drain(patterns.transfer_cash_out_job(watch_feed(spark, data_dir), warehouse))
+    return warehouse.read(tables.LIVE_CASH_OUTS)
 
 
 @query
 def stream_counterparty_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's first payments to receivers that the sender never paid in the log."""
-    warehouse, history = Warehouse.in_scratch(spark), read_log(spark, data_dir)
-    replay_feed(
-        read_feed(spark, data_dir), lambda feed: patterns.counterparty_novelty_job(feed, warehouse, history=history)
-    )
-    return warehouse.read(patterns.LIVE_NOVELTY_SIGNALS)
+    warehouse = Warehouse.in_scratch(spark)
+    drain(patterns.counterparty_novelty_job(watch_feed(spark, data_dir), warehouse, history=read_log(spark, data_dir)))
+    return warehouse.read(tables.LIVE_NOVELTY_SIGNALS)
 
 
 @query
 def stream_queued_subject_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's outgoing transactions by accounts that the log's queue held in the week before."""
     warehouse = with_queue(spark, data_dir)
-    replay_feed(read_feed(spark, data_dir), lambda feed: patterns.queued_subject_watch_job(feed, warehouse))
-    return warehouse.read(patterns.WATCH_MATCHES)
+    drain(patterns.queued_subject_watch_job(watch_feed(spark, data_dir), warehouse))
+    return warehouse.read(tables.WATCH_MATCHES)

@@ -1,10 +1,13 @@
-"""Declared schemas of every input. Nothing is inferred, so a dirty file cannot change a column's type."""
+"""The columns of every input and stored table. Nothing is inferred, so a dirty file cannot change a type."""
 
 from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
+    BooleanType,
     DataType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -15,61 +18,178 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-TRANSACTION_FIELDS: dict[str, DataType] = {
-    "step": LongType(),
-    "type": StringType(),
-    "amount": DoubleType(),
-    "nameorig": StringType(),
-    "oldbalanceorg": DoubleType(),
-    "newbalanceorig": DoubleType(),
-    "namedest": StringType(),
-    "oldbalancedest": DoubleType(),
-    "newbalancedest": DoubleType(),
-    "isfraud": IntegerType(),
-    "memo": StringType(),
-}
+INT = IntegerType()
+LONG = LongType()
+DOUBLE = DoubleType()
+TEXT = StringType()
+MONEY = DecimalType(38, 2)
 
 
-def _schema(**columns: DataType) -> StructType:
-    return StructType([StructField(name, data_type) for name, data_type in columns.items()])
+def _schema(*parts: StructType, **columns: DataType) -> StructType:
+    own = [StructField(name, data_type) for name, data_type in columns.items()]
+    return StructType([field for part in (*parts, own) for field in part])
 
 
-TRANSACTIONS = _schema(tx_rowid=LongType(), **TRANSACTION_FIELDS)
+def _only(schema: StructType, *names: str) -> StructType:
+    return StructType([schema[name] for name in names])
 
-FEED = _schema(
-    tx_rowid=LongType(),
-    arrival_step=LongType(),
-    **{name: data_type for name, data_type in TRANSACTION_FIELDS.items() if name != "isfraud"},
-)
 
-CORRECTIONS = _schema(change_id=LongType(), tx_rowid=LongType(), change_kind=StringType(), **TRANSACTION_FIELDS)
+def _without(schema: StructType, *names: str) -> StructType:
+    return StructType([field for field in schema if field.name not in names])
+
 
-EXPORT_LINES = _schema(file_name=StringType(), line_no=LongType(), line_text=StringType())
+# Inputs
 
-LANDED_TRANSACTIONS = _schema(
-    file_name=StringType(), **TRANSACTION_FIELDS, extra_columns=MapType(StringType(), StringType())
+TRANSACTION_FIELDS: dict[str, DataType] = {
+    "step": LONG,
+    "type": TEXT,
+    "amount": DOUBLE,
+    "nameorig": TEXT,
+    "oldbalanceorg": DOUBLE,
+    "newbalanceorig": DOUBLE,
+    "namedest": TEXT,
+    "oldbalancedest": DOUBLE,
+    "newbalancedest": DOUBLE,
+    "isfraud": INT,
+    "memo": TEXT,
+}
+TRANSACTIONS = _schema(tx_rowid=LONG, **TRANSACTION_FIELDS)
+FEED = _without(_schema(tx_rowid=LONG, arrival_step=LONG, **TRANSACTION_FIELDS), "isfraud")
+CORRECTIONS = _schema(change_id=LONG, tx_rowid=LONG, change_kind=TEXT, **TRANSACTION_FIELDS)
+EXPORT_LINES = _schema(file_name=TEXT, line_no=LONG, line_text=TEXT)
+CASE_REQUESTS = _schema(
+    request_id=LONG, requested_at=TimestampType(), investigator=TEXT, subject_text=TEXT, day_text=TEXT
 )
+RULE_SETTINGS = _schema(
+    setting_id=LONG,
+    setting_name=TEXT,
+    outgoing_types=ArrayType(TEXT),
+    velocity_window=INT,
+    velocity_min_tx=INT,
+    drain_ratio=DOUBLE,
+    min_large_amount=DOUBLE,
+    day_steps=INT,
+    top_k=INT,
+)
+
+# The log and its upkeep
 
-REJECTED_LINES = _schema(
-    file_name=StringType(), line_no=LongType(), reason=StringType(), bad_column=StringType(), line_text=StringType()
+STORED_TRANSACTIONS = _schema(TRANSACTIONS, extra_columns=MapType(TEXT, TEXT), last_change_id=LONG)
+LANDED_TRANSACTIONS = _schema(file_name=TEXT, **TRANSACTION_FIELDS, extra_columns=MapType(TEXT, TEXT))
+REJECTED_LINES = _schema(file_name=TEXT, line_no=LONG, reason=TEXT, bad_column=TEXT, line_text=TEXT)
+APPLIED_CHANGES = _only(CORRECTIONS, "tx_rowid", "change_id")
+
+# From signals to the review queue
+
+VELOCITY_ALERTS = _schema(subject_entity_id=TEXT, start_step=LONG, end_step=LONG, out_tx_count=LONG)
+SIGNALS = _schema(
+    tx_rowid=LONG,
+    step=LONG,
+    type=TEXT,
+    amount=DOUBLE,
+    subject_entity_id=TEXT,
+    namedest=TEXT,
+    oldbalanceorg=DOUBLE,
+    newbalanceorig=DOUBLE,
+    reason_code=TEXT,
+    drain_ratio=DOUBLE,
+)
+CASES = _schema(
+    subject_entity_id=TEXT,
+    start_step=LONG,
+    end_step=LONG,
+    signal_count=LONG,
+    total_amount=MONEY,
+    max_drain_ratio=DOUBLE,
+    impossible_count=LONG,
+    drain_count=LONG,
+)
+_CASE_KEY = _schema(subject_entity_id=TEXT, day_start_step=LONG)
+_CASE_MEASURES = _only(CASES, "signal_count", "total_amount", "impossible_count", "drain_count")
+QUEUE = _schema(_schema(_CASE_KEY, day_end_step=LONG), _CASE_MEASURES, priority_score=MONEY, day_rank=LONG)
+ENRICHED_QUEUE = _schema(
+    _CASE_KEY,
+    _only(QUEUE, "day_end_step", "day_rank", "priority_score"),
+    _CASE_MEASURES,
+    evidence_step=LONG,
+    evidence_type=TEXT,
+    evidence_amount=DOUBLE,
+    evidence_namedest=TEXT,
+    evidence_reason_code=TEXT,
+    evidence_drain_ratio=DOUBLE,
+    primary_reason_text=TEXT,
+)
+DOSSIERS = _schema(
+    _CASE_KEY,
+    _only(ENRICHED_QUEUE, "day_rank", "priority_score", "total_amount", "primary_reason_text"),
+    evidence=ArrayType(_without(SIGNALS, "subject_entity_id")),
+    context=ArrayType(_without(SIGNALS, "subject_entity_id", "reason_code", "drain_ratio")),
+    evidence_cut=BooleanType(),
+    context_cut=BooleanType(),
 )
 
-CASE_REQUESTS = _schema(
-    request_id=LongType(),
-    requested_at=TimestampType(),
-    investigator=StringType(),
-    subject_text=StringType(),
-    day_text=StringType(),
+# Further rules, profiles and models
+
+NOVELTY_SIGNALS = _schema(
+    _only(SIGNALS, "tx_rowid", "subject_entity_id", "namedest", "step", "type", "amount"), known_receivers=LONG
+)
+MASTER_QUEUE = _schema(
+    _CASE_KEY, day_rank=LONG, rules_fired=ArrayType(TEXT), balance_score=MONEY, velocity_tx=LONG, novel_amount=MONEY
+)
+ACCOUNT_DAYS = _schema(
+    account_id=TEXT,
+    day_start_step=LONG,
+    sent_count=LONG,
+    received_count=LONG,
+    out_count=LONG,
+    out_amount=MONEY,
+    receivers=LONG,
+    in_amount=MONEY,
+    signal_count=LONG,
+    closing_balance=DOUBLE,
 )
+FLAGGED_ACCOUNT_SKETCHES = _schema(day_start_step=LONG, signal_count=LONG, accounts=BinaryType())
+PEER_GROUP_MODEL = _schema(means=ArrayType(DOUBLE), scales=ArrayType(DOUBLE), centres=ArrayType(ArrayType(DOUBLE)))
+OUTLIER_MODEL = _schema(account_days=LONG, mean=ArrayType(DOUBLE), covariance=ArrayType(ArrayType(DOUBLE)))
 
-RULE_SETTINGS = _schema(
-    setting_id=LongType(),
-    setting_name=StringType(),
-    outgoing_types=ArrayType(StringType()),
-    velocity_window=IntegerType(),
-    velocity_min_tx=IntegerType(),
-    drain_ratio=DoubleType(),
-    min_large_amount=DoubleType(),
-    day_steps=IntegerType(),
-    top_k=IntegerType(),
+# What the streaming jobs keep
+
+FEED_IDS = _only(FEED, "tx_rowid", "arrival_step", "step")
+FEED_PAYMENTS = _only(FEED, "tx_rowid", "step", "type", "amount", "nameorig", "namedest")
+FEED_HEALTH = _schema(
+    arrival_step=LONG,
+    deliveries=LONG,
+    tx_count=LONG,
+    on_time=LONG,
+    too_late=LONG,
+    too_early=LONG,
+    no_step=LONG,
+    max_delay=LONG,
+)
+LIVE_SIGNALS = _schema(SIGNALS, arrival_step=LONG)
+LIVE_CASES = _schema(CASES, last_arrival_step=LONG)
+CASE_NOTICES = _schema(
+    _CASE_KEY, opened_step=LONG, signal_count=LONG, impossible_count=LONG, total_amount=MONEY, detection_delay=LONG
+)
+BURSTS = _schema(
+    subject_entity_id=TEXT, first_step=LONG, last_step=LONG, out_tx_count=LONG, total_amount=MONEY, receivers=LONG
+)
+CASH_OUTS = _schema(
+    cash_tx_rowid=LONG,
+    subject_entity_id=TEXT,
+    cash_step=LONG,
+    cash_amount=DOUBLE,
+    transfer_tx_rowid=LONG,
+    source_account=TEXT,
+    transfer_step=LONG,
+    transfer_amount=DOUBLE,
+    cash_ratio=DOUBLE,
+)
+PAIRS = _schema(subject_entity_id=TEXT, namedest=TEXT)
+LIVE_NOVELTY_SIGNALS = _schema(PAIRS, _only(FEED, "tx_rowid", "arrival_step", "step", "type", "amount"))
+WATCH_MATCHES = _schema(
+    _only(SIGNALS, "tx_rowid", "subject_entity_id", "step", "type", "amount", "namedest"),
+    case_day_start_step=LONG,
+    case_day_rank=LONG,
+    case_total_amount=MONEY,
 )

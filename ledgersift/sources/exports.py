@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ledgersift.functions.csv_fields import BYTE_ORDER_MARK
-from ledgersift.sources.files import Folder
+from ledgersift.sources.files import Folder, landing_files
 
 _LINE_SCHEMA = "line_text string"
 _PART_OF_EXPORT = r"(?<=/)file_name=([^/]*)/[^/]*\z"
@@ -21,13 +21,13 @@ _PART_OF_EXPORT = r"(?<=/)file_name=([^/]*)/[^/]*\z"
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Read every line in the folder, with the ``path`` of its file and the offset of its split, ``block``."""
     _require(spark, folder)
-    return _lines(spark.read, folder)
+    return _lines(spark.read.option("recursiveFileLookup", True), folder)
 
 
-def watch_exports(spark: SparkSession, folder: str) -> DataFrame:
+def watch_exports(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """Like ``read_exports``, as a stream. An export must appear whole, so rename it into the folder."""
     _require(spark, folder)
-    return _lines(spark.readStream, folder)
+    return _lines(landing_files(spark, batch_bytes), folder)
 
 
 def exports_fingerprint(spark: SparkSession, folder: str) -> str | None:
@@ -50,15 +50,15 @@ def export_name(path: Column) -> Column:
     return F.when(decoded.rlike(_PART_OF_EXPORT), folder_name).otherwise(F.substring_index(decoded, "/", -1))
 
 
-def restore_exports(archive: DataFrame, folder: str, *subfolders: str) -> None:
-    """Write archived lines out as exports again, in subfolders by the columns named in ``subfolders``."""
-    order = [*subfolders, "file_name", "line_no"]
+def restore_exports(archive: DataFrame, folder: str) -> None:
+    """Write archived lines out as exports again, into a folder that does not exist yet."""
+    order = ["file_name", "line_no"]
     line = F.col("line_text")
     # Readers take one byte-order mark off the start of every part file, so a line that owns one needs two.
     opens_part = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
     mark = F.when(opens_part & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
     in_order = archive.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order.select(*order[:-1], F.concat(mark, line).alias("line_text")).write.partitionBy(order[:-1]).text(folder)
+    in_order.select("file_name", F.concat(mark, line).alias("line_text")).write.partitionBy("file_name").text(folder)
 
 
 def _require(spark: SparkSession, folder: str) -> None:
@@ -67,7 +67,7 @@ def _require(spark: SparkSession, folder: str) -> None:
 
 
 def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    lines = reader.schema(_LINE_SCHEMA).option("recursiveFileLookup", True).text(folder)
+    lines = reader.schema(_LINE_SCHEMA).text(folder)
     return lines.select(
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), "line_text"
     )

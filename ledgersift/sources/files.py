@@ -1,10 +1,20 @@
-"""Small file operations through Hadoop's file system layer, so that any path Spark can read works."""
+"""Folders on any file system that Spark can read: small file operations, and watching for new files."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# By default Spark skips a file that is a week older than the newest one it has seen, as a resent export can be.
+_ANY_FILE_AGE = "36500d"
+
+
+def landing_files(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """Return a reader that takes each file below a folder once, about ``batch_bytes`` per micro-batch if given."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
 class Folder:
@@ -23,19 +33,14 @@ class Folder:
         """Tell whether an entry, by default the folder itself, exists."""
         return self._fs.exists(self._resolve(name))
 
+    def is_file(self, name: str = "") -> bool:
+        """Tell whether an entry is a single file."""
+        return self._fs.isFile(self._resolve(name))
+
     def children(self, name: str = "") -> list[str]:
         """Return the names in a subfolder, sorted."""
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._resolve(name)))
 
-    def make_folder(self, name: str) -> None:
-        """Create a subfolder and its parents."""
-        self._fs.mkdirs(self._resolve(name))
-
-    def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is not taken yet."""
-        if self.exists(new_name) or not self._fs.rename(self._resolve(name), self._resolve(new_name)):
-            raise OSError(f"Could not rename {self.path(name)} to {self.path(new_name)}")
-
     def read_text(self, name: str) -> str:
         """Return the content of a small UTF-8 file."""
         stream = self._fs.open(self._resolve(name))
@@ -52,7 +57,8 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        self.rename(draft, name)
+        if self.exists(name) or not self._fs.rename(self._resolve(draft), self._resolve(name)):
+            raise FileExistsError(f"Could not create {self.path(name)}; is another application writing here?")
 
     def _resolve(self, name: str):
         return self._hadoop_path(self.path(name))

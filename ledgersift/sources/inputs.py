@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from ledgersift import schemas
 from ledgersift.functions.money import with_finite_numbers
+from ledgersift.sources.files import Folder, landing_files
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -14,21 +15,39 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return with_finite_numbers(spark.read.schema(schema).parquet(path))
 
 
+def watch_parquet(spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
+    """Like ``read_parquet``, as a stream of the files that are there and that land there later."""
+    if Folder(spark, path).is_file():
+        # Spark watches folders and patterns only, so a single file is given as a pattern that matches just it.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return with_finite_numbers(landing_files(spark, batch_bytes).schema(schema).parquet(path))
+
+
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the loaded transaction log."""
     return read_parquet(spark, f"{data_dir}/tx_log.parquet", schemas.TRANSACTIONS)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the recording of the live feed, repeated deliveries included."""
+    """Read what the live feed has delivered so far, repeated deliveries included."""
     return read_parquet(spark, f"{data_dir}/tx_feed.parquet", schemas.FEED)
 
 
+def watch_feed(spark: SparkSession, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
+    """Read the live feed as a stream."""
+    return watch_parquet(spark, f"{data_dir}/tx_feed.parquet", schemas.FEED, batch_bytes)
+
+
 def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the upserts and deletes that were issued for the log."""
     return read_parquet(spark, f"{data_dir}/tx_corrections.parquet", schemas.CORRECTIONS)
 
 
+def watch_corrections(spark: SparkSession, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
+    """Read the corrections as a stream."""
+    return watch_parquet(spark, f"{data_dir}/tx_corrections.parquet", schemas.CORRECTIONS, batch_bytes)
+
+
 def read_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the archive of raw CSV exports, which has one row per line."""
     return read_parquet(spark, f"{data_dir}/tx_csv_lines.parquet", schemas.EXPORT_LINES)

@@ -1,25 +1,67 @@
-"""The stored tables and their layouts. Day folders and sorted files do the work of indexes."""
+"""The stored tables and their layouts. Day folders, sorted files and Bloom filters do the work of indexes."""
 
+from pyspark.sql.types import StructType
+
+from ledgersift import schemas
 from ledgersift.sources.warehouse import Spread, Table
 
 _SUBJECT = "subject_entity_id"
 
-TRANSACTIONS = Table("transactions", "step", ("type", "nameorig", "step", "tx_rowid"), Spread.RANGED)
-REJECTED_LINES = Table("rejected_lines", sort_by=("file_name", "line_no"))
-VELOCITY_ALERTS = Table("velocity_alerts", "start_step", (_SUBJECT, "start_step"))
-SIGNALS = Table("balance_signals", "step", (_SUBJECT, "step"))
-CASES = Table("balance_cases", "start_step", (_SUBJECT,))
-QUEUE = Table("daily_queue", "day_start_step", ("day_start_step", "day_rank"), Spread.ONE_FILE)
-ENRICHED_QUEUE = Table("enriched_queue", "day_start_step", ("day_start_step", "day_rank"), Spread.ONE_FILE)
-
-APPLIED_CHANGES = Table("applied_changes", sort_by=("tx_rowid",))
-INVALID_CHANGES = Table("invalid_changes", sort_by=("change_id",))
-
-DOSSIERS = Table("case_dossiers", "day_start_step", ("day_start_step", "day_rank"), Spread.ONE_FILE, "json")
-NOVELTY_SIGNALS = Table("novelty_signals", "step", (_SUBJECT, "step"))
-MASTER_QUEUE = Table("master_queue", "day_start_step", ("day_start_step", "day_rank"), Spread.ONE_FILE)
-ACCOUNT_DAYS = Table("account_day_profile", "day_start_step", ("account_id",))
-FLAGGED_ACCOUNT_SKETCHES = Table("flagged_account_sketches", "day_start_step", spread=Spread.ONE_FILE)
-
-PEER_GROUP_MODEL = Table("peer_group_model", spread=Spread.ONE_FILE)
-OUTLIER_MODEL = Table("outlier_model", spread=Spread.ONE_FILE)
+
+def _queue(name: str, schema: StructType, file_format: str = "parquet") -> Table:
+    """A table with a bounded list of cases per day, for lookups by day and rank or by subject."""
+    return Table(name, schema, "day_start_step", ("day_start_step", "day_rank"), Spread.ONE_FILE, _SUBJECT, file_format)
+
+
+# The batch run
+TRANSACTIONS = Table(
+    "transactions", schemas.STORED_TRANSACTIONS, "step", ("type", "nameorig", "step", "tx_rowid"), Spread.RANGED
+)
+REJECTED_LINES = Table("rejected_lines", schemas.REJECTED_LINES, sort_by=("file_name", "line_no"))
+VELOCITY_ALERTS = Table("velocity_alerts", schemas.VELOCITY_ALERTS, "start_step", (_SUBJECT, "start_step"))
+SIGNALS = Table("balance_signals", schemas.SIGNALS, "step", (_SUBJECT, "step"))
+CASES = Table("balance_cases", schemas.CASES, "start_step", (_SUBJECT,))
+QUEUE = _queue("daily_queue", schemas.QUEUE)
+ENRICHED_QUEUE = _queue("enriched_queue", schemas.ENRICHED_QUEUE)
+
+# Corrections
+APPLIED_CHANGES = Table("applied_changes", schemas.APPLIED_CHANGES, sort_by=("tx_rowid",))
+APPLIED_SIGNAL_CHANGES = Table("applied_signal_changes", schemas.APPLIED_CHANGES, sort_by=("tx_rowid",))
+INVALID_CHANGES = Table("invalid_changes", schemas.CORRECTIONS, sort_by=("change_id",))
+
+# Further rules, exports, profiles and models
+DOSSIERS = _queue("case_dossiers", schemas.DOSSIERS, "json")
+NOVELTY_SIGNALS = Table("novelty_signals", schemas.NOVELTY_SIGNALS, "step", (_SUBJECT, "step"))
+MASTER_QUEUE = _queue("master_queue", schemas.MASTER_QUEUE)
+ACCOUNT_DAYS = Table("account_day_profile", schemas.ACCOUNT_DAYS, "day_start_step", ("account_id",))
+FLAGGED_ACCOUNT_SKETCHES = Table(
+    "flagged_account_sketches", schemas.FLAGGED_ACCOUNT_SKETCHES, "day_start_step", spread=Spread.ONE_FILE
+)
+PEER_GROUP_MODEL = Table("peer_group_model", schemas.PEER_GROUP_MODEL, spread=Spread.ONE_FILE)
+OUTLIER_MODEL = Table("outlier_model", schemas.OUTLIER_MODEL, spread=Spread.ONE_FILE)
+
+# Results of the streaming jobs
+LANDED_TRANSACTIONS = Table("landed_transactions", schemas.LANDED_TRANSACTIONS, "step", ("type", "nameorig", "step"))
+LANDED_REJECTED_LINES = Table("landed_rejected_lines", schemas.REJECTED_LINES, sort_by=("file_name", "line_no"))
+FEED_HEALTH = Table("feed_health", schemas.FEED_HEALTH, "arrival_step", ("arrival_step",), Spread.ONE_FILE)
+LIVE_SIGNALS = Table("live_balance_signals", schemas.LIVE_SIGNALS, "arrival_step", ("tx_rowid",))
+LIVE_VELOCITY_ALERTS = Table("live_velocity_alerts", schemas.VELOCITY_ALERTS, "start_step", (_SUBJECT,))
+UNTIMELY_FOR_VELOCITY = Table("live_velocity_untimely", schemas.FEED, "arrival_step", ("tx_rowid",))
+LIVE_CASES = Table("live_balance_cases", schemas.LIVE_CASES, "start_step", (_SUBJECT,))
+UNTIMELY_FOR_CASES = Table("live_balance_untimely", schemas.FEED, "arrival_step", ("tx_rowid",))
+CASE_NOTICES = Table("case_notices", schemas.CASE_NOTICES, "day_start_step", (_SUBJECT,))
+LIVE_BURSTS = Table("live_bursts", schemas.BURSTS, "last_step", (_SUBJECT,))
+LIVE_CASH_OUTS = Table("live_cash_outs", schemas.CASH_OUTS, "cash_step", (_SUBJECT,))
+LIVE_NOVELTY_SIGNALS = Table(
+    "live_novelty_signals", schemas.LIVE_NOVELTY_SIGNALS, "arrival_step", (_SUBJECT, "namedest")
+)
+WATCH_MATCHES = Table("watch_matches", schemas.WATCH_MATCHES, "step", (_SUBJECT,))
+
+# What the streaming jobs remember between batches
+FEED_IDS = Table("feed_ids", schemas.FEED_IDS, "arrival_step", ("tx_rowid",))
+NOTICE_SIGNALS = Table("case_notice_signals", schemas.LIVE_SIGNALS, "step", ("tx_rowid",))
+BURST_ROWS = Table("live_burst_rows", schemas.FEED_PAYMENTS, "step", ("tx_rowid",))
+CASH_OUT_ROWS = Table("live_cash_out_rows", schemas.FEED_PAYMENTS, "step", ("type", "tx_rowid"))
+LOGGED_PAIRS = Table("logged_pairs", schemas.PAIRS)
+
+BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

@@ -13,7 +13,8 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections import Counter
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -35,6 +36,7 @@ _DAY = "day"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Short pages let a lookup on a sort column skip most of a file by Parquet's page index.
 _ROWS_PER_PAGE = 2_000
+_VALUES_PER_BLOOM_FILTER = 2_000
 _commit_lock = threading.Lock()
 
 
@@ -48,12 +50,20 @@ class Spread(enum.Enum):
 
 @dataclass(frozen=True)
 class Table:
-    """The name and layout of a stored table. ``step_column`` decides a row's day folder."""
+    """The columns and layout of a stored table.
+
+    Attributes:
+        step_column: decides a row's day folder. Without one, the table is not divided by day.
+        sort_by: the order of the rows in each file.
+        bloom_column: gets a Bloom filter, for lookups in small files that are sorted by something else.
+    """
 
     name: str
+    schema: StructType
     step_column: str | None = None
     sort_by: tuple[str, ...] = ()
     spread: Spread = Spread.BALANCED
+    bloom_column: str | None = None
     file_format: str = "parquet"
 
     def day(self) -> Column:
@@ -64,11 +74,8 @@ class Table:
 class Written(NamedTuple):
     """What one write added to a table."""
 
-    row_count: int
-    days: frozenset[int | None]
-
-
-_NOTHING = Written(0, frozenset())
+    row_count: int = 0
+    days: frozenset[int | None] = frozenset()
 
 
 class MissingTableError(LookupError):
@@ -88,65 +95,72 @@ class Snapshot:
         self._folder = folder
         self._tables: dict[str, dict[str, Any]] = dict(commit["tables"])
 
+    def has(self, table: Table) -> bool:
+        """Tell whether the table was stored, even if without rows."""
+        return table.name in self._tables
+
     def revision(self, table: Table) -> str | None:
-        """Return a token that changes whenever the table does; None if it was never stored."""
-        return self._tables[table.name]["revision"] if table.name in self._tables else None
+        """Return a token that changes whenever the table's rows do; None if it was never stored."""
+        return self._tables[table.name]["revision"] if self.has(table) else None
 
     def days(self, table: Table) -> set[int | None]:
-        """Return the days for which the table has rows."""
-        return set(self._entry(table)["parts"].values())
+        """Return the days for which the table has rows; none if it was never stored."""
+        return set(self._parts(table).values())
 
     def paths(self, table: Table, days: Days | None = None) -> list[str]:
         """Return the folders that hold the table, or only the given days of it."""
-        parts = self._entry(table)["parts"]
-        return [self._folder.path(part) for part, day in parts.items() if days is None or day in days]
+        if not self.has(table):
+            raise MissingTableError(f"{self._folder.root} has no table '{table.name}'; run the job that stores it.")
+        return [self._folder.path(part) for part, day in self._parts(table).items() if days is None or day in days]
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """Read the table. With ``days``, the folders of other days are not even listed."""
-        paths = self.paths(table, days)
-        schema = StructType.fromJson(self._entry(table)["schema"])
-        if paths:
-            return self.spark.read.schema(schema).format(table.file_format).load(paths)
-        return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
-
-    def _entry(self, table: Table) -> dict[str, Any]:
-        if table.name not in self._tables:
-            raise MissingTableError(f"{self._folder.root} has no table '{table.name}'; run the job that stores it.")
-        return self._tables[table.name]
+        if paths := self.paths(table, days):
+            return self.spark.read.load(paths, table.file_format, table.schema)
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema]
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
+
+    def _parts(self, table: Table) -> dict[str, int | None]:
+        return self._tables[table.name]["parts"] if self.has(table) else {}
 
 
 class Update(Snapshot):
     """Changes to several tables that become visible together. Its own reads already see them."""
 
-    def create_if_missing(self, table: Table, schema: StructType) -> None:
-        """Start the table without rows, unless it exists."""
-        if table.name not in self._tables:
-            self._register(table, schema, {})
+    def create(self, *tables: Table) -> None:
+        """Start those of the tables that do not exist yet, without rows."""
+        for table in tables:
+            self._register(table, self._parts(table))
 
     def append(self, table: Table, rows: DataFrame, dropping_days: Days = ()) -> Written:
         """Add rows to the table, after taking out all rows of ``dropping_days``."""
-        self.create_if_missing(table, rows.schema)
-        stored = self._tables[table.name]
-        schema = StructType.fromJson(stored["schema"])
-        if _column_types(rows.schema) != _column_types(schema):
-            raise ValueError(f"'{table.name}' holds {schema.simpleString()}, not {rows.schema.simpleString()}")
-        kept = {part: day for part, day in stored["parts"].items() if day not in dropping_days}
-        parts, written = self._write(table, rows.select(schema.names))
-        if kept | parts != stored["parts"]:
-            self._register(table, schema, kept | parts)
-        return written
+        kept = {part: day for part, day in self._parts(table).items() if day not in dropping_days}
+        target = f"{table.name}/{uuid.uuid4().hex}"
+        row_count = _write(rows, table, self._folder.path(target))
+        log.info("%s: wrote %d rows", table.name, row_count)
+        added = self._parts_in(target, table) if row_count else {}
+        self._register(table, kept | added)
+        return Written(row_count, frozenset(added.values()))
 
     def replace(self, table: Table, rows: DataFrame, days: Days | None = None) -> Written:
         """Replace the whole table, or only ``days``, in which case rows of other days are ignored."""
         if days is None:
-            parts, written = self._write(table, rows)
-            self._register(table, rows.schema, parts)
-            return written
+            return self.append(table, rows, self.days(table))
         if not days:
-            self.create_if_missing(table, rows.schema)
-            return _NOTHING
+            self.create(table)
+            return Written()
         is_wanted = table.day().isin(*[day for day in days if day is not None])
-        return self.append(table, rows.where(is_wanted | (table.day().isNull() & F.lit(None in days))), days)
+        return self.append(table, rows.where(is_wanted | table.day().isNull() if None in days else is_wanted), days)
+
+    def compact(self, table: Table, max_folders: int = 1) -> Written:
+        """Rewrite each day that appends have spread over more than ``max_folders``. The revision stays."""
+        scattered = {day for day, folders in Counter(self._parts(table).values()).items() if folders > max_folders}
+        if not scattered:
+            return Written()
+        revision = self.revision(table)
+        written = self.append(table, self.read(table, scattered), scattered)
+        self._tables[table.name]["revision"] = revision
+        return written
 
     def changes_since(self, commit: dict[str, Any]) -> dict[str, dict[str, Any]]:
         """Return the tables and notes in which this update differs from a commit."""
@@ -155,25 +169,13 @@ class Update(Snapshot):
             for section, entries in (("tables", self._tables), ("notes", self.notes))
         }
 
-    def _register(self, table: Table, schema: StructType, parts: dict[str, int | None]) -> None:
-        self._tables[table.name] = {"revision": uuid.uuid4().hex, "schema": schema.jsonValue(), "parts": parts}
+    def _register(self, table: Table, parts: dict[str, int | None]) -> None:
+        if not self.has(table) or parts != self._parts(table):
+            self._tables[table.name] = {"revision": uuid.uuid4().hex, "parts": parts}
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[dict[str, int | None], Written]:
-        target = f"{table.name}/{uuid.uuid4().hex}"
-        partition = [_DAY] if table.step_column else []
-        rows = _spread(rows.withColumns({name: table.day() for name in partition}), table, partition)
-        rows, observation = scratch.observe(rows)
-        if partition or table.sort_by:
-            rows = rows.sortWithinPartitions(*partition, *table.sort_by)
-        writer = rows.write.format(table.file_format).option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
-        writer.partitionBy(*partition).save(self._folder.path(target))
-
-        parts = self._day_folders(target) if partition else {target: None}
-        written = Written(observation.get["row_count"], frozenset(parts.values()))
-        log.info("%s: wrote %d rows", table.name, written.row_count)
-        return (parts, written) if written.row_count else ({}, _NOTHING)
-
-    def _day_folders(self, target: str) -> dict[str, int | None]:
+    def _parts_in(self, target: str, table: Table) -> dict[str, int | None]:
+        if not table.step_column:
+            return {target: None}
         values = [name.partition("=")[2] for name in self._folder.children(target) if name.startswith(f"{_DAY}=")]
         return {f"{target}/{_DAY}={value}": None if value == _NULL_PARTITION else int(value) for value in values}
 
@@ -204,12 +206,6 @@ class Warehouse:
         with self.update() as update:
             return update.replace(table, rows)
 
-    def create_if_missing(self, schemas: Mapping[Table, StructType]) -> None:
-        """Start those of the tables that do not exist yet, without rows."""
-        with self.update() as update:
-            for table, schema in schemas.items():
-                update.create_if_missing(table, schema)
-
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Commit everything written in the ``with`` block at its end, or nothing if it raises."""
@@ -247,13 +243,26 @@ def _commit_file(version: int) -> str:
     return f"_commits/{version:012d}.json"
 
 
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
+def _write(rows: DataFrame, table: Table, path: str) -> int:
+    """Write the table's columns of ``rows`` to a new folder in its layout, and return how many rows there were."""
+    rows = rows.selectExpr(*table.schema.names)
+    if rows.schema.simpleString() != table.schema.simpleString():
+        raise ValueError(f"'{table.name}' holds {table.schema.simpleString()}, not {rows.schema.simpleString()}")
+    partition = [_DAY] if table.step_column else []
+    rows = _spread(rows.withColumns({name: table.day() for name in partition}), table, partition)
+    rows, observation = scratch.observe(rows)
+    if partition or table.sort_by:
+        rows = rows.sortWithinPartitions(*partition, *table.sort_by)
+    options = {"parquet.page.row.count.limit": _ROWS_PER_PAGE, "ignoreNullFields": False}
+    if table.bloom_column:
+        options[f"parquet.bloom.filter.expected.ndv#{table.bloom_column}"] = _VALUES_PER_BLOOM_FILTER
+    rows.write.options(**options).save(path, table.file_format, partitionBy=partition)
+    return observation.get["row_count"]
 
 
 def _spread(rows: DataFrame, table: Table, partition: list[str]) -> DataFrame:
     if table.spread is Spread.RANGED:
         return rows.repartitionByRange(*partition, *table.sort_by)
     if table.spread is Spread.ONE_FILE:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism if partition else 1, *partition)
+        return rows.repartition(*partition) if partition else rows.repartition(1)
     return rows.hint("rebalance", *partition)

@@ -12,53 +12,37 @@ from ledgersift.plans.edits import KeyedRows, append_unseen, exchange_rows, link
 from ledgersift.plans.maintenance import accept_changes
 from ledgersift.settings import DEFAULTS, RuleSettings
 from ledgersift.sources import tables
-from ledgersift.sources.warehouse import Table, Update, Warehouse
-from ledgersift.streaming.runner import Job, into_warehouse
-
-LIVE_SIGNALS = Table("live_balance_signals", "arrival_step", ("tx_rowid",))
-CASE_NOTICES = Table("case_notices", "day_start_step", ("subject_entity_id",))
-NOTICE_SIGNALS = Table("case_notice_signals", "step", ("subject_entity_id",))
-APPLIED_SIGNAL_CHANGES = Table("applied_signal_changes", sort_by=("tx_rowid",))
+from ledgersift.sources.warehouse import Update, Warehouse
+from ledgersift.streaming.runner import Job, append_once, into_warehouse
 
 
 def balance_signals_job(feed: DataFrame, warehouse: Warehouse, settings: RuleSettings = DEFAULTS) -> Job:
     """Append each signal of the feed to ``LIVE_SIGNALS`` once."""
     signals = balance.balance_signals(feed, settings, carry=["arrival_step"])
-    warehouse.create_if_missing({LIVE_SIGNALS: signals.schema})
-
-    def store(update: Update, batch: DataFrame) -> None:
-        append_unseen(update, LIVE_SIGNALS, batch)
-
-    return [into_warehouse(signals, warehouse, "balance_signals", store)]
+    return [append_once(signals, warehouse, tables.LIVE_SIGNALS)]
 
 
 def enriched_queue_job(feed: DataFrame, warehouse: Warehouse, settings: RuleSettings = DEFAULTS) -> Job:
     """Add the feed's signals to the tables of the batch run, and rank the days that they fall on again."""
-    signals = balance.balance_signals(feed, settings)
-    with warehouse.update() as start:
-        if start.revision(tables.ENRICHED_QUEUE) is None:
-            start.create_if_missing(tables.SIGNALS, signals.schema)
-            stages.refresh_queue(start, start.days(tables.SIGNALS), settings)
 
     def refresh(update: Update, batch: DataFrame) -> None:
         if days := append_unseen(update, tables.SIGNALS, batch).days:
             stages.refresh_queue(update, days, settings)
 
-    return [into_warehouse(signals, warehouse, "enriched_queue", refresh)]
+    kept = [tables.ENRICHED_QUEUE, tables.QUEUE, tables.CASES, tables.SIGNALS]
+    return [into_warehouse(balance.balance_signals(feed, settings), warehouse, kept, refresh)]
 
 
 def case_notices_job(feed: DataFrame, warehouse: Warehouse, settings: RuleSettings = DEFAULTS) -> Job:
     """Keep one notice per case in ``CASE_NOTICES``, saying at which arrival hour it opened and on what grounds."""
-    signals = balance.balance_signals(feed, settings, carry=["arrival_step"])
-    warehouse.create_if_missing({NOTICE_SIGNALS: signals.schema})
-    warehouse.create_if_missing({CASE_NOTICES: case_openings(warehouse.read(NOTICE_SIGNALS, ()), settings).schema})
 
     def notify(update: Update, batch: DataFrame) -> None:
-        days = linked_days(append_unseen(update, NOTICE_SIGNALS, batch).days, settings.day_steps)
-        known = update.read(NOTICE_SIGNALS, linked_days(days, settings.day_steps))
-        update.replace(CASE_NOTICES, case_openings(known, settings), days)
+        days = linked_days(append_unseen(update, tables.NOTICE_SIGNALS, batch).days, settings.day_steps)
+        known = update.read(tables.NOTICE_SIGNALS, linked_days(days, settings.day_steps))
+        update.replace(tables.CASE_NOTICES, case_openings(known, settings), days)
 
-    return [into_warehouse(signals, warehouse, "case_notices", notify)]
+    signals = balance.balance_signals(feed, settings, carry=["arrival_step"])
+    return [into_warehouse(signals, warehouse, [tables.CASE_NOTICES, tables.NOTICE_SIGNALS], notify)]
 
 
 def corrected_cases_job(corrections: DataFrame, warehouse: Warehouse, settings: RuleSettings = DEFAULTS) -> Job:
@@ -66,7 +50,7 @@ def corrected_cases_job(corrections: DataFrame, warehouse: Warehouse, settings:
     case_key = ["subject_entity_id", "start_step"]
 
     def correct(update: Update, batch: DataFrame) -> None:
-        accepted = accept_changes(update, batch, APPLIED_SIGNAL_CHANGES)
+        accepted = accept_changes(update, batch, tables.APPLIED_SIGNAL_CHANGES)
         withdrawn = KeyedRows(accepted.join(update.read(tables.SIGNALS), "left_semi"), tables.SIGNALS, ["tx_rowid"])
         raised = balance.balance_signals(changes.upserted_rows(accepted.rows), settings)
         if not exchange_rows(update, tables.SIGNALS, withdrawn, raised):
@@ -78,4 +62,4 @@ def corrected_cases_job(corrections: DataFrame, warehouse: Warehouse, settings:
         cases = touched.join(balance.balance_cases(signals, settings), "left_semi")
         exchange_rows(update, tables.CASES, touched, cases)
 
-    return [into_warehouse(corrections, warehouse, "corrected_cases", correct)]
+    return [into_warehouse(corrections, warehouse, [tables.APPLIED_SIGNAL_CHANGES, tables.INVALID_CHANGES], correct)]

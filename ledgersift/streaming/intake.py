@@ -4,46 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgersift import schemas, scratch
+from ledgersift import scratch
 from ledgersift.operators.feed import feed_health
 from ledgersift.operators.ingest import ingest_exports
 from ledgersift.plans.edits import days_in, days_of, unseen_rows
-from ledgersift.sources.warehouse import Spread, Table, Update, Warehouse
+from ledgersift.sources import tables
+from ledgersift.sources.warehouse import Update, Warehouse
 from ledgersift.streaming.runner import Job, into_warehouse
 
-LANDED_TRANSACTIONS = Table("landed_transactions", "step", ("type", "nameorig", "step"))
-LANDED_REJECTED_LINES = Table("landed_rejected_lines", sort_by=("file_name", "line_no"))
-FEED_HEALTH = Table("feed_health", "arrival_step", ("arrival_step",), Spread.ONE_FILE)
-FEED_IDS = Table("feed_ids", "arrival_step", ("tx_rowid",))
-
 
 def csv_ingest_job(lines: DataFrame, warehouse: Warehouse) -> Job:
     """Append each export that lands to ``LANDED_TRANSACTIONS``, and its bad lines to ``LANDED_REJECTED_LINES``.
 
     Rows get no ``tx_rowid``, since it would depend on the order in which the files land.
     """
-    warehouse.create_if_missing(
-        {LANDED_TRANSACTIONS: schemas.LANDED_TRANSACTIONS, LANDED_REJECTED_LINES: schemas.REJECTED_LINES}
-    )
 
     def load(update: Update, batch: DataFrame) -> None:
         transactions, rejected = ingest_exports(batch)
-        update.append(LANDED_TRANSACTIONS, transactions.drop("tx_rowid"))
-        update.append(LANDED_REJECTED_LINES, rejected)
+        update.append(tables.LANDED_TRANSACTIONS, transactions)
+        update.append(tables.LANDED_REJECTED_LINES, rejected)
 
-    return [into_warehouse(lines, warehouse, "csv_ingest", load)]
+    return [into_warehouse(lines, warehouse, [tables.LANDED_TRANSACTIONS, tables.LANDED_REJECTED_LINES], load)]
 
 
 def feed_health_job(feed: DataFrame, warehouse: Warehouse) -> Job:
     """Keep one row per arrival hour in ``FEED_HEALTH``, adding each batch's counts to the stored ones."""
-    arrivals = feed.select("tx_rowid", "arrival_step", "step")
-    warehouse.create_if_missing({FEED_IDS: arrivals.schema, FEED_HEALTH: feed_health(arrivals, arrivals).schema})
 
     def count(update: Update, batch: DataFrame) -> None:
-        delivered = scratch.checkpoint(batch, days=days_of(FEED_HEALTH))
+        delivered = scratch.checkpoint(batch, days=days_of(tables.FEED_HEALTH))
         days = days_in(delivered.metrics["days"])
-        first = scratch.checkpoint(unseen_rows(update, FEED_IDS, delivered.rows)).rows
-        update.append(FEED_IDS, first)
-        update.replace(FEED_HEALTH, feed_health(delivered.rows, first, update.read(FEED_HEALTH, days)), days)
+        first = scratch.checkpoint(unseen_rows(update, tables.FEED_IDS, delivered.rows)).rows
+        update.append(tables.FEED_IDS, first)
+        earlier = update.read(tables.FEED_HEALTH, days)
+        update.replace(tables.FEED_HEALTH, feed_health(delivered.rows, first, earlier), days)
 
-    return [into_warehouse(arrivals, warehouse, "feed_health", count)]
+    arrivals = feed.select(tables.FEED_IDS.schema.names)
+    return [into_warehouse(arrivals, warehouse, [tables.FEED_HEALTH, tables.FEED_IDS], count)]

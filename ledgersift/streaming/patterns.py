@@ -6,10 +6,12 @@ operator again to the part of them that a micro-batch can have changed.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift import scratch
+from ledgersift import schemas, scratch
 from ledgersift.functions import rules
 from ledgersift.functions.nulls import present
 from ledgersift.operators import patterns, velocity
@@ -17,46 +19,33 @@ from ledgersift.operators.feed import is_on_time
 from ledgersift.operators.joins import Lookup
 from ledgersift.operators.patterns import PAIR
 from ledgersift.operators.ranking import first_per_group
-from ledgersift.plans.edits import KeyedRows, append_unseen, days_around, exchange_rows, unseen_rows
-from ledgersift.settings import DEFAULTS, STEPS_PER_DAY, RuleSettings
+from ledgersift.plans.edits import KeyedRows, append_unseen, days_around, exchange_rows, read_steps, unseen_rows
+from ledgersift.settings import DEFAULTS, RuleSettings
 from ledgersift.sources import tables
-from ledgersift.sources.warehouse import Table, Update, Warehouse
-from ledgersift.streaming.runner import Job, into_warehouse
-
-LIVE_BURSTS = Table("live_bursts", "last_step", ("subject_entity_id",))
-BURST_ROWS = Table("live_burst_rows", "step", ("nameorig", "step"))
-LIVE_CASH_OUTS = Table("live_cash_outs", "cash_step", ("subject_entity_id",))
-CASH_OUT_ROWS = Table("live_cash_out_rows", "step", ("type",))
-LIVE_NOVELTY_SIGNALS = Table("live_novelty_signals", "arrival_step", tuple(PAIR))
-LOGGED_PAIRS = Table("logged_pairs", sort_by=tuple(PAIR))
-WATCH_MATCHES = Table("watch_matches", "step", ("subject_entity_id",))
+from ledgersift.sources.warehouse import Update, Warehouse
+from ledgersift.streaming.runner import Job, append_once, into_warehouse
 
-_PAYMENT_COLUMNS = ["tx_rowid", "step", "type", "amount", "nameorig", "namedest"]
+_PAYMENT_COLUMNS = schemas.FEED_PAYMENTS.names
 
 
 def outgoing_bursts_job(feed: DataFrame, warehouse: Warehouse, settings: RuleSettings = DEFAULTS) -> Job:
     """Keep one row per burst in ``LIVE_BURSTS``, extending and joining bursts as on-time rows fill the gaps."""
     sent = feed.where(is_on_time() & rules.is_outgoing(settings) & present("nameorig")).select(_PAYMENT_COLUMNS)
-    warehouse.create_if_missing({BURST_ROWS: sent.schema})
-    no_bursts = velocity.outgoing_bursts(warehouse.read(BURST_ROWS, ()), settings)
-    warehouse.create_if_missing({LIVE_BURSTS: no_bursts.schema})
-    return [into_warehouse(sent, warehouse, "bursts", lambda update, batch: _extend_bursts(update, batch, settings))]
+    kept = [tables.LIVE_BURSTS, tables.BURST_ROWS]
+    return [into_warehouse(sent, warehouse, kept, lambda update, batch: _extend_bursts(update, batch, settings))]
 
 
 def transfer_cash_out_job(feed: DataFrame, warehouse: Warehouse, settings: RuleSettings = DEFAULTS) -> Job:
     """Keep one match per withdrawal in ``LIVE_CASH_OUTS``, whether it or its transfer arrives first."""
-    takes_part = is_on_time() & (patterns.is_cash_out() | patterns.is_large_transfer(settings))
-    payments = feed.where(takes_part).select(_PAYMENT_COLUMNS)
-    warehouse.create_if_missing({CASH_OUT_ROWS: payments.schema})
-    no_matches = patterns.transfer_then_cash_out(warehouse.read(CASH_OUT_ROWS, ()), settings)
-    warehouse.create_if_missing({LIVE_CASH_OUTS: no_matches.schema})
 
     def match(update: Update, batch: DataFrame) -> None:
-        days = days_around(append_unseen(update, CASH_OUT_ROWS, batch).days, 0, patterns.CASH_OUT_SPAN)
-        known = update.read(CASH_OUT_ROWS, days_around(days, patterns.CASH_OUT_SPAN, 0))
-        update.replace(LIVE_CASH_OUTS, patterns.transfer_then_cash_out(known, settings), days)
+        if days := days_around(append_unseen(update, tables.CASH_OUT_ROWS, batch).days, 0, patterns.CASH_OUT_SPAN):
+            known = update.read(tables.CASH_OUT_ROWS, days_around(days, patterns.CASH_OUT_SPAN, 0))
+            update.replace(tables.LIVE_CASH_OUTS, patterns.transfer_then_cash_out(known, settings), days)
 
-    return [into_warehouse(payments, warehouse, "cash_outs", match)]
+    takes_part = is_on_time() & (patterns.is_cash_out() | patterns.is_large_transfer(settings))
+    payments = feed.where(takes_part).select(_PAYMENT_COLUMNS)
+    return [into_warehouse(payments, warehouse, [tables.LIVE_CASH_OUTS, tables.CASH_OUT_ROWS], match)]
 
 
 def counterparty_novelty_job(
@@ -66,35 +55,29 @@ def counterparty_novelty_job(
 
     ``history`` is the stored transaction table unless given. Its pairs are extracted once, at the first start.
     """
-    paid = velocity.outgoing(feed, settings).where(present(*PAIR))
-    paid = paid.select(*PAIR, "tx_rowid", "arrival_step", "step", "type", "amount")
-    with warehouse.update() as start:
-        if start.revision(LOGGED_PAIRS) is None:
-            logged = velocity.outgoing(start.read(tables.TRANSACTIONS) if history is None else history, settings)
-            start.replace(LOGGED_PAIRS, logged.where(present(*PAIR)).select(PAIR).distinct())
-            start.create_if_missing(LIVE_NOVELTY_SIGNALS, paid.schema)
-    return [into_warehouse(paid, warehouse, "novelty", _flag_new_pairs)]
+    if not warehouse.snapshot().has(tables.LOGGED_PAIRS):
+        logged = velocity.outgoing(warehouse.read(tables.TRANSACTIONS) if history is None else history, settings)
+        warehouse.replace(tables.LOGGED_PAIRS, logged.where(present(*PAIR)).select(PAIR).distinct())
+    paid = velocity.outgoing(feed, settings).where(present(*PAIR)).select(schemas.LIVE_NOVELTY_SIGNALS.names)
+    return [into_warehouse(paid, warehouse, [tables.LIVE_NOVELTY_SIGNALS], _flag_new_pairs)]
 
 
 def queued_subject_watch_job(feed: DataFrame, warehouse: Warehouse, settings: RuleSettings = DEFAULTS) -> Job:
     """Append to ``WATCH_MATCHES`` what recently queued accounts send, by the queue as it is at the start."""
     matches = patterns.queued_subject_activity(feed, warehouse.read(tables.QUEUE), settings)
-    warehouse.create_if_missing({WATCH_MATCHES: matches.schema})
-
-    def store(update: Update, batch: DataFrame) -> None:
-        append_unseen(update, WATCH_MATCHES, batch)
-
-    return [into_warehouse(matches, warehouse, "watch", store)]
+    return [append_once(matches, warehouse, tables.WATCH_MATCHES)]
 
 
 def _flag_new_pairs(update: Update, batch: DataFrame) -> None:
-    arrival = ["arrival_step", "tx_rowid"]
+    """Store the batch's first payment of each new pair, in place of a stored one that arrived after it."""
+    table, arrival = tables.LIVE_NOVELTY_SIGNALS, ["arrival_step", "tx_rowid"]
     offered = Lookup(first_per_group(batch, PAIR, arrival), PAIR)
-    flagged = offered.narrow(update.read(LIVE_NOVELTY_SIGNALS)).select(*PAIR, F.struct(*arrival).alias("flagged"))
+    new_pairs = offered.missing_from(update.read(tables.LOGGED_PAIRS))
+    flagged = offered.narrow(update.read(table)).select(*PAIR, F.struct(*arrival).alias("flagged"))
     is_first = F.col("flagged").isNull() | (F.struct(*arrival) < F.col("flagged"))
-    firsts = scratch.checkpoint(offered.missing_from(update.read(LOGGED_PAIRS)).join(flagged, PAIR, "left").where(is_first))
-    overtaken = KeyedRows(firsts.rows.where(present("flagged")).select(*PAIR, "flagged.*"), LIVE_NOVELTY_SIGNALS, PAIR)
-    exchange_rows(update, LIVE_NOVELTY_SIGNALS, overtaken, firsts.rows.drop("flagged"))
+    firsts = scratch.checkpoint(new_pairs.join(flagged, PAIR, "left").where(is_first)).rows
+    overtaken = KeyedRows(firsts.where(present("flagged")).select(*PAIR, "flagged.*"), table, PAIR)
+    exchange_rows(update, table, overtaken, firsts.drop("flagged"))
 
 
 def _extend_bursts(update: Update, batch: DataFrame, settings: RuleSettings) -> None:
@@ -103,25 +86,23 @@ def _extend_bursts(update: Update, batch: DataFrame, settings: RuleSettings) ->
     The span is that of the new rows, widened by the length of a run too short to be stored, and then by the
     stored bursts that it touches. A run that its border cuts is therefore a short one, and stays so.
     """
-    fresh = scratch.checkpoint(unseen_rows(update, BURST_ROWS, batch))
+    fresh = scratch.checkpoint(unseen_rows(update, tables.BURST_ROWS, batch))
     if not fresh.row_count:
         return
-    update.append(BURST_ROWS, fresh.rows)
+    update.append(tables.BURST_ROWS, fresh.rows)
     reach = velocity.BURST_MAX_GAP * settings.velocity_min_tx
     near_new_rows = _spans(fresh.rows.select("nameorig", F.col("step") - reach, F.col("step") + reach))
 
-    earliest = near_new_rows.metrics["earliest"]
-    stored = update.read(LIVE_BURSTS, [day for day in update.days(LIVE_BURSTS) if day > earliest - STEPS_PER_DAY])
+    stored = read_steps(update, tables.LIVE_BURSTS, near_new_rows.metrics["earliest"], math.inf)
     overlaps = (F.col("first_step") <= F.col("span_end")) & (F.col("last_step") >= F.col("span_start"))
     touched = near_new_rows.join(stored).where(overlaps).select("subject_entity_id", "first_step", "last_step")
-    stale = KeyedRows(touched, LIVE_BURSTS, ["subject_entity_id", "first_step"])
+    stale = KeyedRows(touched, tables.LIVE_BURSTS, ["subject_entity_id", "first_step"])
 
     spans = _spans(near_new_rows.rows.union(stale.rows)) if stale.row_count else near_new_rows
-    first_day, last_day = spans.metrics["earliest"] - STEPS_PER_DAY, spans.metrics["latest"] + STEPS_PER_DAY
-    rows = update.read(BURST_ROWS, [day for day in update.days(BURST_ROWS) if first_day < day < last_day])
+    rows = read_steps(update, tables.BURST_ROWS, spans.metrics["earliest"], spans.metrics["latest"])
     rows = spans.join(rows.withColumn("subject_entity_id", F.col("nameorig")))
     in_span = rows.where(F.col("step").between(F.col("span_start"), F.col("span_end"))).select(_PAYMENT_COLUMNS)
-    exchange_rows(update, LIVE_BURSTS, stale, velocity.outgoing_bursts(in_span, settings))
+    exchange_rows(update, tables.LIVE_BURSTS, stale, velocity.outgoing_bursts(in_span, settings))
 
 
 def _spans(ranges: DataFrame) -> Lookup:

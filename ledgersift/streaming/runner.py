@@ -1,46 +1,37 @@
-"""Stream sources, the exactly-once sink, and the two ways to run a job."""
+"""The exactly-once sink of all streaming jobs, and the two ways to run a job."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from ledgersift import schemas
-from ledgersift.functions.money import with_finite_numbers
-from ledgersift.sources.warehouse import Update, Warehouse
+from ledgersift.plans.edits import append_unseen
+from ledgersift.sources.warehouse import Table, Update, Warehouse
 
 Job = list[DataStreamWriter]
 
-_POLL_SECONDS = 1
-
-
-def watch_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the live feed from a folder in which it lands as Parquet files."""
-    return _watch_parquet(spark, folder, schemas.FEED)
+MAX_FOLDERS_PER_DAY = 24
 
-
-def watch_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """Read corrections from a folder in which they land as Parquet files."""
-    return _watch_parquet(spark, folder, schemas.CORRECTIONS)
+_POLL_SECONDS = 1
 
 
 def into_warehouse(
     rows: DataFrame,
     warehouse: Warehouse,
-    name: str,
+    kept: Sequence[Table],
     apply_batch: Callable[[Update, DataFrame], Any],
     output_mode: str = "append",
 ) -> DataStreamWriter:
-    """Return a writer that applies each micro-batch to the warehouse exactly once.
+    """Return a writer that applies each micro-batch exactly once to the ``kept`` tables. The first one names it.
 
     The batch's number is committed together with its changes. When Spark repeats a batch after a stop, that
-    number tells whether the first attempt got through.
+    number tells whether the first attempt got through. Days that many batches have added to are compacted.
     """
+    name = kept[0].name
     note = f"stream:{name}"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -53,12 +44,21 @@ def into_warehouse(
                 batch.write.format("noop").mode("append").save()
                 return
             apply_batch(update, batch)
+            for table in kept:
+                update.compact(table, MAX_FOLDERS_PER_DAY)
             update.notes[note] = batch_id
 
+    with warehouse.update() as start:
+        start.create(*kept)
     checkpoint = warehouse.folder.path(f"_streams/{name}")
     return rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
 
 
+def append_once(rows: DataFrame, warehouse: Warehouse, table: Table) -> DataStreamWriter:
+    """Return a writer that appends each transaction to a table once, however late it is delivered again."""
+    return into_warehouse(rows, warehouse, [table], lambda update, batch: append_unseen(update, table, batch))
+
+
 def drain(job: Job) -> None:
     """Process everything that has landed since the job last ran, then stop."""
     with _running(job, availableNow=True) as queries:
@@ -84,7 +84,3 @@ def _running(job: Job, **trigger: Any) -> Iterator[list[StreamingQuery]]:
         for query in queries:
             if query.isActive:
                 query.stop()
-
-
-def _watch_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    return with_finite_numbers(spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder))

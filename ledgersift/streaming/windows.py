@@ -12,20 +12,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from ledgersift.functions import rules
 from ledgersift.functions.steps import window_start
 from ledgersift.operators import balance, velocity
 from ledgersift.operators.feed import ALLOWED_DELAY, is_on_time
-from ledgersift.plans.edits import append_unseen, upsert
+from ledgersift.plans.edits import upsert
 from ledgersift.settings import DEFAULTS, RuleSettings
+from ledgersift.sources import tables
 from ledgersift.sources.warehouse import Table, Warehouse
-from ledgersift.streaming.runner import Job, into_warehouse
-
-LIVE_VELOCITY_ALERTS = Table("live_velocity_alerts", "start_step", ("subject_entity_id",))
-UNTIMELY_FOR_VELOCITY = Table("live_velocity_untimely", "arrival_step", ("tx_rowid",))
-LIVE_CASES = Table("live_balance_cases", "start_step", ("subject_entity_id",))
-UNTIMELY_FOR_CASES = Table("live_balance_untimely", "arrival_step", ("tx_rowid",))
+from ledgersift.streaming.runner import Job, append_once, into_warehouse
 
 _WINDOW_KEY = ["subject_entity_id", "start_step"]
 # Steps are placed in the middle of the range of timestamps, since Spark treats times before 1970 as late.
@@ -38,8 +35,10 @@ def velocity_alerts_job(
     """Keep one row per velocity alert in ``LIVE_VELOCITY_ALERTS``, with its count so far."""
     sent = velocity.outgoing(feed.where(is_on_time()), settings).select("tx_rowid", "subject_entity_id", "step")
     counts = _windows(sent, settings.velocity_window, max_disorder).agg(F.count("*").alias("out_tx_count"))
-    alerts = velocity.alerts_from_counts(counts, settings)
-    return _keep_current(alerts, LIVE_VELOCITY_ALERTS, feed, UNTIMELY_FOR_VELOCITY, warehouse)
+    return [
+        _keep_current(velocity.alerts_from_counts(counts, settings), warehouse, tables.LIVE_VELOCITY_ALERTS),
+        append_once(feed.where(~is_on_time()), warehouse, tables.UNTIMELY_FOR_VELOCITY),
+    ]
 
 
 def balance_cases_job(
@@ -51,7 +50,10 @@ def balance_cases_job(
         *balance.signal_measures(), F.max("arrival_step").alias("last_arrival_step")
     )
     cases = balance.with_end_step(tallies.drop("window_time"), settings).where(rules.is_case(settings))
-    return _keep_current(cases, LIVE_CASES, feed, UNTIMELY_FOR_CASES, warehouse)
+    return [
+        _keep_current(cases, warehouse, tables.LIVE_CASES),
+        append_once(feed.where(~is_on_time()), warehouse, tables.UNTIMELY_FOR_CASES),
+    ]
 
 
 def _windows(rows: DataFrame, length: int, max_disorder: int | None) -> GroupedData:
@@ -68,14 +70,7 @@ def _time(step: str) -> Column:
     return F.timestamp_seconds((within_range + _STEP_RANGE) * 3600)
 
 
-def _keep_current(results: DataFrame, table: Table, feed: DataFrame, side_table: Table, warehouse: Warehouse) -> Job:
-    untimely = feed.where(~is_on_time())
-    warehouse.create_if_missing({table: results.schema, side_table: untimely.schema})
-    return [
-        into_warehouse(
-            results, warehouse, table.name, lambda update, batch: upsert(update, table, batch, _WINDOW_KEY), "update"
-        ),
-        into_warehouse(
-            untimely, warehouse, side_table.name, lambda update, batch: append_unseen(update, side_table, batch)
-        ),
-    ]
+def _keep_current(results: DataFrame, warehouse: Warehouse, table: Table) -> DataStreamWriter:
+    return into_warehouse(
+        results, warehouse, [table], lambda update, batch: upsert(update, table, batch, _WINDOW_KEY), "update"
+    )
