@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType
 
-from ledgersift.functions.money import finite
 from ledgersift.functions.text import strip
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -43,6 +42,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _PLAIN_INTEGER = r"\A[+-]?+[0-9]++\z"
+_BEYOND_LONG = 1e19
 
 
 def is_blank(line: Column) -> Column:
@@ -51,15 +51,10 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Split a line into its fields, still quoted. Null if the line breaks RFC 4180 quoting."""
+    """Split a line into the texts that its fields stand for. Null if the line breaks RFC 4180 quoting."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
-
-
-def unquote(field: Column) -> Column:
-    """Return the text that a field stands for."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    unquoted_fields = F.transform(quoted_fields, _unquote)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), unquoted_fields)
 
 
 def unless_missing(text: Column) -> Column:
@@ -71,18 +66,25 @@ def header_names(line: Column) -> Column:
     """Return a header's names, trimmed and in lower case. Quotes that break the rules are ignored."""
     line = F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}", "")
     fields = F.coalesce(split_fields(line), F.split(F.replace(line, F.lit('"')), ","))
-    return F.transform(fields, lambda field: F.lower(strip(unquote(field))))
+    return F.transform(fields, lambda field: F.lower(strip(field)))
 
 
 def parse_number(text: Column, data_type: DataType) -> Column:
-    """Read a finite ASCII decimal that fits ``data_type`` without losing a fraction, else return null."""
+    """Read an ASCII decimal, or return null. For an integer type it must be whole and fit; a double may overflow."""
     if isinstance(data_type, DoubleType):
-        return F.when(text.rlike(_NUMBER), finite(text.try_cast(data_type)))
+        return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
+    # A lambda is not compiled into the stage, which keeps this rare and bulky case from slowing the usual one.
+    written_out = F.transform(F.array(text), _whole_value)[0]
     return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast(data_type)).when(
-        text.rlike(_NUMBER), _whole_value(text).try_cast(data_type)
+        text.rlike(_NUMBER), written_out.try_cast(data_type)
     )
 
 
+def _unquote(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def _whole_value(number: Column) -> Column:
     """Return the value of text like ``25.0`` or ``2.5E+1``, judging wholeness by its digits, not by rounding."""
     digits = F.regexp_replace(number, r"[eE].*|[^0-9]", "")
@@ -90,4 +92,5 @@ def _whole_value(number: Column) -> Column:
     decimals = F.length(F.regexp_extract(number, r"\.([0-9]*)", 1))
     exponent = F.coalesce(F.regexp_extract(number, r"[eE]([+-]?[0-9]+)", 1).try_cast("double"), F.lit(0))
     is_whole = exponent + F.length(digits) - F.length(significant) >= decimals
-    return F.when(significant == "", 0).when(is_whole, number.try_cast("decimal(38,0)"))
+    can_fit = F.abs(number.try_cast("double")) < _BEYOND_LONG
+    return F.when(significant == "", 0).when(is_whole & can_fit, number.try_cast("decimal(38,0)"))

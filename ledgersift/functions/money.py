@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
@@ -14,9 +12,9 @@ from ledgersift.schemas import MONEY
 _CENT_PRECISE_BELOW = 1e13
 
 
-def finite(number: Column) -> Column:
-    """Return null for NaN and infinities, and plain zero for negative zero."""
-    return F.when(F.abs(number) < math.inf, number + 0.0)
+def finite(name: str) -> Column:
+    """Return a column of doubles with null for NaN and infinities, and plain zero for negative zero."""
+    return F.expr(f"CASE WHEN abs(`{name}`) < double('Infinity') THEN `{name}` + 0D END")
 
 
 def to_cents(amount: Column | str) -> Column:
@@ -37,7 +35,7 @@ def money_sum(amount: Column | str) -> Column:
 
 def with_finite_numbers(rows: DataFrame) -> DataFrame:
     """Apply ``finite`` to every double column. Spark orders NaN above all numbers, so no rule may see one."""
-    return rows.withColumns({name: finite(F.col(name)) for name in _columns_of_type(rows, DoubleType)})
+    return rows.withColumns({name: finite(name) for name in _columns_of_type(rows, DoubleType)})
 
 
 def with_money_as_double(rows: DataFrame) -> DataFrame:

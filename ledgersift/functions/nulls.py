@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import functools
-import operator
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def present(*names: str) -> Column:
     """Tell whether none of the columns is null. Unlike ``dropna``, this is pushed down to the scan."""
-    return functools.reduce(operator.and_, [F.col(name).isNotNull() for name in names])
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def or_zero(number: Column | str) -> Column:

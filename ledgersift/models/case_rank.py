@@ -17,11 +17,11 @@ from ledgersift.operators.joins import lookup_join, stack
 from ledgersift.operators.queue import CASE_KEY, scored_cases
 from ledgersift.operators.ranking import number_rows, top_per_group
 from ledgersift.settings import DEFAULTS, STEPS_PER_DAY, TRANSFER, RuleSettings
+from ledgersift.sources import tables
 from ledgersift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_NAME = "case_rank"
 _L2_PENALTY = 0.01
 _NIGHT_ENDS = 6
 
@@ -54,13 +54,14 @@ def describe_cases(transactions: DataFrame, settings: RuleSettings = DEFAULTS) -
 
 def train(warehouse: Warehouse, cases: DataFrame, until: int = HELD_OUT_FROM_STEP) -> None:
     """Learn from the labelled rows of ``describe_cases`` whose day ends before step ``until``."""
-    classifier.fit(warehouse, _NAME, cases.where(F.col("day_end_step") < until), _features(), "label", _L2_PENALTY)
+    past = cases.where(F.col("day_end_step") < until)
+    classifier.fit(warehouse, tables.CASE_RANK_MODEL, past, _features(), "label", _L2_PENALTY)
 
 
 def rank(warehouse: Warehouse, cases: DataFrame, since: int = HELD_OUT_FROM_STEP) -> DataFrame:
     """Give the rows of ``describe_cases`` from step ``since`` on a ``model_score`` and a daily ``model_rank``."""
     later = cases.where(F.col("day_start_step") >= since)
-    scored = classifier.predict(warehouse, _NAME, later, _features(), "model_score")
+    scored = later.withColumn("model_score", classifier.probability(warehouse, tables.CASE_RANK_MODEL, _features()))
     return number_rows(scored, ["day_start_step"], [F.desc("model_score"), "subject_entity_id"], "model_rank")
 
 

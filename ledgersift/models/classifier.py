@@ -1,57 +1,70 @@
-"""A stored logistic regression over named features.
+"""Logistic regression over named features, stored as a table of weights.
 
-Its optimum does not depend on how the rows are partitioned or ordered, so a rerun gives the same scores,
-and an auditor can read its weights.
+Its optimum does not depend on how the rows are partitioned or ordered, so a rerun gives the same scores. An
+auditor can read the weights, and scoring is a plain column expression.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift import scratch
 from ledgersift.functions.nulls import or_zero
-from ledgersift.sources.warehouse import Warehouse
+from ledgersift.sources.inputs import one_row
+from ledgersift.sources.warehouse import Table, Warehouse
 
 Features = Mapping[str, Column]
 
-_UNINFORMED_SCORE = 0.5
+_TOLERANCE = 1e-5
+# Rounding the weights removes the last digits, which vary with the order in which tasks finish.
+_WEIGHT_DIGITS = 4
+_SCORE_BINS = 10_000
 
 
-def fit(warehouse: Warehouse, name: str, rows: DataFrame, features: Features, label: str, l2_penalty: float) -> None:
-    """Learn ``label`` from the rows in which it is 0 or 1, and store the model under ``name``."""
-    labelled = rows.where(F.col(label).isin(0, 1)).select(_vector(features), F.col(label).alias("label"))
+def fit(warehouse: Warehouse, table: Table, rows: DataFrame, features: Features, label: str, l2_penalty: float) -> None:
+    """Learn ``label`` from the rows in which it is 0 or 1. Without both values, all weights are 0."""
+    vector = array_to_vector(F.array(*map(_as_number, features.values())))
+    labelled = rows.where(F.col(label).isin(0, 1)).select(vector.alias("features"), F.col(label).alias("label"))
     examples = scratch.checkpoint(labelled.hint("rebalance"), positives=F.count_if(F.col("label") == 1))
-    folder = None
+    learned = [0.0] * (1 + len(features))
     if 0 < examples.metrics["positives"] < examples.row_count:
-        folder = f"_models/{name}/{uuid.uuid4().hex}"
-        LogisticRegression(regParam=l2_penalty).fit(examples.rows).save(warehouse.folder.path(folder))
-    with warehouse.update() as update:
-        update.notes[f"model:{name}"] = {"folder": folder, "features": list(features)}
-
-
-def predict(warehouse: Warehouse, name: str, rows: DataFrame, features: Features, score: str) -> DataFrame:
-    """Add the stored model's probability as ``score``. If training saw one label only, all scores are equal."""
-    stored = warehouse.snapshot().notes.get(f"model:{name}")
-    if stored is None or stored["features"] != list(features):
-        raise LookupError(f"{warehouse.folder.root} has no model '{name}' for these features; train it first.")
-    if stored["folder"] is None:
-        return rows.withColumn(score, F.lit(_UNINFORMED_SCORE))
-    model = LogisticRegressionModel.load(warehouse.folder.path(stored["folder"]))
-    predicted = model.transform(rows.select("*", _vector(features)))
-    return predicted.select(*rows.columns, vector_to_array("probability")[1].alias(score))
-
-
-def area_under_roc(rows: DataFrame, score: str, label: str) -> float:
-    """Return the chance that a row labelled 1 scores above a row labelled 0."""
-    labelled = rows.where(F.col(label).isin(0, 1)).select(F.col(score).cast("double"), label)
-    return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label).evaluate(labelled)
+        model = LogisticRegression(regParam=l2_penalty, tol=_TOLERANCE).fit(examples.rows)
+        learned = [model.intercept, *model.coefficients]
+    intercept, *weights = (round(float(weight), _WEIGHT_DIGITS) for weight in learned)
+    by_name = F.map_from_arrays(F.lit(list(features)), F.lit(weights))
+    warehouse.replace(table, one_row(warehouse.spark, intercept=intercept, weights=by_name))
+
+
+def probability(warehouse: Warehouse, table: Table, features: Features) -> Column:
+    """Return the stored model's probability of label 1."""
+    model = warehouse.read(table).first()
+    if model.weights.keys() != features.keys():
+        raise LookupError(f"'{table.name}' was trained on other features; train it again.")
+    log_odds = sum((_as_number(value) * model.weights[name] for name, value in features.items()), model.intercept)
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def areas_under_roc(rows: DataFrame, scores: Sequence[str], label: str) -> dict[str, float | None]:
+    """Return for each score from 0 to 1 the chance that a row labelled 1 scores above a row labelled 0.
+
+    Scores are counted in narrow bins instead of being sorted; two in the same bin tie, and a tie counts half.
+    """
+    bins = [F.rint(F.col(score).cast("double") * _SCORE_BINS).alias(score) for score in scores]
+    histograms = (
+        rows.select(label, *bins)
+        .unpivot(label, list(scores), "score", "bin")
+        .groupBy("score", "bin")
+        .agg(F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives"))
+    )
+    beaten = F.sum("negatives").over(Window.partitionBy("score").orderBy("bin")) - F.col("negatives") / 2
+    area = F.try_divide(F.try_divide(F.sum("wins"), F.sum("positives")), F.sum("negatives"))
+    areas = histograms.withColumn("wins", F.col("positives") * beaten).groupBy("score").agg(area)
+    return dict.fromkeys(scores) | dict(areas.collect())
 
 
 def log_size(number: Column | str) -> Column:
@@ -59,5 +72,5 @@ def log_size(number: Column | str) -> Column:
     return F.log1p(F.greatest(number, F.lit(0)))
 
 
-def _vector(features: Features) -> Column:
-    return array_to_vector(F.array(*[or_zero(value.cast("double")) for value in features.values()])).alias("features")
+def _as_number(feature: Column) -> Column:
+    return or_zero(feature.cast("double"))

@@ -14,11 +14,11 @@ from ledgersift.models import HELD_OUT_FROM_STEP, classifier
 from ledgersift.models.classifier import Features, log_size
 from ledgersift.operators.joins import lookup_join
 from ledgersift.settings import DEFAULTS, STEPS_PER_DAY, TRANSFER, RuleSettings
+from ledgersift.sources import tables
 from ledgersift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_NAME = "fraud_score"
 _L2_PENALTY = 0.003
 
 
@@ -27,7 +27,7 @@ def train(
 ) -> None:
     """Learn from the labelled outgoing transactions before step ``until``."""
     past = _with_context(transactions.where(F.col("step") < until), settings)
-    classifier.fit(warehouse, _NAME, past, _features(settings), "isfraud", _L2_PENALTY)
+    classifier.fit(warehouse, tables.FRAUD_SCORE_MODEL, past, _features(settings), "isfraud", _L2_PENALTY)
 
 
 def score(
@@ -35,18 +35,15 @@ def score(
 ) -> DataFrame:
     """Give every outgoing transaction from step ``since`` on a ``fraud_score``. Its label is only carried along."""
     rows = _with_context(transactions.where(F.col("step") >= since - 1), settings).where(F.col("step") >= since)
-    scored = classifier.predict(warehouse, _NAME, rows, _features(settings), "fraud_score")
-    shown = scored.select("tx_rowid", "step", rules.is_signal(settings).alias("is_signal"), "fraud_score", "isfraud")
-    return scratch.checkpoint(shown).rows
+    fraud_score = classifier.probability(warehouse, tables.FRAUD_SCORE_MODEL, _features(settings)).alias("fraud_score")
+    scored = rows.select("tx_rowid", "step", rules.is_signal(settings).alias("is_signal"), fraud_score, "isfraud")
+    return scratch.checkpoint(scored).rows
 
 
-def ranking_quality(scored: DataFrame) -> dict[str, float]:
+def ranking_quality(scored: DataFrame) -> dict[str, float | None]:
     """Report the area under the ROC curve of the model and of the rule, on the labelled rows of ``score``."""
-    quality = {
-        "model_auc": classifier.area_under_roc(scored, "fraud_score", "isfraud"),
-        "rule_auc": classifier.area_under_roc(scored, "is_signal", "isfraud"),
-    }
-    log.info("fraud score on held-out days: %s", quality)
+    quality = classifier.areas_under_roc(scored, ["fraud_score", "is_signal"], "isfraud")
+    log.info("areas under the ROC curve on the held-out days: %s", quality)
     return quality
 
 

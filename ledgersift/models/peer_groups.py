@@ -7,7 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift import scratch
 from ledgersift.sources import tables
+from ledgersift.sources.inputs import one_row
 from ledgersift.sources.warehouse import Warehouse
 
 MEASURES = ("sent_count", "received_count", "out_amount", "in_amount", "signal_count")
@@ -15,6 +17,9 @@ GROUPS = 8
 
 # A spread this small is rounding noise on a measure that is the same for all accounts.
 _NO_SPREAD = 1e-9
+# In standard deviations. The number of cells depends on this, hardly on the number of accounts.
+_CELL_WIDTH = 0.2
+_CELL_PARTITIONS = 8
 
 
 def train(warehouse: Warehouse, accounts: DataFrame, groups: int = GROUPS, seed: int = 1) -> None:
@@ -25,26 +30,35 @@ def train(warehouse: Warehouse, accounts: DataFrame, groups: int = GROUPS, seed:
     scales = [1 / spread if (spread or 0) > _NO_SPREAD else 0.0 for spread in spreads]
     centres = [[0.0] * len(MEASURES)]
     if any(scales):
-        points = accounts.select(array_to_vector(F.array(*_standardised(means, scales))).alias("features"))
-        model = KMeans(k=groups, seed=seed, maxIter=100, tol=0.01).fit(points)
+        cells = _grid_cells(accounts, _standardised(means, scales))
+        # Spark's k-means fails if it starts with fewer than k centres, which a random draw of k cells rules out.
+        clustering = KMeans(initMode="random", seed=seed, maxIter=100, tol=0.005, weightCol="accounts")
+        model = clustering.setK(min(groups, cells.row_count)).fit(cells.rows)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    learned = {"means": F.lit(means), "scales": F.lit(scales), "centres": F.lit(centres)}
-    warehouse.replace(tables.PEER_GROUP_MODEL, warehouse.spark.range(1).withColumns(learned).drop("id"))
+    warehouse.replace(tables.PEER_GROUP_MODEL, one_row(warehouse.spark, means=means, scales=scales, centres=centres))
 
 
 def assign(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
     """Add the ``peer_group`` with the nearest stored centre, for known and new accounts alike."""
     model = warehouse.read(tables.PEER_GROUP_MODEL).first()
     point = {f"_{name}": value for name, value in zip(MEASURES, _standardised(model.means, model.scales), strict=True)}
-    distances = [
-        F.struct(
-            sum((F.col(axis) - at) * (F.col(axis) - at) for axis, at in zip(point, centre, strict=True)).alias("distance"),
-            F.lit(number).alias("group"),
-        )
-        for number, centre in enumerate(model.centres)
-    ]
-    nearest = F.array_min(F.array(*distances)).getField("group")
-    return accounts.withColumns(point).select(*accounts.columns, nearest.alias("peer_group"))
+    distances = F.array(
+        *[sum((F.col(axis) - at) ** 2 for axis, at in zip(point, centre, strict=True)) for centre in model.centres]
+    )
+    nearest = (F.array_position("_distances", F.array_min("_distances")) - 1).cast("int")
+    measured = accounts.withColumns(point).withColumn("_distances", distances)
+    return measured.select(*accounts.columns, nearest.alias("peer_group"))
+
+
+def _grid_cells(accounts: DataFrame, point: list[Column]) -> scratch.Saved:
+    """Merge the accounts in each cell of a fine grid into one weighted point, so that iterations are cheap.
+
+    The cells are dealt out in a fixed order, since the starting centres are drawn by position.
+    """
+    cell = F.xxhash64(*[F.floor(axis / _CELL_WIDTH) for axis in point]).alias("cell")
+    centre = array_to_vector(F.array(*map(F.avg, point))).alias("features")
+    cells = accounts.groupBy(cell).agg(centre, F.count("*").alias("accounts"))
+    return scratch.checkpoint(cells.repartition(_CELL_PARTITIONS, "cell").sortWithinPartitions("cell"))
 
 
 def _standardised(means: list[float], scales: list[float]) -> list[Column]:

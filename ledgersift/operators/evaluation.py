@@ -16,6 +16,7 @@ from ledgersift.operators.master import per_subject_day, sum_subject_days
 from ledgersift.operators.queue import CASE_KEY, daily_queue, rank_all_cases
 from ledgersift.operators.velocity import outgoing, velocity_alerts
 from ledgersift.settings import DEFAULTS, RuleSettings
+from ledgersift.sources.inputs import one_row
 
 QUEUE_DEPTHS = (10, 50, 100, 200)
 
@@ -101,7 +102,7 @@ def drain_ratio_curve(
     nearest = F.rint(ratio * 100)
     highest_met = F.when(ratio >= nearest / 100, nearest).otherwise(nearest - 1).cast("int")
     histogram = judged.where(present("ratio")).groupBy(highest_met.alias("highest_met"), "isfraud").count()
-    empty_bin = transactions.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("count"))
+    empty_bin = one_row(transactions.sparkSession, count=0)
 
     def rows_where(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, F.col("count"))))

@@ -10,7 +10,8 @@ from pyspark.sql.types import NumericType
 
 from ledgersift import scratch
 from ledgersift.functions import csv_fields
-from ledgersift.functions.nulls import or_false
+from ledgersift.functions.money import with_finite_numbers
+from ledgersift.functions.nulls import or_false, present
 from ledgersift.operators.joins import Lookup
 from ledgersift.schemas import TRANSACTION_FIELDS
 from ledgersift.sources.exports import export_name, export_of
@@ -141,48 +142,41 @@ def _part_order() -> list[Column]:
 
 def _with_layout(headers: DataFrame) -> DataFrame:
     """Replace ``header_text`` by its names and by where each column stands. Of equal names the first counts."""
-    header, expected = F.col("header"), F.lit(list(TRANSACTION_FIELDS))
+    header = F.col("header")
 
-    def position(name: Column) -> Column:
-        return F.when(F.array_contains(header, name), F.array_position(header, name).cast("int"))
+    def index(name: Column | str) -> Column:
+        return (F.array_position(header, name) - 1).cast("int")
 
-    return (
-        headers.withColumn("header", csv_fields.header_names(F.col("header_text")))
-        .withColumn("positions", F.transform(expected, position))
-        .withColumn("extra_positions", F.transform(F.array_except(header, expected), position))
-        .drop("header_text")
-    )
+    indexes = {f"{name}_at": index(name) for name in TRANSACTION_FIELDS}
+    extra_names = F.array_except(header, F.lit(list(TRANSACTION_FIELDS)))
+    named = headers.withColumn("header", csv_fields.header_names(F.col("header_text"))).drop("header_text")
+    return named.withColumns({**indexes, "extras_at": F.transform(extra_names, index)})
 
 
 def _judge(lines: DataFrame) -> DataFrame:
     """Add the typed columns, ``extra_columns``, ``bad_column`` and ``fate`` to lines joined with their layout."""
-    positions = {name: F.get("positions", index) for index, name in enumerate(TRANSACTION_FIELDS)}
-    fields, header = F.col("fields"), F.col("header")
+    line, fields, header = F.col("line_text"), F.col("fields"), F.col("header")
 
-    def extra_column(position: Column) -> Column:
-        text = csv_fields.unless_missing(csv_fields.unquote(F.try_element_at(fields, position)))
-        return F.struct(F.element_at(header, position), text)
+    def text_at(index: Column | str) -> Column:
+        return csv_fields.unless_missing(F.get(fields, index))
 
-    first_bad_position = F.least(
-        *[F.when(F.col(f"has_{name}") & F.col(name).isNull(), positions[name]) for name in _NUMBER_FIELDS]
+    numbers = {name: csv_fields.parse_number(F.col(name), kind) for name, kind in _NUMBER_FIELDS.items()}
+    filled_at = {f"{name}_at": F.when(present(name), F.col(f"{name}_at")) for name in _NUMBER_FIELDS}
+    typed = with_finite_numbers(
+        lines.withColumn("fields", csv_fields.split_fields(line))
+        .withColumns({name: text_at(f"{name}_at") for name in TRANSACTION_FIELDS})
+        .withColumns(numbers | filled_at)
     )
+    first_bad_at = F.least(*[F.when(F.isnull(name), F.col(f"{name}_at")) for name in _NUMBER_FIELDS])
     fate = (
-        F.when(csv_fields.is_blank(F.col("line_text")), BLANK)
+        F.when(csv_fields.is_blank(line), BLANK)
         .when(fields.isNull(), BAD_QUOTING)
         .when(F.size(fields) > F.size(header), TOO_MANY_FIELDS)
-        .when(F.col("bad_column").isNotNull(), BAD_NUMBER)
+        .when(first_bad_at.isNotNull(), BAD_NUMBER)
         .otherwise(LOADED)
     )
-    return (
-        lines.withColumn("fields", csv_fields.split_fields(F.col("line_text")))
-        .withColumns({name: F.try_element_at(fields, position) for name, position in positions.items()})
-        .withColumns({name: csv_fields.unquote(F.col(name)) for name in TRANSACTION_FIELDS})
-        .withColumns({name: csv_fields.unless_missing(F.col(name)) for name in TRANSACTION_FIELDS})
-        .withColumns({f"has_{name}": F.col(name).isNotNull() for name in _NUMBER_FIELDS})
-        .withColumns({name: csv_fields.parse_number(F.col(name), kind) for name, kind in _NUMBER_FIELDS.items()})
-        .withColumn("bad_column", F.element_at(header, first_bad_position))
-        .withColumns({"fate": fate, "extra_columns": F.map_from_entries(F.transform("extra_positions", extra_column))})
-    )
+    extras = F.map_from_entries(F.transform("extras_at", lambda index: F.struct(F.get(header, index), text_at(index))))
+    return typed.withColumns({"fate": fate, "bad_column": F.get(header, first_bad_at), "extra_columns": extras})
 
 
 def _block_offsets(judged: DataFrame, parts: DataFrame) -> DataFrame:

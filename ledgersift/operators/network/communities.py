@@ -16,6 +16,9 @@ from ledgersift.operators.network.edges import in_both_directions, transfers_to_
 from ledgersift.operators.queue import queued_accounts
 from ledgersift.operators.ranking import number_rows
 
+# Times a 32-bit hash this changes a gain in its ninth digit: enough to settle ties the same way in every run.
+_TIE_BREAK_SCALE = 1e-18
+
 
 def transfer_communities(
     transactions: DataFrame, queue: DataFrame, levels: int = 3, passes: int = 4, resolution: float = 1.0
@@ -26,16 +29,16 @@ def transfer_communities(
     transfers that stays inside a community. Each of the ``levels`` merges the communities of the one before, so
     fewer levels, or a higher ``resolution``, give smaller and tighter ones.
     """
-    links = in_both_directions(transfers_to_others(transactions)).withColumn("weight", F.lit(1))
-    graph, _, totals = scratch.spool(_merge_parallel(links), weight=F.sum("weight"))
+    links = in_both_directions(transfers_to_others(transactions))
+    members = links.select(F.col("src").alias("account_id")).distinct().withColumn("node", F.xxhash64("account_id"))
+    graph = links.groupBy(F.xxhash64("src"), F.xxhash64("dst")).count().toDF("src", "dst", "weight")
+    graph, _, totals = scratch.spool(graph, weight=F.sum("weight"))
     penalty = resolution / (totals["weight"] or 1)
-    members = graph.select(F.col("src").alias("account_id"), F.col("src").alias("node")).distinct()
+
+    graph, members = _contract(graph, members, _follow_only_neighbour(graph))
     for level in range(levels):
         moved = _move_nodes(graph, penalty, range(level * passes, (level + 1) * passes))
-        members = moved.join(members).select("account_id", F.col("community").alias("node"))
-        coarse = moved.renamed(node="src", community="from").join(graph)
-        coarse = moved.renamed(node="dst", community="to").join(coarse)
-        graph = scratch.spool(_merge_parallel(coarse.withColumns({"src": F.col("from"), "dst": F.col("to")}))).rows
+        graph, members = _contract(graph, members, moved)
 
     members = members.join(queued_accounts(queue), "account_id", "left").withColumn("is_queued", or_false("is_queued"))
     members = scratch.spool(members).rows
@@ -46,21 +49,30 @@ def transfer_communities(
     return lookup_join(members, ranked, ["node"]).select("account_id", "is_queued", "community_rank", *described)
 
 
-def _merge_parallel(links: DataFrame) -> DataFrame:
-    return links.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+def _contract(graph: DataFrame, members: DataFrame, moved: Lookup) -> tuple[DataFrame, DataFrame]:
+    """Make each ``community`` of ``moved`` one node, in the graph and in the list of each node's accounts."""
+    relabelled = moved.renamed(node="dst", community="to").join(moved.renamed(node="src", community="from").join(graph))
+    coarse = relabelled.groupBy("from", "to").agg(F.sum("weight")).toDF(*graph.columns)
+    return scratch.spool(coarse).rows, moved.join(members).select("account_id", F.col("community").alias("node"))
+
+
+def _follow_only_neighbour(graph: DataFrame) -> Lookup:
+    """Put each node that has one neighbour with that neighbour, where modularity always wants it."""
+    only_neighbour = F.when(F.count("*") == 1, F.min("dst")).alias("leader")
+    nodes = Lookup(graph.groupBy(F.col("src").alias("node")).agg(only_neighbour), ["node"])
+    followers = nodes.renamed(node="leader", leader="partner").join(nodes.rows, "left")
+    # Two nodes that only have each other both take the smaller one's name.
+    community = F.coalesce(F.least("leader", "partner"), "node")
+    return Lookup(followers.select("node", community.alias("community")), ["node"])
 
 
 def _move_nodes(graph: DataFrame, penalty: float, passes: range) -> Lookup:
     """Start with each ``node`` alone, and let nodes move to the neighbouring ``community`` that suits them best."""
-    degrees = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    nodes = Lookup(degrees.withColumns({"community": F.col("node"), "volume": F.col("degree")}), ["node"])
-    links = nodes.select("degree").renamed(node="src").join(graph.where(F.col("src") != F.col("dst")))
-    links = scratch.spool(links).rows
+    links = graph.withColumnRenamed("src", "node")
+    degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
+    nodes = Lookup(degrees.withColumn("community", F.col("node")), ["node"])
     for number in passes:
-        chosen = scratch.spool(_best_communities(links, nodes, penalty, number)).rows
-        volumes = chosen.groupBy("community").agg(F.sum("degree").alias("volume"))
-        is_last = number == passes[-1]
-        nodes = Lookup(chosen if is_last else lookup_join(chosen, volumes, ["community"]), ["node"])
+        nodes = Lookup(_best_communities(links.where(F.col("node") != F.col("dst")), nodes, penalty, number), ["node"])
     return nodes.select("community")
 
 
@@ -72,21 +84,22 @@ def _best_communities(links: DataFrame, nodes: Lookup, penalty: float, pass_numb
     swaps the roles.
     """
 
-    def is_open(community: Column) -> Column:
+    def is_open(community: str) -> Column:
         return F.pmod(F.xxhash64(F.lit(pass_number // 2), community), F.lit(2)) == pass_number % 2
 
-    community, is_own = F.col("community"), F.col("is_own")
-    to_neighbours = nodes.select("community", "volume").renamed(node="dst").join(links).withColumnRenamed("src", "node")
+    is_own, degree = F.col("community") == F.col("own"), F.col("degree")
+    from_movers = nodes.renamed(community="own").join(links).where(~is_open("own"))
+    offers = nodes.select("community").renamed(node="dst").join(from_movers).where(is_own | is_open("community"))
     options = (
-        stack([to_neighbours, nodes.rows.withColumn("is_own", F.lit(True))])
-        .groupBy("node", "degree", "community", "volume")
-        .agg(or_zero(F.sum("weight")).alias("weight"), or_false(F.max(is_own)).alias("is_own"))
+        stack([offers, nodes.rows.withColumns({"own": F.col("community"), "weight": F.lit(0)})])
+        .groupBy("node", "degree", "own", "community")
+        .agg(F.sum("weight").alias("weight"))
     )
-    others_volume = F.col("volume") - is_own.cast("int") * F.col("degree")
-    gain = F.col("weight") - penalty * F.col("degree") * others_volume
-    own, best = F.max(F.when(is_own, community)), F.max_by(community, F.struct(gain, is_own, community))
-    choices = options.where(is_own | is_open(community)).groupBy("node", "degree")
-    return choices.agg(F.when(is_open(own), own).otherwise(best).alias("community"))
+    volumes = nodes.rows.groupBy("community").agg(F.sum(degree).alias("volume"))
+    gain = F.col("weight") - penalty * degree * (F.col("volume") - is_own.cast("int") * degree)
+    tie_break = 1 + F.hash("node", "community") * _TIE_BREAK_SCALE
+    choices = lookup_join(options, volumes, ["community"]).groupBy("node", "degree")
+    return choices.agg(F.max_by("community", gain * tie_break).alias("community"))
 
 
 def _describe(members: DataFrame, graph: DataFrame) -> DataFrame:

@@ -1,18 +1,26 @@
-"""Risk spread from queued accounts along their transfers: personalised PageRank, weighted by money."""
+"""Risk spread from queued accounts along their transfers: personalised PageRank, weighted by money.
+
+The risk that returns to the queued accounts is kept in one extra node, which has copies of all their links.
+An iteration is then just one join and one sum, and needs no total from the iteration before it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift import scratch
-from ledgersift.functions.nulls import or_false
-from ledgersift.operators.joins import lookup_join, stack
+from ledgersift.functions.nulls import or_false, or_zero, present
+from ledgersift.operators.joins import Lookup, stack
 from ledgersift.operators.network.edges import in_both_directions, transfers_to_others
 from ledgersift.operators.queue import queued_accounts
+from ledgersift.sources.inputs import one_row
 
 LINKS_PER_SHARD = 10_000
 
+_RESTART = -1
+_ITERATIONS_PER_CHECKPOINT = 5
+
 
 def case_risk_propagation(
     transactions: DataFrame,
@@ -29,51 +37,73 @@ def case_risk_propagation(
     """
     pairs = transfers_to_others(transactions).groupBy("src", "dst").agg(F.sum("amount").alias("weight"))
     pairs = scratch.spool(pairs).rows
-    accounts = scratch.spool(_accounts(pairs, queue, links_per_shard), seeds=F.count_if("is_seed"))
-    state, seeds = accounts.rows.drop("sent").withColumn("inflow", F.lit(0.0)), accounts.metrics["seeds"]
-    passed_on = 0.0
-
-    def risk() -> Column:
-        return F.col("inflow") + F.col("is_seed").cast("int") * ((1 - passed_on) / max(seeds, 1))
+    accounts = Lookup(
+        _accounts(pairs, queue, links_per_shard),
+        ["account_id"],
+        seeds=F.count_if("is_seed"),
+        seed_links=F.sum(F.when(F.col("is_seed"), F.col("links"))),
+    )
+    seeds = accounts.metrics["seeds"]
+    if not seeds:
+        return accounts.rows.select("account_id", "is_seed", F.lit(0.0).alias("risk"))
 
-    links = _sharded_links(pairs, accounts.rows).persist()
+    restart_shards = accounts.metrics["seed_links"] // links_per_shard + 1
+    links = _sharded_links(pairs, accounts, damping, restart_shards).persist()
     try:
-        for _ in range(iterations if seeds else 0):
-            shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-            senders = state.withColumn("risk", risk()).where((F.col("shards") > 0) & (F.col("risk") > 0))
-            sent = links.join(senders.select(F.col("account_id").alias("src"), shard, "risk"), ["src", "shard"])
-            inflows = sent.select("account_id", (F.col("risk") * F.col("share") * damping).alias("inflow"))
-            merged = stack([state.withColumn("inflow", F.lit(0.0)), inflows]).groupBy("account_id")
-            state, _, totals = scratch.checkpoint(
-                merged.agg(
-                    F.max("is_seed").alias("is_seed"), F.max("shards").alias("shards"), F.sum("inflow").alias("inflow")
-                ),
-                passed_on=F.sum("inflow"),
-            )
-            passed_on = totals["passed_on"]
+        inflows, _, totals = _spread(links, restart_shards, iterations)
     finally:
         links.unpersist()
-    return state.select("account_id", "is_seed", risk().alias("risk"))
+    risk = or_zero("inflow") + F.col("is_seed").cast("int") * (totals["returned"] / seeds)
+    return accounts.rows.join(inflows, "node", "left").select("account_id", "is_seed", risk.alias("risk"))
 
 
 def _accounts(pairs: DataFrame, queue: DataFrame, links_per_shard: int) -> DataFrame:
+    """Number the accounts, and count their links: one to each receiver and one to the restart node."""
     weight_sent = F.when(~F.col("is_reversed"), F.col("weight"))
-    accounts = (
+    return (
         in_both_directions(pairs)
         .groupBy(F.col("src").alias("account_id"))
-        .agg(F.sum(weight_sent).alias("sent"), F.ceil(F.count(weight_sent) / links_per_shard).alias("shards"))
+        .agg(F.sum(weight_sent).alias("sent"), (F.count(weight_sent) + 1).alias("links"))
+        .join(queued_accounts(queue), "account_id", "left")
+        .select(
+            "account_id",
+            "sent",
+            "links",
+            F.monotonically_increasing_id().alias("node"),
+            F.ceil(F.col("links") / links_per_shard).alias("shards"),
+            or_false("is_queued").alias("is_seed"),
+        )
     )
-    marked = accounts.join(queued_accounts(queue), "account_id", "left")
-    return marked.select("account_id", or_false("is_queued").alias("is_seed"), "shards", "sent")
 
 
-def _sharded_links(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
-    senders = accounts.where(F.col("shards") > 0).select(F.col("account_id").alias("src"), "shards", "sent")
-    links = lookup_join(pairs, senders, ["src"]).select(
-        "src",
-        F.pmod(F.xxhash64("dst"), "shards").alias("shard"),
-        F.col("dst").alias("account_id"),
-        (F.col("weight") / F.col("sent")).alias("share"),
+def _sharded_links(pairs: DataFrame, accounts: Lookup, damping: float, restart_shards: int) -> DataFrame:
+    """Return the ``share`` of its risk that each ``sender`` passes to each ``node``, partitioned by shard."""
+    senders = accounts.renamed(account_id="src", node="sender", shards="sender_shards")
+    receivers = accounts.select("node", "shards").renamed(account_id="dst")
+    onward = receivers.join(senders.join(pairs)).withColumn("share", F.col("weight") / F.col("sent") * damping)
+    kept_back = F.when(present("sent"), 1 - damping).otherwise(1)
+    back = senders.rows.withColumns({"node": F.lit(_RESTART), "shards": F.lit(restart_shards), "share": kept_back})
+    links = stack([onward, back])
+    from_restart = links.where("is_seed").withColumns(
+        {
+            "sender": F.lit(_RESTART),
+            "sender_shards": F.lit(restart_shards),
+            "share": F.col("share") / accounts.metrics["seeds"],
+        }
     )
+    shard = F.pmod(F.xxhash64("src", "dst"), "sender_shards").alias("shard")
+    sharded = stack([links, from_restart]).select("sender", shard, "node", "shards", "share")
     partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return links.repartition(partitions, "src", "shard").sortWithinPartitions("src", "shard")
+    return sharded.repartition(partitions, "sender", "shard").sortWithinPartitions("sender", "shard")
+
+
+def _spread(links: DataFrame, restart_shards: int, iterations: int) -> scratch.Saved:
+    """Return the ``inflow`` of every node that risk has reached, and that of the restart node as ``returned``."""
+    nodes = one_row(links.sparkSession, node=_RESTART, shards=restart_shards, inflow=1.0)
+    for done in range(iterations):
+        if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
+            nodes = scratch.checkpoint(nodes).rows
+        copies = nodes.selectExpr("node AS sender", "explode(sequence(0, shards - 1)) AS shard", "inflow")
+        passed_on = links.join(copies.hint("merge"), ["sender", "shard"])
+        nodes = passed_on.groupBy("node", "shards").agg(F.sum(F.col("inflow") * F.col("share")).alias("inflow"))
+    return scratch.checkpoint(nodes, returned=F.sum(F.when(F.col("node") == _RESTART, F.col("inflow"))))

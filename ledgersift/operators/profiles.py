@@ -2,17 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions import rules
 from ledgersift.functions.money import money_sum
 from ledgersift.functions.nulls import present
 from ledgersift.functions.steps import window_start
+from ledgersift.operators.joins import stack
 from ledgersift.settings import DEFAULTS, TRANSFER, RuleSettings
 
+ACCOUNT_DAY = ["account_id", "day_start_step"]
+
+_ROW_ID_RANGE = Decimal(2**64)
+
+
+def account_day_profile(transactions: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
+    """Count and total what each account sent and received per day, with the last balance that it reported."""
+    day = window_start("step", settings.day_steps)
+    paid = transactions.where(rules.is_outgoing(settings) & present("nameorig", "namedest", "step"))
+    receivers = paid.select("nameorig", day, "namedest").toDF(*ACCOUNT_DAY, "receiver").distinct()
+    # Hour and row id in one number: with a struct of the two, Spark would sort all rows to aggregate them.
+    moment = (F.col("step") % settings.day_steps).cast("int") * _ROW_ID_RANGE + F.col("tx_rowid")
+    totals = _totals()
+    days = stack([_account_sides(transactions, settings).withColumn("day_start_step", day), receivers])
+    return days.groupBy(ACCOUNT_DAY).agg(
+        totals["sent_count"],
+        totals["received_count"],
+        F.count_if("pays_out").alias("out_count"),
+        totals["out_amount"],
+        F.count("receiver").alias("receivers"),
+        totals["in_amount"],
+        totals["signal_count"],
+        F.max_by("balance", F.when(present("balance"), moment)).alias("closing_balance"),
+    )
+
+
+def account_totals(transactions: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
+    """Return the additive measures of ``account_day_profile`` over all of an account's days."""
+    return _account_sides(transactions, settings).groupBy("account_id").agg(*_totals().values())
+
 
-def account_sides(transactions: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
+def _account_sides(transactions: DataFrame, settings: RuleSettings) -> DataFrame:
     """See every dated transaction once from its sender's side and once from its receiver's, in one scan."""
     is_sender = F.col("is_sender")
     pays_out, has_money = is_sender & rules.is_outgoing(settings), F.col("amount") > 0
@@ -24,37 +57,18 @@ def account_sides(transactions: DataFrame, settings: RuleSettings = DEFAULTS) ->
         "is_sender",
         pays_out.alias("pays_out"),
         (is_sender & rules.is_signal(settings)).alias("is_signal"),
-        F.when(pays_out, F.col("namedest")).alias("receiver"),
         F.when(pays_out & has_money, F.col("amount")).alias("paid_out"),
         F.when(~is_sender & (F.col("type") == TRANSFER) & has_money, F.col("amount")).alias("paid_in"),
         F.when(is_sender, F.col("newbalanceorig")).alias("balance"),
     ).where(present("account_id"))
 
 
-def account_day_profile(transactions: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
-    """Count and total what each account sent and received per day, with the last balance that it reported."""
-    day = window_start("step", settings.day_steps).alias("day_start_step")
-    reported_at = F.when(present("balance"), F.struct("step", "tx_rowid"))
-    days = account_sides(transactions, settings).groupBy("account_id", day)
-    return days.agg(
-        F.count_if("is_sender").alias("sent_count"),
-        F.count_if(~F.col("is_sender")).alias("received_count"),
-        F.count_if("pays_out").alias("out_count"),
-        money_sum("paid_out").alias("out_amount"),
-        F.count_distinct("receiver").alias("receivers"),
-        money_sum("paid_in").alias("in_amount"),
-        F.count_if("is_signal").alias("signal_count"),
-        F.max_by("balance", reported_at).alias("closing_balance"),
-    )
-
-
-def account_totals(transactions: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
-    """Return the additive measures of ``account_day_profile`` over all of an account's days."""
-    accounts = account_sides(transactions, settings).groupBy("account_id")
-    return accounts.agg(
-        F.count_if("is_sender").alias("sent_count"),
-        F.count_if(~F.col("is_sender")).alias("received_count"),
-        money_sum("paid_out").alias("out_amount"),
-        money_sum("paid_in").alias("in_amount"),
-        F.count_if("is_signal").alias("signal_count"),
-    )
+def _totals() -> dict[str, Column]:
+    totals = {
+        "sent_count": F.count_if("is_sender"),
+        "received_count": F.count_if(~F.col("is_sender")),
+        "out_amount": money_sum("paid_out"),
+        "in_amount": money_sum("paid_in"),
+        "signal_count": F.count_if("is_signal"),
+    }
+    return {name: total.alias(name) for name, total in totals.items()}

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions import rules
 from ledgersift.functions.money import money_sum
-from ledgersift.functions.nulls import present
-from ledgersift.functions.steps import enclosing_start, window_end, window_start
+from ledgersift.functions.nulls import or_false, present
+from ledgersift.functions.steps import window_end, window_start
 from ledgersift.operators.joins import lookup_join
 from ledgersift.settings import DEFAULTS, RuleSettings
 
@@ -48,26 +48,18 @@ def sliding_velocity_alerts(transactions: DataFrame, settings: RuleSettings = DE
     ``in_fixed_alert`` is false for the bursts that the fixed windows miss by cutting them in two.
     """
     length = settings.velocity_window
-    hourly = _hourly_counts(_timed_outgoing(transactions, settings)).repartition("subject_entity_id")
-    trailing = Window.partitionBy("subject_entity_id").orderBy("step").rangeBetween(1 - length, 0)
-    sliding = hourly.select(
+    hours = _hourly_counts(_timed_outgoing(transactions, settings)).withColumn("window", window_start("step", length))
+    of_sender, count = Window.partitionBy("subject_entity_id"), F.sum("tx_count")
+    # The bounds of a fixed window run forward from its start, so a negative step lies in those of the one before.
+    own, previous = (count.over(of_sender.orderBy("window").rangeBetween(shift, shift)) for shift in (0, -length))
+    fixed_count = F.when(F.col("window") <= F.col("step"), own).otherwise(previous)
+    return hours.select(
         "subject_entity_id",
         F.col("step").alias("end_step"),
-        F.sum("tx_count").over(trailing).alias("out_tx_count"),
-        enclosing_start("step", length).alias("fixed_start"),
+        (F.col("step") - (length - 1)).alias("start_step"),
+        count.over(of_sender.orderBy("step").rangeBetween(1 - length, 0)).alias("out_tx_count"),
+        or_false(fixed_count >= settings.velocity_min_tx).alias("in_fixed_alert"),
     ).where(F.col("out_tx_count") >= settings.velocity_min_tx)
-    fixed = (
-        hourly.groupBy("subject_entity_id", window_start("step", length).alias("fixed_start"))
-        .agg(F.sum("tx_count").alias("fixed_count"))
-        .where(F.col("fixed_count") >= settings.velocity_min_tx)
-    )
-    return sliding.join(fixed, ["subject_entity_id", "fixed_start"], "left").select(
-        "subject_entity_id",
-        "end_step",
-        (F.col("end_step") - (length - 1)).alias("start_step"),
-        "out_tx_count",
-        F.col("fixed_count").isNotNull().alias("in_fixed_alert"),
-    )
 
 
 def outgoing_bursts(

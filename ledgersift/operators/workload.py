@@ -64,8 +64,10 @@ def below_threshold_sample(
 
     The draw takes the smallest SHA-256 values of ``<subject>|<day>``, so an auditor can repeat it anywhere.
     """
+    # The sample and the sizes then need the same aggregates, so Spark computes the tallies once for both.
+    signal_count = (F.col("impossible_count") + F.col("drain_count")).alias("signal_count")
     population = tallies.where(present("subject_entity_id", "start_step") & ~rules.is_case(settings)).select(
-        "subject_entity_id", F.col("start_step").alias("day_start_step"), "signal_count", "total_amount"
+        "subject_entity_id", F.col("start_step").alias("day_start_step"), signal_count, "total_amount"
     )
     drawn = population.withColumn("draw", F.sha2(F.concat_ws("|", *CASE_KEY), 256))
     sample = top_per_group(drawn, ["day_start_step"], ["draw"], size, "sample_rank")

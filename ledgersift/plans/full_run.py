@@ -6,6 +6,7 @@ whose inputs, parameters and outputs are still those in the note, and redoes all
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -30,16 +31,20 @@ class Stage:
     parameters: tuple[str, ...] = ()
     source: str | None = None
 
+    @property
+    def note_name(self) -> str:
+        """The name of the warehouse note in which the stage records its last run."""
+        return f"stage:{self.name}"
+
     def run(self, warehouse: Warehouse, settings: RuleSettings = DEFAULTS, force: bool = False) -> Counts:
         """Bring the stage's tables up to date and return its counts. ``force`` redoes even finished work."""
-        note_name = f"stage:{self.name}"
         with warehouse.update() as update:
-            note = update.notes.get(note_name)
+            note = update.notes.get(self.note_name)
             if not force and note and note["state"] == self._state(update, settings):
                 log.info("%s: up to date, %s", self.name, note["counts"])
                 return note["counts"]
             counts = self.work(update, settings)
-            update.notes[note_name] = {"state": self._state(update, settings), "counts": counts}
+            update.notes[self.note_name] = {"state": self._state(update, settings), "counts": counts}
         log.info("%s: done, %s", self.name, counts)
         return counts
 
@@ -47,7 +52,7 @@ class Stage:
         return {
             "source": self.source,
             "tables": {table.name: update.revision(table) for table in self.tables},
-            "parameters": {name: repr(getattr(settings, name)) for name in self.parameters},
+            "parameters": {name: json.dumps(getattr(settings, name)) for name in self.parameters},
         }
 
 
@@ -85,6 +90,13 @@ RULE_STAGES = (
 )
 
 
+def last_settings(warehouse: Warehouse) -> RuleSettings:
+    """Return the parameters that the stored tables were made with. Jobs that amend them must use the same."""
+    notes = warehouse.snapshot().notes
+    used = [notes[stage.note_name]["state"]["parameters"] for stage in RULE_STAGES if stage.note_name in notes]
+    return RuleSettings(**{name: json.loads(value) for parameters in used for name, value in parameters.items()})
+
+
 def run_rules(warehouse: Warehouse, settings: RuleSettings = DEFAULTS) -> Counts:
     """Bring every table that derives from the stored transactions up to date."""
     counts: Counts = {}

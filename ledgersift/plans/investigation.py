@@ -13,6 +13,7 @@ from ledgersift.operators import investigate
 from ledgersift.plans.edits import linked_days
 from ledgersift.settings import DEFAULTS, RuleSettings
 from ledgersift.sources import tables
+from ledgersift.sources.inputs import one_row
 from ledgersift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,8 +40,7 @@ class Investigation:
         self, warehouse: Warehouse, requests: DataFrame | TypedCase, settings: RuleSettings = DEFAULTS
     ) -> None:
         if isinstance(requests, TypedCase):
-            texts = {name: F.lit(text).cast("string") for name, text in requests._asdict().items()}
-            requests = warehouse.spark.range(1, 2, numPartitions=1).toDF("request_id").withColumns(texts)
+            requests = one_row(warehouse.spark, request_id=1, **requests._asdict())
         self._snapshot = warehouse.snapshot()
         self._settings = settings
         self.answers, _, self._asked = scratch.checkpoint(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift import schemas
+from ledgersift import schemas, scratch
 from ledgersift.operators import balance, ingest, queue, reports, velocity
 from ledgersift.plans.edits import linked_days
 from ledgersift.settings import DEFAULTS, STEPS_PER_DAY, RuleSettings
@@ -33,8 +33,7 @@ def as_stored(transactions: DataFrame) -> DataFrame:
 
 def store_transactions(update: Update, transactions: DataFrame) -> Counts:
     """Replace the transaction table. Corrections that were merged into the old one are forgotten with it."""
-    if update.days(tables.APPLIED_CHANGES):
-        update.replace(tables.APPLIED_CHANGES, update.read(tables.APPLIED_CHANGES, days=()))
+    update.clear(tables.APPLIED_CHANGES)
     return {"tx_rows": update.replace(tables.TRANSACTIONS, as_stored(transactions)).row_count}
 
 
@@ -46,9 +45,10 @@ def load_exports(update: Update, folder: str, allow_empty: bool = False) -> Coun
     lines = read_exports(update.spark, folder)
     if not allow_empty and lines.isEmpty():
         raise FileNotFoundError(f"No CSV exports to load: {folder} is empty.")
-    transactions, rejected = ingest.ingest_exports(lines)
-    loaded = store_transactions(update, transactions)
-    return loaded | {"rejected_lines": update.replace(tables.REJECTED_LINES, rejected).row_count}
+    with scratch.discarding_spools(update.spark):
+        transactions, rejected = ingest.ingest_exports(lines)
+        loaded = store_transactions(update, transactions)
+        return loaded | {"rejected_lines": update.replace(tables.REJECTED_LINES, rejected).row_count}
 
 
 def store_velocity_alerts(

@@ -149,6 +149,7 @@ ACCOUNT_DAYS = _schema(
     closing_balance=DOUBLE,
 )
 FLAGGED_ACCOUNT_SKETCHES = _schema(day_start_step=LONG, signal_count=LONG, accounts=BinaryType())
+CLASSIFIER = _schema(intercept=DOUBLE, weights=MapType(TEXT, DOUBLE))
 PEER_GROUP_MODEL = _schema(means=ArrayType(DOUBLE), scales=ArrayType(DOUBLE), centres=ArrayType(ArrayType(DOUBLE)))
 OUTLIER_MODEL = _schema(account_days=LONG, mean=ArrayType(DOUBLE), covariance=ArrayType(ArrayType(DOUBLE)))
 

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersift.sources.files import Folder
+
+_spools_to_discard: ContextVar[list[str]] = ContextVar("spools_to_discard")
+
 
 class Saved(NamedTuple):
     """Rows that were computed once, with the aggregates that were taken while they were written."""
@@ -52,11 +59,25 @@ def spool(rows: DataFrame, **metrics: Column) -> Saved:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "spool")
+    _spools_to_discard.get([]).append(folder)
     observed, observation = observe(rows, **metrics)
-    observed.write.parquet(folder)
+    observed.write.option("parquet.enable.dictionary", False).parquet(folder)
     return _saved(spark.read.schema(rows.schema).parquet(folder), observation)
 
 
+@contextmanager
+def discarding_spools(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block spools at its end, so that a long-running application does not fill the folder."""
+    spools: list[str] = []
+    token = _spools_to_discard.set(spools)
+    try:
+        yield
+    finally:
+        _spools_to_discard.reset(token)
+        for folder in spools:
+            Folder(spark, folder).remove()
+
+
 def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on the returned rows also report ``row_count`` and the aggregates in ``metrics``."""
     observation = Observation()

@@ -60,5 +60,9 @@ class Folder:
         if self.exists(name) or not self._fs.rename(self._resolve(draft), self._resolve(name)):
             raise FileExistsError(f"Could not create {self.path(name)}; is another application writing here?")
 
+    def remove(self) -> None:
+        """Delete the folder with all that it holds. Only for scratch folders that this run has made."""
+        self._fs.delete(self._resolve(""), True)
+
     def _resolve(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgersift import schemas
@@ -10,6 +13,11 @@ from ledgersift.functions.money import with_finite_numbers
 from ledgersift.sources.files import Folder, landing_files
 
 
+def one_row(spark: SparkSession, **values: Any) -> DataFrame:
+    """Return a single row of literal values or column expressions, without starting a Python worker."""
+    return spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in values.items()])
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet file or folder with a declared schema, turning NaN and infinities into nulls."""
     return with_finite_numbers(spark.read.schema(schema).parquet(path))

@@ -3,20 +3,18 @@
 from pyspark.sql.types import StructType
 
 from ledgersift import schemas
-from ledgersift.sources.warehouse import Spread, Table
+from ledgersift.sources.warehouse import Table
 
 _SUBJECT = "subject_entity_id"
 
 
 def _queue(name: str, schema: StructType, file_format: str = "parquet") -> Table:
     """A table with a bounded list of cases per day, for lookups by day and rank or by subject."""
-    return Table(name, schema, "day_start_step", ("day_start_step", "day_rank"), Spread.ONE_FILE, _SUBJECT, file_format)
+    return Table(name, schema, "day_start_step", ("day_start_step", "day_rank"), _SUBJECT, file_format)
 
 
 # The batch run
-TRANSACTIONS = Table(
-    "transactions", schemas.STORED_TRANSACTIONS, "step", ("type", "nameorig", "step", "tx_rowid"), Spread.RANGED
-)
+TRANSACTIONS = Table("transactions", schemas.STORED_TRANSACTIONS, "step", ("type", "nameorig", "step"))
 REJECTED_LINES = Table("rejected_lines", schemas.REJECTED_LINES, sort_by=("file_name", "line_no"))
 VELOCITY_ALERTS = Table("velocity_alerts", schemas.VELOCITY_ALERTS, "start_step", (_SUBJECT, "start_step"))
 SIGNALS = Table("balance_signals", schemas.SIGNALS, "step", (_SUBJECT, "step"))
@@ -34,16 +32,16 @@ DOSSIERS = _queue("case_dossiers", schemas.DOSSIERS, "json")
 NOVELTY_SIGNALS = Table("novelty_signals", schemas.NOVELTY_SIGNALS, "step", (_SUBJECT, "step"))
 MASTER_QUEUE = _queue("master_queue", schemas.MASTER_QUEUE)
 ACCOUNT_DAYS = Table("account_day_profile", schemas.ACCOUNT_DAYS, "day_start_step", ("account_id",))
-FLAGGED_ACCOUNT_SKETCHES = Table(
-    "flagged_account_sketches", schemas.FLAGGED_ACCOUNT_SKETCHES, "day_start_step", spread=Spread.ONE_FILE
-)
-PEER_GROUP_MODEL = Table("peer_group_model", schemas.PEER_GROUP_MODEL, spread=Spread.ONE_FILE)
-OUTLIER_MODEL = Table("outlier_model", schemas.OUTLIER_MODEL, spread=Spread.ONE_FILE)
+FLAGGED_ACCOUNT_SKETCHES = Table("flagged_account_sketches", schemas.FLAGGED_ACCOUNT_SKETCHES, "day_start_step")
+FRAUD_SCORE_MODEL = Table("fraud_score_model", schemas.CLASSIFIER)
+CASE_RANK_MODEL = Table("case_rank_model", schemas.CLASSIFIER)
+PEER_GROUP_MODEL = Table("peer_group_model", schemas.PEER_GROUP_MODEL)
+OUTLIER_MODEL = Table("outlier_model", schemas.OUTLIER_MODEL)
 
 # Results of the streaming jobs
 LANDED_TRANSACTIONS = Table("landed_transactions", schemas.LANDED_TRANSACTIONS, "step", ("type", "nameorig", "step"))
 LANDED_REJECTED_LINES = Table("landed_rejected_lines", schemas.REJECTED_LINES, sort_by=("file_name", "line_no"))
-FEED_HEALTH = Table("feed_health", schemas.FEED_HEALTH, "arrival_step", ("arrival_step",), Spread.ONE_FILE)
+FEED_HEALTH = Table("feed_health", schemas.FEED_HEALTH, "arrival_step", ("arrival_step",))
 LIVE_SIGNALS = Table("live_balance_signals", schemas.LIVE_SIGNALS, "arrival_step", ("tx_rowid",))
 LIVE_VELOCITY_ALERTS = Table("live_velocity_alerts", schemas.VELOCITY_ALERTS, "start_step", (_SUBJECT,))
 UNTIMELY_FOR_VELOCITY = Table("live_velocity_untimely", schemas.FEED, "arrival_step", ("tx_rowid",))

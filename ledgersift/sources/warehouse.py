@@ -8,7 +8,6 @@ that no reader looks at. One application writes to a warehouse at a time; any nu
 
 from __future__ import annotations
 
-import enum
 import json
 import logging
 import threading
@@ -37,17 +36,11 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Short pages let a lookup on a sort column skip most of a file by Parquet's page index.
 _ROWS_PER_PAGE = 2_000
 _VALUES_PER_BLOOM_FILTER = 2_000
+# Amounts, ids and accounts seldom repeat within a file, so trying a dictionary on them only slows the write.
+_DICTIONARY_COLUMNS = ("step", "arrival_step", "type", "reason_code", "isfraud", "file_name", "primary_reason_text")
 _commit_lock = threading.Lock()
 
 
-class Spread(enum.Enum):
-    """How the rows of a day are spread over files."""
-
-    BALANCED = "files of even size, however large the day is"
-    RANGED = "files that each hold a narrow range of the sort columns, at the price of a sampling pass"
-    ONE_FILE = "one file, for tables whose rows per day are bounded"
-
-
 @dataclass(frozen=True)
 class Table:
     """The columns and layout of a stored table.
@@ -62,7 +55,6 @@ class Table:
     schema: StructType
     step_column: str | None = None
     sort_by: tuple[str, ...] = ()
-    spread: Spread = Spread.BALANCED
     bloom_column: str | None = None
     file_format: str = "parquet"
 
@@ -120,6 +112,15 @@ class Snapshot:
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """List the table's writes of which this commit uses nothing, for a retention policy to delete.
+
+        Leave young ones alone: a running job may be writing one, or still reading it by an older commit.
+        """
+        used = {part.split("/")[1] for part in self._parts(table)}
+        writes = self._folder.children(table.name) if self._folder.exists(table.name) else []
+        return [self._folder.path(f"{table.name}/{write}") for write in writes if write not in used]
+
     def _parts(self, table: Table) -> dict[str, int | None]:
         return self._tables[table.name]["parts"] if self.has(table) else {}
 
@@ -132,6 +133,10 @@ class Update(Snapshot):
         for table in tables:
             self._register(table, self._parts(table))
 
+    def clear(self, table: Table) -> None:
+        """Leave the table without rows."""
+        self._register(table, {})
+
     def append(self, table: Table, rows: DataFrame, dropping_days: Days = ()) -> Written:
         """Add rows to the table, after taking out all rows of ``dropping_days``."""
         kept = {part: day for part, day in self._parts(table).items() if day not in dropping_days}
@@ -249,20 +254,20 @@ def _write(rows: DataFrame, table: Table, path: str) -> int:
     if rows.schema.simpleString() != table.schema.simpleString():
         raise ValueError(f"'{table.name}' holds {table.schema.simpleString()}, not {rows.schema.simpleString()}")
     partition = [_DAY] if table.step_column else []
-    rows = _spread(rows.withColumns({name: table.day() for name in partition}), table, partition)
+    # Rebalancing gives files of even size: small days share a task, and a large day is split among many.
+    rows = rows.withColumns({name: table.day() for name in partition}).hint("rebalance", *partition)
     rows, observation = scratch.observe(rows)
     if partition or table.sort_by:
         rows = rows.sortWithinPartitions(*partition, *table.sort_by)
-    options = {"parquet.page.row.count.limit": _ROWS_PER_PAGE, "ignoreNullFields": False}
-    if table.bloom_column:
-        options[f"parquet.bloom.filter.expected.ndv#{table.bloom_column}"] = _VALUES_PER_BLOOM_FILTER
-    rows.write.options(**options).save(path, table.file_format, partitionBy=partition)
+    rows.write.save(path, table.file_format, partitionBy=partition, **_format_options(table))
     return observation.get["row_count"]
 
 
-def _spread(rows: DataFrame, table: Table, partition: list[str]) -> DataFrame:
-    if table.spread is Spread.RANGED:
-        return rows.repartitionByRange(*partition, *table.sort_by)
-    if table.spread is Spread.ONE_FILE:
-        return rows.repartition(*partition) if partition else rows.repartition(1)
-    return rows.hint("rebalance", *partition)
+def _format_options(table: Table) -> dict[str, int | bool]:
+    if table.file_format == "json":
+        return {"ignoreNullFields": False}
+    options = {"parquet.page.row.count.limit": _ROWS_PER_PAGE, "parquet.enable.dictionary": False}
+    options |= {f"parquet.enable.dictionary#{name}": True for name in _DICTIONARY_COLUMNS}
+    if table.bloom_column:
+        options[f"parquet.bloom.filter.expected.ndv#{table.bloom_column}"] = _VALUES_PER_BLOOM_FILTER
+    return options

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgersift import scratch
 from ledgersift.plans.edits import append_unseen
 from ledgersift.sources.warehouse import Table, Update, Warehouse
 
@@ -35,7 +36,7 @@ def into_warehouse(
     note = f"stream:{name}"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.update() as update:
+        with scratch.discarding_spools(warehouse.spark), warehouse.update() as update:
             committed = update.notes.get(note, -1)
             if batch_id < committed:
                 raise RuntimeError(f"The checkpoint of stream '{name}' is older than its tables.")
