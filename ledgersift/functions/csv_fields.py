@@ -40,7 +40,8 @@ MISSING_MARKERS = (
 # Possessive quantifiers keep matching linear, and off the call stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# A cast alone would also take "inf", "12d" and "0x1p3". Made of these characters, it takes only decimals.
+_NUMBER_CHARACTERS = r"\A[0123456789.eE +-]*\z"
 _PLAIN_INTEGER = r"\A[+-]?+[0-9]++\z"
 _BEYOND_LONG = 1e19
 
@@ -72,11 +73,11 @@ def header_names(line: Column) -> Column:
 def parse_number(text: Column, data_type: DataType) -> Column:
     """Read an ASCII decimal, or return null. For an integer type it must be whole and fit; a double may overflow."""
     if isinstance(data_type, DoubleType):
-        return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
+        return F.when(text.rlike(_NUMBER_CHARACTERS), text.try_cast(data_type))
     # A lambda is not compiled into the stage, which keeps this rare and bulky case from slowing the usual one.
     written_out = F.transform(F.array(text), _whole_value)[0]
     return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast(data_type)).when(
-        text.rlike(_NUMBER), written_out.try_cast(data_type)
+        text.rlike(_NUMBER_CHARACTERS), written_out.try_cast(data_type)
     )
 
 
@@ -93,4 +94,4 @@ def _whole_value(number: Column) -> Column:
     exponent = F.coalesce(F.regexp_extract(number, r"[eE]([+-]?[0-9]+)", 1).try_cast("double"), F.lit(0))
     is_whole = exponent + F.length(digits) - F.length(significant) >= decimals
     can_fit = F.abs(number.try_cast("double")) < _BEYOND_LONG
-    return F.when(significant == "", 0).when(is_whole & can_fit, number.try_cast("decimal(38,0)"))
+    return F.when(can_fit, F.when(significant == "", 0).when(is_whole, number.try_cast("decimal(38,0)")))

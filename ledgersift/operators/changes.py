@@ -1,25 +1,17 @@
-"""Corrections and late rows, and what they do to the queue."""
+"""Corrections to the log: which of them count, and the rows that they write."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions import rules
 from ledgersift.functions.nulls import or_false, present
-from ledgersift.functions.steps import window_end, window_start
-from ledgersift.operators.balance import balance_signals, signal_measures
-from ledgersift.operators.joins import Lookup
-from ledgersift.operators.queue import CASE_KEY
-from ledgersift.operators.ranking import first_per_group, top_per_group
+from ledgersift.operators.ranking import first_per_group
 from ledgersift.schemas import TRANSACTION_FIELDS
-from ledgersift.settings import DEFAULTS, RuleSettings
 
 UPSERT = "upsert"
 DELETE = "delete"
 
-_COMPARED = ["signal_count", "impossible_count", "total_amount"]
-
 
 def is_valid_change() -> Column:
     """Tell whether a correction names a transaction and a known kind of change. Never null."""
@@ -35,62 +27,3 @@ def upserted_rows(changes: DataFrame) -> DataFrame:
     """Return the transactions that changes write, each with the ``last_change_id`` that wrote it."""
     upserts = changes.where(F.col("change_kind") == UPSERT)
     return upserts.select("tx_rowid", *TRANSACTION_FIELDS, F.col("change_id").alias("last_change_id"))
-
-
-def queue_changes_after_corrections(
-    transactions: DataFrame, corrections: DataFrame, settings: RuleSettings = DEFAULTS
-) -> DataFrame:
-    """List the cases that enter the queue, leave it, change or move in it when corrections are applied."""
-    changes = Lookup(latest_changes(corrections), ["tx_rowid"])
-    logged = changes.select("change_id").join(balance_signals(transactions, settings), "left")
-    restated = balance_signals(upserted_rows(changes.rows), settings)
-    versions = F.when(present("change_id"), F.lit(["old"])).otherwise(F.lit(["old", "new"]))
-    signals = logged.withColumn("versions", versions).drop("change_id")
-    cases = _queues_side_by_side(
-        signals.unionByName(restated.withColumn("versions", F.lit(["new"]))), ["old", "new"], settings
-    )
-    old, new = (F.struct(*[F.col(f"{side}_{name}").alias(name) for name in _COMPARED]) for side in ("old", "new"))
-    change_type = (
-        F.when(~present("old_day_rank"), "ENTERED")
-        .when(~present("new_day_rank"), "LEFT")
-        .when(old != new, "CHANGED")
-        .when(F.col("old_day_rank") != F.col("new_day_rank"), "MOVED")
-    )
-    shown = [f"{side}_{name}" for name in ("day_rank", "signal_count", "total_amount") for side in ("old", "new")]
-    return cases.select(*CASE_KEY, change_type.alias("change_type"), *shown).where(present("change_type"))
-
-
-def queue_as_of_day_close(feed: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
-    """Put each day's queue as it was known when the day closed beside the final one, to audit late data."""
-    signals = balance_signals(feed.where(present("step")), settings, carry=["arrival_step"]).distinct()
-    day_end = window_end(window_start("step", settings.day_steps), settings.day_steps)
-    versions = F.when(F.col("arrival_step") <= day_end, F.lit(["close", "final"])).otherwise(F.lit(["final"]))
-    return _queues_side_by_side(signals.withColumn("versions", versions), ["close", "final"], settings).select(
-        *CASE_KEY,
-        F.col("close_day_rank").alias("close_rank"),
-        "close_total_amount",
-        F.col("final_day_rank").alias("final_rank"),
-        "final_total_amount",
-    )
-
-
-def _queues_side_by_side(signals: DataFrame, versions: list[str], settings: RuleSettings) -> DataFrame:
-    """Build several versions of the queue in one pass over signals that list the ``versions`` they count in.
-
-    The result has one row per case that any version queues, with columns named ``<version>_<measure>``.
-    """
-    day = window_start("step", settings.day_steps)
-    cases = (
-        signals.select("*", day.alias("day_start_step"), F.explode("versions").alias("version"))
-        .groupBy("version", *CASE_KEY)
-        .agg(*signal_measures())
-        .where(rules.is_case(settings))
-    )
-    queued = top_per_group(cases, ["version", "day_start_step"], rules.queue_order(), settings.top_k, "day_rank")
-    return queued.groupBy(CASE_KEY).agg(
-        *[
-            F.max(F.when(F.col("version") == version, F.col(name))).alias(f"{version}_{name}")
-            for version in versions
-            for name in ["day_rank", *_COMPARED]
-        ]
-    )

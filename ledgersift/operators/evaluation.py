@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions import rules
@@ -20,6 +20,8 @@ from ledgersift.sources.inputs import one_row
 
 QUEUE_DEPTHS = (10, 50, 100, 200)
 
+_MAX_DOUBLINGS = 40
+
 
 def labelled_cases(transactions: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
     """Return the balance cases with ``is_hit``: whether any of their signals is labelled as fraud."""
@@ -41,6 +43,28 @@ def hit_rate_at_k(
     )
 
 
+def queue_depth_curve(transactions: DataFrame, settings: RuleSettings = DEFAULTS, smallest: int = 25) -> DataFrame:
+    """Show the cases reviewed and the fraud found as the daily cap doubles from ``smallest``, to size the team.
+
+    The curve ends at the first depth that leaves no case out. ``added_hit_rate`` is the share of fraud among
+    the cases that a depth adds to the one before it.
+    """
+    ranked = rank_all_cases(labelled_cases(transactions, settings), settings)
+    depths = F.lit([smallest << doublings for doublings in range(_MAX_DOUBLINGS)])
+    first_depth = F.array_min(F.filter(depths, lambda depth: depth >= F.col("day_rank"))).alias("top_k")
+    added = ranked.groupBy(first_depth).agg(F.count("*").alias("cases"), F.count_if("is_hit").alias("hits"))
+    by_depth = Window.orderBy("top_k")
+    cases, hits = F.sum("cases").over(by_depth), F.sum("hits").over(by_depth)
+    all_hits = F.sum("hits").over(by_depth.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return added.select(
+        "top_k",
+        cases.alias("queued_cases"),
+        hits.alias("queued_hits"),
+        (F.col("hits") / F.col("cases")).alias("added_hit_rate"),
+        F.try_divide(hits, all_hits).alias("case_recall"),
+    )
+
+
 def rule_precision_recall(transactions: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
     """Give the confusion matrix of velocity alerts, signals, cases and the queue, over labelled sender-days."""
     one = F.lit(1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +18,13 @@ from ledgersift.operators.ranking import top_per_group
 from ledgersift.operators.velocity import outgoing
 from ledgersift.settings import DEFAULTS, RuleSettings
 
+log = logging.getLogger(__name__)
+
 FOUND = "FOUND"
 NOT_QUEUED = "NOT_QUEUED"
 INVALID = "INVALID"
 
+_CASES_IN_WARNING = 20
 _CONTEXT_FIELDS = ["tx_rowid", "step", "type", "amount", "namedest", "oldbalanceorg", "newbalanceorig"]
 _EVIDENCE_FIELDS = [*_CONTEXT_FIELDS, "reason_code", "drain_ratio"]
 
@@ -45,10 +50,18 @@ def found_requests(answers: DataFrame) -> DataFrame:
 
 
 def case_evidence(answers: DataFrame, signals: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
-    """List the first ``evidence_limit`` signals for each found request: zero balances first, then by amount."""
+    """List the first ``evidence_limit`` signals for each found request: zero balances first, then by amount.
+
+    Warns of found cases that have no signals, a sign that the queue is out of date.
+    """
     found = found_requests(answers)
-    evidence = _first_signals(_distinct_cases(found), signals, settings, settings.evidence_limit)
-    return lookup_join(found, evidence, CASE_KEY).select(
+    cases = _distinct_cases(found)
+    first_signals = _first_signals(cases, signals, settings, settings.evidence_limit)
+    evidence = Lookup(first_signals, CASE_KEY, cases=F.count_if(F.col("place") == 1))
+    if unbacked := cases.row_count - evidence.metrics["cases"]:
+        examples = [tuple(case) for case in cases.missing_from(evidence.rows).take(_CASES_IN_WARNING)]
+        log.warning("%d queued cases have no signals, among them %s", unbacked, examples)
+    return evidence.join(found).select(
         "request_id", *CASE_KEY, F.col("place").alias("evidence_rank"), *_EVIDENCE_FIELDS
     )
 
@@ -72,12 +85,6 @@ def case_context(answers: DataFrame, transactions: DataFrame, settings: RuleSett
     )
 
 
-def cases_without_signals(answers: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Return found cases for which ``case_evidence`` has no row: a sign that the queue is out of date."""
-    backed = evidence.where(F.col("evidence_rank") == 1).select(CASE_KEY).distinct()
-    return found_requests(answers).select(CASE_KEY).distinct().join(backed, CASE_KEY, "left_anti")
-
-
 def case_dossiers(
     queue: DataFrame, signals: DataFrame, transactions: DataFrame, settings: RuleSettings = DEFAULTS
 ) -> DataFrame:

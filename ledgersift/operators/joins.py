@@ -86,20 +86,22 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return joined.drop(*aliases.values())
 
 
-def join_latest_event(rows: DataFrame, events: DataFrame, key: str, step: str, event_step: str, span: int) -> DataFrame:
+def join_latest_event(
+    rows: DataFrame, events: DataFrame, key: Sequence[str], step: str, event_step: str, span: int
+) -> DataFrame:
     """As-of join: match each row with its key's latest event among the ``span`` steps that end at its own.
 
     ``events`` has at most one row per key and step. An event is current until it expires or the next one
     comes, so it touches at most two windows of ``span`` steps. Joining on key and window compares a row with
     fewer than ``2 * span`` events and matches at most one, however busy the key is. ``rows`` may be a stream.
     """
-    next_event = F.lead(event_step).over(Window.partitionBy(key).orderBy(event_step))
+    next_event = F.lead(event_step).over(Window.partitionBy(*key).orderBy(event_step))
     current = events.withColumn("_until", F.least(F.col(event_step) + span, next_event) - 1)
     windows = F.array_distinct(F.array(enclosing_start(event_step, span), enclosing_start("_until", span)))
     matches = lookup_join(
         rows.withColumn("_window", enclosing_start(step, span)),
         current.withColumn("_window", F.explode(windows)),
-        [key, "_window"],
+        [*key, "_window"],
     )
     return matches.where(F.col(step).between(F.col(event_step), F.col("_until"))).drop("_window", "_until")
 

@@ -17,8 +17,11 @@ from ledgersift.settings import CASH_OUT, DEFAULTS, STEPS_PER_DAY, TRANSFER, Rul
 
 PAIR = ["subject_entity_id", "namedest"]
 CASH_OUT_SPAN = 12
+ROUND_TRIP_SPAN = 7 * STEPS_PER_DAY
 WATCH_SPAN = 7 * STEPS_PER_DAY
 
+_LEG = ["tx_rowid", "step", "amount"]
+
 
 def first_payments(transactions: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
     """Return the earliest outgoing transaction from each sender to each receiver."""
@@ -63,12 +66,64 @@ def transfer_then_cash_out(
         F.col("amount").alias("transfer_amount"),
     )
     last_of_hour = first_per_group(transfers, ["subject_entity_id", "transfer_step"], [F.desc("transfer_tx_rowid")])
-    matched = join_latest_event(withdrawals, last_of_hour, "subject_entity_id", "cash_step", "transfer_step", span)
+    matched = join_latest_event(withdrawals, last_of_hour, ["subject_entity_id"], "cash_step", "transfer_step", span)
     return matched.select(
         *withdrawals.columns, *transfers.columns[1:], F.try_divide("cash_amount", "transfer_amount").alias("cash_ratio")
     ).where(F.col("cash_ratio") >= settings.drain_ratio)
 
 
+def round_trip_transfers(transactions: DataFrame, span: int = ROUND_TRIP_SPAN, tolerance: float = 0.1) -> DataFrame:
+    """Find transfers that send back, give or take ``tolerance``, what last came the other way within ``span`` steps.
+
+    Only transfers of earlier hours can be returned, since the log does not tell the order within an hour.
+    """
+    pair = ["subject_entity_id", "via_account"]
+    moves_money = (F.col("type") == TRANSFER) & (F.col("amount") > 0) & (F.col("nameorig") != F.col("namedest"))
+    transfers = transactions.where(moves_money & present("step")).select("nameorig", "namedest", *_LEG)
+    outward = transfers.toDF(*pair, *[f"out_{name}" for name in _LEG])
+    back = transfers.toDF(*reversed(pair), *[f"back_{name}" for name in _LEG])
+    last_of_hour = first_per_group(outward, [*pair, "out_step"], [F.desc("out_tx_rowid")])
+    returnable = last_of_hour.withColumn("from_step", F.col("out_step") + 1)
+    trips = join_latest_event(back, returnable, pair, "back_step", "from_step", span)
+    return trips.select(
+        *outward.columns, *back.columns[2:], F.try_divide("back_amount", "out_amount").alias("returned_share")
+    ).where(F.col("returned_share").between(1 - tolerance, 1 + tolerance))
+
+
+def structuring_alerts(
+    transactions: DataFrame,
+    settings: RuleSettings = DEFAULTS,
+    margin: float = 0.1,
+    span_days: int = 3,
+    min_payments: int = 3,
+) -> DataFrame:
+    """Flag days that end a span in which most of a sender's payments, and ``min_payments`` or more, were just short.
+
+    A payment is just short if it is within ``margin`` below the large amount, as if split up to stay under it.
+    """
+    limit, amount = settings.min_large_amount, F.col("amount")
+    is_just_short = (amount >= limit * (1 - margin)) & (amount < limit)
+    measures = {
+        "out_tx_count": F.count("*"),
+        "just_short_count": F.count_if(is_just_short),
+        "just_short_amount": money_sum(F.when(is_just_short, amount)),
+    }
+    days = (
+        outgoing(transactions, settings)
+        .where(present("subject_entity_id", "step"))
+        .groupBy("subject_entity_id", window_start("step", settings.day_steps).alias("day_start_step"))
+        .agg(*[measure.alias(name) for name, measure in measures.items()], F.bool_or(is_just_short).alias("adds_one"))
+    )
+    in_time = Window.partitionBy("subject_entity_id").orderBy("day_start_step")
+    span = in_time.rangeBetween((1 - span_days) * settings.day_steps, 0)
+    just_short = F.col("just_short_count")
+    return (
+        days.withColumns({name: F.sum(name).over(span) for name in measures})
+        .where(F.col("adds_one") & (just_short >= min_payments) & (2 * just_short > F.col("out_tx_count")))
+        .drop("adds_one")
+    )
+
+
 def queued_subject_activity(
     transactions: DataFrame, queue: DataFrame, settings: RuleSettings = DEFAULTS, span: int = WATCH_SPAN
 ) -> DataFrame:
@@ -85,7 +140,7 @@ def queued_subject_activity(
     )
     shown = ["tx_rowid", "subject_entity_id", "step", "type", "amount", "namedest"]
     sent = outgoing(transactions, settings).select(shown)
-    matched = join_latest_event(sent, watched, "subject_entity_id", "step", "watched_from", span)
+    matched = join_latest_event(sent, watched, ["subject_entity_id"], "step", "watched_from", span)
     return matched.select(*shown, "case_day_start_step", "case_day_rank", "case_total_amount")
 
 

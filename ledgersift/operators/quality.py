@@ -9,6 +9,7 @@ from ledgersift.functions import rules
 from ledgersift.functions.money import to_cents, whole_cents
 from ledgersift.functions.nulls import or_false, present
 from ledgersift.functions.steps import enclosing_start, window_start
+from ledgersift.operators.queue import CASE_KEY
 from ledgersift.operators.sequences import CHUNK_BITS, with_previous
 from ledgersift.settings import CASH_IN, DEFAULTS, KNOWN_TYPES, STEPS_PER_DAY, TRANSFER, RuleSettings
 
@@ -139,6 +140,37 @@ def signal_rate_drift(
     )
 
 
+def zero_balance_accounts(
+    transactions: DataFrame, queue: DataFrame, settings: RuleSettings = DEFAULTS, min_days: int = 3
+) -> DataFrame:
+    """Find senders that raise signals on ``min_days`` or more days and never report any balance but zero.
+
+    Their balance is not delivered at all, so ``queued_days`` counts places that they take in the queue for nothing.
+    """
+    days = (
+        transactions.withColumnRenamed("nameorig", "subject_entity_id")
+        .where(present("subject_entity_id", "step"))
+        .groupBy("subject_entity_id", window_start("step", settings.day_steps).alias("day_start_step"))
+        .agg(
+            F.count_if(rules.is_signal(settings)).alias("signals"),
+            F.count_if((F.col("oldbalanceorg") != 0) | (F.col("newbalanceorig") != 0)).alias("balances"),
+        )
+    )
+    return (
+        days.join(queue.select(*CASE_KEY, "day_rank"), CASE_KEY, "left")
+        .groupBy("subject_entity_id")
+        .agg(
+            F.sum("signals").alias("signal_count"),
+            F.count_if(F.col("signals") > 0).alias("signal_days"),
+            F.count("day_rank").alias("queued_days"),
+            F.min("day_rank").alias("best_day_rank"),
+            F.sum("balances").alias("balances"),
+        )
+        .where((F.col("balances") == 0) & (F.col("signal_days") >= min_days))
+        .drop("balances")
+    )
+
+
 def _posting(is_receiver: bool, account: Column, opening: str, closing: str) -> Column:
     return F.struct(
         F.lit(is_receiver).alias("is_receiver"),

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from ledgersift import scratch
 from ledgersift.functions import rules
 from ledgersift.functions.money import money_sum
+from ledgersift.functions.nulls import or_zero
 from ledgersift.functions.steps import window_start
-from ledgersift.operators.balance import balance_cases, balance_signals
+from ledgersift.operators.balance import balance_signals, daily_tallies
 from ledgersift.operators.joins import Lookup, stack
 from ledgersift.operators.queue import CASE_KEY, CASE_MEASURES, daily_queue, enrich_queue, with_enclosing_day
 from ledgersift.operators.ranking import first_per_group, top_overall
@@ -30,18 +31,19 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def run_summary(transactions: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
     """Count the rows that each stage would make of a log, without storing any."""
     signals = balance_signals(transactions, settings)
-    cases = scratch.checkpoint(balance_cases(signals, settings)).rows
-    queue = daily_queue(cases, settings)
-    return row_counts(
+    tallies, tallied = scratch.observe(daily_tallies(signals, settings), signals=or_zero(F.sum("signal_count")))
+    cases = scratch.checkpoint(tallies.where(rules.is_case(settings)))
+    queue = scratch.checkpoint(daily_queue(cases.rows, settings))
+    known = {"signals": tallied.get["signals"], "cases": cases.row_count, "queued_cases": queue.row_count}
+    counted = row_counts(
         {
             "tx_rows": transactions,
             "velocity_alerts": velocity_alerts(transactions, settings),
-            "signals": signals,
-            "cases": cases,
-            "queued_cases": queue,
-            "enriched_cases": enrich_queue(queue, signals, settings),
+            "enriched_cases": enrich_queue(queue.rows, signals, settings),
         }
     )
+    counted = counted.withColumns({name: F.lit(count).cast("long") for name, count in known.items()})
+    return counted.select("tx_rows", "velocity_alerts", *known, "enriched_cases")
 
 
 def signal_breakdown(signals: DataFrame) -> DataFrame:

@@ -45,7 +45,6 @@ class Stage:
                 return note["counts"]
             counts = self.work(update, settings)
             update.notes[self.note_name] = {"state": self._state(update, settings), "counts": counts}
-        log.info("%s: done, %s", self.name, counts)
         return counts
 
     def _state(self, update: Update, settings: RuleSettings) -> dict[str, object]:

@@ -54,11 +54,7 @@ class Investigation:
     def evidence(self) -> DataFrame:
         """Return the signals behind each found case, and warn if one has none."""
         signals = self._asked_accounts(self._snapshot.read(tables.SIGNALS, self._days), "subject_entity_id")
-        evidence = scratch.checkpoint(investigate.case_evidence(self.answers, signals, self._settings)).rows
-        unbacked = scratch.checkpoint(investigate.cases_without_signals(self.answers, evidence))
-        if unbacked.row_count:
-            log.warning("%d queued cases have no signals, such as %s", unbacked.row_count, unbacked.rows.first())
-        return evidence
+        return investigate.case_evidence(self.answers, signals, self._settings)
 
     def context(self, transactions: DataFrame | None = None) -> DataFrame:
         """Return each found case's largest outgoing transactions. Pass ``transactions`` if they are kept elsewhere."""

@@ -1,11 +1,13 @@
 """The stages from raw exports to the enriched queue.
 
 Each one writes inside an update of the warehouse, so callers decide which stages become visible together,
-and returns the counts that it has to report. With ``days``, a stage rebuilds only those day folders.
+and logs and returns its counts. With ``days``, a stage rebuilds only those day folders.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from ledgersift.sources import tables
 from ledgersift.sources.exports import read_exports
 from ledgersift.sources.warehouse import Days, Update
 
+log = logging.getLogger(__name__)
+
 Counts = dict[str, int]
 
 
@@ -34,7 +38,7 @@ def as_stored(transactions: DataFrame) -> DataFrame:
 def store_transactions(update: Update, transactions: DataFrame) -> Counts:
     """Replace the transaction table. Corrections that were merged into the old one are forgotten with it."""
     update.clear(tables.APPLIED_CHANGES)
-    return {"tx_rows": update.replace(tables.TRANSACTIONS, as_stored(transactions)).row_count}
+    return _report(tx_rows=update.replace(tables.TRANSACTIONS, as_stored(transactions)).row_count)
 
 
 def load_exports(update: Update, folder: str, allow_empty: bool = False) -> Counts:
@@ -48,7 +52,7 @@ def load_exports(update: Update, folder: str, allow_empty: bool = False) -> Coun
     with scratch.discarding_spools(update.spark):
         transactions, rejected = ingest.ingest_exports(lines)
         loaded = store_transactions(update, transactions)
-        return loaded | {"rejected_lines": update.replace(tables.REJECTED_LINES, rejected).row_count}
+        return loaded | _report(rejected_lines=update.replace(tables.REJECTED_LINES, rejected).row_count)
 
 
 def store_velocity_alerts(
@@ -56,20 +60,21 @@ def store_velocity_alerts(
 ) -> Counts:
     """Replace the velocity alerts, also when none fires."""
     alerts = velocity.velocity_alerts(transactions, settings)
-    return {"velocity_alerts": update.replace(tables.VELOCITY_ALERTS, alerts, days).row_count}
+    return _report(velocity_alerts=update.replace(tables.VELOCITY_ALERTS, alerts, days).row_count)
 
 
 def store_signals(
     update: Update, transactions: DataFrame, settings: RuleSettings = DEFAULTS, days: Days | None = None
 ) -> Counts:
     """Replace the balance signals."""
-    return {"signals": update.replace(tables.SIGNALS, balance.balance_signals(transactions, settings), days).row_count}
+    signals = balance.balance_signals(transactions, settings)
+    return _report(signals=update.replace(tables.SIGNALS, signals, days).row_count)
 
 
 def store_cases(update: Update, settings: RuleSettings = DEFAULTS, days: Days | None = None) -> Counts:
     """Replace the cases, from the stored signals."""
     signals = update.read(tables.SIGNALS, linked_days(days, settings.day_steps))
-    return {"cases": update.replace(tables.CASES, balance.balance_cases(signals, settings), days).row_count}
+    return _report(cases=update.replace(tables.CASES, balance.balance_cases(signals, settings), days).row_count)
 
 
 def store_queue(update: Update, settings: RuleSettings = DEFAULTS, days: Days | None = None) -> Counts:
@@ -79,7 +84,7 @@ def store_queue(update: Update, settings: RuleSettings = DEFAULTS, days: Days |
         queue_days = len(written.days - {None})
     else:
         queue_days = reports.queue_coverage(update.read(tables.QUEUE, days)).first()["queue_days"]
-    return {"queued_cases": written.row_count, "queue_days": queue_days}
+    return _report(queued_cases=written.row_count, queue_days=queue_days)
 
 
 def store_enriched_queue(update: Update, settings: RuleSettings = DEFAULTS, days: Days | None = None) -> Counts:
@@ -90,7 +95,7 @@ def store_enriched_queue(update: Update, settings: RuleSettings = DEFAULTS, days
     duplicates = reports.duplicate_cases(update.read(tables.ENRICHED_QUEUE, days)).count()
     if duplicates:
         raise DuplicateCaseError(f"{duplicates} cases occur more than once in the enriched queue.")
-    return {"enriched_cases": written.row_count, "duplicate_case_days": duplicates}
+    return _report(enriched_cases=written.row_count, duplicate_case_days=duplicates)
 
 
 def refresh_queue(update: Update, signal_days: Days, settings: RuleSettings = DEFAULTS) -> Counts:
@@ -100,3 +105,8 @@ def refresh_queue(update: Update, signal_days: Days, settings: RuleSettings = DE
     for stage in (store_cases, store_queue, store_enriched_queue):
         counts |= stage(update, settings, days)
     return counts
+
+
+def _report(**counts: int) -> Counts:
+    log.info("stored %s", counts)
+    return counts

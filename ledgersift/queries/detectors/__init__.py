@@ -51,3 +51,15 @@ def fan_in_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_baseline_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which an active account sends five times its daily average of the week before."""
     return patterns.account_baseline_spikes(read_log(spark, data_dir))
+
+
+@query
+def round_trip_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers that come back from the receiver, within a tenth of their amount, in the next seven days."""
+    return patterns.round_trip_transfers(read_log(spark, data_dir))
+
+
+@query
+def structuring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders whose payments of three days are mostly, and three times or more, just under 200,000."""
+    return patterns.structuring_alerts(read_log(spark, data_dir))

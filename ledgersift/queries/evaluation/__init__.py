@@ -15,6 +15,12 @@ def hit_rate_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.hit_rate_at_k(read_log(spark, data_dir))
 
 
+@query
+def queue_depth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workload and the fraud found with a daily cap of 25, 50, 100 and so on, until no case is cut."""
+    return evaluation.queue_depth_curve(read_log(spark, data_dir))
+
+
 @query
 def rule_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of velocity alerts, signals, cases and the queue."""

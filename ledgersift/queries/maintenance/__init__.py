@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift import schemas
-from ledgersift.operators import changes
+from ledgersift.operators import what_if
 from ledgersift.plans import full_run, maintenance, stages
 from ledgersift.queries import query
 from ledgersift.sources import tables
@@ -33,13 +33,13 @@ def incremental_queue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def queue_changes_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases that the corrections bring into the queue, take out of it, alter or move."""
-    return changes.queue_changes_after_corrections(read_log(spark, data_dir), read_corrections(spark, data_dir))
+    return what_if.queue_changes_after_corrections(read_log(spark, data_dir), read_corrections(spark, data_dir))
 
 
 @query
 def queue_as_of_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's queue as it stood at the close of each day, beside the queue after all late rows."""
-    return changes.queue_as_of_day_close(read_feed(spark, data_dir))
+    return what_if.queue_as_of_day_close(read_feed(spark, data_dir))
 
 
 def _with_log(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.operators import quality
+from ledgersift.operators import quality, what_if
 from ledgersift.queries import query
+from ledgersift.queries.triage import logged_queue, logged_signals
 from ledgersift.sources.inputs import read_log
 
 
@@ -37,3 +38,21 @@ def balance_arithmetic_mismatches(spark: SparkSession, data_dir: str) -> DataFra
 def signal_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's rate of zero-balance signals against that of the week before, with surges marked."""
     return quality.signal_rate_drift(read_log(spark, data_dir))
+
+
+@query
+def zero_balance_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that keep raising signals because their balance is always reported as zero."""
+    return quality.zero_balance_accounts(read_log(spark, data_dir), logged_queue(spark, data_dir))
+
+
+@query
+def queue_changes_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cases that owe their place in the queue, or lost it, to transactions that were loaded twice."""
+    return what_if.queue_changes_without_repeats(logged_signals(spark, data_dir))
+
+
+@query
+def queue_changes_without_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cases that owe their place in the queue, or lost it, to an outage of the balance source."""
+    return what_if.queue_changes_without_outages(read_log(spark, data_dir))

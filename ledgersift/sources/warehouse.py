@@ -142,7 +142,7 @@ class Update(Snapshot):
         kept = {part: day for part, day in self._parts(table).items() if day not in dropping_days}
         target = f"{table.name}/{uuid.uuid4().hex}"
         row_count = _write(rows, table, self._folder.path(target))
-        log.info("%s: wrote %d rows", table.name, row_count)
+        log.debug("%s: wrote %d rows", table.name, row_count)
         added = self._parts_in(target, table) if row_count else {}
         self._register(table, kept | added)
         return Written(row_count, frozenset(added.values()))

@@ -105,6 +105,9 @@ def _crowded_day(rng, first_step):
 def _log(rng):
     rows = [_transaction(rng, -50, 95) for _ in range(1200)] + _crowded_day(rng, 48)
     rows += [tx(1, f"twin{twin}", f"C{receiver}") for twin in range(4) for receiver in range(twin // 2, 5 + twin)]
+    rows += [tx(50, f"in outage{number}", amount=900_000.0, balance=0.0) for number in range(40)]
+    for account in [f"odd habits{number % 5}" for number in range(40)]:
+        rows.append(tx(rng.randint(-50, 95), account, "M", rng.choice(AMOUNTS[-4:-1]), rng.choice([0.0] * 9 + [5.0])))
     rows += rng.sample(rows, 30)
     ids = rng.sample(range(-100, 5000), len(rows) - 1) + [2**62]
     return [{**row, "tx_rowid": tx_rowid} for row, tx_rowid in zip(rows, ids, strict=True)]

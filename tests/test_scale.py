@@ -89,6 +89,6 @@ def test_as_of_join_finds_the_latest_event_in_the_span(spark):
     steps = random.Random(6).sample(range(-60, 60), 20)
     events = log_of(spark, [tx(step, "A") for step in steps]).selectExpr("nameorig", "step AS event_step")
     rows = log_of(spark, [tx(step, sender) for step in [None, *range(-70, 70)] for sender in ("A", "B", None)])
-    matched = joins.join_latest_event(rows, events, "nameorig", "step", "event_step", span=5)
+    matched = joins.join_latest_event(rows, events, ["nameorig"], "step", "event_step", span=5)
     latest = {step + delay: step for step in sorted(steps) for delay in range(5)}
     assert set_of(matched, "step", "event_step") == set(latest.items())
