@@ -12,8 +12,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift import schemas
+from ledgersift.models import HELD_OUT_FROM_STEP
 from ledgersift.operators.investigate import FOUND
-from ledgersift.plans import full_run, maintenance, stages
+from ledgersift.plans import extras, full_run, maintenance, stages
 from ledgersift.plans.investigation import Investigation, TypedCase, export_dossiers
 from ledgersift.plans.overview import run_overview
 from ledgersift.queries.catalog import all_queries
@@ -27,7 +28,7 @@ from ledgersift.streaming import cases, intake, patterns, runner, windows
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
-_STAGES = {stage.name: stage for stage in full_run.RULE_STAGES}
+_STAGES = {stage.name: stage for stage in (*full_run.RULE_STAGES, *extras.EXTRA_STAGES)}
 _FEED_JOBS = {
     "signals": cases.balance_signals_job,
     "queue": cases.enriched_queue_job,
@@ -65,7 +66,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def stage(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Redo one rule stage on the stored tables."""
+    """Run one stage alone on the stored tables."""
     warehouse = Warehouse(spark, args.warehouse)
     print(json.dumps(_STAGES[args.name].run(warehouse, _chosen_settings(warehouse, args), force=True)))
 
@@ -109,6 +110,12 @@ def dossiers(spark: SparkSession, args: argparse.Namespace) -> None:
     print(*export_dossiers(warehouse, _chosen_settings(warehouse, args)), sep="\n")
 
 
+def train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train the models on the stored log, and print how they compare with the rules on the held-out days."""
+    warehouse = Warehouse(spark, args.warehouse)
+    print(json.dumps(extras.train_models(warehouse, full_run.last_settings(warehouse), args.until)))
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files in a folder, from where it last stopped."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -201,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     command(merge).add_argument("source", help="Parquet table of corrections")
     command(add).add_argument("source", help="Parquet table of transactions")
     _with_settings(command(dossiers), list_lengths)
+    command(train).add_argument("--until", type=int, default=HELD_OUT_FROM_STEP, help="first held-out step")
 
     options = command(stream)
     options.add_argument("name", choices=["exports", "corrections", "health", *_WINDOW_JOBS, *_FEED_JOBS])
@@ -214,7 +222,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = _with_output(command(query, on_warehouse=False))
     options.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
-    options.add_argument("ledger", help="folder of the input tables")
+    options.add_argument("ledger", help="folder of the input tables, or a warehouse")
     return parser
 
 

@@ -13,7 +13,8 @@ from ledgersift.functions.nulls import present
 from ledgersift.models import HELD_OUT_FROM_STEP, classifier
 from ledgersift.models.classifier import Features, log_size
 from ledgersift.operators.balance import balance_cases, balance_signals
-from ledgersift.operators.joins import lookup_join, stack
+from ledgersift.operators.frames import stack
+from ledgersift.operators.joins import lookup_join
 from ledgersift.operators.queue import CASE_KEY, scored_cases
 from ledgersift.operators.ranking import number_rows, top_per_group
 from ledgersift.settings import DEFAULTS, STEPS_PER_DAY, TRANSFER, RuleSettings
@@ -69,8 +70,9 @@ def top_hit_rates(ranked: DataFrame, depths: tuple[int, ...] = (10, 50, 200)) ->
     """Report the share of fraud among each day's first cases, in the model's order and in the queue's."""
     kept = ranked.select(*CASE_KEY, "impossible_count", "total_amount", "signal_count", "label")
     by_rule = top_per_group(kept, ["day_start_step"], rules.queue_order(), max(depths), "queue_rank")
+    is_hit = F.col("label").eqNullSafe(1).cast("int")
     rates = [
-        F.avg(F.when(F.col(f"{order}_rank") <= depth, F.col("label").eqNullSafe(1).cast("int"))).alias(f"{order}@{depth}")
+        F.avg(F.when(F.col(f"{order}_rank") <= depth, is_hit)).alias(f"{order}@{depth}")
         for depth in depths
         for order in ("model", "queue")
     ]

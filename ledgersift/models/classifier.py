@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgersift import scratch
 from ledgersift.functions.nulls import or_zero
-from ledgersift.sources.inputs import one_row
+from ledgersift.operators.frames import one_row
 from ledgersift.sources.warehouse import Table, Warehouse
 
 Features = Mapping[str, Column]

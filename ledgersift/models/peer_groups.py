@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift import scratch
+from ledgersift.operators.frames import one_row
 from ledgersift.sources import tables
-from ledgersift.sources.inputs import one_row
 from ledgersift.sources.warehouse import Warehouse
 
 MEASURES = ("sent_count", "received_count", "out_amount", "in_amount", "signal_count")

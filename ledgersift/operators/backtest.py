@@ -16,7 +16,8 @@ from ledgersift.functions import rules
 from ledgersift.functions.nulls import or_zero
 from ledgersift.functions.steps import window_start
 from ledgersift.operators.balance import describe_signals, signal_measures
-from ledgersift.operators.joins import Lookup, stack
+from ledgersift.operators.frames import stack
+from ledgersift.operators.joins import Lookup
 from ledgersift.operators.ranking import top_per_group
 from ledgersift.settings import DEFAULTS, RuleSettings
 

@@ -11,12 +11,12 @@ from ledgersift.functions import rules
 from ledgersift.functions.nulls import or_false, or_zero, present
 from ledgersift.functions.steps import window_start
 from ledgersift.operators.balance import balance_cases, balance_signals, daily_tallies
-from ledgersift.operators.joins import lookup_join, stack
+from ledgersift.operators.frames import one_row, stack
+from ledgersift.operators.joins import lookup_join
 from ledgersift.operators.master import per_subject_day, sum_subject_days
 from ledgersift.operators.queue import CASE_KEY, daily_queue, rank_all_cases
 from ledgersift.operators.velocity import outgoing, velocity_alerts
 from ledgersift.settings import DEFAULTS, RuleSettings
-from ledgersift.sources.inputs import one_row
 
 QUEUE_DEPTHS = (10, 50, 100, 200)
 

@@ -9,7 +9,7 @@ from ledgersift.functions import rules
 from ledgersift.functions.nulls import or_false, or_zero, present
 from ledgersift.functions.steps import window_start
 from ledgersift.operators.balance import signal_measures
-from ledgersift.operators.joins import stack
+from ledgersift.operators.frames import stack
 from ledgersift.operators.queue import CASE_KEY, CASE_MEASURES
 from ledgersift.operators.ranking import first_per_group
 from ledgersift.settings import DEFAULTS, STEPS_PER_DAY, RuleSettings

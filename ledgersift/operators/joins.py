@@ -7,8 +7,7 @@ shuffled. Otherwise both are shuffled afresh, which is the plan in which adaptiv
 from __future__ import annotations
 
 import copy
-import functools
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,6 +68,24 @@ class Lookup:
         return self.rows.join(found, self._keys, "left_anti")
 
 
+class IdLookup(Lookup):
+    """A lookup by one id that narrows the other side to its range of ids, whether or not it is broadcast.
+
+    Ids grow with time, so Parquet's statistics then let a scan skip the files that were loaded long ago.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, **metrics: Column) -> None:
+        super().__init__(rows, [key], lowest=F.min(key), highest=F.max(key), **metrics)
+        self._in_range = F.col(key).between(self.metrics.pop("lowest"), self.metrics.pop("highest"))
+
+    def within_range(self, large: DataFrame) -> DataFrame:
+        """Drop the rows of ``large`` whose id is below or above all of these."""
+        return large.where(self._in_range)
+
+    def narrow(self, large: DataFrame) -> DataFrame:
+        return super().narrow(self.within_range(large))
+
+
 def lookup_join(
     large: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
 ) -> DataFrame:
@@ -106,11 +123,6 @@ def join_latest_event(
     return matches.where(F.col(step).between(F.col(event_step), F.col("_until"))).drop("_window", "_until")
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """Put tables below each other by column name, with nulls where one lacks a column."""
-    return functools.reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
-
-
 def _row_bytes(rows: DataFrame) -> Column:
     size = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long")
     for field in rows.schema:

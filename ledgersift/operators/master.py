@@ -10,7 +10,7 @@ from ledgersift.functions.money import to_cents
 from ledgersift.functions.nulls import or_zero, present
 from ledgersift.functions.steps import window_start
 from ledgersift.operators.balance import balance_cases, balance_signals
-from ledgersift.operators.joins import stack
+from ledgersift.operators.frames import stack
 from ledgersift.operators.patterns import first_payments
 from ledgersift.operators.queue import CASE_KEY
 from ledgersift.operators.ranking import top_per_group

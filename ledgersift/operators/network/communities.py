@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgersift import scratch
 from ledgersift.functions.nulls import or_false, or_zero
-from ledgersift.operators.joins import Lookup, lookup_join, stack
+from ledgersift.operators.frames import stack
+from ledgersift.operators.joins import Lookup, lookup_join
 from ledgersift.operators.network.edges import in_both_directions, transfers_to_others
 from ledgersift.operators.queue import queued_accounts
 from ledgersift.operators.ranking import number_rows
@@ -35,10 +36,10 @@ def transfer_communities(
     graph, _, totals = scratch.spool(graph, weight=F.sum("weight"))
     penalty = resolution / (totals["weight"] or 1)
 
-    graph, members = _contract(graph, members, _follow_only_neighbour(graph))
+    graph, members = _coarsen(graph, members, _follow_only_neighbour(graph))
     for level in range(levels):
         moved = _move_nodes(graph, penalty, range(level * passes, (level + 1) * passes))
-        graph, members = _contract(graph, members, moved)
+        graph, members = _coarsen(graph, members, moved)
 
     members = members.join(queued_accounts(queue), "account_id", "left").withColumn("is_queued", or_false("is_queued"))
     members = scratch.spool(members).rows
@@ -49,7 +50,7 @@ def transfer_communities(
     return lookup_join(members, ranked, ["node"]).select("account_id", "is_queued", "community_rank", *described)
 
 
-def _contract(graph: DataFrame, members: DataFrame, moved: Lookup) -> tuple[DataFrame, DataFrame]:
+def _coarsen(graph: DataFrame, members: DataFrame, moved: Lookup) -> tuple[DataFrame, DataFrame]:
     """Make each ``community`` of ``moved`` one node, in the graph and in the list of each node's accounts."""
     relabelled = moved.renamed(node="dst", community="to").join(moved.renamed(node="src", community="from").join(graph))
     coarse = relabelled.groupBy("from", "to").agg(F.sum("weight")).toDF(*graph.columns)

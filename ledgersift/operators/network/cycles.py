@@ -14,7 +14,8 @@ from ledgersift import scratch
 from ledgersift.functions.money import money_sum
 from ledgersift.functions.nulls import present
 from ledgersift.functions.steps import window_start
-from ledgersift.operators.joins import Lookup, lookup_join, stack
+from ledgersift.operators.frames import stack
+from ledgersift.operators.joins import Lookup, lookup_join
 from ledgersift.operators.network.edges import in_both_directions, transfers_to_others
 from ledgersift.settings import DEFAULTS, RuleSettings
 
@@ -121,7 +122,7 @@ def _first_to_reach(arcs: DataFrame, seed: int) -> DataFrame:
     order = F.struct(F.xxhash64(F.lit(seed), "first"), "first")
     while True:
         shortcuts = firsts.select("is_reversed", F.col("first").alias("src"), F.col("node").alias("dst"))
-        heard = lookup_join(arcs.unionByName(shortcuts), firsts.withColumnRenamed("node", "src"), ["is_reversed", "src"])
+        heard = lookup_join(stack([arcs, shortcuts]), firsts.withColumnRenamed("node", "src"), ["is_reversed", "src"])
         offers = stack([heard.withColumnRenamed("dst", "node"), firsts.withColumn("held", F.col("first"))])
         best = offers.groupBy(node).agg(F.min(order).getField("first").alias("first"), F.max("held").alias("held"))
         saved = scratch.spool(best, changed=F.count_if(F.col("first") != F.col("held")))

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from ledgersift import scratch
 from ledgersift.functions.nulls import or_false, or_zero, present
-from ledgersift.operators.joins import Lookup, stack
+from ledgersift.operators.frames import one_row, stack
+from ledgersift.operators.joins import Lookup
 from ledgersift.operators.network.edges import in_both_directions, transfers_to_others
 from ledgersift.operators.queue import queued_accounts
-from ledgersift.sources.inputs import one_row
 
 LINKS_PER_SHARD = 10_000
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgersift import scratch
 from ledgersift.functions.steps import enclosing_start, window_start
-from ledgersift.operators.joins import Lookup, stack
+from ledgersift.operators.frames import stack
+from ledgersift.operators.joins import Lookup
 from ledgersift.operators.network.edges import transfers
 from ledgersift.operators.queue import CASE_KEY
 from ledgersift.settings import DEFAULTS, STEPS_PER_DAY, RuleSettings

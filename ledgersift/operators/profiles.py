@@ -11,7 +11,7 @@ from ledgersift.functions import rules
 from ledgersift.functions.money import money_sum
 from ledgersift.functions.nulls import present
 from ledgersift.functions.steps import window_start
-from ledgersift.operators.joins import stack
+from ledgersift.operators.frames import stack
 from ledgersift.settings import DEFAULTS, TRANSFER, RuleSettings
 
 ACCOUNT_DAY = ["account_id", "day_start_step"]

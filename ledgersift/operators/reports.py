@@ -13,7 +13,8 @@ from ledgersift.functions.money import money_sum
 from ledgersift.functions.nulls import or_zero
 from ledgersift.functions.steps import window_start
 from ledgersift.operators.balance import balance_signals, daily_tallies
-from ledgersift.operators.joins import Lookup, stack
+from ledgersift.operators.frames import stack
+from ledgersift.operators.joins import Lookup
 from ledgersift.operators.queue import CASE_KEY, CASE_MEASURES, daily_queue, enrich_queue, with_enclosing_day
 from ledgersift.operators.ranking import first_per_group, top_overall
 from ledgersift.operators.velocity import velocity_alerts

@@ -13,13 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions import rules
-from ledgersift.functions.money import money_sum
 from ledgersift.functions.nulls import or_false, present
 from ledgersift.functions.steps import window_end, window_start
-from ledgersift.operators.joins import lookup_join
 from ledgersift.settings import DEFAULTS, RuleSettings
 
-BURST_MAX_GAP = 2
 PROFILE_WINDOWS = (4, 12, 24)
 
 
@@ -48,7 +45,13 @@ def sliding_velocity_alerts(transactions: DataFrame, settings: RuleSettings = DE
     ``in_fixed_alert`` is false for the bursts that the fixed windows miss by cutting them in two.
     """
     length = settings.velocity_window
-    hours = _hourly_counts(_timed_outgoing(transactions, settings)).withColumn("window", window_start("step", length))
+    hours = (
+        outgoing(transactions, settings)
+        .where(present("subject_entity_id", "step"))
+        .groupBy("subject_entity_id", "step")
+        .agg(F.count("*").alias("tx_count"))
+        .withColumn("window", window_start("step", length))
+    )
     of_sender, count = Window.partitionBy("subject_entity_id"), F.sum("tx_count")
     # The bounds of a fixed window run forward from its start, so a negative step lies in those of the one before.
     own, previous = (count.over(of_sender.orderBy("window").rangeBetween(shift, shift)) for shift in (0, -length))
@@ -62,33 +65,6 @@ def sliding_velocity_alerts(transactions: DataFrame, settings: RuleSettings = DE
     ).where(F.col("out_tx_count") >= settings.velocity_min_tx)
 
 
-def outgoing_bursts(
-    transactions: DataFrame, settings: RuleSettings = DEFAULTS, max_gap: int = BURST_MAX_GAP
-) -> DataFrame:
-    """Report each run of at least ``velocity_min_tx`` outgoing transactions at most ``max_gap`` steps apart."""
-    sent = _timed_outgoing(transactions, settings).select("subject_entity_id", "step", "amount", "namedest")
-    in_time = Window.partitionBy("subject_entity_id").orderBy("step")
-    continues_run = F.col("step") - F.lag("step").over(in_time) <= max_gap
-    burst_hours = (
-        _hourly_counts(sent)
-        .withColumn("opens_at", F.when(continues_run, None).otherwise(F.col("step")))
-        .withColumn("first_step", F.max("opens_at").over(in_time))
-        .withColumn("run_size", F.sum("tx_count").over(Window.partitionBy("subject_entity_id", "first_step")))
-        .where(F.col("run_size") >= settings.velocity_min_tx)
-        .select("subject_entity_id", "step", "first_step")
-    )
-    return (
-        lookup_join(sent, burst_hours, ["subject_entity_id", "step"])
-        .groupBy("subject_entity_id", "first_step")
-        .agg(
-            F.max("step").alias("last_step"),
-            F.count("*").alias("out_tx_count"),
-            money_sum("amount").alias("total_amount"),
-            F.count_distinct("namedest").alias("receivers"),
-        )
-    )
-
-
 def velocity_peak_profile(
     transactions: DataFrame, settings: RuleSettings = DEFAULTS, windows: Sequence[int] = PROFILE_WINDOWS
 ) -> DataFrame:
@@ -112,11 +88,3 @@ def velocity_peak_profile(
     # n rows make fewer than sqrt(2n) different counts, so this window stays small.
     from_the_top = Window.partitionBy("window_steps").orderBy(F.desc("out_tx_count"))
     return histogram.withColumn("windows_at_least", F.sum("subject_windows").over(from_the_top))
-
-
-def _timed_outgoing(transactions: DataFrame, settings: RuleSettings) -> DataFrame:
-    return outgoing(transactions, settings).where(present("subject_entity_id", "step"))
-
-
-def _hourly_counts(sent: DataFrame) -> DataFrame:
-    return sent.groupBy("subject_entity_id", "step").agg(F.count("*").alias("tx_count"))

@@ -13,7 +13,8 @@ from ledgersift.functions.nulls import present
 from ledgersift.functions.steps import window_end, window_start
 from ledgersift.operators.balance import balance_signals, signal_measures
 from ledgersift.operators.changes import latest_changes, upserted_rows
-from ledgersift.operators.joins import Lookup, lookup_join, stack
+from ledgersift.operators.frames import stack
+from ledgersift.operators.joins import Lookup, lookup_join
 from ledgersift.operators.quality import signal_rate_drift
 from ledgersift.operators.queue import CASE_KEY
 from ledgersift.operators.ranking import top_per_group

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgersift.operators.joins import Lookup
+from ledgersift.operators.joins import IdLookup, Lookup
 from ledgersift.settings import STEPS_PER_DAY
-from ledgersift.sources.warehouse import Days, Snapshot, Table, Update, Written
+from ledgersift.sources.warehouse import Days, Table, Update, Written
 
 
 class KeyedRows(Lookup):
@@ -36,10 +36,8 @@ def unseen_rows(update: Update, table: Table, rows: DataFrame, key: str = "tx_ro
     distinct = rows.dropDuplicates([key])
     if not update.days(table):
         return distinct
-    delivered = Lookup(distinct, [key], days=days_of(table), lowest=F.min(key), highest=F.max(key))
-    stored = update.read(table, days_in(delivered.metrics["days"]))
-    in_range = F.col(key).between(delivered.metrics["lowest"], delivered.metrics["highest"])
-    return delivered.missing_from(stored.where(in_range))
+    delivered = IdLookup(distinct, key, days=days_of(table))
+    return delivered.missing_from(update.read(table, days_in(delivered.metrics["days"])))
 
 
 def append_unseen(update: Update, table: Table, rows: DataFrame, key: str = "tx_rowid") -> Written:
@@ -59,12 +57,6 @@ def upsert(update: Update, table: Table, rows: DataFrame, keys: Sequence[str]) -
     return exchange_rows(update, table, changed, changed.rows) if changed.row_count else set()
 
 
-def read_steps(snapshot: Snapshot, table: Table, first: float, last: float) -> DataFrame:
-    """Read the days of a table that can hold the steps from ``first`` to ``last``."""
-    dated = snapshot.days(table) - {None}
-    return snapshot.read(table, {day for day in dated if first - STEPS_PER_DAY < day < last + STEPS_PER_DAY})
-
-
 def linked_days(days: Days | None, window_steps: int) -> Days | None:
     """Return the days that can share a fixed window of ``window_steps`` with any of ``days``; None means all.
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgersift import scratch
 from ledgersift.operators import investigate
+from ledgersift.operators.frames import one_row
 from ledgersift.plans.edits import linked_days
 from ledgersift.settings import DEFAULTS, RuleSettings
 from ledgersift.sources import tables
-from ledgersift.sources.inputs import one_row
 from ledgersift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -11,8 +11,8 @@ from ledgersift import scratch
 from ledgersift.functions import rules
 from ledgersift.functions.steps import window_start
 from ledgersift.operators import changes
-from ledgersift.operators.balance import balance_signals
-from ledgersift.operators.joins import Lookup
+from ledgersift.operators.balance import balance_cases, balance_signals
+from ledgersift.operators.joins import IdLookup
 from ledgersift.plans import stages
 from ledgersift.plans.edits import KeyedRows, append_unseen, exchange_rows, linked_days
 from ledgersift.plans.stages import Counts
@@ -28,14 +28,14 @@ _REFRESHED_DAYS = "refreshed_days"
 def add_transactions(warehouse: Warehouse, delivered: DataFrame, settings: RuleSettings = DEFAULTS) -> Counts:
     """Append the transactions that the log lacks, and rebuild only the days of other tables that they affect."""
     with warehouse.update() as update:
-        distinct = Lookup(stages.as_stored(delivered).dropDuplicates(["tx_rowid"]), ["tx_rowid"])
+        distinct = IdLookup(stages.as_stored(delivered).dropDuplicates(["tx_rowid"]), "tx_rowid")
         added = scratch.checkpoint(
             distinct.missing_from(_known_ids(update)),
             case_days=F.collect_set(F.when(rules.is_signal(settings), window_start("step", settings.day_steps))),
         )
         if added.row_count:
             _refresh_velocity_alerts(update, update.append(tables.TRANSACTIONS, added.rows).days, settings)
-            signal_days = update.append(tables.SIGNALS, balance_signals(added.rows, settings)).days
+            signal_days = append_unseen(update, tables.SIGNALS, balance_signals(added.rows, settings)).days
             stages.refresh_queue(update, signal_days, settings)
             update.notes[_REFRESHED_DAYS] = sorted(added.metrics["case_days"])
     counts = {"added": added.row_count, "refreshed_days": len(added.metrics["case_days"])}
@@ -57,20 +57,21 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame, settings: Ru
     """
     with warehouse.update() as update:
         accepted = accept_changes(update, corrections, tables.APPLIED_CHANGES)
-        stored_ids = update.read(tables.TRANSACTIONS).select("tx_rowid", "step")
+        stored_ids = accepted.within_range(update.read(tables.TRANSACTIONS)).select("tx_rowid", "step")
         stale = KeyedRows(accepted.select("change_kind").join(stored_ids), tables.TRANSACTIONS, ["tx_rowid"])
         days = exchange_rows(update, tables.TRANSACTIONS, stale, stages.as_stored(changes.upserted_rows(accepted.rows)))
-        if days and update.has(tables.ENRICHED_QUEUE):
+        if update.has(tables.VELOCITY_ALERTS):
             _refresh_velocity_alerts(update, days, settings)
-            stages.store_signals(update, update.read(tables.TRANSACTIONS, days), settings, days)
-            stages.refresh_queue(update, days, settings)
+        if update.has(tables.CASES):
+            correct_cases(update, accepted, settings)
     replaced = stale.rows.where(F.col("change_kind") == changes.UPSERT).count()
-    counts = {"added": accepted.metrics["upserts"] - replaced, "replaced": replaced, "deleted": stale.row_count - replaced}
+    added, deleted = accepted.metrics["upserts"] - replaced, stale.row_count - replaced
+    counts = {"added": added, "replaced": replaced, "deleted": deleted}
     log.info("corrections: %s", counts)
     return counts
 
 
-def accept_changes(update: Update, corrections: DataFrame, ledger: Table) -> Lookup:
+def accept_changes(update: Update, corrections: DataFrame, ledger: Table) -> IdLookup:
     """Return, by ``tx_rowid``, the changes that are newer than any in the ledger, and enter them there.
 
     The ledger outlives deleted rows, so a stale upsert cannot undo a later delete. Invalid changes go to the
@@ -79,15 +80,36 @@ def accept_changes(update: Update, corrections: DataFrame, ledger: Table) -> Loo
     append_unseen(update, tables.INVALID_CHANGES, corrections.where(~changes.is_valid_change()), "change_id")
     latest = changes.latest_changes(corrections)
     if update.days(ledger):
-        offered = Lookup(latest, ["tx_rowid"])
+        offered = IdLookup(latest, "tx_rowid")
         applied = offered.narrow(update.read(ledger)).groupBy("tx_rowid").agg(F.max("change_id").alias("applied_id"))
         is_newer = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
         latest = offered.rows.join(applied, "tx_rowid", "left").where(is_newer).drop("applied_id")
-    accepted = Lookup(latest, ["tx_rowid"], upserts=F.count_if(F.col("change_kind") == changes.UPSERT))
+    accepted = IdLookup(latest, "tx_rowid", upserts=F.count_if(F.col("change_kind") == changes.UPSERT))
     update.append(ledger, accepted.rows.select("tx_rowid", "change_id"))
     return accepted
 
 
+def correct_cases(update: Update, accepted: IdLookup, settings: RuleSettings = DEFAULTS) -> None:
+    """Apply accepted changes to the stored signals, and work out again only the cases that gain or lose one.
+
+    If there is a queue, its days with such cases are ranked again.
+    """
+    stored = accepted.within_range(update.read(tables.SIGNALS))
+    withdrawn = KeyedRows(accepted.join(stored, "left_semi"), tables.SIGNALS, ["tx_rowid"])
+    raised = balance_signals(changes.upserted_rows(accepted.rows), settings)
+    if not exchange_rows(update, tables.SIGNALS, withdrawn, raised):
+        return
+    case_key, day = ["subject_entity_id", "start_step"], window_start("step", settings.day_steps)
+    moved = withdrawn.rows.unionByName(raised).withColumn("start_step", day)
+    touched = KeyedRows(moved.select(case_key).distinct(), tables.CASES, case_key, match_nulls=True)
+    days = linked_days(touched.days, settings.day_steps)
+    signals = touched.narrow(update.read(tables.SIGNALS, days).withColumn("start_step", day))
+    exchange_rows(update, tables.CASES, touched, touched.join(balance_cases(signals, settings), "left_semi"))
+    if update.has(tables.ENRICHED_QUEUE):
+        stages.store_queue(update, settings, days)
+        stages.store_enriched_queue(update, settings, days)
+
+
 def _known_ids(update: Update) -> DataFrame:
     """A transaction that a correction deleted stays known, so that a late delivery cannot bring it back."""
     ids = update.read(tables.TRANSACTIONS).select("tx_rowid")

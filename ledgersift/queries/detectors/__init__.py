@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.operators import master, patterns, velocity
+from ledgersift.operators import bursts, master, patterns, velocity
 from ledgersift.queries import query, stored
 from ledgersift.queries.triage import logged_queue, logged_signals
 from ledgersift.sources import tables
@@ -32,7 +32,7 @@ def sliding_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def outgoing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken runs of six or more outgoing transactions, each at most two hours after the last."""
-    return velocity.outgoing_bursts(read_log(spark, data_dir))
+    return bursts.outgoing_bursts(read_log(spark, data_dir))
 
 
 @query

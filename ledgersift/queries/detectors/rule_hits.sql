@@ -9,7 +9,8 @@ novelty AS (
 )
 SELECT subject_entity_id, day_start_step, coalesce(priority_score, 0) AS balance_score,
        coalesce(alerted, 0)::BIGINT AS velocity_tx, coalesce(novel, 0)::DOUBLE AS novel_amount,
-       priority_score IS NOT NULL AS by_balance, alerted IS NOT NULL AS by_velocity, novel_amount >= 200000 AS by_novelty
+       priority_score IS NOT NULL AS by_balance, alerted IS NOT NULL AS by_velocity,
+       novel_amount >= 200000 AS by_novelty
 FROM $ranked_cases
 FULL JOIN velocity USING (subject_entity_id, day_start_step)
 FULL JOIN novelty USING (subject_entity_id, day_start_step)

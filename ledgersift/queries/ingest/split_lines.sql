@@ -6,7 +6,8 @@ SELECT *, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
        ] END AS fields
 FROM (
     SELECT file_name, line_no, line_text AS raw_text,
-           if(line_no = min(line_no) OVER (PARTITION BY file_name), ltrim(line_text, chr(65279)), line_text) AS line_text
+           if(line_no = min(line_no) OVER (PARTITION BY file_name), ltrim(line_text, chr(65279)), line_text)
+               AS line_text
     FROM tx_csv_lines
     WHERE trim(line_text, ' ' || chr(9)) <> ''
 )

@@ -175,6 +175,7 @@ CASE_NOTICES = _schema(
 BURSTS = _schema(
     subject_entity_id=TEXT, first_step=LONG, last_step=LONG, out_tx_count=LONG, total_amount=MONEY, receivers=LONG
 )
+BURST_PIECES = _schema(_without(BURSTS, "receivers"), namedest=TEXT)
 CASH_OUTS = _schema(
     cash_tx_rowid=LONG,
     subject_entity_id=TEXT,

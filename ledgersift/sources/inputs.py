@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgersift import schemas
 from ledgersift.functions.money import with_finite_numbers
+from ledgersift.sources import tables
 from ledgersift.sources.files import Folder, landing_files
-
-
-def one_row(spark: SparkSession, **values: Any) -> DataFrame:
-    """Return a single row of literal values or column expressions, without starting a Python worker."""
-    return spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in values.items()])
+from ledgersift.sources.warehouse import Warehouse
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -32,7 +26,10 @@ def watch_parquet(spark: SparkSession, path: str, schema: StructType, batch_byte
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the loaded transaction log."""
+    """Read the loaded transaction log. A warehouse can stand in for the folder, with its stored transactions."""
+    stored = Warehouse(spark, data_dir).snapshot()
+    if stored.has(tables.TRANSACTIONS):
+        return stored.read(tables.TRANSACTIONS).select(schemas.TRANSACTIONS.names)
     return read_parquet(spark, f"{data_dir}/tx_log.parquet", schemas.TRANSACTIONS)
 
 

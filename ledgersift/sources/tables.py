@@ -58,7 +58,8 @@ WATCH_MATCHES = Table("watch_matches", schemas.WATCH_MATCHES, "step", (_SUBJECT,
 # What the streaming jobs remember between batches
 FEED_IDS = Table("feed_ids", schemas.FEED_IDS, "arrival_step", ("tx_rowid",))
 NOTICE_SIGNALS = Table("case_notice_signals", schemas.LIVE_SIGNALS, "step", ("tx_rowid",))
-BURST_ROWS = Table("live_burst_rows", schemas.FEED_PAYMENTS, "step", ("tx_rowid",))
+BURST_IDS = Table("live_burst_ids", schemas.FEED_IDS, "arrival_step", ("tx_rowid",))
+BURST_PIECES = Table("live_burst_pieces", schemas.BURST_PIECES, "last_step")
 CASH_OUT_ROWS = Table("live_cash_out_rows", schemas.FEED_PAYMENTS, "step", ("type", "tx_rowid"))
 LOGGED_PAIRS = Table("logged_pairs", schemas.PAIRS)
 

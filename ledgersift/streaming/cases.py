@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.steps import window_start
-from ledgersift.operators import balance, changes
+from ledgersift.operators import balance
 from ledgersift.operators.feed import case_openings
 from ledgersift.plans import stages
-from ledgersift.plans.edits import KeyedRows, append_unseen, exchange_rows, linked_days
-from ledgersift.plans.maintenance import accept_changes
+from ledgersift.plans.edits import append_unseen, linked_days
+from ledgersift.plans.maintenance import accept_changes, correct_cases
 from ledgersift.settings import DEFAULTS, RuleSettings
 from ledgersift.sources import tables
 from ledgersift.sources.warehouse import Update, Warehouse
@@ -46,20 +45,12 @@ def case_notices_job(feed: DataFrame, warehouse: Warehouse, settings: RuleSettin
 
 
 def corrected_cases_job(corrections: DataFrame, warehouse: Warehouse, settings: RuleSettings = DEFAULTS) -> Job:
-    """Apply corrections to the stored signals, and work out again only the cases that gain or lose one."""
-    case_key = ["subject_entity_id", "start_step"]
+    """Apply corrections to the stored signals and cases, withdrawing cases that no longer meet the rule.
+
+    The log itself is left as it is, which makes this much cheaper than ``plans.maintenance.merge_corrections``.
+    """
 
     def correct(update: Update, batch: DataFrame) -> None:
-        accepted = accept_changes(update, batch, tables.APPLIED_SIGNAL_CHANGES)
-        withdrawn = KeyedRows(accepted.join(update.read(tables.SIGNALS), "left_semi"), tables.SIGNALS, ["tx_rowid"])
-        raised = balance.balance_signals(changes.upserted_rows(accepted.rows), settings)
-        if not exchange_rows(update, tables.SIGNALS, withdrawn, raised):
-            return
-        moved = withdrawn.rows.unionByName(raised).withColumn("start_step", window_start("step", settings.day_steps))
-        touched = KeyedRows(moved.select(case_key).distinct(), tables.CASES, case_key, match_nulls=True)
-        signals = update.read(tables.SIGNALS, linked_days(touched.days, settings.day_steps))
-        signals = touched.narrow(signals.withColumn("start_step", window_start("step", settings.day_steps)))
-        cases = touched.join(balance.balance_cases(signals, settings), "left_semi")
-        exchange_rows(update, tables.CASES, touched, cases)
+        correct_cases(update, accept_changes(update, batch, tables.APPLIED_SIGNAL_CHANGES), settings)
 
     return [into_warehouse(corrections, warehouse, [tables.APPLIED_SIGNAL_CHANGES, tables.INVALID_CHANGES], correct)]

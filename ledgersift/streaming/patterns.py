@@ -1,37 +1,34 @@
 """Bursts, cash-outs, new receivers and watched accounts on the live feed.
 
-A later row can change what an earlier one meant, so these jobs keep the rows that matter and apply the batch
-operator again to the part of them that a micro-batch can have changed.
+A later row can change what an earlier one meant, so these jobs keep what matters of the rows and apply the
+batch operator again to the part that a micro-batch can have changed.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift import schemas, scratch
 from ledgersift.functions import rules
 from ledgersift.functions.nulls import present
-from ledgersift.operators import patterns, velocity
+from ledgersift.operators import bursts, patterns, velocity
 from ledgersift.operators.feed import is_on_time
 from ledgersift.operators.joins import Lookup
 from ledgersift.operators.patterns import PAIR
 from ledgersift.operators.ranking import first_per_group
-from ledgersift.plans.edits import KeyedRows, append_unseen, days_around, exchange_rows, read_steps, unseen_rows
-from ledgersift.settings import DEFAULTS, RuleSettings
+from ledgersift.plans.edits import KeyedRows, append_unseen, days_around, exchange_rows, unseen_rows
+from ledgersift.settings import DEFAULTS, STEPS_PER_DAY, RuleSettings
 from ledgersift.sources import tables
 from ledgersift.sources.warehouse import Update, Warehouse
 from ledgersift.streaming.runner import Job, append_once, into_warehouse
 
-_PAYMENT_COLUMNS = schemas.FEED_PAYMENTS.names
-
 
 def outgoing_bursts_job(feed: DataFrame, warehouse: Warehouse, settings: RuleSettings = DEFAULTS) -> Job:
     """Keep one row per burst in ``LIVE_BURSTS``, extending and joining bursts as on-time rows fill the gaps."""
-    sent = feed.where(is_on_time() & rules.is_outgoing(settings) & present("nameorig")).select(_PAYMENT_COLUMNS)
-    kept = [tables.LIVE_BURSTS, tables.BURST_ROWS]
+    sent = feed.where(is_on_time() & rules.is_outgoing(settings) & present("nameorig"))
+    sent = sent.select("arrival_step", *schemas.FEED_PAYMENTS.names)
+    kept = [tables.LIVE_BURSTS, tables.BURST_PIECES, tables.BURST_IDS]
     return [into_warehouse(sent, warehouse, kept, lambda update, batch: _extend_bursts(update, batch, settings))]
 
 
@@ -44,7 +41,7 @@ def transfer_cash_out_job(feed: DataFrame, warehouse: Warehouse, settings: RuleS
             update.replace(tables.LIVE_CASH_OUTS, patterns.transfer_then_cash_out(known, settings), days)
 
     takes_part = is_on_time() & (patterns.is_cash_out() | patterns.is_large_transfer(settings))
-    payments = feed.where(takes_part).select(_PAYMENT_COLUMNS)
+    payments = feed.where(takes_part).select(schemas.FEED_PAYMENTS.names)
     return [into_warehouse(payments, warehouse, [tables.LIVE_CASH_OUTS, tables.CASH_OUT_ROWS], match)]
 
 
@@ -81,32 +78,18 @@ def _flag_new_pairs(update: Update, batch: DataFrame) -> None:
 
 
 def _extend_bursts(update: Update, batch: DataFrame, settings: RuleSettings) -> None:
-    """Find the bursts of each sender in the batch again, within the span of steps that its new rows can affect.
+    """Merge the batch into the runs that end late enough to touch it.
 
-    The span is that of the new rows, widened by the length of a run too short to be stored, and then by the
-    stored bursts that it touches. A run that its border cuts is therefore a short one, and stays so.
+    Runs are stored by their last step, so one that never pauses moves along with the feed, and earlier days
+    are not read again.
     """
-    fresh = scratch.checkpoint(unseen_rows(update, tables.BURST_ROWS, batch))
+    fresh = scratch.checkpoint(unseen_rows(update, tables.BURST_IDS, batch), earliest=F.min("step"))
     if not fresh.row_count:
         return
-    update.append(tables.BURST_ROWS, fresh.rows)
-    reach = velocity.BURST_MAX_GAP * settings.velocity_min_tx
-    near_new_rows = _spans(fresh.rows.select("nameorig", F.col("step") - reach, F.col("step") + reach))
-
-    stored = read_steps(update, tables.LIVE_BURSTS, near_new_rows.metrics["earliest"], math.inf)
-    overlaps = (F.col("first_step") <= F.col("span_end")) & (F.col("last_step") >= F.col("span_start"))
-    touched = near_new_rows.join(stored).where(overlaps).select("subject_entity_id", "first_step", "last_step")
-    stale = KeyedRows(touched, tables.LIVE_BURSTS, ["subject_entity_id", "first_step"])
-
-    spans = _spans(near_new_rows.rows.union(stale.rows)) if stale.row_count else near_new_rows
-    rows = read_steps(update, tables.BURST_ROWS, spans.metrics["earliest"], spans.metrics["latest"])
-    rows = spans.join(rows.withColumn("subject_entity_id", F.col("nameorig")))
-    in_span = rows.where(F.col("step").between(F.col("span_start"), F.col("span_end"))).select(_PAYMENT_COLUMNS)
-    exchange_rows(update, tables.LIVE_BURSTS, stale, velocity.outgoing_bursts(in_span, settings))
-
-
-def _spans(ranges: DataFrame) -> Lookup:
-    """Cover each sender's ranges, given as rows of sender, first step and last step, with one span."""
-    spans = ranges.toDF("subject_entity_id", "first", "last").groupBy("subject_entity_id")
-    spans = spans.agg(F.min("first").alias("span_start"), F.max("last").alias("span_end"))
-    return Lookup(spans, ["subject_entity_id"], earliest=F.min("span_start"), latest=F.max("span_end"))
+    update.append(tables.BURST_IDS, fresh.rows)
+    reach = fresh.metrics["earliest"] - bursts.MAX_GAP
+    open_days = {day for day in update.days(tables.BURST_PIECES) if day + STEPS_PER_DAY > reach}
+    pieces = update.read(tables.BURST_PIECES, open_days).unionByName(bursts.as_pieces(fresh.rows, settings))
+    days = update.append(tables.BURST_PIECES, bursts.merge_pieces(pieces), dropping_days=open_days).days
+    merged = update.read(tables.BURST_PIECES, days)
+    update.append(tables.LIVE_BURSTS, bursts.bursts_of(merged, settings), dropping_days=open_days)

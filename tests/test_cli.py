@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgersift import cli
-from tests.helpers import land, tx
+from tests.helpers import by_sql, land, tx
 
 EXPORT = """step,type,amount,nameOrig,oldbalanceOrg,nameDest
 30,TRANSFER,900000.10,Cé,0,M1
@@ -59,8 +59,14 @@ def test_a_stream_catches_up_and_stops(ledgersift, tmp_path):
     assert pq.read_table(tmp_path / "out")["max_delay"].to_pylist() == [76]
 
 
-def test_a_ready_made_query_is_printed(ledgersift, small_ledger):
-    assert "DRAINS_BALANCE" in ledgersift("query", "signal_breakdown", small_ledger)
+def test_queries_stages_and_models_run_on_the_stored_log(ledgersift, small_ledger, tmp_path):
+    ledgersift("run", "--log", f"{small_ledger}/tx_log.parquet", "--load-only")
+    breakdown = ledgersift("query", "signal_breakdown", tmp_path / "warehouse")
+    assert "DRAINS_BALANCE" in breakdown
+    assert breakdown == ledgersift("query", "signal_breakdown", small_ledger)
+    assert json.loads(ledgersift("stage", "master")) == {"master_queue": len(by_sql("master_queue", small_ledger)[1])}
+    areas = json.loads(ledgersift("train", "--until", 360))["areas_under_roc"]
+    assert areas["fraud_score"] > areas["is_signal"]
 
 
 def test_missing_input_gives_a_message_and_no_stack_trace(ledgersift, tmp_path):

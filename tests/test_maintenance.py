@@ -11,8 +11,10 @@ from ledgersift.operators.velocity import velocity_alerts
 from ledgersift.plans import full_run, maintenance, stages
 from ledgersift.settings import DEFAULTS
 from ledgersift.sources import tables
-from ledgersift.sources.inputs import read_corrections, read_feed, read_log
-from tests.helpers import Stopped, by_sql, frame, log_of, rows_of, set_of, stop_at_commit, tx
+from ledgersift.sources.inputs import read_corrections, read_feed, read_log, watch_feed
+from ledgersift.streaming.cases import enriched_queue_job
+from ledgersift.streaming.runner import drain
+from tests.helpers import Stopped, by_sql, frame, land, log_of, rows_of, set_of, stop_at_commit, tx
 
 ACROSS_MIDNIGHT = RuleSettings(velocity_window=7, velocity_min_tx=2, day_steps=36, top_k=5)
 
@@ -104,6 +106,15 @@ def test_a_refresh_leaves_other_days_alone_and_survives_a_stop(spark, warehouse)
         assert warehouse.snapshot().paths(table, {48}) == before.paths(table, {48})
 
 
+def test_a_row_that_the_live_queue_already_counted_is_not_counted_again(spark, warehouse, tmp_path):
+    store(warehouse, log_of(spark, [tx(1, "A", amount=3e5, balance=0.0)]))
+    full_run.run_rules(warehouse)
+    land(tmp_path, "tx_feed", [tx(2, "A", amount=1e5, balance=0.0, tx_rowid=2, arrival_step=2)])
+    drain(enriched_queue_job(watch_feed(spark, str(tmp_path)), warehouse))
+    assert maintenance.add_transactions(warehouse, read_feed(spark, str(tmp_path)))["added"] == 1
+    assert set_of(warehouse.read(tables.ENRICHED_QUEUE), "signal_count", "total_amount") == {(2, 4e5)}
+
+
 def test_a_merge_counts_its_changes_and_rewrites_only_their_days(spark, warehouse):
     store(warehouse, log_of(spark, [tx(1, "kept"), tx(30, "restated"), tx(31, "deleted")]))
     untouched = warehouse.snapshot().paths(tables.TRANSACTIONS, {0})

@@ -29,7 +29,8 @@ def test_signals_need_no_shuffle_and_read_only_their_columns(spark, small_ledger
 
 
 def test_the_queue_is_cut_to_its_depth_before_days_are_shuffled(spark, small_ledger):
-    _, before_day_shuffle, before_case_shuffle = executed_plan(triage.logged_queue(spark, small_ledger)).split("Exchange")
+    plan = executed_plan(triage.logged_queue(spark, small_ledger))
+    _, before_day_shuffle, before_case_shuffle = plan.split("Exchange")
     assert "200, Partial" in before_day_shuffle
     assert "partial_count" in before_case_shuffle
 

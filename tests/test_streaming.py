@@ -139,6 +139,16 @@ def test_each_export_is_taken_once_however_old_it_is(spark, warehouse, tmp_path)
     assert set_of(warehouse.read(tables.LANDED_REJECTED_LINES)) == {("z.csv", 4, "BAD_NUMBER", "amount", "1,five")}
 
 
+def test_following_ends_with_the_first_failure_and_leaves_nothing_running(spark, warehouse, tmp_path):
+    land(tmp_path, "tx_feed", [tx(1, "A", tx_rowid=1, arrival_step=1)])
+    job = windows.velocity_alerts_job(watch_feed(spark, str(tmp_path)), warehouse)
+    running_before = {query.id for query in spark.streams.active}
+    stop_at_commit(warehouse, commits_before=1)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        runner.follow(job, "1 second")
+    assert {query.id for query in spark.streams.active} <= running_before
+
+
 def test_many_small_batches_are_compacted(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "MAX_FOLDERS_PER_DAY", 2)
     for number in range(3):
