@@ -87,8 +87,8 @@ def investigate(spark: SparkSession, args: argparse.Namespace) -> int:
         print(f"{status}: the queue has no case for account {args.account!r} on day {args.day!r}.")
         return 1
     _print("Case", case.answers.drop("request_id", "status"))
-    _print("Evidence", case.evidence().drop("request_id"), settings.evidence_limit)
-    _print("Context", case.context().drop("request_id"), settings.context_limit)
+    _print("Evidence", case.evidence().drop("request_id").orderBy("evidence_rank"), settings.evidence_limit)
+    _print("Context", case.context().drop("request_id").orderBy("context_rank"), settings.context_limit)
     return 0
 
 
@@ -128,7 +128,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the first rows of a stored table, or copy all of it to plain Parquet."""
-    _deliver(args, Warehouse(spark, args.warehouse).read(tables.BY_NAME[args.name]))
+    _deliver(args, Warehouse(spark, args.warehouse).read(tables.BY_NAME[args.name], args.days))
 
 
 def tidy(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -217,7 +217,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--batch-bytes", type=int, help="size of the files to take in one batch")
     options.add_argument("--max-disorder", type=int, help="steps by which deliveries can overtake each other")
 
-    _with_output(command(show)).add_argument("name", choices=tables.BY_NAME, metavar="TABLE")
+    options = _with_output(command(show))
+    options.add_argument("name", choices=tables.BY_NAME, metavar="TABLE", help="one of: %(choices)s")
+    options.add_argument("--days", type=int, nargs="+", help="read only the days that start at these steps")
+
     command(tidy)
 
     options = _with_output(command(query, on_warehouse=False))

@@ -47,8 +47,8 @@ _BEYOND_LONG = 1e19
 
 
 def is_blank(line: Column) -> Column:
-    """Tell whether a line holds only spaces, tabs or nothing."""
-    return F.btrim(line, F.lit(" \t")) == ""
+    """Tell whether a line holds only spaces, tabs or nothing. The comparison spares most lines the trimming."""
+    return (line < "!") & (F.btrim(line, F.lit(" \t")) == "")
 
 
 def split_fields(line: Column) -> Column:

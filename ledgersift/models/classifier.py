@@ -20,7 +20,7 @@ from ledgersift.sources.warehouse import Table, Warehouse
 
 Features = Mapping[str, Column]
 
-_TOLERANCE = 1e-5
+_TOLERANCE = 1e-4
 # Rounding the weights removes the last digits, which vary with the order in which tasks finish.
 _WEIGHT_DIGITS = 4
 _SCORE_BINS = 10_000

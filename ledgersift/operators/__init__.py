@@ -1,7 +1,8 @@
 """Transformations from DataFrames to DataFrames. They know nothing about where tables are stored.
 
 Transactions are expected as ``ledgersift.sources`` delivers them, with nulls in place of NaN and infinities;
-pass other data through ``ledgersift.functions.money.with_finite_numbers`` first.
+pass other data through ``ledgersift.functions.money.with_finite_numbers`` first. An operator that joins or
+loops runs Spark jobs when it is called, because it picks its plan by the measured size of what it has computed.
 """
 
 import sys

@@ -1,4 +1,8 @@
-"""From lines of CSV exports to typed transactions. Every line is accounted for by its ``fate``."""
+"""From lines of CSV exports to typed transactions. Every line is accounted for by its ``fate``.
+
+An export consists of one or more files, its *parts*, which Spark reads in splits, their *blocks*. A line's
+*place* is a number that rises by one from line to line within its block.
+"""
 
 from __future__ import annotations
 
@@ -58,12 +62,12 @@ def ingest_exports(lines: DataFrame) -> Ingested:
         *TRANSACTION_FIELDS,
         "extra_columns",
     )
-    # Sorted by fate, the loaded lines of a split follow each other, so they get consecutive places.
-    by_fate = judged.sortWithinPartitions("fate", "place").withColumn("fate_place", F.monotonically_increasing_id())
-    spooled = scratch.spool(by_fate).rows
+    # With all other lines sorted to the front, the loaded lines of a split get consecutive places.
+    loaded_last = judged.sortWithinPartitions(F.when(F.col("fate") == LOADED, F.col("place")))
+    spooled = scratch.spool(loaded_last.withColumn("loaded_place", F.monotonically_increasing_id())).rows
     located = Lookup(_block_offsets(spooled, parts.rows), ["part_id", "block"]).join(spooled)
     data = located.where(~F.col("place").eqNullSafe(F.col("header_place"))).withColumns(
-        {"tx_rowid": F.col("fate_place") + F.col("row_shift"), "line_no": F.col("place") + F.col("line_shift")}
+        {"tx_rowid": F.col("loaded_place") + F.col("row_shift"), "line_no": F.col("place") + F.col("line_shift")}
     )
     return Ingested(
         data.where(F.col("fate") == LOADED).select("tx_rowid", *TRANSACTION_FIELDS, "extra_columns", "file_name"),
@@ -127,12 +131,13 @@ def _part_headers(lines: DataFrame) -> DataFrame:
     filled_place = F.when(~csv_fields.is_blank(F.col("line_text")), F.struct("block", "place"))
     parts = lines.groupBy("path").agg(F.min_by("line_text", filled_place).alias("first_line"))
     in_export = Window.partitionBy("export").orderBy(*_part_order())
-    return parts.withColumn("export", export_of(F.col("path"))).select(
+    headed = parts.withColumn("export", export_of(F.col("path"))).select(
         "path",
         "export",
         export_name(F.col("path")).alias("file_name"),
         F.first("first_line", ignorenulls=True).over(in_export).alias("header_text"),
-    ).withColumn("part_id", F.monotonically_increasing_id())
+    )
+    return headed.withColumn("part_id", F.monotonically_increasing_id())
 
 
 def _part_order() -> list[Column]:
@@ -161,6 +166,7 @@ def _judge(lines: DataFrame) -> DataFrame:
         return csv_fields.unless_missing(F.get(fields, index))
 
     numbers = {name: csv_fields.parse_number(F.col(name), kind) for name, kind in _NUMBER_FIELDS.items()}
+    # A missing field gives up its index, so a null number that still has one is a bad number.
     filled_at = {f"{name}_at": F.when(present(name), F.col(f"{name}_at")) for name in _NUMBER_FIELDS}
     typed = with_finite_numbers(
         lines.withColumn("fields", csv_fields.split_fields(line))
@@ -186,7 +192,7 @@ def _block_offsets(judged: DataFrame, parts: DataFrame) -> DataFrame:
         F.count("*").alias("lines"),
         F.max("place").alias("last_place"),
         F.count_if(is_loaded).alias("loaded"),
-        F.max(F.when(is_loaded, F.col("fate_place"))).alias("last_fate_place"),
+        F.max(F.when(is_loaded, F.col("loaded_place"))).alias("last_loaded_place"),
         F.min(F.when(F.col("fate") != BLANK, F.col("place"))).alias("first_filled"),
         F.min(F.when(is_loaded, F.col("place"))).alias("first_loaded"),
     )
@@ -204,6 +210,6 @@ def _block_offsets(judged: DataFrame, parts: DataFrame) -> DataFrame:
             "file_name",
             "header_place",
             (F.sum("lines").over(in_export) - F.col("last_place")).alias("line_shift"),
-            (F.sum(data_rows).over(in_load) - F.col("last_fate_place")).alias("row_shift"),
+            (F.sum(data_rows).over(in_load) - F.col("last_loaded_place")).alias("row_shift"),
         )
     )

@@ -7,6 +7,7 @@ shuffled. Otherwise both are shuffled afresh, which is the plan in which adaptiv
 from __future__ import annotations
 
 import copy
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -86,6 +87,36 @@ class IdLookup(Lookup):
         return super().narrow(self.within_range(large))
 
 
+class Sharded:
+    """The large side of joins that have many rows per key on both sides. Its repeated rows count once.
+
+    Adaptive execution goes by the size of a task's input, so it does not notice that a busy key is about to
+    multiply. When the other side is too large to broadcast, such keys are cut into shards of ``rows_per_shard``.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_shard: int) -> None:
+        self._rows = rows
+        self._keys = list(keys)
+        self._rows_per_shard = rows_per_shard
+
+    def join(self, other: Lookup) -> DataFrame:
+        """Return the inner join with ``other``."""
+        distinct = other.narrow(self._rows).distinct()
+        if other.is_small:
+            return other.join(distinct)
+        own_shard = self._with_shard(distinct, F.pmod(F.xxhash64(*distinct.columns), "_shards"))
+        every_shard = self._with_shard(other.rows, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
+        return own_shard.join(every_shard, [*self._keys, "_shard"]).drop("_shard")
+
+    @functools.cached_property
+    def _busy_keys(self) -> Lookup:
+        sizes = self._rows.groupBy(self._keys).agg(F.ceil(F.count("*") / self._rows_per_shard).alias("_shards"))
+        return Lookup(sizes.where(F.col("_shards") > 1), self._keys)
+
+    def _with_shard(self, rows: DataFrame, shard: Column) -> DataFrame:
+        return self._busy_keys.join(rows, "left").fillna(1, "_shards").withColumn("_shard", shard).drop("_shards")
+
+
 def lookup_join(
     large: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from ledgersift.operators.queue import queued_accounts
 def signal_account_clusters(signals: DataFrame, queue: DataFrame) -> DataFrame:
     """Give each linked account its cluster, named after its smallest account, with size and queued accounts."""
     components = connected_components(transfers_to_others(signals, "subject_entity_id").select("src", "dst"))
-    members = scratch.checkpoint(components.withColumnRenamed("node", "account_id")).rows
+    members = components.withColumnRenamed("node", "account_id")
     clusters = (
         lookup_join(members, queued_accounts(queue), ["account_id"], "left")
         .groupBy("component")

@@ -19,7 +19,9 @@ from ledgersift.operators.queue import queued_accounts
 LINKS_PER_SHARD = 10_000
 
 _RESTART = -1
+_SHARD = ["sender", "shard"]
 _ITERATIONS_PER_CHECKPOINT = 5
+_MIN_SHARDS_PER_PARTITION = 3
 
 
 def case_risk_propagation(
@@ -40,6 +42,7 @@ def case_risk_propagation(
     accounts = Lookup(
         _accounts(pairs, queue, links_per_shard),
         ["account_id"],
+        links=F.sum("links"),
         seeds=F.count_if("is_seed"),
         seed_links=F.sum(F.when(F.col("is_seed"), F.col("links"))),
     )
@@ -48,9 +51,14 @@ def case_risk_propagation(
         return accounts.rows.select("account_id", "is_seed", F.lit(0.0).alias("risk"))
 
     restart_shards = accounts.metrics["seed_links"] // links_per_shard + 1
-    links = _sharded_links(pairs, accounts, damping, restart_shards).persist()
+    partitions = min(
+        int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        accounts.metrics["links"] // (links_per_shard * _MIN_SHARDS_PER_PARTITION) + 1,
+    )
+    links = _sharded_links(pairs, accounts, damping, restart_shards)
+    links = links.repartition(partitions, *_SHARD).sortWithinPartitions(*_SHARD).persist()
     try:
-        inflows, _, totals = _spread(links, restart_shards, iterations)
+        inflows, _, totals = _spread(links, damping, restart_shards, iterations)
     finally:
         links.unpersist()
     risk = or_zero("inflow") + F.col("is_seed").cast("int") * (totals["returned"] / seeds)
@@ -58,12 +66,12 @@ def case_risk_propagation(
 
 
 def _accounts(pairs: DataFrame, queue: DataFrame, links_per_shard: int) -> DataFrame:
-    """Number the accounts, and count their links: one to each receiver and one to the restart node."""
+    """Number the accounts, and count their links: one to each receiver, or without any to the restart node."""
     weight_sent = F.when(~F.col("is_reversed"), F.col("weight"))
     return (
         in_both_directions(pairs)
         .groupBy(F.col("src").alias("account_id"))
-        .agg(F.sum(weight_sent).alias("sent"), (F.count(weight_sent) + 1).alias("links"))
+        .agg(F.sum(weight_sent).alias("sent"), F.greatest(F.count(weight_sent), F.lit(1)).alias("links"))
         .join(queued_accounts(queue), "account_id", "left")
         .select(
             "account_id",
@@ -77,13 +85,12 @@ def _accounts(pairs: DataFrame, queue: DataFrame, links_per_shard: int) -> DataF
 
 
 def _sharded_links(pairs: DataFrame, accounts: Lookup, damping: float, restart_shards: int) -> DataFrame:
-    """Return the ``share`` of its risk that each ``sender`` passes to each ``node``, partitioned by shard."""
+    """Return the ``share`` of its risk that each ``sender`` passes to each ``node``, and the link's ``shard``."""
     senders = accounts.renamed(account_id="src", node="sender", shards="sender_shards")
     receivers = accounts.select("node", "shards").renamed(account_id="dst")
     onward = receivers.join(senders.join(pairs)).withColumn("share", F.col("weight") / F.col("sent") * damping)
-    kept_back = F.when(present("sent"), 1 - damping).otherwise(1)
-    back = senders.rows.withColumns({"node": F.lit(_RESTART), "shards": F.lit(restart_shards), "share": kept_back})
-    links = stack([onward, back])
+    to_restart = {"node": F.lit(_RESTART), "shards": F.lit(restart_shards), "share": F.lit(damping)}
+    links = stack([onward, senders.rows.where(~present("sent")).withColumns(to_restart)])
     from_restart = links.where("is_seed").withColumns(
         {
             "sender": F.lit(_RESTART),
@@ -92,18 +99,18 @@ def _sharded_links(pairs: DataFrame, accounts: Lookup, damping: float, restart_s
         }
     )
     shard = F.pmod(F.xxhash64("src", "dst"), "sender_shards").alias("shard")
-    sharded = stack([links, from_restart]).select("sender", shard, "node", "shards", "share")
-    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sharded.repartition(partitions, "sender", "shard").sortWithinPartitions("sender", "shard")
+    return stack([links, from_restart]).select("sender", shard, "node", "shards", "share")
 
 
-def _spread(links: DataFrame, restart_shards: int, iterations: int) -> scratch.Saved:
+def _spread(links: DataFrame, damping: float, restart_shards: int, iterations: int) -> scratch.Saved:
     """Return the ``inflow`` of every node that risk has reached, and that of the restart node as ``returned``."""
     nodes = one_row(links.sparkSession, node=_RESTART, shards=restart_shards, inflow=1.0)
+    # All risk adds up to 1, so the part that is not passed on is the same in every iteration.
+    held_back = nodes.withColumn("inflow", F.lit(1 - damping))
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
             nodes = scratch.checkpoint(nodes).rows
         copies = nodes.selectExpr("node AS sender", "explode(sequence(0, shards - 1)) AS shard", "inflow")
-        passed_on = links.join(copies.hint("merge"), ["sender", "shard"])
-        nodes = passed_on.groupBy("node", "shards").agg(F.sum(F.col("inflow") * F.col("share")).alias("inflow"))
+        passed_on = links.join(copies.hint("merge"), _SHARD).selectExpr("node", "shards", "inflow * share AS inflow")
+        nodes = passed_on.union(held_back).groupBy("node", "shards").agg(F.sum("inflow").alias("inflow"))
     return scratch.checkpoint(nodes, returned=F.sum(F.when(F.col("node") == _RESTART, F.col("inflow"))))

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from ledgersift import scratch
 from ledgersift.functions.steps import enclosing_start, window_start
 from ledgersift.operators.frames import stack
-from ledgersift.operators.joins import Lookup
+from ledgersift.operators.joins import Lookup, Sharded, lookup_join
 from ledgersift.operators.network.edges import transfers
 from ledgersift.operators.queue import CASE_KEY
 from ledgersift.settings import DEFAULTS, STEPS_PER_DAY, RuleSettings
 
+EDGES_PER_SHARD = 10_000
+
+_SENDER_DAY = ["src", "day"]
+
 
 def trace_case_funds(
     queue: DataFrame,
@@ -21,31 +25,28 @@ def trace_case_funds(
     settings: RuleSettings = DEFAULTS,
     max_hops: int = 4,
     grace_steps: int = STEPS_PER_DAY,
+    edges_per_shard: int = EDGES_PER_SHARD,
 ) -> DataFrame:
     """List the accounts at the end of paths that start with a case's signal and never go back in time.
 
     Paths end ``grace_steps`` after the case's day. They are never enumerated: only the earliest arrival at an
     account matters for what can follow, and only accounts reached earlier than before are expanded again.
     """
-    flagged = transfers(signals, "subject_entity_id").select(
-        F.col("src").alias("subject_entity_id"),
-        window_start("step", settings.day_steps).alias("day_start_step"),
-        "dst",
-        "step",
-    )
-    deadline = F.col("day_start_step") + (settings.day_steps - 1 + grace_steps)
-    edges = transfers(transactions).select("src", "dst", "step", enclosing_start("step", STEPS_PER_DAY).alias("day"))
+    day = window_start("step", settings.day_steps)
+    flagged = transfers(signals, "subject_entity_id").select("src", day, "dst", "step").toDF(*CASE_KEY, "dst", "step")
+    reached = _earliest([_arrivals(lookup_join(flagged, queue.select(CASE_KEY), CASE_KEY, "left_semi"), 1)], 1)
 
-    reached = _earliest([_arrivals(Lookup(queue.select(CASE_KEY), CASE_KEY).join(flagged, "left_semi"), 1)], 1)
+    deadline = F.col("day_start_step") + (settings.day_steps - 1 + grace_steps)
+    dated = transfers(transactions).select("src", "dst", "step", enclosing_start("step", STEPS_PER_DAY).alias("day"))
+    edges = Sharded(dated, _SENDER_DAY, edges_per_shard)
+    days_left = F.sequence(enclosing_start("first_step", STEPS_PER_DAY), deadline, F.lit(STEPS_PER_DAY))
     for hop in range(2, max_hops + 1):
         reached = scratch.checkpoint(reached).rows
-        days_left = F.sequence(enclosing_start("first_step", STEPS_PER_DAY), deadline, F.lit(STEPS_PER_DAY))
         starts = reached.where("is_news").select(*CASE_KEY, F.col("account_id").alias("src"), "first_step")
-        frontier = Lookup(starts.withColumn("day", F.explode(days_left)), ["src", "day"])
+        frontier = Lookup(starts.withColumn("day", F.explode(days_left)), _SENDER_DAY)
         if not frontier.row_count:
             break
-        onward = frontier.join(frontier.narrow(edges).distinct())
-        in_time = onward.where(F.col("step").between(F.col("first_step"), deadline))
+        in_time = edges.join(frontier).where(F.col("step").between(F.col("first_step"), deadline))
         reached = _earliest([reached, _arrivals(in_time, hop)], hop)
     return reached.where(F.col("account_id") != F.col("subject_entity_id")).drop("is_news")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions import rules
@@ -16,7 +16,8 @@ from ledgersift.settings import DEFAULTS, RuleSettings
 PERCENTILES = (50, 75, 90, 95, 99)
 
 # A theta sketch is exact up to 2^14 values and has a standard error of 0.8% beyond. Unlike an HLL sketch's
-# estimate, its estimate does not depend on the order of the rows.
+# estimate, its estimate does not depend on the order of the rows. It would skip the empty account name, so it
+# is given hashes of the names.
 _THETA_BITS = 14
 _RANK_ACCURACY = 10_000
 
@@ -24,14 +25,17 @@ _RANK_ACCURACY = 10_000
 def approx_distinct_counterparties(transactions: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
     """Estimate how many different accounts each account paid and was paid by, beside exact row counts."""
     is_sender = F.col("is_sender")
-    sides = transactions.where(rules.is_outgoing(settings) & present("nameorig", "namedest"))
-    sides = sides.withColumn("is_sender", F.explode(F.lit([True, False])))
-    account = F.when(is_sender, F.col("nameorig")).otherwise(F.col("namedest")).alias("account_id")
-    return sides.groupBy(account).agg(
-        F.count_if(is_sender).alias("sent_count"),
-        F.count_if(~is_sender).alias("received_count"),
-        F.theta_sketch_estimate(_distinct_sketch(F.when(is_sender, F.col("namedest")))).alias("approx_receivers"),
-        F.theta_sketch_estimate(_distinct_sketch(F.when(~is_sender, F.col("nameorig")))).alias("approx_senders"),
+    paid = transactions.where(rules.is_outgoing(settings) & present("nameorig", "namedest"))
+    sides = paid.withColumn("is_sender", F.explode(F.lit([True, False]))).select(
+        F.when(is_sender, F.col("nameorig")).otherwise(F.col("namedest")).alias("account_id"),
+        F.when(is_sender, F.xxhash64("namedest")).alias("receiver"),
+        F.when(~is_sender, F.xxhash64("nameorig")).alias("sender"),
+    )
+    return sides.groupBy("account_id").agg(
+        F.count("receiver").alias("sent_count"),
+        F.count("sender").alias("received_count"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("receiver", _THETA_BITS)).alias("approx_receivers"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("sender", _THETA_BITS)).alias("approx_senders"),
     )
 
 
@@ -83,7 +87,8 @@ def flagged_account_sketches(signals: DataFrame, settings: RuleSettings = DEFAUL
     """Summarise each day's flagged accounts in a sketch of at most 128 KB."""
     dated = signals.where(present("subject_entity_id", "step"))
     return dated.groupBy(window_start("step", settings.day_steps).alias("day_start_step")).agg(
-        F.count("*").alias("signal_count"), _distinct_sketch(F.col("subject_entity_id")).alias("accounts")
+        F.count("*").alias("signal_count"),
+        F.theta_sketch_agg(F.xxhash64("subject_entity_id"), _THETA_BITS).alias("accounts"),
     )
 
 
@@ -99,8 +104,3 @@ def rolling_flagged_accounts(sketches: DataFrame, settings: RuleSettings = DEFAU
         F.theta_sketch_estimate(merged.over(week)).alias("approx_week"),
         F.theta_sketch_estimate(merged.over(to_date)).alias("approx_to_date"),
     )
-
-
-def _distinct_sketch(account: Column) -> Column:
-    """The sketch skips empty text, which is an account name like any other here, so it is given hashes."""
-    return F.theta_sketch_agg(F.when(account.isNotNull(), F.xxhash64(account)), _THETA_BITS)

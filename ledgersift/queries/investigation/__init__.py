@@ -1,4 +1,7 @@
-"""What investigators look at: their requested cases, the transactions behind them, and account backgrounds."""
+"""What investigators look at: their requested cases, the transactions behind them, and account backgrounds.
+
+A ledger's log already is the loaded transaction table, so context is read from it where it lies.
+"""
 
 from __future__ import annotations
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgersift import scratch
-from ledgersift.models import case_rank, fraud_score, outliers, peer_groups
+from ledgersift.models import HELD_OUT_FROM_STEP, case_rank, fraud_score, outliers, peer_groups
 from ledgersift.operators import profiles
+from ledgersift.operators.balance import balance_cases, balance_signals
 from ledgersift.operators.queue import CASE_KEY
 from ledgersift.queries import query
-from ledgersift.queries.triage import logged_cases
 from ledgersift.sources.inputs import read_log
 from ledgersift.sources.warehouse import Warehouse
 
@@ -46,6 +47,8 @@ def account_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def account_day_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each account day of the held-out days is, and whether the rules made a case of it."""
-    warehouse, days = Warehouse.in_scratch(spark), profiles.account_day_profile(read_log(spark, data_dir))
-    outliers.train(warehouse, days)
-    return outliers.score(warehouse, days, logged_cases(spark, data_dir))
+    warehouse, transactions = Warehouse.in_scratch(spark), read_log(spark, data_dir)
+    is_held_out = F.col("step") >= HELD_OUT_FROM_STEP
+    outliers.train(warehouse, profiles.account_day_profile(transactions.where(~is_held_out)))
+    later = transactions.where(is_held_out)
+    return outliers.score(warehouse, profiles.account_day_profile(later), balance_cases(balance_signals(later)))

@@ -38,6 +38,8 @@ _ROWS_PER_PAGE = 2_000
 _VALUES_PER_BLOOM_FILTER = 2_000
 # Amounts, ids and accounts seldom repeat within a file, so trying a dictionary on them only slows the write.
 _DICTIONARY_COLUMNS = ("step", "arrival_step", "type", "reason_code", "isfraud", "file_name", "primary_reason_text")
+_ID_BLOCK_BITS = 17
+_SALTS_PER_DAY = 8
 _commit_lock = threading.Lock()
 
 
@@ -254,15 +256,25 @@ def _write(rows: DataFrame, table: Table, path: str) -> int:
     if rows.schema.simpleString() != table.schema.simpleString():
         raise ValueError(f"'{table.name}' holds {table.schema.simpleString()}, not {rows.schema.simpleString()}")
     partition = [_DAY] if table.step_column else []
-    # Rebalancing gives files of even size: small days share a task, and a large day is split among many.
-    rows = rows.withColumns({name: table.day() for name in partition}).hint("rebalance", *partition)
-    rows, observation = scratch.observe(rows)
+    rows, observation = scratch.observe(_spread_by_day(rows, table) if partition else rows.hint("rebalance"))
     if partition or table.sort_by:
         rows = rows.sortWithinPartitions(*partition, *table.sort_by)
     rows.write.save(path, table.file_format, partitionBy=partition, **_format_options(table))
     return observation.get["row_count"]
 
 
+def _spread_by_day(rows: DataFrame, table: Table) -> DataFrame:
+    """Bring each day's rows together for files of even size: small days share a task and large ones are split.
+
+    Row ids grow with time, so salting by blocks of them spreads a busy day widely and a quiet one hardly at all.
+    """
+    rows = rows.withColumn(_DAY, table.day())
+    if "tx_rowid" not in rows.columns:
+        return rows.hint("rebalance", _DAY)
+    salt = F.pmod(F.shiftright("tx_rowid", _ID_BLOCK_BITS), F.lit(_SALTS_PER_DAY))
+    return rows.withColumn("_salt", salt).hint("rebalance", _DAY, "_salt").drop("_salt")
+
+
 def _format_options(table: Table) -> dict[str, int | bool]:
     if table.file_format == "json":
         return {"ignoreNullFields": False}

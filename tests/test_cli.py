@@ -1,6 +1,7 @@
 """A day in the life of an operator, through the command line."""
 
 import json
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -34,7 +35,7 @@ def test_from_exports_to_an_investigation(ledgersift, tmp_path):
     assert "1000901000.10" in ledgersift("report")
 
     _, evidence, context = ledgersift("investigate", " Cé", 24).replace("Context", "Evidence").split("Evidence")
-    assert ("M1" in evidence, "M2" in evidence, "M2" in context) == (True, False, True)
+    assert (re.findall(r"M\d", evidence), re.findall(r"M\d", context)) == (["M1"], ["M1", "M2"])
     assert ledgersift("investigate", "C2", 24, status=1).startswith("NOT_QUEUED")
 
     (file,) = Path(ledgersift("dossiers").strip()).glob("*.json")
@@ -43,7 +44,7 @@ def test_from_exports_to_an_investigation(ledgersift, tmp_path):
 
     land(tmp_path, "tx_feed", [tx(40, "C3", amount=5e6, balance=0.0, tx_rowid=10, arrival_step=41)])
     assert json.loads(ledgersift("add", tmp_path / "tx_feed.parquet"))["added"] == 1
-    queue = ledgersift("show", "enriched_queue")
+    queue = ledgersift("show", "enriched_queue", "--days", 24)
     assert ("C3" in queue, "Cé" in queue) == (True, False)
 
     land(tmp_path, "tx_corrections", [{"change_id": 1, "tx_rowid": 10, "change_kind": "delete"}])

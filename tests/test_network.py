@@ -10,9 +10,10 @@ import pytest
 from ledgersift import schemas
 from ledgersift.operators.balance import balance_cases, balance_signals
 from ledgersift.operators.network import clusters, communities, cycles, risk, similarity, taint
+from ledgersift.operators.network.edges import in_both_directions, transfers_to_others
 from ledgersift.operators.queue import CASE_KEY, daily_queue
 from ledgersift.sources.inputs import read_log
-from tests.helpers import frame, log_of, set_of, tx
+from tests.helpers import frame, log_of, numbered, set_of, tx
 
 NO_EDGES = [
     tx(1, "self", "self", balance=0.0),
@@ -109,6 +110,24 @@ def test_communities_recover_cliques_that_a_hub_connects(spark):
     assert (accounts["leaf"].community_rank, accounts["leaf"].queued_accounts) == (2, 1)
 
 
+def test_communities_of_a_real_network_are_close_knit_and_add_up(spark, small_ledger):
+    log = read_log(spark, small_ledger)
+    accounts = communities.transfer_communities(log, daily_queue(balance_cases(balance_signals(log)))).toPandas()
+    ends = in_both_directions(transfers_to_others(log)).toPandas()
+    community = accounts.set_index("account_id").community_id
+    is_inner = (ends.src.map(community) == ends.dst.map(community)).groupby(ends.src.map(community))
+    modularity = (is_inner.sum() / len(ends) - (is_inner.size() / len(ends)) ** 2).sum()
+    assert sorted(community.index) == sorted(set(ends.src))
+    assert modularity > 0.5
+
+    members = accounts.groupby("community_id")
+    ranked = members.first().sort_values("community_rank")
+    assert ranked.inner_share.to_dict() == pytest.approx(is_inner.mean().to_dict())
+    assert ranked.queued_share.to_dict() == pytest.approx(members.is_queued.mean().to_dict())
+    assert list(ranked.community_rank) == list(range(1, len(ranked) + 1))
+    assert ranked.queued_share.is_monotonic_decreasing
+
+
 @pytest.mark.parametrize("threshold", [0.6, 0.35])
 def test_similar_sets_are_all_pairs_above_the_threshold(spark, threshold):
     rng, paid = random.Random(4), {}
@@ -150,6 +169,47 @@ def test_tainted_money_mixes_in_proportion(spark):
     }
 
 
+def mixed_hour_by_hour(rows, case_row):
+    """Return where the money of one transfer is held or cashed out, keeping every account's balance by hand."""
+    moves = [row for row in rows if row["step"] is not None and row["amount"] > 0 and row["type"] != "REVERSAL"]
+    balance, tainted, ends = Counter(), Counter(), Counter()
+    accounts = sorted({row[side] for row in moves for side in ("nameorig", "namedest")} - {None})
+    for step, account in itertools.product(range(12), accounts):
+        hour = [row for row in moves if row["step"] == step]
+        own = [row for row in hour if row["nameorig"] == account]
+        payments = [row for row in own if row["type"] != "CASH_IN"]
+        receipts = [row for row in hour if row["namedest"] == account and row["type"] in ("TRANSFER", "PAYMENT")]
+        received = sum(row["amount"] for row in receipts + [row for row in own if row["type"] == "CASH_IN"])
+        spent, at_stake = sum(row["amount"] for row in payments), tainted[account]
+        pool = max([balance[account] + received, spent, *(row["oldbalanceorg"] or 0 for row in own)])
+        balance[account] = pool - spent
+        for row in payments:
+            carried = at_stake * row["amount"] / pool
+            tainted[account] -= carried
+            if row["type"] == "CASH_OUT":
+                ends["CASHED_OUT", account, row["tx_rowid"]] += carried
+            elif row["namedest"] is None:
+                ends["UNTRACED", account, None] += carried
+            else:
+                tainted[row["namedest"]] += row["amount"] if row is case_row else carried
+    ends.update({("HELD", account, None): amount for account, amount in tainted.items()})
+    return {place: amount for place, amount in ends.items() if amount >= 0.005}
+
+
+def test_tainted_money_goes_where_keeping_the_books_by_hand_puts_it(spark):
+    rng, rows = random.Random(8), [tx(1, "a thief", "b", 300_000.0, 0.0)]
+    for _ in range(150):
+        sender, receiver = sorted(rng.sample("bcdef", 2))
+        step = rng.choice([None, *range(12)])
+        amount = rng.choice([math.nan, -1.0, *range(1000, 40_000, 3000)])
+        kind = rng.choice(["TRANSFER", "TRANSFER", "PAYMENT", "CASH_OUT", "CASH_IN", "REVERSAL"])
+        rows.append(tx(step, sender, rng.choice([receiver] * 9 + [None]), amount, rng.choice([None, 1e5, 4e5]), kind))
+    rows = numbered(rows)
+    result = attributed(log_of(spark, rows), min_share=0)
+    ends = {row[:3]: row[3] for row in set_of(result, "outcome", "account_id", "cash_tx_rowid", "tainted_amount")}
+    assert ends == pytest.approx(mixed_hour_by_hour(rows, rows[0]), abs=0.01)
+
+
 def test_all_of_a_cases_money_is_accounted_for(spark, small_ledger):
     log = read_log(spark, small_ledger)
     shares = attributed(log, max_hops=3).groupBy(CASE_KEY).sum("share_of_case").collect()

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgersift.operators import joins, quality, ranking, velocity
 from ledgersift.operators.profiles import account_day_profile
+from ledgersift.plans import stages
 from ledgersift.queries import triage, workload
+from ledgersift.sources import tables
 from ledgersift.sources.inputs import read_log
 from tests.helpers import by_sql, configured, executed_plan, log_of, rows_of, set_of, tx
 
@@ -64,6 +66,25 @@ def test_a_hot_key_is_split_when_it_meets_its_own_totals(spark, skewed):
         assert "skew=true" in executed_plan(joins.lookup_join(skewed, skewed.groupBy("key").count(), ["key"], "left"))
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_key_that_is_busy_on_both_sides_multiplies_in_many_tasks(spark, skewed):
+    other = spark.range(200).selectExpr("id AS other_id", "id % 4 AS key")
+    with configured(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):
+        joined = joins.Sharded(skewed, ["key"], rows_per_shard=50).join(joins.Lookup(other, ["key"]))
+        per_task = rows_of(joined, F.spark_partition_id())
+    assert max(per_task.values()) < per_task.total() / 4
+    assert set_of(joined, "id", "other_id") == set_of(skewed.join(other, "key"), "id", "other_id")
+
+
+def test_a_busy_day_is_written_by_many_tasks(spark, warehouse):
+    log = spark.range(0, 2**20, 100).selectExpr("id AS tx_rowid", "if(id < 1000, 0L, 24L) AS step")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), warehouse.update() as update:
+        stages.store_transactions(update, log)
+    quiet, busy = (len(warehouse.read(tables.TRANSACTIONS, {day}).inputFiles()) for day in (0, 24))
+    assert quiet == 1
+    assert busy > 2
+
+
 @pytest.mark.parametrize("keys", [["key"], []], ids=["per key", "overall"])
 def test_numbering_in_slices_equals_one_window(spark, skewed, keys):
     order = [F.desc("value"), "id"]
