@@ -19,7 +19,7 @@ from ledgersift.plans.investigation import Investigation, TypedCase, export_doss
 from ledgersift.plans.overview import run_overview
 from ledgersift.queries.catalog import all_queries
 from ledgersift.session import build_session
-from ledgersift.settings import DEFAULTS, RuleSettings
+from ledgersift.settings import DEFAULTS, InvalidSettingError, RuleSettings
 from ledgersift.sources import tables
 from ledgersift.sources.exports import watch_exports
 from ledgersift.sources.inputs import read_parquet, watch_parquet
@@ -42,13 +42,13 @@ _WINDOW_JOBS = {"velocity": windows.velocity_alerts_job, "cases": windows.balanc
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status: 1 if a case was not found, 2 if input is missing."""
+    """Run one command and return its exit status: 1 if a case was not found, 2 for missing or bad input."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return args.command(spark or build_session(), args) or 0
-    except (FileNotFoundError, MissingTableError) as error:
+    except (FileNotFoundError, MissingTableError, InvalidSettingError) as error:
         print(error, file=sys.stderr)
         return 2
 

@@ -6,6 +6,8 @@ tell good lines from bad ones and follow each file's own header, so it splits li
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType
@@ -67,7 +69,7 @@ def header_names(line: Column) -> Column:
     """Return a header's names, trimmed and in lower case. Quotes that break the rules are ignored."""
     line = F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}", "")
     fields = F.coalesce(split_fields(line), F.split(F.replace(line, F.lit('"')), ","))
-    return F.transform(fields, lambda field: F.lower(strip(field)))
+    return F.transform(fields, lambda field: _lower(strip(field)))
 
 
 def parse_number(text: Column, data_type: DataType) -> Column:
@@ -81,6 +83,12 @@ def parse_number(text: Column, data_type: DataType) -> Column:
     )
 
 
+def _lower(name: Column) -> Column:
+    """Spark's ``lower`` first loads its Unicode tables, which takes seconds, so ASCII names go without it."""
+    in_ascii = F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(name) == F.octet_length(name), in_ascii).otherwise(F.lower(name))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

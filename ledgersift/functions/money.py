@@ -10,6 +10,8 @@ from ledgersift.schemas import MONEY
 
 # A double holds 15 decimal digits faithfully, two of which are the cents.
 _CENT_PRECISE_BELOW = 1e13
+# Narrower than a total, so that a few garbled amounts cannot overflow a sum and stop the whole run.
+_SINGLE_AMOUNT = DecimalType(32, 2)
 
 
 def finite(name: str) -> Column:
@@ -18,8 +20,8 @@ def finite(name: str) -> Column:
 
 
 def to_cents(amount: Column | str) -> Column:
-    """Return the amount as an exact decimal, rounded half up to cents."""
-    return (F.col(amount) if isinstance(amount, str) else amount).try_cast(MONEY)
+    """Return the amount as an exact decimal, rounded half up to cents; null if it has over 30 digits."""
+    return (F.col(amount) if isinstance(amount, str) else amount).try_cast(_SINGLE_AMOUNT).cast(MONEY)
 
 
 def whole_cents(amount: Column) -> Column:

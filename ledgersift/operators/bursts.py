@@ -53,7 +53,7 @@ def _with_run_bounds(pieces: DataFrame, max_gap: int, min_size: int) -> DataFram
     """Give pieces the bounds of their whole run, if it has ``min_size`` rows. The windows see each span once."""
     in_time = Window.partitionBy("subject_entity_id").orderBy("first_step", "last_step")
     whole_run = Window.partitionBy("subject_entity_id", "run_start")
-    gap = F.col("first_step") - F.max("last_step").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.try_subtract("first_step", F.max("last_step").over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
     spans = (
         pieces.groupBy(_RUN)
         .agg(F.sum("out_tx_count").alias("size"))

@@ -144,7 +144,7 @@ def join_latest_event(
     fewer than ``2 * span`` events and matches at most one, however busy the key is. ``rows`` may be a stream.
     """
     next_event = F.lead(event_step).over(Window.partitionBy(*key).orderBy(event_step))
-    current = events.withColumn("_until", F.least(F.col(event_step) + span, next_event) - 1)
+    current = events.withColumn("_until", F.least(F.try_add(event_step, F.lit(span)), next_event) - 1)
     windows = F.array_distinct(F.array(enclosing_start(event_step, span), enclosing_start("_until", span)))
     matches = lookup_join(
         rows.withColumn("_window", enclosing_start(step, span)),

@@ -83,7 +83,7 @@ def round_trip_transfers(transactions: DataFrame, span: int = ROUND_TRIP_SPAN, t
     outward = transfers.toDF(*pair, *[f"out_{name}" for name in _LEG])
     back = transfers.toDF(*reversed(pair), *[f"back_{name}" for name in _LEG])
     last_of_hour = first_per_group(outward, [*pair, "out_step"], [F.desc("out_tx_rowid")])
-    returnable = last_of_hour.withColumn("from_step", F.col("out_step") + 1)
+    returnable = last_of_hour.withColumn("from_step", F.try_add("out_step", F.lit(1)))
     trips = join_latest_event(back, returnable, pair, "back_step", "from_step", span)
     return trips.select(
         *outward.columns, *back.columns[2:], F.try_divide("back_amount", "out_amount").alias("returned_share")
@@ -133,7 +133,7 @@ def queued_subject_activity(
     """
     watched = queue.where(present(*CASE_KEY)).select(
         "subject_entity_id",
-        (F.col("day_end_step") + 1).alias("watched_from"),
+        F.try_add("day_end_step", F.lit(1)).alias("watched_from"),
         F.col("day_start_step").alias("case_day_start_step"),
         F.col("day_rank").alias("case_day_rank"),
         F.col("total_amount").alias("case_total_amount"),

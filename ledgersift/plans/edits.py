@@ -12,6 +12,8 @@ from ledgersift.operators.joins import IdLookup, Lookup
 from ledgersift.settings import STEPS_PER_DAY
 from ledgersift.sources.warehouse import Days, Table, Update, Written
 
+_POSSIBLE_STEPS = range(-(2**63), 2**63)
+
 
 class KeyedRows(Lookup):
     """Rows of a stored table, or meant for it, together with the ``days`` in which they lie."""
@@ -74,4 +76,5 @@ def linked_days(days: Days | None, window_steps: int) -> Days | None:
 def days_around(days: Days, steps_before: int, steps_after: int) -> set[int | None]:
     """Return ``days`` and the days that lie within the given numbers of steps before and after them."""
     shifts = range(-math.ceil(steps_before / STEPS_PER_DAY), math.ceil(steps_after / STEPS_PER_DAY) + 1)
-    return {None if day is None else day + shift * STEPS_PER_DAY for day in days for shift in shifts}
+    around = {None if day is None else day + shift * STEPS_PER_DAY for day in days for shift in shifts}
+    return {day for day in around if day is None or day in _POSSIBLE_STEPS}

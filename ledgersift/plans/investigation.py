@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift import scratch
+from ledgersift.functions.text import strip
 from ledgersift.operators import investigate
 from ledgersift.operators.frames import one_row
 from ledgersift.plans.edits import linked_days
@@ -39,12 +40,14 @@ class Investigation:
     def __init__(
         self, warehouse: Warehouse, requests: DataFrame | TypedCase, settings: RuleSettings = DEFAULTS
     ) -> None:
-        if isinstance(requests, TypedCase):
-            requests = one_row(warehouse.spark, request_id=1, **requests._asdict())
         self._snapshot = warehouse.snapshot()
         self._settings = settings
+        queue = self._snapshot.read(tables.QUEUE)
+        if isinstance(requests, TypedCase):
+            queue = queue.where(F.col("subject_entity_id") == strip(F.lit(requests.subject_text)))
+            requests = one_row(warehouse.spark, request_id=1, **requests._asdict())
         self.answers, _, self._asked = scratch.checkpoint(
-            investigate.case_lookup(requests, self._snapshot.read(tables.QUEUE)),
+            investigate.case_lookup(requests, queue),
             days=F.collect_set(F.when(F.col("status") == investigate.FOUND, tables.QUEUE.day())),
             first_account=F.min("subject_entity_id"),
             last_account=F.max("subject_entity_id"),

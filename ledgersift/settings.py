@@ -27,6 +27,10 @@ _MUST_BE_POSITIVE = (
 )
 
 
+class InvalidSettingError(ValueError):
+    """A rule parameter has a value that no rule can work with."""
+
+
 @dataclass(frozen=True)
 class RuleSettings:
     """One complete set of rule parameters. Lengths are in steps; a step is one hour.
@@ -63,13 +67,13 @@ class RuleSettings:
 
     def __post_init__(self) -> None:
         if isinstance(self.outgoing_types, str):
-            raise ValueError("outgoing_types must be a sequence of types, not one string")
+            raise InvalidSettingError("outgoing_types must be a sequence of types, not one string")
         object.__setattr__(self, "outgoing_types", tuple(self.outgoing_types))
         for name in _MUST_BE_POSITIVE:
             if not 0 < getattr(self, name) < math.inf:
-                raise ValueError(f"{name} must be a finite number above 0, got {getattr(self, name)!r}")
+                raise InvalidSettingError(f"{name} must be a finite number above 0, got {getattr(self, name)!r}")
         if not math.isfinite(self.min_large_amount):
-            raise ValueError(f"min_large_amount must be finite, got {self.min_large_amount!r}")
+            raise InvalidSettingError(f"min_large_amount must be finite, got {self.min_large_amount!r}")
 
 
 DEFAULTS = RuleSettings()

@@ -63,6 +63,21 @@ def tables(seed=7):
     }
 
 
+def with_absurd_values(seed=7):
+    """Return ``tables`` with some steps, ids and amounts at the very ends of what their types can hold."""
+    rng, rows = random.Random(seed), tables(seed)
+    steps = [2**63 - 1, 2**63 - 30, -(2**63), 30 - 2**63, 50, 500]
+    amounts = [1.7e308, 9e35, 9e29, 250_000.0, 5e-324]
+    for number in range(120):
+        sender, receiver = rng.sample([HUB, "C1", "absurd\0"], 2)
+        row = tx(rng.choice(steps), sender, receiver, rng.choice(amounts), rng.choice([0.0, *amounts]))
+        row |= {"type": rng.choice(TYPES[8:10]), "newbalanceorig": -rng.choice(amounts), "isfraud": number % 2}
+        rows["tx_log"].append({**row, "tx_rowid": 2**63 - 1 - number})
+        arrival_step = rng.choice([row["step"], row["step"], rng.choice(steps)])
+        rows["tx_feed"].append({**row, "tx_rowid": number - 2**63, "arrival_step": arrival_step})
+    return rows
+
+
 def export_lines(exports):
     return [
         {"file_name": name, "line_no": number, "line_text": line}

@@ -70,6 +70,7 @@ def test_queries_stages_and_models_run_on_the_stored_log(ledgersift, small_ledge
     assert areas["fraud_score"] > areas["is_signal"]
 
 
-def test_missing_input_gives_a_message_and_no_stack_trace(ledgersift, tmp_path):
+def test_bad_input_gives_a_message_and_no_stack_trace(ledgersift, tmp_path):
     assert "does not exist" in ledgersift("run", "--exports", tmp_path / "nowhere", status=2)
     assert "no table 'balance_cases'" in ledgersift("stage", "queue", status=2)
+    assert "top_k must be" in ledgersift("run", "--top-k", 0, status=2)

@@ -4,16 +4,27 @@ import pytest
 
 from ledgersift.operators.joins import BROADCAST_LIMIT_CONF
 from ledgersift.queries import catalog
-from tests.helpers import by_sql, rows_of, started_ahead
+from tests import awkward
+from tests.helpers import by_sql, rows_of, started_ahead, write_ledger
 
 QUERIES = catalog.all_queries()
 WITH_SQL = [name for name in QUERIES if catalog.has_sql(name)]
 WITHOUT_SQL = [name for name in QUERIES if not catalog.has_sql(name)]
+RUN_UNATTENDED = [
+    "incremental_queue_refresh",
+    "stream_enriched_queue",
+    "stream_balance_cases",
+    "stream_case_open_time",
+    "stream_outgoing_bursts",
+    "stream_transfer_cash_out",
+    "stream_queued_subject_watch",
+]
 
 
 @pytest.fixture(scope="module")
-def ledgers(small_ledger, awkward_ledger, empty_ledger):
-    return {"sample": small_ledger, "awkward": awkward_ledger, "empty": empty_ledger}
+def ledgers(small_ledger, awkward_ledger, empty_ledger, tmp_path_factory):
+    absurd = write_ledger(tmp_path_factory.mktemp("absurd"), **awkward.with_absurd_values())
+    return {"sample": small_ledger, "awkward": awkward_ledger, "empty": empty_ledger, "absurd": absurd}
 
 
 @pytest.fixture(scope="module")
@@ -47,5 +58,12 @@ def test_query_without_sql_gives_nothing_for_nothing(request, query_results, nam
     assert not rows
 
 
+@pytest.mark.parametrize("ledger", ["absurd"])
+@pytest.mark.parametrize("name", RUN_UNATTENDED)
+def test_absurd_steps_and_amounts_do_not_stop_the_job(request, query_results, name, ledger):
+    _, rows = query_results[request.node.nodeid].result()
+    assert rows
+
+
 def test_awkward_ledger_gives_every_query_something_to_return(awkward_ledger):
     assert [name for name in WITH_SQL if not by_sql(name, awkward_ledger)[1]] == []

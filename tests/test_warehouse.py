@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from ledgersift.plans import stages
 from ledgersift.sources import tables
 from ledgersift.sources.files import Folder
 from ledgersift.sources.warehouse import ConcurrentUpdateError, MissingTableError, Table
-from tests.helpers import Stopped, log_of, set_of, tx
+from tests.helpers import Stopped, frame, log_of, set_of, tx
 
 LOG = Table("log", schemas.TRANSACTIONS, "step")
 UNDATED = Table("undated", schemas.TRANSACTIONS)
@@ -99,6 +100,15 @@ def test_a_lookup_by_sender_decodes_a_small_share_of_the_rows(spark, warehouse):
     assert scan.metrics().apply("numOutputRows").value() <= 10_000
 
 
+def test_the_queue_can_rule_out_a_subject_without_being_read(spark, warehouse):
+    cases = [{"subject_entity_id": f"C{rank * 2}", "day_start_step": 0, "day_rank": rank} for rank in range(200)]
+    warehouse.replace(tables.QUEUE, frame(spark, cases, schemas.QUEUE))
+    (folder,) = warehouse.snapshot().paths(tables.QUEUE)
+    probe = "SELECT bloom_filter_excludes FROM parquet_bloom_probe(?, 'subject_entity_id', ?)"
+    excluded = [duckdb.execute(probe, [f"{folder}/*.parquet", subject]).fetchone()[0] for subject in ("C20", "C21")]
+    assert excluded == [False, True]
+
+
 def test_stored_days_are_plain_parquet(warehouse, sent):
     warehouse.replace(LOG, sent("a", 1, 30))
     (folder,) = warehouse.snapshot().paths(LOG, {24})
