@@ -132,13 +132,14 @@ def show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def tidy(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Compact the stored tables, and print the folders that they no longer use."""
-    with Warehouse(spark, args.warehouse).update() as update:
+    """Compact the stored tables, and print the folders and commit files that are no longer used."""
+    warehouse = Warehouse(spark, args.warehouse)
+    with warehouse.update() as update:
         for table in tables.BY_NAME.values():
             update.compact(table)
-    for table in tables.BY_NAME.values():
-        for folder in update.unused_folders(table):
-            print(folder)
+    folders = [folder for table in tables.BY_NAME.values() for folder in update.unused_folders(table)]
+    for path in folders + warehouse.superseded_commits():
+        print(path)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:

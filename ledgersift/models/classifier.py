@@ -30,7 +30,7 @@ def fit(warehouse: Warehouse, table: Table, rows: DataFrame, features: Features,
     """Learn ``label`` from the rows in which it is 0 or 1. Without both values, all weights are 0."""
     vector = array_to_vector(F.array(*map(_as_number, features.values())))
     labelled = rows.where(F.col(label).isin(0, 1)).select(vector.alias("features"), F.col(label).alias("label"))
-    examples = scratch.checkpoint(labelled.hint("rebalance"), positives=F.count_if(F.col("label") == 1))
+    examples = scratch.checkpoint(labelled, positives=F.count_if(F.col("label") == 1))
     learned = [0.0] * (1 + len(features))
     if 0 < examples.metrics["positives"] < examples.row_count:
         model = LogisticRegression(regParam=l2_penalty, tol=_TOLERANCE).fit(examples.rows)

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgersift import scratch
 from ledgersift.functions import rules
 from ledgersift.functions.nulls import or_false, or_zero, present
 from ledgersift.functions.steps import window_start
-from ledgersift.operators.balance import balance_cases, balance_signals, daily_tallies
+from ledgersift.operators.balance import balance_cases, balance_signals
 from ledgersift.operators.frames import one_row, stack
 from ledgersift.operators.joins import lookup_join
 from ledgersift.operators.master import per_subject_day, sum_subject_days
@@ -68,14 +69,14 @@ def queue_depth_curve(transactions: DataFrame, settings: RuleSettings = DEFAULTS
 def rule_precision_recall(transactions: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
     """Give the confusion matrix of velocity alerts, signals, cases and the queue, over labelled sender-days."""
     one = F.lit(1)
-    labelled = outgoing(transactions, settings).where(F.col("isfraud").isin(0, 1))
-    tallies = daily_tallies(balance_signals(transactions, settings), settings)
-    queue = daily_queue(tallies.where(rules.is_case(settings)), settings)
+    facts = {"labels": F.col("isfraud").isin(0, 1), "frauds": rules.is_fraud(), "SIGNAL": rules.is_signal(settings)}
+    row_counts = {name: fact.cast("int") for name, fact in facts.items()}
+    cases = scratch.checkpoint(balance_cases(balance_signals(transactions, settings), settings)).rows
     units = sum_subject_days(
-        per_subject_day(labelled, "step", settings, labels=one, frauds=F.col("isfraud")),
+        per_subject_day(outgoing(transactions, settings), "step", settings, **row_counts),
         per_subject_day(velocity_alerts(transactions, settings), "start_step", settings, VELOCITY=one),
-        per_subject_day(tallies, "start_step", settings, SIGNAL=one, CASE=rules.is_case(settings).cast("int")),
-        per_subject_day(queue, "day_start_step", settings, QUEUE=one),
+        per_subject_day(cases, "start_step", settings, CASE=one),
+        per_subject_day(daily_queue(cases, settings), "day_start_step", settings, QUEUE=one),
     ).where(F.col("labels") > 0)
     matrices = [_confusion_matrix(name) for name in ("VELOCITY", "SIGNAL", "CASE", "QUEUE")]
     true_pos = F.col("true_pos")

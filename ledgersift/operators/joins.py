@@ -24,7 +24,13 @@ _BYTES_PER_FIELD = 16
 
 
 class Lookup:
-    """A computed and measured join side. With ``match_nulls``, a null key matches a null key."""
+    """A computed and measured join side. With ``match_nulls``, a null key matches a null key.
+
+    Attributes:
+        rows: the checkpointed rows, ``row_count`` of them.
+        metrics: the values of the aggregates that were passed by name, taken in the same pass.
+        is_small: whether the rows, with all their text, fit the limit for a broadcast.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], match_nulls: bool = False, **metrics: Column) -> None:
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_CONF, str(DEFAULT_BROADCAST_LIMIT)))
@@ -48,10 +54,7 @@ class Lookup:
 
     def join(self, large: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``large``, as the left side, with these rows."""
-        side = F.broadcast(self.rows) if self.is_small else self.rows
-        if self._match_nulls:
-            return join_matching_nulls(large, side, self._keys, how)
-        return large.join(side, self._keys, how)
+        return self._on_keys(large, F.broadcast(self.rows) if self.is_small else self.rows, how)
 
     def narrow(self, large: DataFrame) -> DataFrame:
         """Drop the rows of ``large`` that have no match, but only if that needs no shuffle.
@@ -63,10 +66,14 @@ class Lookup:
 
     def missing_from(self, large: DataFrame) -> DataFrame:
         """Return those of these rows whose key ``large`` does not have."""
-        found = self.narrow(large.select(self._keys))
-        if self._match_nulls:
-            return join_matching_nulls(self.rows, found, self._keys, "left_anti")
-        return self.rows.join(found, self._keys, "left_anti")
+        return self._on_keys(self.rows, self.narrow(large.select(self._keys)), "left_anti")
+
+    def _on_keys(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        if not self._match_nulls:
+            return left.join(right, self._keys, how)
+        aliases = {key: f"_right_{key}" for key in self._keys}
+        condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+        return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
 class IdLookup(Lookup):
@@ -84,6 +91,7 @@ class IdLookup(Lookup):
         return large.where(self._in_range)
 
     def narrow(self, large: DataFrame) -> DataFrame:
+        """Drop the rows out of range, and then those without a match if that needs no shuffle."""
         return super().narrow(self.within_range(large))
 
 
@@ -124,16 +132,6 @@ def lookup_join(
     return Lookup(other, keys, match_nulls).join(large, how)
 
 
-def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on columns of the same names, with null equal to null. The keys appear once in the result."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    joined = left.join(right.withColumnsRenamed(aliases), condition, how)
-    if how == "full":
-        joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
-    return joined.drop(*aliases.values())
-
-
 def join_latest_event(
     rows: DataFrame, events: DataFrame, key: Sequence[str], step: str, event_step: str, span: int
 ) -> DataFrame:

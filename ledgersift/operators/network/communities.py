@@ -30,10 +30,10 @@ def transfer_communities(
     transfers that stays inside a community. Each of the ``levels`` merges the communities of the one before, so
     fewer levels, or a higher ``resolution``, give smaller and tighter ones.
     """
-    links = in_both_directions(transfers_to_others(transactions))
+    links = in_both_directions(transfers_to_others(transactions)).groupBy("src", "dst").count()
+    links, _, totals = scratch.spool(links, weight=F.sum("count"))
     members = links.select(F.col("src").alias("account_id")).distinct().withColumn("node", F.xxhash64("account_id"))
-    graph = links.groupBy(F.xxhash64("src"), F.xxhash64("dst")).count().toDF("src", "dst", "weight")
-    graph, _, totals = scratch.spool(graph, weight=F.sum("weight"))
+    graph = links.select(F.xxhash64("src"), F.xxhash64("dst"), "count").toDF("src", "dst", "weight")
     penalty = resolution / (totals["weight"] or 1)
 
     graph, members = _coarsen(graph, members, _follow_only_neighbour(graph))

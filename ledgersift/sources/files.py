@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -37,9 +39,14 @@ class Folder:
         """Tell whether an entry is a single file."""
         return self._fs.isFile(self._resolve(name))
 
-    def children(self, name: str = "") -> list[str]:
-        """Return the names in a subfolder, sorted."""
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._resolve(name)))
+    def children(self, name: str) -> list[str]:
+        """Return the names in a subfolder, sorted; none if it does not exist."""
+        return [status.getPath().getName() for status in self._list(name)]
+
+    def last_child(self, name: str) -> str | None:
+        """Return the last of ``children`` without fetching the others from the JVM one by one."""
+        statuses = self._list(name)
+        return statuses[len(statuses) - 1].getPath().getName() if len(statuses) else None
 
     def read_text(self, name: str) -> str:
         """Return the content of a small UTF-8 file."""
@@ -51,18 +58,22 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that readers see whole or not at all."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self._fs.create(self._resolve(draft), False)
+        draft, target = self._resolve(f"_drafts/{uuid.uuid4().hex}"), self._resolve(name)
+        stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(self._resolve(draft), self._resolve(name)):
+        self._fs.mkdirs(target.getParent())
+        if self.exists(name) or not self._fs.rename(draft, target):
             raise FileExistsError(f"Could not create {self.path(name)}; is another application writing here?")
 
     def remove(self) -> None:
         """Delete the folder with all that it holds. Only for scratch folders that this run has made."""
         self._fs.delete(self._resolve(""), True)
 
-    def _resolve(self, name: str):
+    def _list(self, name: str) -> Sequence[JavaObject]:
+        return self._fs.globStatus(self._resolve(f"{name}/*"))
+
+    def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(self.path(name))

@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 
 Days = Collection[int | None]
 
+_COMMITS = "_commits"
 _DAY = "day"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Short pages let a lookup on a sort column skip most of a file by Parquet's page index.
@@ -120,7 +121,7 @@ class Snapshot:
         Leave young ones alone: a running job may be writing one, or still reading it by an older commit.
         """
         used = {part.split("/")[1] for part in self._parts(table)}
-        writes = self._folder.children(table.name) if self._folder.exists(table.name) else []
+        writes = self._folder.children(table.name)
         return [self._folder.path(f"{table.name}/{write}") for write in writes if write not in used]
 
     def _parts(self, table: Table) -> dict[str, int | None]:
@@ -193,7 +194,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._known_version = 0
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -231,23 +231,20 @@ class Warehouse:
             commit = {section: head[section] | changed for section, changed in changes.items()}
             self.folder.publish_text(_commit_file(version + 1), json.dumps(commit))
 
+    def superseded_commits(self) -> list[str]:
+        """List the commit files before the latest, for a retention policy to delete once they are old."""
+        return [self.folder.path(f"{_COMMITS}/{name}") for name in self.folder.children(_COMMITS)[:-1]]
+
     def _latest_version(self) -> int:
-        """Find the last commit in a few probes, since a stream can leave too many to list."""
-        version, stride = self._known_version, 1
-        while stride:
-            if self.folder.exists(_commit_file(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        self._known_version = version
-        return version
+        latest = self.folder.last_child(_COMMITS)
+        return int(latest.removesuffix(".json")) if latest else 0
 
     def _load(self, version: int) -> dict[str, Any]:
         return json.loads(self.folder.read_text(_commit_file(version))) if version else {"tables": {}, "notes": {}}
 
 
 def _commit_file(version: int) -> str:
-    return f"_commits/{version:012d}.json"
+    return f"{_COMMITS}/{version:012d}.json"
 
 
 def _write(rows: DataFrame, table: Table, path: str) -> int:

@@ -1,5 +1,6 @@
 """Stored tables change all at once or not at all, and lookups read little of them."""
 
+import shutil
 from pathlib import Path
 
 import duckdb
@@ -88,6 +89,26 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(warehouse, sent, ta
     assert (len(before.unused_folders(table)), len(after.unused_folders(table))) == (1, 3)
 
 
+def test_the_latest_of_many_commits_is_found(warehouse):
+    for number in range(30):
+        with warehouse.update() as update:
+            assert update.notes.get("last", -1) == number - 1
+            update.notes["last"] = number
+
+
+def test_a_warehouse_works_on_without_what_it_lists_as_unused(warehouse, sent):
+    for sender in "abc":
+        warehouse.replace(LOG, sent(sender, 1))
+    folders, commits = warehouse.snapshot().unused_folders(LOG), warehouse.superseded_commits()
+    assert (len(folders), len(commits)) == (2, 2)
+    for folder, commit in zip(folders, commits, strict=True):
+        shutil.rmtree(folder)
+        Path(commit).unlink()
+    with warehouse.update() as update:
+        update.append(LOG, sent("d", 1))
+    assert stored(warehouse) == {("c", 1), ("d", 1)}
+
+
 def test_a_lookup_by_sender_decodes_a_small_share_of_the_rows(spark, warehouse):
     log = spark.range(200_000).selectExpr(
         "id AS tx_rowid", "id % 48 AS step", "'TRANSFER' AS type", "concat('C', id % 9973) AS nameorig"
