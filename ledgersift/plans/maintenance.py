@@ -28,9 +28,9 @@ _REFRESHED_DAYS = "refreshed_days"
 def add_transactions(warehouse: Warehouse, delivered: DataFrame, settings: RuleSettings = DEFAULTS) -> Counts:
     """Append the transactions that the log lacks, and rebuild only the days of other tables that they affect."""
     with warehouse.update() as update:
-        distinct = IdLookup(stages.as_stored(delivered).dropDuplicates(["tx_rowid"]), "tx_rowid")
+        known = IdLookup(delivered.select("tx_rowid").distinct(), "tx_rowid").narrow(_known_ids(update))
         added = scratch.checkpoint(
-            distinct.missing_from(_known_ids(update)),
+            stages.as_stored(delivered).dropDuplicates(["tx_rowid"]).join(known, "tx_rowid", "left_anti"),
             case_days=F.collect_set(F.when(rules.is_signal(settings), window_start("step", settings.day_steps))),
         )
         if added.row_count:

@@ -10,6 +10,7 @@ import pytest
 from ledgersift import cli
 from tests.helpers import by_sql, land, tx
 
+# Accounts and payments made up for the test.
 EXPORT = """step,type,amount,nameOrig,oldbalanceOrg,nameDest
 30,TRANSFER,900000.10,Cé,0,M1
 31,CASH_OUT,20,Cé,5000,M2

@@ -1,9 +1,12 @@
 """Reading CSV exports from real files. The damaged lines here are made up for the tests."""
 
 import csv
+import functools
 import gzip
 import io
 import itertools
+import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +75,22 @@ def test_numbers_are_plain_decimals_that_fit(spark, data_type, accepted, refused
     assert parsed == accepted | dict.fromkeys(refused)
 
 
+def test_every_short_text_is_a_number_exactly_if_it_fits_the_grammar(spark):
+    grammar = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *")
+    texts = ["".join(chars) for length in range(1, 6) for chars in itertools.product("10.e+- ", repeat=length)]
+    values = {text: Decimal(text) for text in texts if grammar.fullmatch(text)}
+    doubles = {text: float(value) for text, value in values.items()}
+    longs = {text: int(value) for text, value in values.items() if value == int(value) and abs(value) < 2**63}
+    for data_type, expected in ((schemas.DOUBLE, doubles), (schemas.LONG, longs)):
+        parse = functools.partial(csv_fields.parse_number, data_type=data_type)
+        assert applied(spark, parse, texts) == dict.fromkeys(texts) | expected
+
+
+def test_header_names_are_trimmed_and_lowered_in_any_script(spark):
+    names = applied(spark, csv_fields.header_names, ['\ufeff"NameOrig",\tGRÖSSE ,', ' "Step" ,type'])
+    assert sorted(names.values()) == [("nameorig", "grösse", ""), ("step", "type")]
+
+
 @pytest.mark.parametrize("joins", ["broadcast", "shuffled"])
 def test_rows_are_numbered_in_file_order_across_splits(request, spark, tmp_path, joins):
     if joins == "shuffled":
@@ -98,7 +117,7 @@ def test_rows_are_numbered_in_file_order_across_splits(request, spark, tmp_path,
 
 def test_further_columns_are_stored(warehouse, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "a.csv").write_text('﻿ Step ,Channel,note,channel\n5,"a,pp",NA,ignored\n6', "utf-8")
+    (tmp_path / "in" / "a.csv").write_text('\ufeff Step ,Channel,note,channel\n5,"a,pp",NA,ignored\n6', "utf-8")
     with warehouse.update() as update:
         assert stages.load_exports(update, str(tmp_path / "in")) == {"tx_rows": 2, "rejected_lines": 0}
     stored = dict(warehouse.read(tables.TRANSACTIONS).select("step", "extra_columns").collect())

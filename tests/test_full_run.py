@@ -22,6 +22,7 @@ IN_STAGE_ORDER = [
 
 @pytest.fixture
 def exports(tmp_path):
+    """A made-up export whose last line is damaged on purpose."""
     folder = tmp_path / "exports"
     folder.mkdir()
     (folder / "a.csv").write_text(HEADER + "1,TRANSFER,10,A,0\n" * 6 + "2,CASH_OUT,250000,B,0\n2,DEBIT,ten,B,0\n")

@@ -128,6 +128,7 @@ def test_each_export_is_taken_once_however_old_it_is(spark, warehouse, tmp_path)
     folder = tmp_path / "landing"
     folder.mkdir()
     job = intake.csv_ingest_job(watch_exports(spark, str(folder)), warehouse)
+    # Made-up lines, the last one damaged on purpose.
     (folder / "z.csv").write_text("step,amount\n1,5\n1,5\n1,five\n")
     drain_with_a_stop(warehouse, job, after_commit=True)
     (folder / "a.csv").write_text("amount,step\n7,2\n")
