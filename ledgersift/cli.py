@@ -116,6 +116,12 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(extras.train_models(warehouse, full_run.last_settings(warehouse), args.until)))
 
 
+def score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a trained model to the stored log."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _deliver(args, extras.apply_model(warehouse, args.name, full_run.last_settings(warehouse), args.since))
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files in a folder, from where it last stopped."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -211,6 +217,10 @@ def _parser() -> argparse.ArgumentParser:
     _with_settings(command(dossiers), list_lengths)
     command(train).add_argument("--until", type=int, default=HELD_OUT_FROM_STEP, help="first held-out step")
 
+    options = _with_output(command(score))
+    options.add_argument("name", choices=extras.MODELS)
+    options.add_argument("--since", type=int, default=HELD_OUT_FROM_STEP, help="first step to score")
+
     options = command(stream)
     options.add_argument("name", choices=["exports", "corrections", "health", *_WINDOW_JOBS, *_FEED_JOBS])
     options.add_argument("source", help="folder in which the files land")

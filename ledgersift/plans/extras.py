@@ -1,14 +1,16 @@
-"""Stages that a team can run on its stored tables besides those of the daily run."""
+"""Further stages and the models, for a team to run on its stored tables besides the daily run."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgersift import scratch
 from ledgersift.models import HELD_OUT_FROM_STEP, case_rank, fraud_score, outliers, peer_groups
 from ledgersift.operators import master, patterns, profiles, sketches
+from ledgersift.operators.balance import balance_cases, balance_signals
 from ledgersift.plans.full_run import Stage
 from ledgersift.plans.stages import Counts
 from ledgersift.settings import DEFAULTS, RuleSettings
@@ -17,6 +19,8 @@ from ledgersift.sources.warehouse import Table, Update, Warehouse
 
 Operator = Callable[[DataFrame, RuleSettings], DataFrame]
 
+MODELS = ("fraud", "cases", "outliers", "peers")
+
 
 def _deriving(name: str, source: Table, operator: Operator, table: Table) -> Stage:
     def work(update: Update, settings: RuleSettings) -> Counts:
@@ -47,3 +51,22 @@ def train_models(
         "areas_under_roc": fraud_score.ranking_quality(fraud_score.score(warehouse, transactions, settings, until)),
         "hit_rates": case_rank.top_hit_rates(case_rank.rank(warehouse, cases, until)),
     }
+
+
+def apply_model(
+    warehouse: Warehouse, name: str, settings: RuleSettings = DEFAULTS, since: int = HELD_OUT_FROM_STEP
+) -> DataFrame:
+    """Score the stored log from step ``since`` on with one of the stored ``MODELS``. Peer groups use all of it."""
+    transactions = warehouse.read(tables.TRANSACTIONS)
+    later = transactions.where(F.col("step") >= since)
+    match name:
+        case "fraud":
+            return fraud_score.score(warehouse, transactions, settings, since)
+        case "cases":
+            return case_rank.rank(warehouse, case_rank.describe_cases(later, settings), since)
+        case "outliers":
+            cases = balance_cases(balance_signals(later, settings), settings)
+            return outliers.score(warehouse, profiles.account_day_profile(later, settings), cases, since)
+        case "peers":
+            return peer_groups.assign(warehouse, profiles.account_totals(transactions, settings))
+    raise ValueError(f"There is no model '{name}'; choose one of {MODELS}.")

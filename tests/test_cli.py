@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgersift import cli
+from ledgersift.plans.extras import MODELS
 from tests.helpers import by_sql, land, tx
 
 # Accounts and payments made up for the test.
@@ -69,6 +70,11 @@ def test_queries_stages_and_models_run_on_the_stored_log(ledgersift, small_ledge
     assert json.loads(ledgersift("stage", "master")) == {"master_queue": len(by_sql("master_queue", small_ledger)[1])}
     areas = json.loads(ledgersift("train", "--until", 360))["areas_under_roc"]
     assert areas["fraud_score"] > areas["is_signal"]
+    for model, column in zip(MODELS, ["fraud_score", "model_rank", "outlier_score", "peer_group"], strict=True):
+        ledgersift("score", model, "--since", 600, "--output", tmp_path / model)
+        scores = pq.read_table(tmp_path / model)[column]
+        assert scores.null_count == 0
+        assert len(scores.unique()) > 1
 
 
 def test_bad_input_gives_a_message_and_no_stack_trace(ledgersift, tmp_path):
