@@ -114,7 +114,7 @@ def _first_to_reach(arcs: DataFrame, seed: int) -> DataFrame:
     """Spread the first node in hash order along the arcs, in each direction, until nothing changes.
 
     A node also hears from the node that it currently holds as first. Those shortcuts let a label cross a
-    long chain in a logarithmic number of passes.
+    long chain in a logarithmic number of passes, but only if unchanged labels are sent again too.
     """
     node = ["is_reversed", "node"]
     ends = arcs.select("is_reversed", F.explode(F.array("src", "dst")).alias("node"))

@@ -4,16 +4,17 @@ import itertools
 import math
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 
-from ledgersift import schemas
+from ledgersift import schemas, scratch
 from ledgersift.operators.balance import balance_cases, balance_signals
 from ledgersift.operators.network import clusters, communities, cycles, risk, similarity, taint
 from ledgersift.operators.network.edges import in_both_directions, transfers_to_others
 from ledgersift.operators.queue import CASE_KEY, daily_queue
 from ledgersift.sources.inputs import read_log
-from tests.helpers import frame, log_of, numbered, set_of, tx
+from tests.helpers import frame, log_of, numbered, rows_of, set_of, tx
 
 NO_EDGES = [
     tx(1, "self", "self", balance=0.0),
@@ -69,6 +70,14 @@ def test_circles_are_the_strong_components_of_each_day(spark, edges_per_task):
     assert set_of(cycles.circular_flow_groups(log_of(spark, rows), edges_per_task=edges_per_task)) == expected
 
 
+def test_a_long_ring_takes_far_fewer_passes_than_it_has_nodes(spark):
+    ring = spark.range(600).selectExpr("0L AS piece", "string(id) AS src", "string((id + 1) % 600) AS dst")
+    with mock.patch.object(scratch, "spool", wraps=scratch.spool) as spool:
+        components = cycles.strong_components(ring, edges_per_task=10)
+    assert list(rows_of(components, "component").values()) == [600]
+    assert spool.call_count < 50
+
+
 def test_risk_equals_plain_power_iteration_when_hubs_are_sharded(spark):
     rng, seeds = random.Random(3), {"hub", "n2", "dead end"}
     transfers = [(*edge, rng.uniform(1, 99)) for edge in [*random_edges(3, 30, 70), ("n2", "dead end"), ("x", "y")]]
