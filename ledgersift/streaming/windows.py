@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgersift.functions import rules
 from ledgersift.functions.steps import window_start
 from ledgersift.operators import balance, velocity
-from ledgersift.operators.feed import ALLOWED_DELAY, is_on_time
+from ledgersift.operators.feed import ALLOWED_DELAY, is_on_time, thin_repeats
 from ledgersift.plans.edits import upsert
 from ledgersift.settings import DEFAULTS, RuleSettings
 from ledgersift.sources import tables
@@ -46,7 +46,8 @@ def balance_cases_job(
 ) -> Job:
     """Keep one row per balance case in ``LIVE_CASES``. Signals only add to a case, so none is ever withdrawn."""
     signals = balance.balance_signals(feed.where(is_on_time()), settings, carry=["arrival_step"])
-    tallies = _windows(signals, settings.day_steps, max_disorder).agg(
+    measured = signals.drop("type", "namedest", "oldbalanceorg", "newbalanceorig")
+    tallies = _windows(measured, settings.day_steps, max_disorder).agg(
         *balance.signal_measures(), F.max("arrival_step").alias("last_arrival_step")
     )
     cases = balance.with_end_step(tallies.drop("window_time"), settings).where(rules.is_case(settings))
@@ -58,7 +59,8 @@ def balance_cases_job(
 
 def _windows(rows: DataFrame, length: int, max_disorder: int | None) -> GroupedData:
     """Group rows by subject and window, each transaction once."""
-    rows = rows.withColumn("start_step", window_start("step", length)).withColumn("window_time", _time("start_step"))
+    rows = thin_repeats(rows).withColumn("start_step", window_start("step", length))
+    rows = rows.withColumn("window_time", _time("start_step"))
     if max_disorder is not None:
         # A window's start lies less than one length from its rows, on either side for negative steps.
         rows = rows.withWatermark("window_time", f"{ALLOWED_DELAY + max_disorder + 2 * length} hours")

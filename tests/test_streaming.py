@@ -112,6 +112,17 @@ def test_an_ordered_feed_lets_closed_windows_leave_the_state(spark, warehouse, t
     assert set_of(warehouse.read(tables.UNTIMELY_FOR_CASES), "tx_rowid") == {(row["tx_rowid"],) for row in untimely}
 
 
+def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, warehouse, tmp_path):
+    rows = [tx(1, "A", tx_rowid=number, arrival_step=1) for number in range(6)]
+    land(tmp_path, "tx_feed", rows + rows[:1] * 25_000)
+    job = windows.velocity_alerts_job(watch_feed(spark, str(tmp_path)), warehouse)
+    query = job[0].trigger(availableNow=True).start()
+    query.awaitTermination()
+    (state,) = [operator for operator in query.recentProgress[0].stateOperators if operator.operatorName == "dedupe"]
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert set_of(warehouse.read(tables.LIVE_VELOCITY_ALERTS)) == {("A", 0, 11, 6)}
+
+
 def test_a_late_row_joins_two_bursts_and_leaves_a_distant_one(spark, warehouse, tmp_path):
     def deliver(*steps):
         land(tmp_path, "tx_feed", [tx(step, "A", f"M{step % 5}", tx_rowid=step, arrival_step=step) for step in steps])
