@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ _SPACE = r"\p{IsWhite_Space}"
 # The look-behind tries each run of spaces once, which keeps matching linear on long pasted text.
 _PADDING = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
 
+_VISIBLE_ASCII = string.digits + string.ascii_letters + string.punctuation
+_FULL_WIDTH = "".join(chr(ord(plain) - ord("0") + ord("\N{FULLWIDTH DIGIT ZERO}")) for plain in _VISIBLE_ASCII)
+
 
 def strip(text: Column | str) -> Column:
     """Remove surrounding Unicode white space, including tabs, line breaks and no-break spaces."""
@@ -18,3 +23,8 @@ def strip(text: Column | str) -> Column:
 def typed_integer(text: Column | str) -> Column:
     """Return the value of a padded, optionally signed integer of up to 18 digits, else null."""
     return F.regexp_extract(strip(text), r"\A[+-]?[0-9]{1,18}\z", 0).try_cast("long")
+
+
+def standard_name(account: Column | str) -> Column:
+    """Return an account name as it is issued: not padded, with ASCII for full-width forms, and in ASCII capitals."""
+    return F.translate(strip(account), _VISIBLE_ASCII + _FULL_WIDTH, _VISIBLE_ASCII.upper() * 2)

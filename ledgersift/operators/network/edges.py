@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +11,18 @@ from ledgersift.functions.nulls import present
 from ledgersift.settings import TRANSFER
 
 
-def transfers(transactions: DataFrame, sender: str = "nameorig") -> DataFrame:
-    """Return the transfers of real money between known accounts as ``src``, ``dst``, ``step`` and ``amount``."""
+def transfers(transactions: DataFrame, sender: str = "nameorig", carry: Sequence[str] = ()) -> DataFrame:
+    """Return the transfers of real money between known accounts as ``src``, ``dst``, ``step`` and ``amount``.
+
+    ``carry`` names further columns to keep.
+    """
     moved = transactions.where((F.col("type") == TRANSFER) & (F.col("amount") > 0) & present(sender, "namedest"))
-    return moved.select(F.col(sender).alias("src"), F.col("namedest").alias("dst"), "step", "amount")
+    return moved.select(F.col(sender).alias("src"), F.col("namedest").alias("dst"), "step", "amount", *carry)
 
 
-def transfers_to_others(transactions: DataFrame, sender: str = "nameorig") -> DataFrame:
+def transfers_to_others(transactions: DataFrame, sender: str = "nameorig", carry: Sequence[str] = ()) -> DataFrame:
     """Like ``transfers``, without those from an account to itself."""
-    return transfers(transactions, sender).where(F.col("src") != F.col("dst"))
+    return transfers(transactions, sender, carry).where(F.col("src") != F.col("dst"))
 
 
 def in_both_directions(edges: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift import scratch
+from ledgersift.functions import rules
 from ledgersift.functions.money import money_sum
 from ledgersift.functions.nulls import present
 from ledgersift.functions.steps import window_start
@@ -191,3 +192,23 @@ def account_baseline_spikes(
         .withColumn("baseline_amount", baseline_total.cast("double") / baseline_days)
         .drop("baseline_total")
     )
+
+
+def dormant_account_wakeups(
+    transactions: DataFrame, settings: RuleSettings = DEFAULTS, min_idle_days: int = 14
+) -> DataFrame:
+    """Flag days on which an account sends out a large total after ``min_idle_days`` or more without any transaction.
+
+    That is how a taken-over or sold account looks, and it has no recent baseline to spike from. Receiving money
+    is not the holder's doing, so it ends no silence; nor is anything known about the time before the first row.
+    """
+    sent_out = F.when(rules.is_outgoing(settings) & (F.col("amount") > 0), F.col("amount"))
+    day = window_start("step", settings.day_steps).alias("day_start_step")
+    day_before = F.lag("day_start_step").over(Window.partitionBy("subject_entity_id").orderBy("day_start_step"))
+    return (
+        transactions.where(present("nameorig", "step"))
+        .groupBy(F.col("nameorig").alias("subject_entity_id"), day)
+        .agg(F.count(sent_out).alias("out_tx_count"), money_sum(sent_out).alias("out_amount"))
+        .withColumn("idle_days", (F.try_subtract("day_start_step", day_before) / settings.day_steps).cast("long") - 1)
+        .where((F.col("idle_days") >= min_idle_days) & (F.col("out_amount") >= settings.min_large_amount))
+    )

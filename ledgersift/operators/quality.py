@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgersift import scratch
 from ledgersift.functions import rules
 from ledgersift.functions.money import to_cents, whole_cents
 from ledgersift.functions.nulls import or_false, present
 from ledgersift.functions.steps import enclosing_start, window_start
+from ledgersift.functions.text import standard_name
+from ledgersift.operators.joins import Lookup
 from ledgersift.operators.queue import CASE_KEY
 from ledgersift.operators.sequences import CHUNK_BITS, with_previous
 from ledgersift.settings import CASH_IN, DEFAULTS, KNOWN_TYPES, STEPS_PER_DAY, TRANSFER, RuleSettings
@@ -183,3 +186,17 @@ def _posting(is_receiver: bool, account: Column, opening: str, closing: str) ->
 def _product(left: str, right: str) -> Column:
     """Multiply two counts without overflow, for comparing fractions exactly."""
     return F.col(left).cast("decimal(19,0)") * F.col(right)
+
+
+def account_name_variants(transactions: DataFrame) -> DataFrame:
+    """List the padded, lower-case and full-width spellings of account names, with the name that each stands for.
+
+    The rules compare names exactly, so such a spelling splits an account's day and can keep it below every
+    threshold. ``mentions`` counts its uses as sender or receiver, ``standard_mentions`` those of ``account_id``.
+    """
+    spellings = transactions.select(F.explode(F.array("nameorig", "namedest")).alias("spelling"))
+    counted = scratch.spool(spellings.groupBy("spelling").agg(F.count("*").alias("mentions"))).rows
+    named = counted.withColumn("account_id", standard_name("spelling"))
+    variants = Lookup(named.where(F.col("spelling") != F.col("account_id")), ["account_id"])
+    standards = variants.narrow(counted.toDF("account_id", "standard_mentions"))
+    return variants.rows.join(standards, "account_id", "left").fillna(0, "standard_mentions")

@@ -63,3 +63,9 @@ def round_trip_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def structuring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senders whose payments of three days are mostly, and three times or more, just under 200,000."""
     return patterns.structuring_alerts(read_log(spark, data_dir))
+
+
+@query
+def dormant_account_wakeups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an account sends out 200,000 or more after two weeks or longer without a transaction."""
+    return patterns.dormant_account_wakeups(read_log(spark, data_dir))

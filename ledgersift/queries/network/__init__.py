@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.operators.network import clusters, communities, cycles, risk, similarity, taint, tracing
+from ledgersift.operators.network import chains, clusters, communities, cycles, risk, similarity, taint, tracing
 from ledgersift.queries import query
 from ledgersift.queries.triage import logged_queue, logged_signals
 from ledgersift.sources.inputs import read_log
@@ -52,3 +52,9 @@ def tainted_funds_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_counterparty_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accounts whose sets of five or more receivers overlap by 60% or more."""
     return similarity.similar_counterparty_sets(read_log(spark, data_dir))
+
+
+@query
+def layering_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains of three or more transfers in which each passes on 90% to all of the one before within a day."""
+    return chains.layering_chains(read_log(spark, data_dir))

@@ -56,3 +56,9 @@ def queue_changes_without_repeats(spark: SparkSession, data_dir: str) -> DataFra
 def queue_changes_without_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases that owe their place in the queue, or lost it, to an outage of the balance source."""
     return what_if.queue_changes_without_outages(read_log(spark, data_dir))
+
+
+@query
+def account_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt account names, under which transactions escape their account's cases, and the names they stand for."""
+    return quality.account_name_variants(read_log(spark, data_dir))

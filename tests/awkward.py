@@ -54,7 +54,7 @@ def tables(seed=7):
     rng = random.Random(seed)
     log = _log(rng)
     return {
-        "tx_log": log,
+        "tx_log": log + _planted_patterns(),
         "tx_feed": _feed(rng, log),
         "tx_corrections": _corrections(rng, log),
         "tx_csv_lines": export_lines(EXPORTS),
@@ -128,6 +128,17 @@ def _log(rng):
     return [{**row, "tx_rowid": tx_rowid} for row, tx_rowid in zip(rows, ids, strict=True)]
 
 
+def _planted_patterns():
+    """A forked chain that crosses step 0, equal transfers that circle within an hour, and accounts that wake up."""
+    rows = [tx(hop // 2 * 23 - 46, f"layer{hop}", f"layer{hop + 1}", 1000.0 - hop // 3 * 50) for hop in range(11)]
+    rows += [tx(0, "layer5", "fork", 900.0), tx(93, "layer11", "too late", 850.0), tx(70, "layer11", "more", 851.0)]
+    rows += [tx(7, f"ring{hop}", f"ring{(hop + 1) % 4}") for hop in range(4)]
+    for days in (14, 15):
+        rows += [tx(23, f"idle{days}", kind="DEBIT"), tx(days * 24, f"idle{days}", amount=200_000.0)]
+    rows += [tx(100, "\tｉｄｌｅ\N{NO-BREAK SPACE}", "idle15"), tx(900, "idle15", amount=199_999.99)]
+    return [{**row, "tx_rowid": 30_000 + number} for number, row in enumerate(rows)]
+
+
 def _feed(rng, log):
     new = [_transaction(rng, 60, 130) for _ in range(700)] + [_transaction(rng, -30, 10) for _ in range(150)]
     new += _crowded_day(rng, 96)

@@ -10,7 +10,7 @@ import pytest
 
 from ledgersift import schemas, scratch
 from ledgersift.operators.balance import balance_cases, balance_signals
-from ledgersift.operators.network import clusters, communities, cycles, risk, similarity, taint
+from ledgersift.operators.network import chains, clusters, communities, cycles, risk, similarity, taint
 from ledgersift.operators.network.edges import in_both_directions, transfers_to_others
 from ledgersift.operators.queue import CASE_KEY, daily_queue
 from ledgersift.sources.inputs import read_log
@@ -78,6 +78,14 @@ def test_a_long_ring_takes_far_fewer_passes_than_it_has_nodes(spark):
     assert spool.call_count < 50
 
 
+def test_a_chain_of_any_length_is_found_in_few_passes(spark):
+    log = log_of(spark, [tx(hop // 3, *link) for hop, link in enumerate(chain("c", 500))] + NO_EDGES)
+    with mock.patch.object(scratch, "checkpoint", wraps=scratch.checkpoint) as checkpoint:
+        found = chains.layering_chains(log)
+    assert set_of(found) == {(1, "c000", 0, 100.0, 499, 499, 499, "c499", 166, 100.0)}
+    assert checkpoint.call_count < 15
+
+
 def test_risk_equals_plain_power_iteration_when_hubs_are_sharded(spark):
     rng, seeds = random.Random(3), {"hub", "n2", "dead end"}
     transfers = [(*edge, rng.uniform(1, 99)) for edge in [*random_edges(3, 30, 70), ("n2", "dead end"), ("x", "y")]]
@@ -219,6 +227,28 @@ def test_tainted_money_goes_where_keeping_the_books_by_hand_puts_it(spark):
     assert ends == pytest.approx(mixed_hour_by_hour(rows, rows[0]), abs=0.01)
 
 
+def test_tainted_money_is_followed_to_the_end_of_a_long_chain(spark):
+    links = enumerate(chain("c", 13))
+    rows = [tx(hop // 2, *link, 300_000.0, None if hop else 0.0) for hop, link in links]
+    result = attributed(log_of(spark, [*rows, tx(9, "c012", "agent", 100_000.0, None, "CASH_OUT")]))
+    assert set_of(result, "outcome", "account_id", "tainted_amount") == {
+        ("CASHED_OUT", "c012", 100_000.0),
+        ("HELD", "c012", 200_000.0),
+    }
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_money_sent_in_a_circle_comes_to_rest(spark):
+    within_an_hour = [tx(1, "a", "b", 300_000.0, 0.0), tx(1, "b", "a", 300_000.0, None)]
+    over_two_hours = [tx(1, "x", "y", 300_000.0, 0.0), tx(2, "y", "x", 300_000.0, None)]
+    result = attributed(log_of(spark, [*within_an_hour, *over_two_hours, tx(1, "self", "self", 300_000.0, 0.0)]))
+    assert set_of(result, "subject_entity_id", "outcome", "account_id", "share_of_case") == {
+        ("a", "UNTRACED", "a", 1.0),
+        ("x", "HELD", "x", 1.0),
+        ("self", "UNTRACED", "self", 1.0),
+    }
+
+
 def test_all_of_a_cases_money_is_accounted_for(spark, small_ledger):
     log = read_log(spark, small_ledger)
     shares = attributed(log, max_hops=3).groupBy(CASE_KEY).sum("share_of_case").collect()
