@@ -41,6 +41,7 @@ MISSING_MARKERS = (
 
 # Possessive quantifiers keep matching linear, and off the call stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD_CONTENT = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 # A cast alone would also take "inf", "12d" and "0x1p3". Made of these characters, it takes only decimals.
 _NUMBER_CHARACTERS = r"\A[0123456789.eE +-]*\z"
@@ -54,9 +55,12 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Split a line into the texts that its fields stand for. Null if the line breaks RFC 4180 quoting."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    unquoted_fields = F.transform(quoted_fields, _unquote)
+    """Split a line into the texts that its fields stand for. Null if the line breaks RFC 4180 quoting.
+
+    A line holds no line break, so that character can separate its fields once their quotes are gone.
+    """
+    one_per_line = F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD_CONTENT}", "\n$1$2")
+    unquoted_fields = F.split(F.replace(F.substr(one_per_line, F.lit(2)), F.lit('""'), F.lit('"')), "\n")
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), unquoted_fields)
 
 
@@ -89,11 +93,6 @@ def _lower(name: Column) -> Column:
     return F.when(F.length(name) == F.octet_length(name), in_ascii).otherwise(F.lower(name))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def _whole_value(number: Column) -> Column:
     """Return the value of text like ``25.0`` or ``2.5E+1``, judging wholeness by its digits, not by rounding."""
     digits = F.regexp_replace(number, r"[eE].*|[^0-9]", "")

@@ -62,9 +62,9 @@ def ingest_exports(lines: DataFrame) -> Ingested:
         *TRANSACTION_FIELDS,
         "extra_columns",
     )
-    # With all other lines sorted to the front, the loaded lines of a split get consecutive places.
-    loaded_last = judged.sortWithinPartitions(F.when(F.col("fate") == LOADED, F.col("place")))
-    spooled = scratch.spool(loaded_last.withColumn("loaded_place", F.monotonically_increasing_id())).rows
+    # The counter advances only when its branch is taken, so the loaded lines of a split get consecutive places.
+    loaded_place = F.when(F.col("fate") == LOADED, F.monotonically_increasing_id())
+    spooled = scratch.spool(judged.withColumn("loaded_place", loaded_place)).rows
     located = Lookup(_block_offsets(spooled, parts.rows), ["part_id", "block"]).join(spooled)
     data = located.where(~F.col("place").eqNullSafe(F.col("header_place"))).withColumns(
         {"tx_rowid": F.col("loaded_place") + F.col("row_shift"), "line_no": F.col("place") + F.col("line_shift")}
@@ -155,34 +155,40 @@ def _with_layout(headers: DataFrame) -> DataFrame:
     indexes = {f"{name}_at": index(name) for name in TRANSACTION_FIELDS}
     extra_names = F.array_except(header, F.lit(list(TRANSACTION_FIELDS)))
     named = headers.withColumn("header", csv_fields.header_names(F.col("header_text"))).drop("header_text")
-    return named.withColumns({**indexes, "extras_at": F.transform(extra_names, index)})
+    extras = {"extra_names": extra_names, "extras_at": F.transform(extra_names, index)}
+    return named.withColumns({"width": F.size(header), **indexes, **extras})
 
 
 def _judge(lines: DataFrame) -> DataFrame:
-    """Add the typed columns, ``extra_columns``, ``bad_column`` and ``fate`` to lines joined with their layout."""
-    line, fields, header = F.col("line_text"), F.col("fields"), F.col("header")
+    """Add the typed columns, ``extra_columns``, ``bad_column`` and ``fate`` to lines joined with their layout.
+
+    Rows are copied before and after a step with lambdas. So there is one such step, and the header and the list
+    of fields are left behind before it.
+    """
+    line, fields = F.col("line_text"), F.col("fields")
 
     def text_at(index: Column | str) -> Column:
         return csv_fields.unless_missing(F.get(fields, index))
 
+    fate_by_shape = (
+        F.when(csv_fields.is_blank(line), BLANK)
+        .when(fields.isNull(), BAD_QUOTING)
+        .when(F.size(fields) > F.col("width"), TOO_MANY_FIELDS)
+    )
+    texts = {name: text_at(f"{name}_at") for name in TRANSACTION_FIELDS}
     numbers = {name: csv_fields.parse_number(F.col(name), kind) for name, kind in _NUMBER_FIELDS.items()}
     # A missing field gives up its index, so a null number that still has one is a bad number.
     filled_at = {f"{name}_at": F.when(present(name), F.col(f"{name}_at")) for name in _NUMBER_FIELDS}
+    extras = F.map_from_arrays("extra_names", F.transform("extras_at", text_at))
     typed = with_finite_numbers(
         lines.withColumn("fields", csv_fields.split_fields(line))
-        .withColumns({name: text_at(f"{name}_at") for name in TRANSACTION_FIELDS})
-        .withColumns(numbers | filled_at)
+        .withColumns({**texts, "fate": fate_by_shape, "fields": F.when(F.size("extras_at") > 0, fields)})
+        .withColumns({**numbers, **filled_at, "extra_columns": extras})
     )
     first_bad_at = F.least(*[F.when(F.isnull(name), F.col(f"{name}_at")) for name in _NUMBER_FIELDS])
-    fate = (
-        F.when(csv_fields.is_blank(line), BLANK)
-        .when(fields.isNull(), BAD_QUOTING)
-        .when(F.size(fields) > F.size(header), TOO_MANY_FIELDS)
-        .when(first_bad_at.isNotNull(), BAD_NUMBER)
-        .otherwise(LOADED)
-    )
-    extras = F.map_from_entries(F.transform("extras_at", lambda index: F.struct(F.get(header, index), text_at(index))))
-    return typed.withColumns({"fate": fate, "bad_column": F.get(header, first_bad_at), "extra_columns": extras})
+    bad_column = F.coalesce(*[F.when(F.col(f"{name}_at") == F.col("bad_at"), name) for name in _NUMBER_FIELDS])
+    fate = F.coalesce("fate", F.when(present("bad_at"), BAD_NUMBER).otherwise(LOADED))
+    return typed.withColumn("bad_at", first_bad_at).withColumns({"fate": fate, "bad_column": bad_column})
 
 
 def _block_offsets(judged: DataFrame, parts: DataFrame) -> DataFrame:
