@@ -56,6 +56,16 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, rank: str) -
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(rank))
 
 
+def sum_before(rows: DataFrame, order: Order, value: str, total: str) -> DataFrame:
+    """Add as ``total`` the sum of ``value`` over all earlier rows, in range-sorted slices as ``number_rows`` does."""
+    sliced = scratch.checkpoint(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())).rows
+    slices = sliced.groupBy("_slice").agg(F.sum(value).alias("size"))
+    shifts = slices.select("_slice", (F.sum("size").over(Window.orderBy("_slice")) - F.col("size")).alias("_shift"))
+    within_slice = F.sum(value).over(Window.partitionBy("_slice").orderBy(*order)) - F.col(value)
+    shifted = lookup_join(sliced, shifts, ["_slice"])
+    return shifted.select(*rows.columns, (F.col("_shift") + within_slice).alias(total))
+
+
 def _first_rows(rows: DataFrame, keys: Order, order: Order, limit: int, rank: str) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)

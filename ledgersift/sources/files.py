@@ -31,6 +31,10 @@ class Folder:
         """Return the full path of an entry."""
         return f"{self.root}/{name}"
 
+    def uri(self) -> str:
+        """Return the folder's address with its scheme, which means the same to every machine and library."""
+        return self._fs.makeQualified(self._hadoop_path(self.root)).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         """Tell whether an entry, by default the folder itself, exists."""
         return self._fs.exists(self._resolve(name))
@@ -58,10 +62,14 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that readers see whole or not at all."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file that readers see whole or not at all."""
         draft, target = self._resolve(f"_drafts/{uuid.uuid4().hex}"), self._resolve(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self._fs.mkdirs(target.getParent())
