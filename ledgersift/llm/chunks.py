@@ -14,6 +14,9 @@ import pyarrow.compute as pc
 # An odd number near 2^64 divided by the golden ratio: the base of all polynomial hashes here.
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
+# For ``bytes.translate``: lower-cases A-Z, and turns all ASCII that is no letter or digit into spaces.
+WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
+
 
 class Chunk(NamedTuple):
     """Texts laid end to end, each followed by a line break. Text ``i`` begins at ``bounds[i]``."""

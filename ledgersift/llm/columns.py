@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,3 +34,10 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     widened = rows.withColumn(name, F.explode(F.array(struct)))
     fields = widened.schema[name].dataType.names
     return widened.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def keeping_columns(rows: DataFrame, step: Callable[[DataFrame], DataFrame], changed: Collection[str] = ()) -> DataFrame:
+    """Run a step that adds columns, and return the columns of ``rows`` as they were, but for those in ``changed``."""
+    original = unused_name("original")
+    result = step(rows.withColumn(original, F.struct("*")))
+    return result.select([name if name in changed else F.col(original)[name].alias(name) for name in rows.columns])

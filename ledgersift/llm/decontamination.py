@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgersift import scratch
-from ledgersift.llm.chunks import Chunk, binary_array, offsets_of, ranges, replace_spans, runs
+from ledgersift.llm.chunks import WORD_BYTES, Chunk, binary_array, offsets_of, ranges, replace_spans, runs
 from ledgersift.llm.columns import unused_name, whole_text
 from ledgersift.llm.fm_index import END, FMIndex
 from ledgersift.llm.tasks import Columns, with_text_results
@@ -25,9 +25,6 @@ from ledgersift.llm.tasks import Columns, with_text_results
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 _FINDINGS = f"n_words long, n_hit long, item_ids array<string>, removal_spans {_SPANS}, clean_text string"
 
-# Maps each byte of a word to its lower case, and every other byte to zero.
-_WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
-
 # Stands for the end of a document and for any word that the benchmark lacks: no window can hold either.
 _BREAK = END + 1
 _FIRST_WORD = _BREAK + 1
@@ -89,9 +86,9 @@ class _Words(NamedTuple):
 
     @classmethod
     def of(cls, chunk: Chunk) -> _Words:
-        folded = chunk.symbols.tobytes().translate(_WORD_BYTES)
-        starts, ends = runs(np.frombuffer(folded, np.uint8) != 0)
-        values = binary_array(np.frombuffer(folded.translate(None, b"\0"), np.uint8), offsets_of(ends - starts))
+        folded = chunk.symbols.tobytes().translate(WORD_BYTES)
+        starts, ends = runs(np.frombuffer(folded, np.uint8) != ord(" "))
+        values = binary_array(np.frombuffer(folded.translate(None, b" "), np.uint8), offsets_of(ends - starts))
         return cls(values, starts, ends, np.searchsorted(starts, chunk.bounds))
 
 

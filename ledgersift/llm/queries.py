@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 
 from ledgersift import scratch
 from ledgersift.llm.decontamination import find_contamination
+from ledgersift.llm.language_id import identify_languages, train_language_model
+from ledgersift.llm.licenses import scan_licenses
+from ledgersift.llm.perplexity import score_documents, train_model, with_verdicts
 from ledgersift.llm.piece_model import PieceModel
+from ledgersift.llm.pii import find_personal_data, train_detector
+from ledgersift.llm.pii_patterns import PATTERN_KINDS
 from ledgersift.llm.quality_rules import apply_rules, learn_rules
+from ledgersift.llm.sampling import binary_labels, distinct_texts_of, fold
 from ledgersift.llm.simhash import near_duplicate_groups
 from ledgersift.llm.tables import read_benchmark, read_documents, read_labels
 from ledgersift.llm.tokenization import Tokenizer, encode_texts
+from ledgersift.llm.toxicity import score_toxicity, train_toxicity
 from ledgersift.llm.training_order import write_training_shards
 
 
@@ -28,6 +35,31 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document by a model of all that are labelled good, and keep nine tenths of each language."""
+    documents, labels = read_documents(spark, data_dir), binary_labels(read_labels(spark, data_dir), "quality")
+    model = train_model(distinct_texts_of(documents, labels.where(F.col("label") == 1).select("doc_id")))
+    return with_verdicts(score_documents(documents, model))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return per document the counts and a digest of the patterns' matches, and all spans as ``kind:start:end``."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def spelled(spans: str) -> Column:
+        return _listed(F.transform(spans, lambda span: _colons(span, "kind", "start", "end")))
+
+    documents = read_documents(spark, data_dir)
+    return find_personal_data(documents, train_detector(documents)).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(spelled("pattern_spans"), 256).alias("base_sha256"),
+        spelled("spans").alias("spans"),
+    )
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each document's SentencePiece ids, and whether decoding them gives its text back."""
     encoded = encode_texts(read_documents(spark, data_dir), Tokenizer(PieceModel.load()), verify=True)
@@ -54,6 +86,29 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity. A fifth of the ids is ``held_out``: their labels are not learned from."""
+    documents, held_out = read_documents(spark, data_dir), fold(5) == 0
+    model = train_toxicity(documents, read_labels(spark, data_dir).where(~held_out))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "log_ratio")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language. A quarter of the ids is ``held_out``: they are not learned from."""
+    documents, held_out = read_documents(spark, data_dir), fold(4) == 2
+    identified = identify_languages(documents, train_language_model(documents.where(~held_out)))
+    segments = _listed(F.transform("segments", lambda segment: _colons(segment, "lang", "start", "end")))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", segments.alias("segments"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the licences that each document names, and where the base phrases stand."""
+    labels = [_listed(name).alias(name) for name in ("base_labels", "labels")]
+    scanned = scan_licenses(read_documents(spark, data_dir))
+    return scanned.select("doc_id", "n_words", "n_base", "first_word", "last_word", *labels, "score")
+
+
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token shards in the shared folder, and return where each sequence lies, with a checksum."""
     folder = scratch.new_folder(spark, "token-shards")
