@@ -127,15 +127,8 @@ class ModelPart:
         coded = pa.array(grams).dictionary_encode()
         distinct = coded.dictionary.to_numpy()
         lower = self.probabilities(shorten(distinct, order - 1), order - 1)
-        return self.interpolate(distinct, lower).take(coded.indices.to_numpy())
-
-    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """Combine the n-grams' own shares with their probabilities at the next lower order."""
-        return self._own[self._find(grams)] + self.backoffs(context_of(grams)) * lower
-
-    def backoffs(self, contexts: np.ndarray) -> np.ndarray:
-        """Return the share that each context leaves to the next lower order."""
-        return self._backoff[self._find(contexts)]
+        interpolated = self._own[self._find(distinct)] + self._backoff[self._find(context_of(distinct))] * lower
+        return interpolated.take(coded.indices.to_numpy())
 
     def _find(self, grams: np.ndarray) -> np.ndarray:
         places = np.searchsorted(self._grams, grams)

@@ -39,22 +39,32 @@ _WORD_END = ord(" ")
 
 @dataclasses.dataclass(frozen=True)
 class ToxicityModel:
-    """``log_ratios[i, symbol]`` compares both models after ``contexts[i]``; after any other context they agree."""
+    """Both models as the logarithms of their ratios.
 
+    Attributes:
+        stems: the words with one of these are spelled by each class in its own way.
+        log_ratios: ``[i, symbol]`` compares the models after ``contexts[i]``; after any other context they agree.
+        other_words: the ratio of any other word. Both spell it alike, but leave different shares to such words.
+    """
+
+    stems: pa.Array
     contexts: np.ndarray
     log_ratios: np.ndarray
+    other_words: float = 0.0
     slope: float = 0.0
     intercept: float = 0.0
 
     def log_ratio(self, texts: pa.Array) -> np.ndarray:
         """Return the toxic minus the ordinary log-likelihood of each text, per word; zero without words."""
         words, owners = _words(texts)
-        grams, spellings = _spell(words.dictionary)
+        telling = np.flatnonzero(_has_stem(words.dictionary, self.stems))
+        grams, spellings = _spell(words.dictionary.take(telling))
         rows = pc.index_in(pa.array(context_of(grams)), pa.array(self.contexts)).fill_null(-1).to_numpy()
-        differing = np.flatnonzero(rows >= 0)
-        gains = self.log_ratios[rows[differing], grams[differing] % N_SYMBOLS]
-        by_word = np.bincount(spellings[differing], gains, len(words.dictionary)).take(words.indices.to_numpy())
-        return np.bincount(owners, by_word, len(texts)) / np.maximum(np.bincount(owners, minlength=len(texts)), 1)
+        gains = self.log_ratios[rows[rows >= 0], grams[rows >= 0] % N_SYMBOLS]
+        by_word = np.full(len(words.dictionary), self.other_words)
+        by_word[telling] = np.bincount(spellings[rows >= 0], gains, len(telling))
+        totals = np.bincount(owners, by_word.take(words.indices.to_numpy()), len(texts))
+        return totals / np.maximum(np.bincount(owners, minlength=len(texts)), 1)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -83,9 +93,9 @@ def train_toxicity(
     """
     examples = distinct_texts_of(documents, binary_labels(labels, "toxic")).select("label", "text")
     words = _word_counts(examples)
-    model = ToxicityModel(np.empty(0, np.int64), np.empty((0, N_SYMBOLS), np.float32))
+    model = ToxicityModel(pa.array([], pa.binary()), np.empty(0, np.int64), np.empty((0, N_SYMBOLS), np.float32))
     if all(words.metrics.values()) and len(stems := _telling_stems(words, max_stems)):
-        model = _likelihood_ratios(_smoothed_gram_counts(words, stems), max_contexts)
+        model = _likelihood_ratios(_smoothed_gram_counts(words, stems), stems, max_contexts)
     bins = score_toxicity(examples, model).groupBy(F.round("log_ratio", 3), "label").count()
     return dataclasses.replace(model, **_calibration(*np.array(sorted(bins.collect())).reshape(-1, 3).T))
 
@@ -109,6 +119,11 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), chunk.owners(np.flatnonzero(is_end))
 
 
+def _has_stem(words: pa.Array, stems: pa.Array) -> np.ndarray:
+    found = [pc.is_in(pc.binary_slice(words, 0, length), stems.cast(words.type)) for length in STEM_LENGTHS]
+    return functools.reduce(pc.or_, found).to_numpy(zero_copy_only=False)
+
+
 def _spell(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the n-gram of every symbol, with zeros for what lies before its word, and the number of that word."""
     lengths = pc.binary_length(words).to_numpy()
@@ -154,8 +169,7 @@ def _smoothed_gram_counts(words: scratch.Saved, stems: pa.Array) -> DataFrame:
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            found = [pc.is_in(pc.binary_slice(batch["word"], 0, length), stems) for length in STEM_LENGTHS]
-            tells = functools.reduce(pc.or_, found).to_numpy(zero_copy_only=False)
+            tells = _has_stem(batch["word"], stems)
             counts = {"count": sum(batch[f"{name}_count"].to_numpy() for name in _CLASSES)}
             for name in _CLASSES:
                 scale = (totals["toxic_count"] + totals["ordinary_count"]) / totals[f"{name}_count"]
@@ -169,14 +183,19 @@ def _smoothed_gram_counts(words: scratch.Saved, stems: pa.Array) -> DataFrame:
     return scratch.spool(partial.groupBy("gram").agg(*[F.sum(name).alias(name) for name in ("count", *_CLASSES)])).rows
 
 
-def _likelihood_ratios(grams: DataFrame, max_contexts: int) -> ToxicityModel:
-    """Estimate both models after the contexts where they differ, and tabulate their ratio for every next symbol."""
+def _likelihood_ratios(grams: DataFrame, stems: pa.Array, max_contexts: int) -> ToxicityModel:
+    """Estimate both models after the contexts where they differ, and tabulate their ratio for every next symbol.
+
+    The shared counts decide how much a context leaves to the lower orders, so a symbol that was never seen after
+    it is equally likely in both classes. The rest goes by the class's discounted counts, or the shared ones if
+    the class has none there.
+    """
     spark, grams = grams.sparkSession, grams.withColumn("context", context_of(F.col("gram")))
     gap = F.abs(F.col("toxic") - F.col("ordinary"))
     differing = grams.where(gap > 0).groupBy("context").agg(F.sum(gap).alias("gap"))
     strongest = differing.orderBy(F.desc("gap"), "context").limit(max_contexts).select("context")
-    followers = scratch.checkpoint(grams.join(F.broadcast(strongest), "context")).rows
-    seen = followers.select("gram").toArrow()["gram"].to_numpy()
+    followers = grams.join(F.broadcast(strongest), "context").toArrow().sort_by("gram")
+    seen = followers["gram"].to_numpy()
     contexts, rows = np.unique(context_of(seen), return_inverse=True)
 
     shared = kneser_ney.adjusted_counts(grams, ORDER)
@@ -185,15 +204,23 @@ def _likelihood_ratios(grams: DataFrame, max_contexts: int) -> ToxicityModel:
     backoff_model = ModelPart(lower_orders.join(F.broadcast(needed), "gram", "left_semi").toArrow())
     lower = backoff_model.probabilities(kneser_ney.shorten(seen, ORDER - 1), ORDER - 1)
 
-    def log_probabilities(name: str) -> np.ndarray:
-        """For a symbol that was never seen after a context, the shared factor is left out: it cancels."""
-        counts = followers.select(F.lit(ORDER).alias("order"), "gram", F.col(name).alias("count"))
-        part = ModelPart(kneser_ney.estimate(shared._replace(rows=counts)).toArrow())
-        table = np.repeat(part.backoffs(contexts).astype(np.float32)[:, None], N_SYMBOLS, axis=1)
-        table[rows, seen % N_SYMBOLS] = part.interpolate(seen, lower)
-        return np.log(table)
+    def in_context(values: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, values)[rows]
+
+    def discounted(counts: np.ndarray) -> np.ndarray:
+        return counts - np.take([0, *shared.discounts[ORDER]], counts, mode="clip")
+
+    def probabilities(name: str) -> np.ndarray:
+        own, pooled = followers[name].to_numpy(), followers["count"].to_numpy()
+        weights = discounted(np.where(in_context(own) > 0, own, pooled))
+        kept = in_context(discounted(pooled)) / in_context(pooled)
+        return kept * weights / in_context(weights) + (1 - kept) * lower
 
-    return ToxicityModel(contexts, log_probabilities("toxic") - log_probabilities("ordinary"))
+    log_ratios = np.zeros((len(contexts), N_SYMBOLS), np.float32)
+    log_ratios[rows, seen % N_SYMBOLS] = np.log(probabilities("toxic") / probabilities("ordinary"))
+    # The least context is the blank one, which every word passes once.
+    n_ordinary, n_toxic = (followers[name].to_numpy()[rows == 0].sum() for name in _CLASSES)
+    return ToxicityModel(stems, contexts, log_ratios, float(np.log((n_ordinary + 1) / (n_toxic + 1))))
 
 
 def _calibration(ratios: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> dict[str, float]:
