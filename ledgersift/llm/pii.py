@@ -30,7 +30,7 @@ _TRANSITION_ROWS = np.arange(len(KINDS)) + (1 << FEATURE_BITS)
 _EXCERPTS_PER_DOCUMENT = 8
 _EXCERPT_REACH = 40
 _EXAMPLES_PER_STEP = 48
-_STEPS_PER_EPOCH = 60
+_STEPS_PER_EPOCH = 80
 # A text in capitals has eight candidates per word, so chunks are kept small.
 _CHUNK_BYTES = 1 << 18
 _SPANS = "array<struct<kind: string, start: long, end: long>>"

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 from ledgersift.llm.chunks import HASH_BASE, Chunk, SliceHashes, characters, offsets_of, ranges, runs
 from ledgersift.llm.mixing import feature_rows
-from ledgersift.llm.pii_examples import GIVEN_NAMES
+from ledgersift.llm.pii_examples import word_classes
 from ledgersift.llm.pii_patterns import PATTERN_KINDS, Span
 from ledgersift.llm.semi_crf import Segments
 
@@ -93,6 +93,8 @@ class Candidates:
         bulk = _combined(np.minimum(n_tokens, 3), _magnitude(changes_before[end] - changes_before[start]), n_digits > 0)
         gaps_before = self._starts - offsets_of(self._ends - self._starts)[:-1]
         inner_marks = gaps_before[last] - gaps_before[first] - (n_tokens - 1)
+        last_word, one_further = words(self._starts[last], end), words(*token(first - 2))
+        cue, lead_in = _classes_of(previous), outline(before[0], start)
         templates = [
             n_tokens,
             self._n_plain,
@@ -101,17 +103,22 @@ class Candidates:
             exact_shape(start, end) * (n_digits > 0),
             _combined(bulk, _magnitude(end - start)),
             _combined(np.minimum(n_digits, 24), self.kinds_by(matches)),
-            _combined(np.isin(first_word, _given_names()), whole),
+            _combined(_classes_of(first_word), whole),
+            _combined(_classes_of(last_word), bulk),
+            _combined(cue, whole),
+            _combined(cue, bulk),
+            _combined(cue, lead_in),
+            _combined(cue, _classes_of(one_further)),
             _combined(outline(start, self._ends[first]), n_tokens > 1),
             _combined(first_word, n_tokens > 1),
             _combined(words(self._starts[second], self._ends[second]), n_tokens > 1),
-            _combined(words(self._starts[last], end), n_tokens > 1),
+            _combined(last_word, n_tokens > 1),
             words(np.maximum(self._ends[first] - 5, start), self._ends[first]),
             previous,
             _combined(previous, bulk),
-            words(*token(first - 2)),
+            one_further,
             words(before[1], start),
-            outline(before[0], start),
+            lead_in,
             outline(end, np.minimum(after[0] + 1, after[1])),
         ]
         return feature_rows(templates, FEATURE_BITS)
@@ -134,7 +141,14 @@ def _shape_table() -> np.ndarray:
     return np.select(classes, [_UPPER, _LOWER, _DIGIT, _OTHER], points).astype(np.uint8)
 
 
+def _classes_of(words: np.ndarray) -> np.ndarray:
+    """Look hashed words up among the given names, titles, street types and other cues."""
+    hashes, classes = _gazetteer()
+    return classes.take(pc.index_in(pa.array(words), hashes)).fill_null(0).to_numpy()
+
+
 @functools.cache
-def _given_names() -> np.ndarray:
-    names = Chunk.of_code_points(pa.array([name.lower() for name in GIVEN_NAMES]))
-    return SliceHashes(names.symbols)(names.bounds[:-1], names.bounds[1:] - 1)
+def _gazetteer() -> tuple[pa.Array, pa.Array]:
+    classes = word_classes()
+    words = Chunk.of_code_points(pa.array(list(classes)))
+    return pa.array(SliceHashes(words.symbols)(words.bounds[:-1], words.bounds[1:] - 1)), pa.array(classes.values())

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from ledgersift.llm.pii_patterns import Span, passes_luhn
 
-GIVEN_NAMES = """
+_GIVEN_NAMES = """
     Ahmed Aisha Alice Amanda Ana Andrea Andrew Anna Anne Antonio Barbara Bob Brian Camille Carlos Carmen Charles Chen
     Chloé Christian Christopher Claire Daniel David Diego Elena Elizabeth Emily Emma Eric Fatima Felix François Frank
     George Hannah Hans Helen Henry Isabel Ivan Jack Jacques James Jane Javier Jean Jennifer Jessica John Jorge José
@@ -24,7 +24,7 @@ GIVEN_NAMES = """
 """.split()
 
 _CHOICES = {
-    "given": "|".join(GIVEN_NAMES),
+    "given": "|".join(_GIVEN_NAMES),
     "family": "Smith|Miller|Garcia|Müller|Dubois|Nguyen|O'Brien|Meyer-Roth|McKay|{Word}|{Word}|{Word}|{Word}|{Word}",
     "title": "Mr.|Mrs.|Ms.|Dr.|Prof.|Mr|Mrs|Herr|Frau|Monsieur|Madame|Señor|Señora",
     "name_cue": "my name is|Name:|signed by|written by|ich heiße|je m'appelle|me llamo|Regards,|patient",
@@ -62,6 +62,7 @@ _ENTITIES = (
     "{Word} <name:{given} {family}>",
     "<name:{given} {LETTER}. {family}>",
     "{title} <name:{family}>",
+    "{title} <name:{Word}>",
     "{title} <name:{given} {family}>",
     "{title} <name:{Word} {family}>",
     "{name_cue} <name:{Word} {family}>",
@@ -137,6 +138,15 @@ _FIELD = re.compile(r"\{(\w+)\}")
 _MARKED = re.compile(r"<(\w+):([^>]*)>")
 
 
+def word_classes() -> dict[str, int]:
+    """Return the lower-cased fixed words of the fields, each with a bit for every field that has it."""
+    classes: dict[str, int] = {}
+    for bit, choices in enumerate(_CHOICES.values()):
+        for word in re.findall(r"\w[\w']*", _FIELD.sub("", choices).lower()):
+            classes[word] = classes.get(word, 0) | 1 << bit
+    return classes
+
+
 class ExampleMaker:
     """Plants phrases between the two halves of excerpts, whose words also fill the templates."""
 
