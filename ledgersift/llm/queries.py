@@ -17,7 +17,7 @@ from ledgersift.llm.licenses import scan_licenses
 from ledgersift.llm.perplexity import score_documents, train_model, with_verdicts
 from ledgersift.llm.piece_model import PieceModel
 from ledgersift.llm.pii import find_personal_data, train_detector
-from ledgersift.llm.pii_patterns import PATTERN_KINDS
+from ledgersift.llm.pii_patterns import PATTERN_KINDS, Span
 from ledgersift.llm.quality_rules import apply_rules, learn_rules
 from ledgersift.llm.sampling import binary_labels, distinct_texts_of, fold
 from ledgersift.llm.simhash import near_duplicate_groups
@@ -48,15 +48,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("pattern_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    def spelled(spans: str) -> Column:
-        return _listed(F.transform(spans, lambda span: _colons(span, "kind", "start", "end")))
-
     documents = read_documents(spark, data_dir)
     return find_personal_data(documents, train_detector(documents)).select(
         "doc_id",
         *map(count, PATTERN_KINDS),
-        F.sha2(spelled("pattern_spans"), 256).alias("base_sha256"),
-        spelled("spans").alias("spans"),
+        F.sha2(_spelled("pattern_spans", *Span._fields), 256).alias("base_sha256"),
+        _spelled("spans", *Span._fields),
     )
 
 
@@ -82,7 +79,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(_listed("item_ids"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        _listed(F.transform("removal_spans", lambda span: _colons(span, "start", "end"))).alias("removal_spans"),
+        _spelled("removal_spans", "first_word", "end_word"),
     )
 
 
@@ -98,8 +95,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language. A quarter of the ids is ``held_out``: they are not learned from."""
     documents, held_out = read_documents(spark, data_dir), fold(4) == 2
     identified = identify_languages(documents, train_language_model(documents.where(~held_out)))
-    segments = _listed(F.transform("segments", lambda segment: _colons(segment, "lang", "start", "end")))
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", segments.alias("segments"))
+    segments = _spelled("segments", "lang", "start", "end")
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", segments)
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,5 +124,6 @@ def _listed(values: Column | str) -> Column:
     return F.array_join(values, ",")
 
 
-def _colons(span: Column, *fields: str) -> Column:
-    return F.concat_ws(":", *[span[field] for field in fields])
+def _spelled(spans: str, *fields: str) -> Column:
+    """Write an array of structs as text, with colons between the fields and commas between the structs."""
+    return _listed(F.transform(spans, lambda span: F.concat_ws(":", *[span[field] for field in fields]))).alias(spans)
