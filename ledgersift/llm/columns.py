@@ -36,7 +36,9 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return widened.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def keeping_columns(rows: DataFrame, step: Callable[[DataFrame], DataFrame], changed: Collection[str] = ()) -> DataFrame:
+def keeping_columns(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], changed: Collection[str] = ()
+) -> DataFrame:
     """Run a step that adds columns, and return the columns of ``rows`` as they were, but for those in ``changed``."""
     original = unused_name("original")
     result = step(rows.withColumn(original, F.struct("*")))

@@ -48,7 +48,8 @@ def find_contamination(
     broadcast in blocks of ``block_bytes``; if it needs several, the documents are searched once for each.
     """
     spark, earlier = documents.sparkSession, unused_name("items")
-    found = documents.withColumns({"removal_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")})
+    nothing = {"removal_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
+    found = documents.withColumns(nothing)
     for number, items in enumerate(_blocks(benchmark, block_bytes)):
         windows = spark.sparkContext.broadcast(_Windows.of(items, window_words))
         found = with_text_results(

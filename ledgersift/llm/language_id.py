@@ -129,7 +129,8 @@ def _lexicon(examples: DataFrame, size: int) -> Lexicon:
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
             words = _Words(chunk["text"])
-            yield {"lang": chunk["lang"].take(words.owners), "word": words.hash(words.starts, words.ends).view(np.int64)}
+            hashes = words.hash(words.starts, words.ends).view(np.int64)
+            yield {"lang": chunk["lang"].take(words.owners), "word": hashes}
 
     counts = map_batches(examples, list_words, "lang string, word long").groupBy("lang", "word").count()
     frequent = top_per_group(counts, ["lang"], [F.desc("count"), "word"], size, "rank")
@@ -151,8 +152,9 @@ def _train_on_spliced_runs(
         worded = np.flatnonzero(np.diff(words.firsts))
         for _ in range(_STEPS_PER_CHUNK if len(worded) else 0):
             sources = random.choice(worded, _RUNS_PER_STEP)
-            firsts = random.integers(words.firsts[sources], words.firsts[sources + 1])
-            lengths = np.minimum(random.geometric(1 / _MEAN_RUN_WORDS, len(sources)), words.firsts[sources + 1] - firsts)
+            limits = words.firsts[sources + 1]
+            firsts = random.integers(words.firsts[sources], limits)
+            lengths = np.minimum(random.geometric(1 / _MEAN_RUN_WORDS, len(sources)), limits - firsts)
             features = _Features(words, ranges(firsts, lengths), lexicon)
             truth = np.eye(len(languages))[np.repeat(labels[sources], lengths)]
             begins = np.arange(len(truth)) == 0

@@ -57,7 +57,8 @@ class PieceLattice:
         self._merges = _Merges(model, self._keys, hashes, self.unknown) if model.is_bpe else None
 
         # The entry after the last piece is the score of NO_PIECE.
-        self._scores = np.array([*[0.0 if model.is_bpe else piece.score for piece in model.pieces], -np.inf], np.float32)
+        scores = [0.0 if model.is_bpe else piece.score for piece in model.pieces]
+        self._scores = np.array([*scores, -np.inf], np.float32)
         self._scores[self.unknown] = self._scores[normal].min(initial=0) - 10
 
     def cut(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -154,7 +155,8 @@ class _Merges:
         left_at, right_at = (ids[undecided].astype(np.int64) * self._next.shape[1] for ids in (left, right))
         while len(undecided):
             last, first = self._lasts.take(left_at), self._firsts.take(right_at)
-            at_border = self._priorities[self._keys.find(self._hashes[last] * self._shifts[first] + self._hashes[first])]
+            joined = self._keys.find(self._hashes[last] * self._shifts[first] + self._hashes[first])
+            at_border = self._priorities[joined]
             in_left, in_right = self._next.take(left_at), self._next.take(right_at)
             border_wins = (at_border > in_left) & (at_border >= in_right)
             crosses[undecided[border_wins]] = True

@@ -43,7 +43,9 @@ def best_labelling(segments: Segments, scores: np.ndarray, transitions: np.ndarr
     return list(zip(numbers[chosen].tolist(), kinds[chosen].tolist()))
 
 
-def _viterbi(firsts: list[int], ends: list[int], kinds: list[int], scores: list[float], transitions: np.ndarray) -> list[int]:
+def _viterbi(
+    firsts: list[int], ends: list[int], kinds: list[int], scores: list[float], transitions: np.ndarray
+) -> list[int]:
     """Choose among one text's entities, which are ordered by their ends. A path is its score and last entity."""
     totals, backpointers, best_among_first = [], [], [(0.0, -1)]
     for entity, (first, kind, score) in enumerate(zip(firsts, kinds, scores)):
@@ -83,9 +85,9 @@ def expectations(segments: Segments, scores: np.ndarray, transitions: np.ndarray
         from_end[token] = _log_product(from_begin[token], steps.T)
 
     totals = from_end[0, :, :1]
-    around = to_begin[segments.firsts, segments.texts] + from_end[segments.ends, segments.texts] - totals[segments.texts]
+    around = to_begin[segments.firsts, segments.texts] + from_end[segments.ends, segments.texts]
     pairs = (to_end - totals)[:n_tokens, :, 1:, None] + from_begin[:n_tokens, :, None, 1:] + transitions
-    return np.exp(around[:, 1:] + scores), np.exp(pairs).sum(axis=(0, 1))
+    return np.exp(around[:, 1:] + scores - totals[segments.texts]), np.exp(pairs).sum(axis=(0, 1))
 
 
 def _log_product(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:

@@ -80,8 +80,8 @@ def _repeated(windows: Column) -> Column:
         return F.sort_array(F.filter(in_order, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+        gaps = F.transform(starts, lambda start, place: start - F.get(starts, place - 1))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(REPEAT_WINDOW)))
 
     placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)

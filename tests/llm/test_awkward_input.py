@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgersift import scratch
-from ledgersift.llm import decontamination, language_id, licenses, perplexity, pii, quality_rules, simhash, tables, toxicity
+from ledgersift.llm import decontamination, language_id, licenses, pii, quality_rules, simhash, tables, toxicity
+from ledgersift.llm.perplexity import score_documents, train_model, with_verdicts
 from ledgersift.llm.tokenization import encode_texts
 from ledgersift.llm.training_order import write_training_shards
 from tests.helpers import rows_of, started_ahead
@@ -18,7 +19,7 @@ CLASHING = """
 
 OPERATORS = {
     "rules": lambda docs, labels, **_: quality_rules.apply_rules(docs, quality_rules.learn_rules(docs, labels)),
-    "perplexity": lambda docs, **_: perplexity.with_verdicts(perplexity.score_documents(docs, perplexity.train_model(docs, 2))),
+    "perplexity": lambda docs, **_: with_verdicts(score_documents(docs, train_model(docs, 2))),
     "personal data": lambda docs, **_: pii.find_personal_data(docs, pii.train_detector(docs)),
     "encoding": lambda docs, tokenizer, **_: encode_texts(docs, tokenizer, verify=True),
     "near duplicates": lambda docs, **_: simhash.near_duplicate_groups(docs),
@@ -37,7 +38,8 @@ def outcomes(request, spark, tokenizer, tmp_path_factory):
     rows = document_rows([*ODD_TEXTS, *map(prose, range(6))])
     rows += [(50, prose(50), None, None, None)] * 2 + [(None, prose(51), "south", None, None), (None,) * 5]
     labels = [(number, number % 2, number % 2) for number in range(18)] + [(3, 1, 1), (50, None, None), (None, 1, 1)]
-    awkward = write_corpus(tmp_path_factory.mktemp("awkward"), rows, labels, [(1, prose(1)), (1, prose(1)), (None, None)])
+    items = [(1, prose(1)), (1, prose(1)), (None, None)]
+    awkward = write_corpus(tmp_path_factory.mktemp("awkward"), rows, labels, items)
     empty = write_corpus(tmp_path_factory.mktemp("empty"))
 
     def apply(name, corpus, further=()):

@@ -15,7 +15,8 @@ from tests.llm.corpus import SYLLABLES, documents, frame, in_order, prose
 def test_marginals_equal_the_enumeration_wherever_lanes_cut_the_chains(monkeypatch, lane_steps):
     monkeypatch.setattr(chain_crf, "_LANE_STEPS", lane_steps)
     rng = np.random.default_rng(1)
-    scores, transitions, chains = rng.normal(size=(13, 3)), rng.normal(0, 2, (3, 3)), [range(7), range(7, 8), range(8, 13)]
+    scores, transitions = rng.normal(size=(13, 3)), rng.normal(0, 2, (3, 3))
+    chains = [range(7), range(7, 8), range(8, 13)]
     labels, counts = np.zeros((13, 3)), np.zeros((3, 3))
     for chain in chains:
         paths = np.array(list(itertools.product(range(3), repeat=len(chain))))
@@ -43,5 +44,6 @@ def test_code_switched_text_is_cut_where_the_language_changes(spark):
 
 def test_held_out_documents_get_their_language(spark, medium_ledger):
     predicted = queries.predicted_languages(spark, medium_ledger).where("held_out")
-    outcomes = rows_of(predicted.join(tables.read_documents(spark, medium_ledger), "doc_id").selectExpr("lang = lang_pred"))
+    labelled = predicted.join(tables.read_documents(spark, medium_ledger), "doc_id")
+    outcomes = rows_of(labelled.selectExpr("lang = lang_pred"))
     assert outcomes[(True,)] >= 0.99 * outcomes.total() > 200

@@ -19,7 +19,8 @@ def grams_of(text, order):
 
 
 def textbook_model(texts, order):
-    counts, followers, discounts = Counter(gram for text in texts for gram in grams_of(text, order)), defaultdict(dict), {}
+    counts = Counter(gram for text in texts for gram in grams_of(text, order))
+    followers, discounts = defaultdict(dict), {}
     for length in range(order, 0, -1):
         tallies = Counter(counts.values())
         discounts[length] = (0, *kneser_ney.discounts_from([tallies[count] for count in (1, 2, 3, 4)]))
@@ -77,8 +78,8 @@ def test_each_language_has_its_own_threshold_and_ties_stay_together(spark):
 
 
 def test_the_perplexity_filter_keeps_good_documents_and_drops_most_junk(spark, medium_ledger):
-    verdicts = queries.perplexity_verdicts(spark, medium_ledger).join(tables.read_labels(spark, medium_ledger), "doc_id")
-    outcomes = rows_of(verdicts, "quality", "kept")
+    verdicts = queries.perplexity_verdicts(spark, medium_ledger)
+    outcomes = rows_of(verdicts.join(tables.read_labels(spark, medium_ledger), "doc_id"), "quality", "kept")
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, False] > 2 * outcomes[0, True]
 

@@ -7,6 +7,7 @@ import hashlib
 import math
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -31,7 +32,12 @@ def by_plain_patterns(text):
         "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (pattern, holds) in rules.items() for m in re.finditer(pattern, text) if holds(m[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, holds) in rules.items()
+        for match in re.finditer(pattern, text)
+        if holds(match[0])
+    ]
 
 
 def test_linear_searches_equal_the_plain_patterns():
@@ -53,14 +59,15 @@ def labellings(segments, numbers, scores, transitions, after=(0, None)):
         for kind in range(scores.shape[1]):
             step = ((after[1], kind),) if segments.firsts[number] == after[0] and after[1] is not None else ()
             gain = scores[number, kind] + sum(transitions[pair] for pair in step)
-            for rest, entities, steps in labellings(segments, numbers, scores, transitions, (segments.ends[number], kind)):
+            state = segments.ends[number], kind
+            for rest, entities, steps in labellings(segments, numbers, scores, transitions, state):
                 yield gain + rest, ((number, kind), *entities), (*step, *steps)
 
 
 @pytest.mark.parametrize("seed", range(5))
 def test_inference_equals_the_enumeration_of_all_labellings(seed):
     rng = np.random.default_rng(seed)
-    spans = [(text, first, end) for text, size in enumerate((6, 4)) for first in range(size) for end in range(first + 1, size + 1)]
+    spans = [(text, *span) for text, size in enumerate((6, 4)) for span in combinations(range(size + 1), 2)]
     segments = semi_crf.Segments(*np.array([span for span in spans if span[2] - span[1] <= 3 and rng.random() < 0.8]).T)
     scores, transitions = rng.normal(-1, 2, (len(segments.texts), 2)), rng.normal(0, 2, (2, 2))
 
@@ -108,7 +115,8 @@ def test_the_model_adds_what_patterns_miss_and_leaves_look_alikes(spark, small_l
 
 def test_the_report_keeps_every_pattern_match(spark, small_ledger):
     texts = in_order(tables.read_documents(spark, small_ledger), "text")
-    rows = in_order(queries.personal_data(spark, small_ledger), "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans")
+    report = queries.personal_data(spark, small_ledger)
+    rows = in_order(report, "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans")
     for text, (*counts, digest, spans) in zip(texts, rows, strict=True):
         expected = [":".join(map(str, span)) for span in by_plain_patterns(text)]
         assert counts == [sum(span.startswith(kind) for span in expected) for kind in ("email", "ip", "card", "phone")]

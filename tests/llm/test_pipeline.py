@@ -15,4 +15,5 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tokeni
     corpus = write_corpus(tmp_path, document_rows([*clean, *junk, *planted]), labels, [(1, item)])
 
     result = decode_ids(corpus_pipeline.run(spark, corpus), tokenizer)
-    assert in_order(result, "doc_id", "text") == [*enumerate(clean), (21, private.replace("jo.doe@example.com", "[EMAIL]"))]
+    masked = private.replace("jo.doe@example.com", "[EMAIL]")
+    assert in_order(result, "doc_id", "text") == [*enumerate(clean), (21, masked)]

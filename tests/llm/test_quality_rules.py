@@ -5,7 +5,7 @@ import numpy as np
 from ledgersift.llm import queries, tables
 from ledgersift.llm.quality_rules import BASE_RULE, Condition, DecisionList, apply_rules, cover, learn_rules
 from ledgersift.llm.sampling import binary_labels, bounded_sample, fold
-from tests.helpers import executed_plan, set_of
+from tests.helpers import executed_plan, rows_of, set_of
 from tests.llm.corpus import assert_equals_sql, documents, frame, in_order, prose
 
 
@@ -15,7 +15,8 @@ def test_statistics_equal_their_sql(spark, any_corpus):
 
 def test_statistics_and_base_test_by_hand(spark):
     filler = " ".join(f"w{number}" for number in range(40))
-    texts = [None, "😀é <b>\n\n😀é <b>\n \n ", "a a a a a a", f"a b c d e {filler} a b c d e", f"a b c d e {filler[3:]} a b c d e"]
+    texts = [None, "😀é <b>\n\n😀é <b>\n \n ", "a a a a a a"]
+    texts += [f"a b c d e {filler} a b c d e", f"a b c d e {filler[3:]} a b c d e"]
     judged = apply_rules(documents(spark, texts), DecisionList())
     assert in_order(judged, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "kept") == [
         (0, 0, 0, 0, 0, False),
@@ -49,8 +50,8 @@ def test_the_first_rule_that_holds_is_named(spark):
 def test_rules_are_right_on_held_out_labels_and_run_without_python_or_shuffle(spark, medium_ledger):
     docs, labels = tables.read_documents(spark, medium_ledger), tables.read_labels(spark, medium_ledger)
     judged = apply_rules(docs, learn_rules(docs, labels.where(fold(2) == 0)))
-    outcomes = set_of(judged.where("NOT base_failed").join(labels.where(fold(2) == 1), "doc_id").cube("kept", "quality").count())
-    assert {outcome[:2] for outcome in outcomes if None not in outcome} == {(True, 1), (False, 0)}
+    held_out = judged.where("NOT base_failed").join(labels.where(fold(2) == 1), "doc_id")
+    assert set(rows_of(held_out, "kept", "quality")) == {(True, 1), (False, 0)}
     plan = executed_plan(judged.where("kept").select("doc_id"))
     assert "Python" not in plan and "Exchange" not in plan
     assert plan.count("array_join") == 1

@@ -30,7 +30,8 @@ def least_reachable(nodes, edges):
 
 
 def test_the_query_equals_comparing_all_pairs(spark, any_corpus):
-    prints = {number: fingerprint_of(text) for number, text in in_order(tables.read_documents(spark, any_corpus), "doc_id", "text")}
+    texts = in_order(tables.read_documents(spark, any_corpus), "doc_id", "text")
+    prints = {number: fingerprint_of(text) for number, text in texts}
     close = [pair for pair in combinations(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= 3]
     expected = list(zip((f"{value:016x}" for value in prints.values()), least_reachable(prints, close)))
     assert in_order(queries.near_duplicates(spark, any_corpus), "fingerprint", "component_id") == expected
@@ -43,7 +44,7 @@ def test_no_link_is_lost_however_often_buckets_are_indexed_again(spark, max_dist
         centre = rng.getrandbits(64)
         values |= {centre ^ sum(1 << bit for bit in rng.sample(bits, rng.randint(0, 6))) for _ in range(40)}
     signed = [value - (value >> 63 << 64) for value in values]
-    close = {pair for pair in combinations(sorted(signed), 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= max_distance}
+    close = {(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance}
     links = spanning_links(frame(spark, zip(signed), "fingerprint long"), max_distance, bucket_rows)
     assert least_reachable(signed, rows_of(links)) == least_reachable(signed, close)
 

@@ -55,7 +55,8 @@ def test_decoding_undoes_encoding_and_survives_bad_ids(spark, tokenizer):
     encoded = encode_texts(documents(spark, ODD_TEXTS), tokenizer).drop("text")
     assert in_order(decode_ids(encoded, tokenizer), "text") == [text or "" for text in ODD_TEXTS]
     # Made-up ids: none, control tokens, impossible ones, and half a character.
-    rows = frame(spark, enumerate([None, [], [1, 2], [-1, None, 10**6], [3 + 0xC3]]), "doc_id long, token_ids array<int>")
+    ids = [None, [], [1, 2], [-1, None, 10**6], [3 + 0xC3]]
+    rows = frame(spark, enumerate(ids), "doc_id long, token_ids array<int>")
     assert in_order(decode_ids(rows, tokenizer), "text") == [None, "", "", "⁇  ⁇  ⁇ ", "�"]
 
 
