@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         moved = merge.renamed(node="src", component="new_src").join(remaining.rows)
         moved = merge.renamed(node="dst", component="new_dst").join(moved)
-        remaining = scratch.spool(_simple(moved, "new_src", "new_dst"))
+        remaining = scratch.advance(remaining.rows, _simple(moved, "new_src", "new_dst"))
 
     resolved = merges.pop()
     while merges:

@@ -5,14 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
+from ledgersift import scratch
 from ledgersift.operators.joins import IdLookup, Lookup
 from ledgersift.settings import STEPS_PER_DAY
 from ledgersift.sources.warehouse import Days, Table, Update, Written
 
 _POSSIBLE_STEPS = range(-(2**63), 2**63)
+_SUBJECT = "subject_entity_id"
 
 
 class KeyedRows(Lookup):
@@ -47,10 +49,35 @@ def append_unseen(update: Update, table: Table, rows: DataFrame, key: str = "tx_
     return update.append(table, unseen_rows(update, table, rows, key))
 
 
+def take_unseen(update: Update, table: Table, rows: DataFrame, **metrics: Column) -> scratch.Saved:
+    """Like ``append_unseen``, but return those rows, with all their columns, for further work."""
+    fresh = scratch.checkpoint(unseen_rows(update, table, rows), **metrics)
+    if fresh.row_count:
+        update.append(table, fresh.rows)
+    return fresh
+
+
 def exchange_rows(update: Update, table: Table, stale: KeyedRows, fresh: DataFrame) -> Days:
     """Take the rows with the keys of ``stale`` out of the table and put ``fresh`` in. Returns the days touched."""
     kept = stale.join(update.read(table, stale.days), "left_anti")
-    return stale.days | update.append(table, kept.unionByName(fresh), dropping_days=stale.days).days
+    return stale.days | update.append(table, fresh, dropping_days=stale.days, keeping=kept).days
+
+
+def replace_rows_of(update: Update, table: Table, subjects: Lookup, days: Days, fresh: DataFrame) -> None:
+    """Put ``fresh`` in the place of all that the table has on ``days`` for the subjects in a lookup."""
+    stored = subjects.join(update.read(table, days), "left_semi").select(_SUBJECT, table.step_column).distinct()
+    exchange_rows(update, table, KeyedRows(stored, table, [_SUBJECT]), fresh)
+
+
+def add_tallies(update: Update, table: Table, increments: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Append one partial tally per key, and return all stored ones of those keys, grouped for adding up.
+
+    Nothing is rewritten, and a busy key gains only one row per call. The keys must decide a row's day.
+    """
+    added = KeyedRows(increments.select(table.schema.names), table, keys, match_nulls=True)
+    earlier = added.select().join(update.read(table, added.days), "left_semi")
+    update.append(table, added.rows)
+    return added.rows.unionByName(earlier).groupBy(*keys)
 
 
 def upsert(update: Update, table: Table, rows: DataFrame, keys: Sequence[str]) -> Days:

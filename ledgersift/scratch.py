@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgersift.sources.files import Folder
 
 _spools_to_discard: ContextVar[list[str]] = ContextVar("spools_to_discard")
+_spool_names: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 class Saved(NamedTuple):
@@ -58,11 +60,22 @@ def spool(rows: DataFrame, **metrics: Column) -> Saved:
     the planner then starts from the true size instead of compounding its estimates.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "spool")
-    _spools_to_discard.get([]).append(folder)
+    shared = Folder(spark, shared_folder(spark))
+    name = shared.new_entry("spool-")
+    _spools_to_discard.get([]).append(name)
     observed, observation = observe(rows, **metrics)
-    observed.write.option("parquet.enable.dictionary", False).parquet(folder)
-    return _saved(spark.read.schema(rows.schema).parquet(folder), observation)
+    observed.write.option("parquet.enable.dictionary", False).parquet(shared.path(name))
+    spooled = spark.read.schema(rows.schema).parquet(shared.path(name))
+    _spool_names[spooled] = name
+    return _saved(spooled, observation)
+
+
+def advance(state: DataFrame, next_state: DataFrame, **metrics: Column) -> Saved:
+    """Spool the next state of a loop, and then remove the spool of the last one, which nothing may read again."""
+    saved = spool(next_state, **metrics)
+    if name := _spool_names.pop(state, None):
+        Folder(state.sparkSession, shared_folder(state.sparkSession)).remove(name)
+    return saved
 
 
 @contextmanager
@@ -74,8 +87,8 @@ def discarding_spools(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _spools_to_discard.reset(token)
-        for folder in spools:
-            Folder(spark, folder).remove()
+        for name in spools:
+            Folder(spark, shared_folder(spark)).remove(name)
 
 
 def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -11,6 +12,15 @@ from pyspark.sql.streaming import DataStreamReader
 
 # By default Spark skips a file that is a week older than the newest one it has seen, as a resent export can be.
 _ANY_FILE_AGE = "36500d"
+# An older draft is taken for the leftover of an application that was stopped.
+_DRAFT_LIFETIME_MS = 10 * 60 * 1000
+
+_made_in_this_run: set[str] = set()
+
+
+def literal_pattern(path: str) -> str:
+    """Escape the characters that Spark and Hadoop would read as wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def landing_files(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
@@ -65,23 +75,63 @@ class Folder:
         self.publish_bytes(name, text.encode())
 
     def publish_bytes(self, name: str, content: bytes) -> None:
-        """Create a small file that readers see whole or not at all."""
-        draft, target = self._resolve(f"_drafts/{uuid.uuid4().hex}"), self._resolve(name)
+        """Create a small file that readers see whole or not at all, unless another writer has or is about to.
+
+        Each writer puts down its draft before it looks for rivals and then for the file, so at most one goes on,
+        even where renaming overwrites.
+        """
+        stem, target = f"_drafts/{name.replace('/', '-')}-", self._resolve(name)
+        draft = self._resolve(stem + uuid.uuid4().hex)
         stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
+        times = sorted(status.getModificationTime() for status in self._glob(f"{literal_pattern(stem)}*"))
+        has_rival = len(times) > 1 and times[-1] - times[-2] < _DRAFT_LIFETIME_MS
         self._fs.mkdirs(target.getParent())
-        if self.exists(name) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"Could not create {self.path(name)}; is another application writing here?")
-
-    def remove(self) -> None:
-        """Delete the folder with all that it holds. Only for scratch folders that this run has made."""
-        self._fs.delete(self._resolve(""), True)
+        if has_rival or self.exists(name) or not self._fs.rename(draft, target):
+            self._fs.delete(draft, False)
+            raise FileExistsError(f"Could not create {self.path(name)}: another application is writing here.")
+        _made_in_this_run.add(self.path(name))
+
+    def new_entry(self, prefix: str) -> str:
+        """Return an unused name that begins with ``prefix``. What this run writes there, it may ``remove``."""
+        name = prefix + uuid.uuid4().hex
+        _made_in_this_run.add(self.path(name))
+        return name
+
+    def remove(self, name: str) -> bool:
+        """Delete an entry that this run has made, or one directly inside it, and say so. Anything else stays."""
+        path = self.path(name)
+        is_own = not _made_in_this_run.isdisjoint([path, path.rpartition("/")[0]])
+        _made_in_this_run.discard(path)
+        return is_own and self._fs.delete(self._resolve(name), True)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not in use."""
+        self._fs.mkdirs(self._resolve(new_name).getParent())
+        if self.exists(new_name) or not self._fs.rename(self._resolve(name), self._resolve(new_name)):
+            raise FileExistsError(f"Could not create {self.path(new_name)}: another application is writing here.")
+
+    def fingerprint(self, name: str) -> tuple[int, ...]:
+        """Return figures that change when a subfolder is replaced, or files anywhere in it are added or resized."""
+        summary, status = self._fs.getContentSummary(self._resolve(name)), self._fs.getFileStatus(self._resolve(name))
+        return summary.getFileCount(), summary.getLength(), status.getModificationTime()
+
+    def find(self, pattern: str) -> list[str]:
+        """Return the full paths that match a wildcard pattern in this folder or any below it."""
+        found, level = [], ""
+        while len(self._glob(f"{level}*")):
+            found += [status.getPath().toString() for status in self._glob(level + pattern)]
+            level += "*/"
+        return found
 
     def _list(self, name: str) -> Sequence[JavaObject]:
-        return self._fs.globStatus(self._resolve(f"{name}/*"))
+        return self._glob(f"{literal_pattern(name)}/*")
+
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
+        return self._fs.globStatus(self._hadoop_path(f"{literal_pattern(self.root)}/{pattern}"))
 
     def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(self.path(name))

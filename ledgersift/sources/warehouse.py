@@ -2,8 +2,8 @@
 
 Overwriting a plain Parquet folder in place leaves it half written if the job stops. So every write goes to a
 new folder, ``<table>/<write id>/day=<first step>``, and a small JSON file in ``_commits`` then says which day
-folders make up each table. Nothing is changed in place or deleted, and a stopped job leaves only folders
-that no reader looks at. One application writes to a warehouse at a time; any number may read.
+folders make up each table. Nothing is changed in place, and a stopped job leaves only folders that no reader
+looks at. Of two applications that commit at the same moment, or to the same table, at least one fails.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 import json
 import logging
 import threading
+import time
 import uuid
-from collections import Counter
-from collections.abc import Collection, Iterator
+from collections import Counter, deque
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -71,6 +72,7 @@ class Written(NamedTuple):
 
     row_count: int = 0
     days: frozenset[int | None] = frozenset()
+    metrics: Mapping[str, Any] = {}
 
 
 class MissingTableError(LookupError):
@@ -116,17 +118,26 @@ class Snapshot:
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
     def unused_folders(self, table: Table) -> list[str]:
-        """List the table's writes of which this commit uses nothing, for a retention policy to delete.
+        """List the table's writes, or days of a write, that this commit does not use, for a retention policy.
 
         Leave young ones alone: a running job may be writing one, or still reading it by an older commit.
         """
-        used = {part.split("/")[1] for part in self._parts(table)}
-        writes = self._folder.children(table.name)
-        return [self._folder.path(f"{table.name}/{write}") for write in writes if write not in used]
+        parts, unused = self._parts(table), []
+        used_writes = {part.split("/")[1] for part in parts}
+        for write in self._folder.children(table.name):
+            target = f"{table.name}/{write}"
+            unused += self._parts_in(target, table).keys() - parts.keys() if write in used_writes else [target]
+        return sorted(map(self._folder.path, unused))
 
     def _parts(self, table: Table) -> dict[str, int | None]:
         return self._tables[table.name]["parts"] if self.has(table) else {}
 
+    def _parts_in(self, target: str, table: Table) -> dict[str, int | None]:
+        if not table.step_column:
+            return {target: None}
+        values = [name.partition("=")[2] for name in self._folder.children(target) if name.startswith(f"{_DAY}=")]
+        return {f"{target}/{_DAY}={value}": None if value == _NULL_PARTITION else int(value) for value in values}
+
 
 class Update(Snapshot):
     """Changes to several tables that become visible together. Its own reads already see them."""
@@ -140,15 +151,23 @@ class Update(Snapshot):
         """Leave the table without rows."""
         self._register(table, {})
 
-    def append(self, table: Table, rows: DataFrame, dropping_days: Days = ()) -> Written:
-        """Add rows to the table, after taking out all rows of ``dropping_days``."""
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        dropping_days: Days = (),
+        keeping: DataFrame | None = None,
+        **metrics: Column,
+    ) -> Written:
+        """Add rows to the table, after taking out all rows of ``dropping_days`` but those in ``keeping``."""
         kept = {part: day for part, day in self._parts(table).items() if day not in dropping_days}
-        target = f"{table.name}/{uuid.uuid4().hex}"
-        row_count = _write(rows, table, self._folder.path(target))
+        target = self._folder.new_entry(f"{table.name}/")
+        observed = write_table(rows, table, self._folder.path(target), keeping, **metrics)
+        row_count = observed.pop("row_count")
         log.debug("%s: wrote %d rows", table.name, row_count)
         added = self._parts_in(target, table) if row_count else {}
         self._register(table, kept | added)
-        return Written(row_count, frozenset(added.values()))
+        return Written(row_count, frozenset(added.values()), observed)
 
     def replace(self, table: Table, rows: DataFrame, days: Days | None = None) -> Written:
         """Replace the whole table, or only ``days``, in which case rows of other days are ignored."""
@@ -181,12 +200,6 @@ class Update(Snapshot):
         if not self.has(table) or parts != self._parts(table):
             self._tables[table.name] = {"revision": uuid.uuid4().hex, "parts": parts}
 
-    def _parts_in(self, target: str, table: Table) -> dict[str, int | None]:
-        if not table.step_column:
-            return {target: None}
-        values = [name.partition("=")[2] for name in self._folder.children(target) if name.startswith(f"{_DAY}=")]
-        return {f"{target}/{_DAY}={value}": None if value == _NULL_PARTITION else int(value) for value in values}
-
 
 class Warehouse:
     """A folder of result tables."""
@@ -194,6 +207,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
+        self._replaced: deque[tuple[float, str]] = deque()
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -230,6 +244,18 @@ class Warehouse:
                     raise ConcurrentUpdateError(f"Table '{name}' was changed by another job; run this one again.")
             commit = {section: head[section] | changed for section, changed in changes.items()}
             self.folder.publish_text(_commit_file(version + 1), json.dumps(commit))
+            replaced = _all_parts(head) - _all_parts(commit) | {_commit_file(version)}
+            self._replaced.extend((time.monotonic(), name) for name in replaced)
+
+    def free_replaced(self, keep_seconds: float = 0) -> None:
+        """Delete what commits through this object replaced at least so long ago, as far as this run also wrote it.
+
+        A reader that began before such a commit must be done by then. What earlier runs wrote is never deleted:
+        ``unused_folders`` and ``superseded_commits`` list it.
+        """
+        with _commit_lock:
+            while self._replaced and self._replaced[0][0] <= time.monotonic() - keep_seconds:
+                self.folder.remove(self._replaced.popleft()[1])
 
     def superseded_commits(self) -> list[str]:
         """List the commit files before the latest, for a retention policy to delete once they are old."""
@@ -243,21 +269,34 @@ class Warehouse:
         return json.loads(self.folder.read_text(_commit_file(version))) if version else {"tables": {}, "notes": {}}
 
 
+def _all_parts(commit: dict[str, Any]) -> set[str]:
+    return {part for table in commit["tables"].values() for part in table["parts"]}
+
+
 def _commit_file(version: int) -> str:
     return f"{_COMMITS}/{version:012d}.json"
 
 
-def _write(rows: DataFrame, table: Table, path: str) -> int:
-    """Write the table's columns of ``rows`` to a new folder in its layout, and return how many rows there were."""
+def write_table(
+    rows: DataFrame, table: Table, path: str, stored: DataFrame | None = None, **metrics: Column
+) -> dict[str, Any]:
+    """Write the table's columns of ``rows`` to a new folder in its layout. Returns ``row_count`` and the metrics.
+
+    ``stored`` are further rows that were read from the table. They already lie together by day, so they are copied
+    without a shuffle.
+    """
     rows = rows.selectExpr(*table.schema.names)
     if rows.schema.simpleString() != table.schema.simpleString():
         raise ValueError(f"'{table.name}' holds {table.schema.simpleString()}, not {rows.schema.simpleString()}")
     partition = [_DAY] if table.step_column else []
-    rows, observation = scratch.observe(_spread_by_day(rows, table) if partition else rows.hint("rebalance"))
+    rows = _spread_by_day(rows, table) if partition else rows.hint("rebalance")
+    if stored is not None:
+        rows = rows.unionByName(stored.withColumns(dict.fromkeys(partition, table.day())))
+    rows, observation = scratch.observe(rows, **metrics)
     if partition or table.sort_by:
         rows = rows.sortWithinPartitions(*partition, *table.sort_by)
     rows.write.save(path, table.file_format, partitionBy=partition, **_format_options(table))
-    return observation.get["row_count"]
+    return observation.get
 
 
 def _spread_by_day(rows: DataFrame, table: Table) -> DataFrame:

@@ -16,6 +16,8 @@ from ledgersift.sources.warehouse import Table, Update, Warehouse
 Job = list[DataStreamWriter]
 
 MAX_FOLDERS_PER_DAY = 24
+# How long a reader may take with a table that a stream keeps replacing.
+KEEP_REPLACED_SECONDS = 6 * 3600
 
 _POLL_SECONDS = 1
 
@@ -48,6 +50,7 @@ def into_warehouse(
             for table in kept:
                 update.compact(table, MAX_FOLDERS_PER_DAY)
             update.notes[note] = batch_id
+        warehouse.free_replaced(KEEP_REPLACED_SECONDS)
 
     with warehouse.update() as start:
         start.create(*kept)

@@ -12,6 +12,12 @@ from tests import awkward
 from tests.helpers import configured, write_ledger
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark():
     conf = {
@@ -19,6 +25,9 @@ def spark():
         "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Tests read the figures of finished stages, while other tests run many more.
+        "spark.ui.retainedJobs": "5000",
+        "spark.ui.retainedStages": "20000",
         # The tables are tiny, so compiling takes longer than running.
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -43,12 +52,12 @@ def without_broadcasts(spark):
 
 @pytest.fixture(scope="session")
 def small_ledger():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_ledger():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
