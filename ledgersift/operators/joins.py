@@ -21,6 +21,8 @@ BROADCAST_LIMIT_CONF = "spark.ledgersift.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 _BYTES_PER_FIELD = 16
+# Without it Spark leaves a hot key whole if splitting costs another shuffle. A session's own choice is respected.
+_FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 class Lookup:
@@ -34,10 +36,12 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], match_nulls: bool = False, **metrics: Column) -> None:
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_CONF, str(DEFAULT_BROADCAST_LIMIT)))
-        self.rows, self.row_count, self.metrics = scratch.checkpoint(rows, size=F.sum(_row_bytes(rows)), **metrics)
+        self.rows, self.row_count, self.metrics = self._save(rows, size=F.sum(_row_bytes(rows)), **metrics)
         self.is_small = (self.metrics.pop("size") or 0) <= limit
         self._keys = list(keys)
         self._match_nulls = match_nulls
+        if not self.is_small and rows.sparkSession.conf.get(_FORCE_SKEW_SPLIT, None) is None:
+            rows.sparkSession.conf.set(_FORCE_SKEW_SPLIT, "true")
 
     def select(self, *columns: Column | str) -> Lookup:
         """Return the same lookup with only its keys and some of its other columns."""
@@ -68,6 +72,9 @@ class Lookup:
         """Return those of these rows whose key ``large`` does not have."""
         return self._on_keys(self.rows, self.narrow(large.select(self._keys)), "left_anti")
 
+    def _save(self, rows: DataFrame, **metrics: Column) -> scratch.Saved:
+        return scratch.checkpoint(rows, **metrics)
+
     def _on_keys(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         if not self._match_nulls:
             return left.join(right, self._keys, how)
@@ -76,6 +83,13 @@ class Lookup:
         return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+class SpooledLookup(Lookup):
+    """A lookup in a spool, for the state of a loop that joins it with itself pass after pass."""
+
+    def _save(self, rows: DataFrame, **metrics: Column) -> scratch.Saved:
+        return scratch.spool(rows, **metrics)
+
+
 class IdLookup(Lookup):
     """A lookup by one id that narrows the other side to its range of ids, whether or not it is broadcast.
 

@@ -12,19 +12,17 @@ from ledgersift.operators.joins import lookup_join
 
 Order = Sequence[Column | str]
 
-_SALTS = 1024
-
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str) -> DataFrame:
     """Keep the first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
 
-    For small limits Spark cuts every group down before the shuffle. Beyond its threshold for doing so, salted
-    shares of each group are cut down first, so that a hot group still never meets in one task.
+    For small limits Spark cuts every group down before the shuffle. Beyond its threshold for doing so, the
+    rows are numbered in slices, so that a hot group still never meets in one task.
     """
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))
-        rows = _first_rows(rows, [*keys, salt], order, limit, rank).drop(rank)
-    return _first_rows(rows, keys, order, limit, rank).withColumn(rank, F.col(rank).cast("long"))
+        return number_rows(rows, keys, order, rank).where(F.col(rank) <= limit)
+    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(rank) <= limit).withColumn(rank, F.col(rank).cast("long"))
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -64,8 +62,3 @@ def sum_before(rows: DataFrame, order: Order, value: str, total: str) -> DataFra
     within_slice = F.sum(value).over(Window.partitionBy("_slice").orderBy(*order)) - F.col(value)
     shifted = lookup_join(sliced, shifts, ["_slice"])
     return shifted.select(*rows.columns, (F.col("_shift") + within_slice).alias(total))
-
-
-def _first_rows(rows: DataFrame, keys: Order, order: Order, limit: int, rank: str) -> DataFrame:
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= limit)

@@ -93,14 +93,21 @@ def test_numbering_in_slices_equals_one_window(spark, skewed, keys):
         assert set_of(ranking.number_rows(skewed, keys, order, "rank")) == set_of(expected)
 
 
-def test_a_deep_top_list_is_cut_in_salted_shares_first(skewed):
+def test_a_deep_top_list_spreads_a_hot_group_over_tasks(spark, skewed):
     order = [F.desc("value"), "id"]
     expected = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
-    deep = ranking.top_per_group(skewed, ["key"], order, 1500, "rank")
-    assert executed_plan(deep).count("Exchange") == 2
+    with configured(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):
+        deep = ranking.top_per_group(skewed, ["key"], order, 1500, "rank")
+        assert len(rows_of(deep.where("key = 0"), F.spark_partition_id())) > 2
     assert set_of(deep) == set_of(expected.where("rank <= 1500"))
 
 
+def test_summing_in_slices_equals_one_window(spark, skewed):
+    expected = skewed.withColumn("before", F.sum("value").over(Window.orderBy("key", "id")) - F.col("value"))
+    with configured(spark, {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.enabled": "false"}):
+        assert set_of(ranking.sum_before(skewed, ["key", "id"], "value", "before")) == set_of(expected)
+
+
 @pytest.mark.parametrize("chunk_bits", [2, 9])
 def test_busy_accounts_are_followed_across_their_chunks(spark, awkward_ledger, chunk_bits):
     breaks = quality.balance_continuity_breaks(read_log(spark, awkward_ledger), chunk_bits)
