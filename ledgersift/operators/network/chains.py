@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.nulls import or_zero, present
-from ledgersift.operators.joins import Lookup, join_latest_event
+from ledgersift.operators.joins import SpooledLookup
+from ledgersift.operators.matching import with_earlier_match
 from ledgersift.operators.network.edges import transfers_to_others
 from ledgersift.operators.ranking import first_per_group
 from ledgersift.settings import DEFAULTS, STEPS_PER_DAY, RuleSettings
@@ -17,9 +18,9 @@ def layering_chains(
 ) -> DataFrame:
     """Report each chain of ``min_hops`` or more transfers once, with its first transfer and its farthest one.
 
-    A transfer continues the latest one that its sender received within ``span`` steps (of several in one hour,
-    the largest) if it passes on between ``drain_ratio`` and all of it. Several can continue the same transfer,
-    so ``transfer_count`` can exceed ``hops``, the length of the longest branch.
+    A transfer continues one that its sender received within ``span`` steps if it passes on between ``drain_ratio``
+    and all of it; of several such, the one of the latest hour, and of those the first. Several can continue the same
+    transfer, so ``transfer_count`` can exceed ``hops``, the length of the longest branch.
     """
     farthest = F.max_by(F.struct("tx_rowid", "dst", "step", "amount"), F.struct("distance", "tx_rowid"))
     chains = (
@@ -35,21 +36,14 @@ def layering_chains(
 def _continuations(transactions: DataFrame, settings: RuleSettings, span: int) -> DataFrame:
     """Return the transfers that continue another, with that one in the struct ``earlier``.
 
-    Of two equal transfers in one hour only the later row can continue the other, so no chain runs in a circle.
+    Within an hour only a later row can continue an earlier one, so no chain runs in a circle.
     """
     transfers = transfers_to_others(transactions, carry=["tx_rowid"]).where(present("step"))
-    earlier = F.struct(
-        F.col("tx_rowid").alias("first_tx_rowid"),
-        F.col("src").alias("origin_account"),
-        F.col("step").alias("first_step"),
-        F.col("amount").alias("first_amount"),
-    )
-    largest_of_hour = first_per_group(transfers, ["dst", "step"], [F.desc("amount"), "tx_rowid"])
-    receipts = largest_of_hour.select("dst", "step", earlier).toDF("src", "received_at", "earlier")
-    share = F.col("amount") / F.col("earlier.first_amount")
-    is_later = (F.col("step") > F.col("received_at")) | (F.col("tx_rowid") > F.col("earlier.first_tx_rowid"))
-    matched = join_latest_event(transfers, receipts, ["src"], "step", "received_at", span)
-    return matched.where(share.between(settings.drain_ratio, 1) & (is_later | (share < 1))).drop("src", "received_at")
+    receipts = transfers.select(F.col("src").alias("sender"), F.col("dst").alias("src"), "tx_rowid", "step", "amount")
+    matched = with_earlier_match(transfers, receipts, ["src"], (settings.drain_ratio, 1), span - 1)
+    first = {"first_tx_rowid": "tx_rowid", "origin_account": "sender", "first_step": "step", "first_amount": "amount"}
+    earlier = F.struct(*[F.col("earlier")[field].alias(name) for name, field in first.items()])
+    return matched.withColumn("earlier", earlier).drop("src")
 
 
 def _back_to_start(links: DataFrame) -> DataFrame:
@@ -59,7 +53,7 @@ def _back_to_start(links: DataFrame) -> DataFrame:
     of a thousand transfers needs ten passes.
     """
     links = links.withColumns({"distance": F.lit(1).cast("long"), "has_jumped": F.lit(True)})
-    while (state := Lookup(links, ["tx_rowid"], jumps=F.count_if("has_jumped"))).metrics["jumps"]:
+    while (state := SpooledLookup(links, ["tx_rowid"], jumps=F.count_if("has_jumped"))).metrics["jumps"]:
         further = state.select("earlier", "distance").renamed(tx_rowid="via", earlier="further", distance="gain")
         links = further.join(state.rows.withColumn("via", F.col("earlier.first_tx_rowid")), "left")
         jumped = {

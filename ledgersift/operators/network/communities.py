@@ -6,40 +6,44 @@ network into one community, as it would under plain label propagation.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift import scratch
 from ledgersift.functions.nulls import or_false, or_zero
 from ledgersift.operators.frames import stack
-from ledgersift.operators.joins import Lookup, lookup_join
+from ledgersift.operators.joins import Lookup, SpooledLookup, lookup_join
 from ledgersift.operators.network.edges import in_both_directions, transfers_to_others
 from ledgersift.operators.queue import queued_accounts
 from ledgersift.operators.ranking import number_rows
 
 # Times a 32-bit hash this changes a gain in its ninth digit: enough to settle ties the same way in every run.
 _TIE_BREAK_SCALE = 1e-18
+# A gain below this many transfers is a tie, blurred by rounding.
+_NO_GAIN = 1e-6
+# Once two passes add less modularity than this, moving whole communities at the next level is faster.
+_SLOW_PROGRESS = 5e-3
 
 
-def transfer_communities(
-    transactions: DataFrame, queue: DataFrame, levels: int = 3, passes: int = 4, resolution: float = 1.0
-) -> DataFrame:
+def transfer_communities(transactions: DataFrame, queue: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Give every account that transfers its community, and rank communities by their share of queued accounts.
 
     Two accounts are as close as the number of transfers between them. ``inner_share`` is the part of its members'
-    transfers that stays inside a community. Each of the ``levels`` merges the communities of the one before, so
-    fewer levels, or a higher ``resolution``, give smaller and tighter ones.
+    transfers that stays inside a community. Communities are merged, level by level, until joining no two of them
+    would raise the modularity. A higher ``resolution`` gives smaller and tighter ones.
     """
-    links = in_both_directions(transfers_to_others(transactions)).groupBy("src", "dst").count()
-    links, _, totals = scratch.spool(links, weight=F.sum("count"))
-    members = links.select(F.col("src").alias("account_id")).distinct().withColumn("node", F.xxhash64("account_id"))
-    graph = links.select(F.xxhash64("src"), F.xxhash64("dst"), "count").toDF("src", "dst", "weight")
-    penalty = resolution / (totals["weight"] or 1)
-
-    graph, members = _coarsen(graph, members, _follow_only_neighbour(graph))
-    for level in range(levels):
-        moved = _move_nodes(graph, penalty, range(level * passes, (level + 1) * passes))
+    links = in_both_directions(transfers_to_others(transactions)).groupBy("src", "dst")
+    graph, _, totals = scratch.spool(links.agg(F.count("*").alias("weight")), weight=F.sum("weight"))
+    penalty, pass_numbers = resolution / (totals["weight"] or 1), itertools.count()
+    moved = _follow_only_neighbour(graph)
+    members = moved.rows.select(F.col("node").alias("account_id"), "node")
+    while moved:
         graph, members = _coarsen(graph, members, moved)
+        with scratch.discarding_spools(graph.sparkSession):
+            moved = _move_nodes(graph, penalty, pass_numbers)
 
     members = members.join(queued_accounts(queue), "account_id", "left").withColumn("is_queued", or_false("is_queued"))
     members = scratch.spool(members).rows
@@ -54,27 +58,40 @@ def _coarsen(graph: DataFrame, members: DataFrame, moved: Lookup) -> tuple[DataF
     """Make each ``community`` of ``moved`` one node, in the graph and in the list of each node's accounts."""
     relabelled = moved.renamed(node="dst", community="to").join(moved.renamed(node="src", community="from").join(graph))
     coarse = relabelled.groupBy("from", "to").agg(F.sum("weight")).toDF(*graph.columns)
-    return scratch.spool(coarse).rows, moved.join(members).select("account_id", F.col("community").alias("node"))
+    members = moved.join(members).select("account_id", F.col("community").alias("node"))
+    return scratch.advance(graph, coarse).rows, members
 
 
 def _follow_only_neighbour(graph: DataFrame) -> Lookup:
-    """Put each node that has one neighbour with that neighbour, where modularity always wants it."""
+    """Number the accounts. One with a single neighbour takes that one's number, as modularity always wants."""
     only_neighbour = F.when(F.count("*") == 1, F.min("dst")).alias("leader")
-    nodes = Lookup(graph.groupBy(F.col("src").alias("node")).agg(only_neighbour), ["node"])
-    followers = nodes.renamed(node="leader", leader="partner").join(nodes.rows, "left")
-    # Two nodes that only have each other both take the smaller one's name.
-    community = F.coalesce(F.least("leader", "partner"), "node")
-    return Lookup(followers.select("node", community.alias("community")), ["node"])
+    nodes = graph.groupBy(F.col("src").alias("node")).agg(only_neighbour)
+    nodes = Lookup(number_rows(nodes, [], ["node"], "number"), ["node"])
+    followers = nodes.renamed(node="leader", leader="partner", number="leader_number").join(nodes.rows, "left")
+    # Two nodes that only have each other both take the smaller number.
+    followed = F.least("leader_number", F.when(F.col("partner").isNotNull(), F.col("number")))
+    return Lookup(followers.select("node", F.coalesce(followed, "number").alias("community")), ["node"])
+
 
+def _move_nodes(graph: DataFrame, penalty: float, pass_numbers: Iterator[int]) -> Lookup | None:
+    """Start with each ``node`` alone, and let nodes move to the neighbouring ``community`` that suits them best.
 
-def _move_nodes(graph: DataFrame, penalty: float, passes: range) -> Lookup:
-    """Start with each ``node`` alone, and let nodes move to the neighbouring ``community`` that suits them best."""
+    Returns the division with the highest modularity that was met, or None if no node gains by any move.
+    """
     links = graph.withColumnRenamed("src", "node")
     degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
-    nodes = Lookup(degrees.withColumn("community", F.col("node")), ["node"])
-    for number in passes:
-        nodes = Lookup(_best_communities(links.where(F.col("node") != F.col("dst")), nodes, penalty, number), ["node"])
-    return nodes.select("community")
+    nodes = best = Lookup(degrees.withColumn("community", F.col("node")), ["node"])
+    links, rises = links.where(F.col("node") != F.col("dst")), []
+    before_move = {"rise": F.sum("own_gain") / F.sum("degree"), "restless": F.count_if("could_gain")}
+    while True:
+        moved = SpooledLookup(_best_communities(links, nodes, penalty, next(pass_numbers)), ["node"], **before_move)
+        if not rises and not moved.metrics["restless"]:
+            return None
+        rises.append(moved.metrics["rise"])
+        best = nodes if rises[-1] == max(rises) else best
+        if not moved.metrics["restless"] or len(rises) > 2 and 0 < max(rises) < max(rises[:-2]) + _SLOW_PROGRESS:
+            return Lookup(best.rows.select("node", "community"), ["node"])
+        nodes = moved.select("degree", "community") if rises[-1] >= 0 else best
 
 
 def _best_communities(links: DataFrame, nodes: Lookup, penalty: float, pass_number: int) -> DataFrame:
@@ -82,15 +99,14 @@ def _best_communities(links: DataFrame, nodes: Lookup, penalty: float, pass_numb
 
     All nodes choose at once, so they could chase each other in circles. Therefore a coin divides the
     communities into open ones, which take members in, and others, whose members may leave. The next pass
-    swaps the roles.
+    swaps the roles. ``own_gain`` and ``could_gain`` describe the node before its move, whatever the coins say.
     """
 
     def is_open(community: str) -> Column:
         return F.pmod(F.xxhash64(F.lit(pass_number // 2), community), F.lit(2)) == pass_number % 2
 
     is_own, degree = F.col("community") == F.col("own"), F.col("degree")
-    from_movers = nodes.renamed(community="own").join(links).where(~is_open("own"))
-    offers = nodes.select("community").renamed(node="dst").join(from_movers).where(is_own | is_open("community"))
+    offers = nodes.select("community").renamed(node="dst").join(nodes.renamed(community="own").join(links))
     options = (
         stack([offers, nodes.rows.withColumns({"own": F.col("community"), "weight": F.lit(0)})])
         .groupBy("node", "degree", "own", "community")
@@ -98,9 +114,14 @@ def _best_communities(links: DataFrame, nodes: Lookup, penalty: float, pass_numb
     )
     volumes = nodes.rows.groupBy("community").agg(F.sum(degree).alias("volume"))
     gain = F.col("weight") - penalty * degree * (F.col("volume") - is_own.cast("int") * degree)
-    tie_break = 1 + F.hash("node", "community") * _TIE_BREAK_SCALE
-    choices = lookup_join(options, volumes, ["community"]).groupBy("node", "degree")
-    return choices.agg(F.max_by("community", gain * tie_break).alias("community"))
+    appeal = gain * (1 + F.hash("node", "community") * _TIE_BREAK_SCALE) + is_own.cast("int") * _NO_GAIN
+    is_allowed, own_gain = is_own | (is_open("community") & ~is_open("own")), F.max(F.when(is_own, gain))
+    choices = options.join(F.broadcast(volumes) if nodes.is_small else volumes, "community").groupBy("node", "degree")
+    return choices.agg(
+        F.max_by("community", F.when(is_allowed, appeal)).alias("community"),
+        own_gain.alias("own_gain"),
+        (~F.max_by(is_own, appeal)).alias("could_gain"),
+    )
 
 
 def _describe(members: DataFrame, graph: DataFrame) -> DataFrame:

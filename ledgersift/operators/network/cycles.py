@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import itertools
-import math
-from collections import defaultdict
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift import scratch
@@ -15,76 +12,61 @@ from ledgersift.functions.money import money_sum
 from ledgersift.functions.nulls import present
 from ledgersift.functions.steps import window_start
 from ledgersift.operators.frames import stack
-from ledgersift.operators.joins import Lookup, lookup_join
+from ledgersift.operators.joins import Lookup, SpooledLookup, lookup_join
 from ledgersift.operators.network.edges import in_both_directions, transfers_to_others
 from ledgersift.settings import DEFAULTS, RuleSettings
 
-EDGES_PER_TASK = 100_000
+# Trimming has stalled when a pass leaves more than this share of the edges.
+_STALLED = 0.75
 
 
-def circular_flow_groups(
-    transactions: DataFrame, settings: RuleSettings = DEFAULTS, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def circular_flow_groups(transactions: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
     """Give each account that is in a circle on a day its group, the group's size and the money moved inside it."""
-
-    def on_its_day(account: str) -> Column:
-        return F.concat_ws(":", "piece", account).alias(account)
-
-    def account_of(node: str) -> Column:
-        return F.substr(node, F.instr(node, ":") + 1)
-
     dated = transfers_to_others(transactions).where(present("step"))
-    dated = dated.withColumn("piece", window_start("step", settings.day_steps))
-    edges = scratch.spool(_trim(dated.select("piece", on_its_day("src"), on_its_day("dst"), "amount"))).rows
-    members = Lookup(strong_components(edges.drop("amount").distinct(), edges_per_task), ["node"])
-    groups = (
-        _within(edges, members, "component")
-        .groupBy("component", F.col("piece").alias("day_start_step"))
-        .agg(
-            F.min("src").alias("first_node"),
-            F.count_distinct("src").alias("group_size"),
-            money_sum("amount").alias("inner_amount"),
-        )
-    )
-    return lookup_join(members.rows, groups, ["component"]).select(
-        "day_start_step",
-        account_of("node").alias("account_id"),
-        account_of("first_node").alias("group_id"),
-        "group_size",
-        "inner_amount",
+    dated = dated.select(window_start("step", settings.day_steps).alias("day_start_step"), "src", "dst", "amount")
+    relays = _passing_on(dated, "day_start_step").withColumnRenamed("node", "account_id")
+    accounts = Lookup(relays.withColumn("node", F.monotonically_increasing_id()), ["day_start_step", "account_id"])
+    numbered = accounts.renamed(account_id="src", node="from").join(dated)
+    numbered = accounts.renamed(account_id="dst", node="to").join(numbered)
+    edges = scratch.spool(numbered.select("from", "to", "amount").toDF("src", "dst", "amount")).rows
+
+    members = Lookup(strong_components(edges.drop("amount").distinct()), ["node"])
+    named = members.join(accounts.rows)
+    groups = stack([named, _within(edges, members, "component")]).groupBy("component")
+    described = groups.agg(
+        F.min("account_id").alias("group_id"),
+        F.count("account_id").alias("group_size"),
+        money_sum("amount").alias("inner_amount"),
     )
+    return lookup_join(named, described, ["component"]).select("day_start_step", "account_id", *described.columns[1:])
 
 
-def strong_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Map each ``node`` that lies on a cycle, and maybe some others, to one node of its strong ``component``.
+def strong_components(edges: DataFrame) -> DataFrame:
+    """Map each ``node`` that lies on a cycle of the edges ``src``-``dst`` to one node of its strong ``component``.
 
-    ``edges`` has ``src``, ``dst`` and the number of a ``piece`` of the graph that no cycle leaves. The graph is
-    worn down by trimming dead ends and, when that stalls, by splitting pieces along reachability. A piece of
-    at most ``edges_per_task`` edges is finished inside one task, which saves the long tail of tiny passes.
+    The graph is worn down by trimming dead ends and, when that stalls, by splitting it along reachability.
     """
-    found, size_before = [], math.inf
+    remaining = scratch.spool(_trim(edges))
+    found = [edges.select("src", "dst").toDF("node", "component").limit(0)]
     for seed in itertools.count():
-        edges, size, _ = scratch.spool(_trim(edges))
-        sizes = edges.groupBy("piece").count()
-        large = Lookup(sizes.where(F.col("count") > edges_per_task), ["piece"], edges=F.sum("count"))
-        tasks = max(size // edges_per_task + 1, edges.sparkSession.sparkContext.defaultParallelism)
-        small = large.join(edges, "left_anti").groupBy(F.pmod(F.xxhash64("piece"), F.lit(tasks)))
-        found.append(small.applyInPandas(_components_in_memory, "node string, component string"))
-        if not large.row_count:
-            break
-        edges = large.join(edges, "left_semi")
-        if 2 * size > size_before:
-            settled, edges = _split(edges, seed)
-            found.append(settled)
-        size_before = large.metrics["edges"]
-    return stack(found)
+        if not remaining.row_count:
+            return stack(found)
+        size, remaining = remaining.row_count, scratch.advance(remaining.rows, _trim(remaining.rows))
+        if remaining.row_count > _STALLED * size:
+            settled, unsettled = _split(remaining.rows, seed)
+            found.append(scratch.checkpoint(settled).rows)
+            remaining = scratch.advance(remaining.rows, unsettled)
+
+
+def _passing_on(edges: DataFrame, *keys: str) -> DataFrame:
+    """Return each ``node`` that both sends and receives."""
+    ends = in_both_directions(edges).groupBy(*keys, F.col("src").alias("node"))
+    return ends.agg((F.min("is_reversed") != F.max("is_reversed")).alias("passes")).where("passes").drop("passes")
 
 
 def _trim(edges: DataFrame) -> DataFrame:
     """Drop the edges of nodes that only send or only receive."""
-    ends = in_both_directions(edges).groupBy(F.col("src").alias("node"))
-    both_ways = ends.agg((F.min("is_reversed") != F.max("is_reversed")).alias("passes_on")).where("passes_on")
-    inner = Lookup(both_ways.select("node"), ["node"])
+    inner = Lookup(_passing_on(edges), ["node"])
     return inner.renamed(node="dst").join(inner.renamed(node="src").join(edges, "left_semi"), "left_semi")
 
 
@@ -98,62 +80,34 @@ def _split(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Label every node with its first ancestor and its first descendant in a random order of the nodes.
 
     All nodes of a component get the same pair, so edges between different pairs can go. Where both are one
-    node, that node's component is complete. Returns those components, and the other edges in their new pieces.
+    node, that node's component is complete. Returns those components, and the edges that are left.
     """
-    firsts = _first_to_reach(scratch.spool(in_both_directions(edges.select("src", "dst"))).rows, seed)
     ancestor, descendant = F.min_by("first", "is_reversed"), F.max_by("first", "is_reversed")
     pair = F.struct(ancestor.alias("ancestor"), descendant.alias("descendant")).alias("pair")
-    labels = Lookup(firsts.groupBy("node").agg(pair), ["node"])
+    with scratch.discarding_spools(edges.sparkSession):
+        labels = Lookup(_first_to_reach(in_both_directions(edges), seed).groupBy("node").agg(pair), ["node"])
+    inner = _within(edges, labels, "pair")
     is_settled = F.col("pair.ancestor") == F.col("pair.descendant")
-    settled = labels.rows.where(is_settled).select("node", F.col("pair.ancestor").alias("component"))
-    unsettled = _within(edges, labels, "pair").where(~is_settled)
-    return settled, unsettled.select(F.xxhash64("pair").alias("piece"), "src", "dst")
+    settled = inner.where(is_settled).select("src", "pair.ancestor").toDF("node", "component").distinct()
+    return settled, inner.where(~is_settled).select("src", "dst")
 
 
 def _first_to_reach(arcs: DataFrame, seed: int) -> DataFrame:
     """Spread the first node in hash order along the arcs, in each direction, until nothing changes.
 
-    A node also hears from the node that it currently holds as first. Those shortcuts let a label cross a
-    long chain in a logarithmic number of passes, but only if unchanged labels are sent again too.
+    Only labels that have just changed are sent along the arcs. A node also hears from the node that it currently
+    holds as first, and those shortcuts let a label cross a long chain in a logarithmic number of passes.
     """
-    node = ["is_reversed", "node"]
-    ends = arcs.select("is_reversed", F.explode(F.array("src", "dst")).alias("node"))
-    firsts = ends.distinct().withColumn("first", F.col("node"))
-    order = F.struct(F.xxhash64(F.lit(seed), "first"), "first")
+    node, sender = ["is_reversed", "node"], ["is_reversed", "src"]
+    ends = arcs.select("is_reversed", F.explode(F.array("src", "dst")).alias("node")).distinct()
+    firsts = SpooledLookup(ends.withColumns({"first": F.col("node"), "is_new": F.lit(True)}), node)
     while True:
-        shortcuts = firsts.select("is_reversed", F.col("first").alias("src"), F.col("node").alias("dst"))
-        heard = lookup_join(stack([arcs, shortcuts]), firsts.withColumnRenamed("node", "src"), ["is_reversed", "src"])
-        offers = stack([heard.withColumnRenamed("dst", "node"), firsts.withColumn("held", F.col("first"))])
-        best = offers.groupBy(node).agg(F.min(order).getField("first").alias("first"), F.max("held").alias("held"))
-        saved = scratch.spool(best, changed=F.count_if(F.col("first") != F.col("held")))
-        firsts = saved.rows.drop("held")
-        if not saved.metrics["changed"]:
-            return firsts
-
-
-def _components_in_memory(edges: pd.DataFrame) -> pd.DataFrame:
-    """Kosaraju's two searches, without recursion."""
-    successors, predecessors = defaultdict(list), defaultdict(list)
-    for src, dst in zip(edges["src"], edges["dst"], strict=True):
-        successors[src].append(dst)
-        predecessors[dst].append(src)
-
-    finished, seen, pending = [], set(), [(node, False) for node in successors]
-    while pending:
-        node, is_leaving = pending.pop()
-        if is_leaving:
-            finished.append(node)
-        elif node not in seen:
-            seen.add(node)
-            pending.append((node, True))
-            pending.extend((successor, False) for successor in successors[node])
-
-    component = {}
-    for root in reversed(finished):
-        pending = [root]
-        while pending:
-            node = pending.pop()
-            if node not in component:
-                component[node] = root
-                pending.extend(predecessors[node])
-    return pd.DataFrame({"node": list(component), "component": list(component.values())})
+        labels = firsts.renamed(node="src")
+        shortcuts = firsts.rows.select("is_reversed", "first", "node").toDF(*sender, "dst")
+        heard = stack([labels.join(arcs).where("is_new"), labels.join(shortcuts)]).withColumnRenamed("dst", "node")
+        best = F.min_by("first", F.xxhash64(F.lit(seed), "first"))
+        offers = stack([heard, firsts.rows.withColumn("held", F.col("first"))]).groupBy(node)
+        chosen = offers.agg(best.alias("first"), (best != F.max("held")).alias("is_new"))
+        firsts = SpooledLookup(chosen, node, changed=F.count_if("is_new"))
+        if not firsts.metrics["changed"]:
+            return firsts.rows

@@ -2,23 +2,26 @@
 
 With all receivers ordered from rare to busy, two sets that overlap enough must share one of their first few
 receivers (Xiao et al., WWW 2008). Only those are joined, so a receiver that everyone pays pairs nobody by
-itself. Small sets, which can consist of busy receivers alone, are joined on two receivers at a time.
+itself. Where even those are busy, sets are joined on their first two, three or more shared receivers at once.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift import scratch
 from ledgersift.functions import rules
 from ledgersift.functions.nulls import present
-from ledgersift.operators.joins import Lookup, lookup_join
+from ledgersift.operators.frames import stack
+from ledgersift.operators.joins import Lookup, Sharded, lookup_join
 from ledgersift.operators.ranking import number_rows
 from ledgersift.settings import DEFAULTS, RuleSettings
 
-SMALL_SET = 12
-
+# A task pairs at most this many sets of a signature with the others.
+_SETS_PER_SHARD = 256
 # Keeps a bound that is a whole number from being rounded past itself.
 _SLACK = 1e-9
 
@@ -38,6 +41,7 @@ def similar_counterparty_sets(
     payers = members.groupBy("namedest").agg(F.count("*").alias("payers")).where(F.col("payers") > 1)
     busiest_first = [F.desc("payers"), F.desc("namedest")]
     shared = number_rows(lookup_join(members, payers, ["namedest"]), ["account"], busiest_first, "remaining")
+    shared = scratch.spool(shared.drop("payers")).rows
 
     candidates = Lookup(_candidates(shared, min_similarity), ["smaller"])
     receivers = shared.select("account", "namedest")
@@ -58,27 +62,19 @@ def similar_counterparty_sets(
 
 
 def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
-    """Pair sets whose first common signature leaves both enough receivers to reach the threshold.
-
-    ``remaining`` counts a set's receivers from a signature on, which is the most that the two can share.
-    """
-
-    def needed_overlap(size: Column, other_size: Column) -> Column:
-        return (size + other_size) * (threshold / (1 + threshold) * (1 - _SLACK))
-
-    size = F.col("size")
-    signatures = scratch.spool(_signatures(shared, threshold * (1 - _SLACK))).rows
-    as_smaller = signatures.where(F.col("remaining") >= needed_overlap(size, size))
-    as_smaller = as_smaller.where(F.col("is_double") == (size <= SMALL_SET))
+    """Pair sets whose first common signature leaves both enough receivers to reach the threshold."""
+    signatures, size = _signatures(shared, threshold), F.col("size")
+    as_smaller = signatures.where(F.col("most") >= _needed_overlap(size, size, threshold))
     smaller, larger = (
-        side.select("signature", F.struct("size", "account").alias(name), F.col("remaining").alias(f"{name}_remaining"))
+        side.select("signature", F.struct("size", "account").alias(name), F.col("most").alias(f"{name}_most"))
         for name, side in (("smaller", as_smaller), ("larger", signatures))
     )
     smaller_size, larger_size = F.col("smaller.size"), F.col("larger.size")
     return (
-        smaller.join(larger, "signature")
+        Sharded(larger, ["signature"], _SETS_PER_SHARD)
+        .join(Lookup(smaller, ["signature"]))
         .where(F.col("smaller") < F.col("larger"))
-        .where(F.least("smaller_remaining", "larger_remaining") >= needed_overlap(smaller_size, larger_size))
+        .where(F.least("smaller_most", "larger_most") >= _needed_overlap(smaller_size, larger_size, threshold))
         .select(
             F.col("smaller.account").alias("smaller"),
             F.col("larger.account").alias("larger"),
@@ -88,25 +84,35 @@ def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _needed_overlap(size: Column, other_size: Column, threshold: float) -> Column:
+    return F.ceil((size + other_size) * (threshold / (1 + threshold) * (1 - _SLACK)))
+
+
 def _signatures(shared: DataFrame, threshold: float) -> DataFrame:
-    """List the receivers, and for sets that can match a small one the pairs of them, that can come first in common."""
-    size, remaining = F.col("size"), F.col("remaining")
-    singles = shared.where((size > SMALL_SET) & (remaining >= size * threshold)).select(
-        "account", "size", "remaining", F.xxhash64("namedest").alias("signature"), F.lit(False).alias("is_double")
-    )
-    doubles = (
-        shared.where((size * threshold <= SMALL_SET) & (remaining + 1 >= size * threshold))
-        .groupBy("account", "size")
-        .agg(F.collect_list(F.struct("remaining", "namedest")).alias("prefix"))
-        .withColumn("first", F.explode("prefix"))
-        .withColumn("second", F.explode("prefix"))
-        .where(F.col("first.remaining") > F.col("second.remaining"))
-        .select(
-            "account",
-            "size",
-            (F.col("second.remaining") + 1).alias("remaining"),
-            F.xxhash64("first.namedest", "second.namedest").alias("signature"),
-            F.lit(True).alias("is_double"),
-        )
-    )
-    return singles.unionByName(doubles)
+    """List the runs of receivers that can be the first that a set has in common with a similar one.
+
+    ``remaining`` counts a set's receivers from a run's last one on, and ``most`` is what it can then share in all. A
+    busy signature gives way to its extensions by one receiver if its sets must share that many, and if that at least
+    halves the pairs to check; it does not where those sets really are alike.
+    """
+    remaining, least_overlap = F.col("remaining"), F.ceil(F.col("size") * (threshold * (1 - _SLACK)))
+    pairs = F.count("*") * (F.count("*") - 1) / 2
+    level = shared.where(remaining >= least_overlap).withColumn("signature", F.xxhash64("namedest")).drop("namedest")
+    finished = []
+    for length in itertools.count(1):
+        level = level.withColumn("most", remaining + length - 1)
+        last_place = F.greatest(least_overlap - length, F.lit(1))
+        must_share_more = _needed_overlap(F.min("size"), F.min("size"), threshold) > length
+        is_busy = must_share_more & (pairs > F.sum(remaining - last_place + 1))
+        busy = Lookup(level.groupBy("signature").agg(F.when(is_busy, pairs).alias("pairs")).dropna(), ["signature"])
+        if not busy.row_count:
+            return stack([*finished, level])
+        places = F.explode(F.when(remaining > last_place, F.sequence(last_place, remaining - 1)))
+        longer = busy.join(level).select("account", "signature", "pairs", places.alias("remaining"))
+        longer = scratch.spool(longer.join(shared, ["account", "remaining"])).rows
+        after = longer.groupBy("signature", "pairs", "namedest").agg(pairs.alias("left"))
+        after = after.groupBy("signature", "pairs").agg(F.sum("left").alias("left"))
+        alike = Lookup(after.where(2 * F.col("left") > F.col("pairs")).select("signature"), ["signature"])
+        finished += [busy.join(level, "left_anti"), alike.join(level, "left_semi")]
+        extended = F.xxhash64("signature", "namedest").alias("signature")
+        level = alike.join(longer, "left_anti").select("account", "size", "remaining", extended)

@@ -11,6 +11,8 @@ from ledgersift.functions.money import money_sum
 from ledgersift.functions.nulls import present
 from ledgersift.functions.steps import window_start
 from ledgersift.operators.joins import join_latest_event, lookup_join
+from ledgersift.operators.matching import with_earlier_match
+from ledgersift.operators.network.edges import transfers_to_others
 from ledgersift.operators.queue import CASE_KEY
 from ledgersift.operators.ranking import first_per_group
 from ledgersift.operators.velocity import outgoing
@@ -74,21 +76,20 @@ def transfer_then_cash_out(
 
 
 def round_trip_transfers(transactions: DataFrame, span: int = ROUND_TRIP_SPAN, tolerance: float = 0.1) -> DataFrame:
-    """Find transfers that send back, give or take ``tolerance``, what last came the other way within ``span`` steps.
+    """Find transfers that send back, give or take ``tolerance``, one that came the other way within ``span`` steps.
 
-    Only transfers of earlier hours can be returned, since the log does not tell the order within an hour.
+    Of several that fit, the one of the latest hour is named, and of those the first. Within an hour, row ids
+    tell what came first.
     """
     pair = ["subject_entity_id", "via_account"]
-    moves_money = (F.col("type") == TRANSFER) & (F.col("amount") > 0) & (F.col("nameorig") != F.col("namedest"))
-    transfers = transactions.where(moves_money & present("step")).select("nameorig", "namedest", *_LEG)
-    outward = transfers.toDF(*pair, *[f"out_{name}" for name in _LEG])
-    back = transfers.toDF(*reversed(pair), *[f"back_{name}" for name in _LEG])
-    last_of_hour = first_per_group(outward, [*pair, "out_step"], [F.desc("out_tx_rowid")])
-    returnable = last_of_hour.withColumn("from_step", F.try_add("out_step", F.lit(1)))
-    trips = join_latest_event(back, returnable, pair, "back_step", "from_step", span)
-    return trips.select(
-        *outward.columns, *back.columns[2:], F.try_divide("back_amount", "out_amount").alias("returned_share")
-    ).where(F.col("returned_share").between(1 - tolerance, 1 + tolerance))
+    transfers = transfers_to_others(transactions, carry=["tx_rowid"]).where(present("step")).select("src", "dst", *_LEG)
+    outward, back = transfers.toDF(*pair, *_LEG), transfers.toDF(*reversed(pair), *_LEG)
+    return with_earlier_match(back, outward, pair, (1 - tolerance, 1 + tolerance), span).select(
+        *pair,
+        *[F.col("earlier")[name].alias(f"out_{name}") for name in _LEG],
+        *[F.col(name).alias(f"back_{name}") for name in _LEG],
+        F.try_divide("amount", "earlier.amount").alias("returned_share"),
+    )
 
 
 def structuring_alerts(

@@ -6,7 +6,8 @@ trips AS (
            back.tx_rowid AS back_tx_rowid, back.step AS back_step, back.amount AS back_amount,
            back.amount / sent.amount AS returned_share
     FROM transfers AS sent JOIN transfers AS back ON back.nameorig = sent.namedest AND back.namedest = sent.nameorig
-    WHERE back.step - sent.step BETWEEN 1 AND 7 * 24
-    ORDER BY sent.step DESC, sent.tx_rowid DESC
+    WHERE back.step - sent.step BETWEEN 0 AND 7 * 24 AND (sent.step, sent.tx_rowid) < (back.step, back.tx_rowid)
+      AND round(returned_share, 12) BETWEEN 0.9::DOUBLE AND 1.1::DOUBLE
+    ORDER BY sent.step DESC, sent.tx_rowid
 )
-SELECT * FROM trips WHERE returned_share BETWEEN 0.9::DOUBLE AND 1.1::DOUBLE
+SELECT * FROM trips

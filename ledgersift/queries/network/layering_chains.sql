@@ -1,15 +1,13 @@
 WITH RECURSIVE transfers AS (
     SELECT * FROM transactions WHERE type = 'TRANSFER' AND amount > 0 AND nameorig <> namedest
 ),
-latest AS (
-    SELECT DISTINCT ON (onward.tx_rowid)
-           onward.tx_rowid, received.tx_rowid AS parent, onward.step - received.step AS delay,
-           onward.amount / received.amount AS share
+links AS (
+    SELECT DISTINCT ON (onward.tx_rowid) onward.tx_rowid, received.tx_rowid AS parent
     FROM transfers AS received JOIN transfers AS onward ON onward.nameorig = received.namedest
-    WHERE onward.step - received.step BETWEEN 0 AND 23
-    ORDER BY received.step DESC, received.amount DESC, received.tx_rowid
+    WHERE onward.step - received.step BETWEEN 0 AND 23 AND (received.step, received.tx_rowid) < (onward.step, onward.tx_rowid)
+      AND round(onward.amount / received.amount, 12) BETWEEN 0.9::DOUBLE AND 1
+    ORDER BY received.step DESC, received.tx_rowid
 ),
-links AS (SELECT * FROM latest WHERE share BETWEEN 0.9::DOUBLE AND 1 AND (delay > 0 OR share < 1 OR tx_rowid > parent)),
 walked AS (
     SELECT tx_rowid, tx_rowid AS root, 1::BIGINT AS hop FROM transfers ANTI JOIN links USING (tx_rowid)
     UNION ALL

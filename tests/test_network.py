@@ -55,8 +55,7 @@ def test_clusters_are_the_connected_components(spark):
     assert set_of(result) == {(node, min(all_), len(all_), len(all_ & queued)) for node, all_ in components.items()}
 
 
-@pytest.mark.parametrize("edges_per_task", [cycles.EDGES_PER_TASK, 25], ids=["small days", "days too large for a task"])
-def test_circles_are_the_strong_components_of_each_day(spark, edges_per_task):
+def test_circles_are_the_strong_components_of_each_day(spark):
     two_rings = [*chain("r", 30), ("r029", "r000"), ("r005", "s000"), *chain("s", 3), ("s002", "s000")]
     days = {-24: two_rings, 0: random_edges(2, 40, 75) * 2, 24: [("n1", "n2")], 48: [("n2", "n1")]}
     expected = set()
@@ -67,23 +66,36 @@ def test_circles_are_the_strong_components_of_each_day(spark, edges_per_task):
                 inner = sum(100.0 for edge in edges if group.issuperset(edge))
                 expected.add((day, node, min(group), len(group), inner))
     rows = [tx(day, *edge) for day, edges in days.items() for edge in edges] + [tx(None, "n2", "n1")] + NO_EDGES
-    assert set_of(cycles.circular_flow_groups(log_of(spark, rows), edges_per_task=edges_per_task)) == expected
+    assert set_of(cycles.circular_flow_groups(log_of(spark, rows))) == expected
 
 
 def test_a_long_ring_takes_far_fewer_passes_than_it_has_nodes(spark):
-    ring = spark.range(600).selectExpr("0L AS piece", "string(id) AS src", "string((id + 1) % 600) AS dst")
+    ring = spark.range(600).selectExpr("id AS src", "(id + 1) % 600 AS dst")
     with mock.patch.object(scratch, "spool", wraps=scratch.spool) as spool:
-        components = cycles.strong_components(ring, edges_per_task=10)
+        components = cycles.strong_components(ring)
     assert list(rows_of(components, "component").values()) == [600]
     assert spool.call_count < 50
 
 
 def test_a_chain_of_any_length_is_found_in_few_passes(spark):
     log = log_of(spark, [tx(hop // 3, *link) for hop, link in enumerate(chain("c", 500))] + NO_EDGES)
-    with mock.patch.object(scratch, "checkpoint", wraps=scratch.checkpoint) as checkpoint:
+    with mock.patch.object(scratch, "spool", wraps=scratch.spool) as spool:
         found = chains.layering_chains(log)
     assert set_of(found) == {(1, "c000", 0, 100.0, 499, 499, 499, "c499", 166, 100.0)}
-    assert checkpoint.call_count < 15
+    assert spool.call_count < 15
+
+
+def test_unrelated_transfers_do_not_hide_a_chain(spark):
+    rows = [
+        tx(1, "a", "b", 300_000.0),
+        tx(2, "decoy", "b", 1.0),
+        tx(3, "b", "c", 290_000.0),
+        tx(3, "larger", "c", 900_000.0),
+        tx(3, "c", "d", 280_000.0),
+        tx(26, "d", "e", 252_000.0),
+        tx(50, "e", "too late", 252_000.0),
+    ]
+    assert set_of(chains.layering_chains(log_of(spark, rows))) == {(1, "a", 1, 300_000.0, 4, 4, 6, "e", 26, 252_000.0)}
 
 
 def test_risk_equals_plain_power_iteration_when_hubs_are_sharded(spark):
@@ -136,6 +148,9 @@ def test_communities_of_a_real_network_are_close_knit_and_add_up(spark, small_le
     modularity = (is_inner.sum() / len(ends) - (is_inner.size() / len(ends)) ** 2).sum()
     assert sorted(community.index) == sorted(set(ends.src))
     assert modularity > 0.5
+    between = Counter(zip(ends.src.map(community), ends.dst.map(community), strict=True))
+    volume = is_inner.size()
+    assert all(count <= volume[a] * volume[b] / len(ends) + 1e-6 for (a, b), count in between.items() if a != b)
 
     members = accounts.groupby("community_id")
     ranked = members.first().sort_values("community_rank")
@@ -162,6 +177,21 @@ def test_similar_sets_are_all_pairs_above_the_threshold(spark, threshold):
     assert set_of(similarity.similar_counterparty_sets(log, min_similarity=threshold)) == expected
 
 
+def test_accounts_that_pay_five_of_a_few_agents_give_few_candidates(spark):
+    rng, n_accounts = random.Random(5), 6000
+    paid = {f"s{number}": rng.sample(range(60), 5) for number in range(n_accounts)}
+    log = log_of(spark, [tx(1, sender, f"agent{agent}") for sender in paid for agent in paid[sender]])
+    by_four = defaultdict(list)
+    for sender in sorted(paid):
+        for four in itertools.combinations(sorted(paid[sender]), 4):
+            by_four[four].append(sender)
+    expected = {pair for senders in by_four.values() for pair in itertools.combinations(senders, 2)}
+    with mock.patch.object(similarity, "Lookup", wraps=similarity.Lookup) as lookup:
+        assert set_of(similarity.similar_counterparty_sets(log), "account_a", "account_b") == expected
+    candidates, _ = lookup.call_args.args
+    assert candidates.count() < 5 * (n_accounts + len(expected))
+
+
 def attributed(log, **limits):
     signals = balance_signals(log)
     return taint.tainted_funds_attribution(daily_queue(balance_cases(signals)), signals, log, **limits)
@@ -179,13 +209,25 @@ def test_tainted_money_mixes_in_proportion(spark):
     result = attributed(log_of(spark, rows), max_hops=2)
     assert set_of(result, "outcome", "account_id", "cash_tx_rowid", "tainted_amount") == {
         ("CASHED_OUT", "mule", 3, 100_000.0),
-        ("DISPERSED", "mule", None, 50.0),
+        ("HELD", "kiosk", None, 50.0),
         ("HELD", "mule", None, 149_950.0),
         ("HELD", "friend", None, 30_000.0),
         ("UNTRACED", "friend", None, 20_000.0),
     }
 
 
+def test_money_is_followed_through_thousands_of_small_pieces(spark):
+    withdrawals = [tx(2 + number % 9, "mule", "agent", 250.0, None, "CASH_OUT") for number in range(1200)]
+    scattered = [tx(2, "splitter", f"m{number}", 150.0, None) for number in range(2000)]
+    gathered = [tx(3 + number % 5, f"m{number}", "collector", 150.0, None) for number in range(2000)]
+    thefts = [tx(1, "thief", "mule", 300_000.0, 0.0), tx(1, "other", "splitter", 300_000.0, 0.0)]
+    rows = [*thefts, *withdrawals, *scattered, *gathered, tx(9, "collector", "safe", 300_000.0, None)]
+    assert rows_of(attributed(log_of(spark, rows)), "outcome", "account_id", "tainted_amount") == {
+        ("CASHED_OUT", "mule", 250.0): 1200,
+        ("HELD", "safe", 300_000.0): 1,
+    }
+
+
 def mixed_hour_by_hour(rows, case_row):
     """Return where the money of one transfer is held or cashed out, keeping every account's balance by hand."""
     moves = [row for row in rows if row["step"] is not None and row["amount"] > 0 and row["type"] != "REVERSAL"]
@@ -222,7 +264,7 @@ def test_tainted_money_goes_where_keeping_the_books_by_hand_puts_it(spark):
         kind = rng.choice(["TRANSFER", "TRANSFER", "PAYMENT", "CASH_OUT", "CASH_IN", "REVERSAL"])
         rows.append(tx(step, sender, rng.choice([receiver] * 9 + [None]), amount, rng.choice([None, 1e5, 4e5]), kind))
     rows = numbered(rows)
-    result = attributed(log_of(spark, rows), min_share=0)
+    result = attributed(log_of(spark, rows))
     ends = {row[:3]: row[3] for row in set_of(result, "outcome", "account_id", "cash_tx_rowid", "tainted_amount")}
     assert ends == pytest.approx(mixed_hour_by_hour(rows, rows[0]), abs=0.01)
 
@@ -251,6 +293,6 @@ def test_money_sent_in_a_circle_comes_to_rest(spark):
 
 def test_all_of_a_cases_money_is_accounted_for(spark, small_ledger):
     log = read_log(spark, small_ledger)
-    shares = attributed(log, max_hops=3).groupBy(CASE_KEY).sum("share_of_case").collect()
+    shares = attributed(log).groupBy(CASE_KEY).sum("share_of_case").collect()
     queued = set_of(daily_queue(balance_cases(balance_signals(log))).dropna(subset=CASE_KEY), *CASE_KEY)
     assert {row[:2]: row[2] for row in shares} == pytest.approx(dict.fromkeys(queued, 1.0), abs=1e-5)
