@@ -24,6 +24,11 @@ def to_cents(amount: Column | str) -> Column:
     return (F.col(amount) if isinstance(amount, str) else amount).try_cast(_SINGLE_AMOUNT).cast(MONEY)
 
 
+def is_too_large_to_sum(amount: str) -> Column:
+    """Tell whether ``to_cents`` gives up on an amount, so that it adds nothing to any total."""
+    return F.abs(amount) >= 10.0 ** (_SINGLE_AMOUNT.precision - _SINGLE_AMOUNT.scale)
+
+
 def whole_cents(amount: Column) -> Column:
     """Return the amount as an integer number of cents where that needs no rounding, else null."""
     cents = F.rint(amount * 100)

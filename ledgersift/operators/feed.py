@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,20 +27,6 @@ def is_on_time() -> Column:
     return or_false(delay().between(0, ALLOWED_DELAY))
 
 
-def thin_repeats(deliveries: DataFrame) -> DataFrame:
-    """Keep one delivery of each transaction per Arrow batch, without a shuffle.
-
-    On a stream, ``dropDuplicates`` shuffles every row. With this before it, a message that was resent millions
-    of times reaches the task that holds its state only a few hundred times.
-    """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["tx_rowid"], return_index=True)[1])
-
-    return deliveries.mapInArrow(first_copies, deliveries.schema)
-
-
 def feed_health(deliveries: DataFrame, first_deliveries: DataFrame, *earlier: DataFrame) -> DataFrame:
     """Count deliveries, and transactions by their delay, per arrival hour, on top of ``earlier`` results."""
     classes = {

@@ -26,7 +26,8 @@ HEADER = "HEADER"
 BAD_QUOTING = "BAD_QUOTING"
 TOO_MANY_FIELDS = "TOO_MANY_FIELDS"
 BAD_NUMBER = "BAD_NUMBER"
-REJECTIONS = (BAD_QUOTING, TOO_MANY_FIELDS, BAD_NUMBER)
+NOT_AN_EXPORT = "NOT_AN_EXPORT"
+REJECTIONS = (BAD_QUOTING, TOO_MANY_FIELDS, BAD_NUMBER, NOT_AN_EXPORT)
 
 _NUMBER_FIELDS = {name: kind for name, kind in TRANSACTION_FIELDS.items() if isinstance(kind, NumericType)}
 
@@ -48,11 +49,14 @@ def ingest_exports(lines: DataFrame) -> Ingested:
     """Type and number the lines that ``ledgersift.sources.exports`` reads.
 
     One pass finds the headers and one parses. The numbers then come from counts per split, so the lines
-    themselves are not shuffled and a huge file is numbered in parallel.
+    themselves are not shuffled and a huge file is numbered in parallel. A stray file, whose first line names no known
+    column and whose name does not say CSV, is rejected with all its lines.
     """
     lines = lines.withColumn("place", F.monotonically_increasing_id())
-    parts = Lookup(_with_layout(_part_headers(lines)), ["path"])
-    judged = _judge(parts.join(lines)).select(
+    parts = Lookup(_with_layout(_part_headers(lines)).withColumn("is_stray", _is_stray()), ["path"])
+    fate = F.when(F.col("is_stray") & (F.col("fate") != BLANK), NOT_AN_EXPORT).otherwise(F.col("fate"))
+    judged = _judge(parts.join(lines)).withColumn("fate", fate)
+    judged = judged.select(
         "part_id",
         "block",
         "place",
@@ -104,6 +108,11 @@ def audit_archive(archive: DataFrame) -> DataFrame:
     )
 
 
+def _is_stray() -> Column:
+    has_known_column = or_false(F.arrays_overlap("header", F.lit(list(TRANSACTION_FIELDS))))
+    return ~has_known_column & (F.col("export") == F.col("path")) & ~F.col("file_name").rlike(r"(?i)\.csv\b")
+
+
 def _is_rejected() -> Column:
     return F.col("fate").isin(*REJECTIONS)
 
@@ -199,7 +208,7 @@ def _block_offsets(judged: DataFrame, parts: DataFrame) -> DataFrame:
         F.max("place").alias("last_place"),
         F.count_if(is_loaded).alias("loaded"),
         F.max(F.when(is_loaded, F.col("loaded_place"))).alias("last_loaded_place"),
-        F.min(F.when(F.col("fate") != BLANK, F.col("place"))).alias("first_filled"),
+        F.min(F.when(~F.col("fate").isin(BLANK, NOT_AN_EXPORT), F.col("place"))).alias("first_filled"),
         F.min(F.when(is_loaded, F.col("place"))).alias("first_loaded"),
     )
     in_export = Window.partitionBy("export").orderBy(*_part_order(), "block")

@@ -27,15 +27,20 @@ def outgoing(transactions: DataFrame, settings: RuleSettings = DEFAULTS) -> Data
 
 def velocity_alerts(transactions: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
     """Alert on each sender and fixed window with at least ``velocity_min_tx`` outgoing transactions."""
+    return alerts_from_counts(window_counts(transactions, settings), settings)
+
+
+def window_counts(transactions: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
+    """Count the outgoing transactions of each sender and fixed window."""
     start_step = window_start("step", settings.velocity_window).alias("start_step")
     windows = outgoing(transactions, settings).groupBy("subject_entity_id", start_step)
-    return alerts_from_counts(windows.agg(F.count("*").alias("out_tx_count")), settings)
+    return windows.agg(F.count("*").alias("out_tx_count"))
 
 
-def alerts_from_counts(window_counts: DataFrame, settings: RuleSettings) -> DataFrame:
+def alerts_from_counts(counts: DataFrame, settings: RuleSettings) -> DataFrame:
     """Turn counts per subject and ``start_step`` into alerts."""
     end_step = window_end("start_step", settings.velocity_window).alias("end_step")
-    busy = window_counts.where(F.col("out_tx_count") >= settings.velocity_min_tx)
+    busy = counts.where(F.col("out_tx_count") >= settings.velocity_min_tx)
     return busy.select("subject_entity_id", "start_step", end_step, "out_tx_count")
 
 

@@ -99,17 +99,23 @@ def correct_cases(update: Update, accepted: IdLookup, settings: RuleSettings = D
     raised = balance_signals(changes.upserted_rows(accepted.rows), settings)
     if not exchange_rows(update, tables.SIGNALS, withdrawn, raised):
         return
-    case_key, day = ["subject_entity_id", "start_step"], window_start("step", settings.day_steps)
-    moved = withdrawn.rows.unionByName(raised).withColumn("start_step", day)
-    touched = KeyedRows(moved.select(case_key).distinct(), tables.CASES, case_key, match_nulls=True)
-    days = linked_days(touched.days, settings.day_steps)
-    signals = touched.narrow(update.read(tables.SIGNALS, days).withColumn("start_step", day))
-    exchange_rows(update, tables.CASES, touched, touched.join(balance_cases(signals, settings), "left_semi"))
+    touched, cases = cases_with(update, withdrawn.rows.unionByName(raised), settings)
+    exchange_rows(update, tables.CASES, touched, cases)
     if update.has(tables.ENRICHED_QUEUE):
+        days = linked_days(touched.days, settings.day_steps)
         stages.store_queue(update, settings, days)
         stages.store_enriched_queue(update, settings, days)
 
 
+def cases_with(update: Update, signals: DataFrame, settings: RuleSettings) -> tuple[KeyedRows, DataFrame]:
+    """Return the subjects and days of some signals, and the cases that all stored signals now make of those."""
+    case_key, day = ["subject_entity_id", "start_step"], window_start("step", settings.day_steps)
+    keys = signals.withColumn("start_step", day).select(case_key).distinct()
+    touched = KeyedRows(keys, tables.CASES, case_key, match_nulls=True)
+    stored = update.read(tables.SIGNALS, linked_days(touched.days, settings.day_steps)).withColumn("start_step", day)
+    return touched, touched.join(balance_cases(touched.narrow(stored), settings), "left_semi")
+
+
 def _known_ids(update: Update) -> DataFrame:
     """A transaction that a correction deleted stays known, so that a late delivery cannot bring it back."""
     ids = update.read(tables.TRANSACTIONS).select("tx_rowid")

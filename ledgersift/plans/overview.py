@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ledgersift.functions.money import is_too_large_to_sum
 from ledgersift.operators import reports
 from ledgersift.settings import DEFAULTS, RuleSettings
 from ledgersift.sources import tables
@@ -23,8 +24,10 @@ def run_overview(warehouse: Warehouse, settings: RuleSettings = DEFAULTS) -> dic
         "queued_cases": queue,
         "enriched_cases": enriched,
     }
+    unsummable = stages["tx_rows"].where(is_too_large_to_sum("amount"))
     return {
         "Rows per stage": reports.row_counts(stages),
+        "Amounts left out of totals": reports.row_counts({"unsummable_amounts": unsummable}),
         "Signals by reason": reports.signal_breakdown(signals),
         "Queue coverage": reports.queue_coverage(queue),
         "Duplicate check": reports.duplicate_case_check(enriched, signals, settings),

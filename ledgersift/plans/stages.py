@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift import schemas, scratch
+from ledgersift.functions.money import is_too_large_to_sum
 from ledgersift.operators import balance, ingest, queue, reports, velocity
 from ledgersift.plans.edits import linked_days
 from ledgersift.settings import DEFAULTS, STEPS_PER_DAY, RuleSettings
@@ -36,9 +37,15 @@ def as_stored(transactions: DataFrame) -> DataFrame:
 
 
 def store_transactions(update: Update, transactions: DataFrame) -> Counts:
-    """Replace the transaction table. Corrections that were merged into the old one are forgotten with it."""
+    """Replace the transaction table. Corrections that were merged into the old one are forgotten with it.
+
+    If any amounts are too large to take part in totals, they are counted as ``unsummable_amounts``.
+    """
     update.clear(tables.APPLIED_CHANGES)
-    return _report(tx_rows=update.replace(tables.TRANSACTIONS, as_stored(transactions)).row_count)
+    update.clear(tables.TRANSACTIONS)
+    unsummable = F.count_if(is_too_large_to_sum("amount"))
+    written = update.append(tables.TRANSACTIONS, as_stored(transactions), unsummable_amounts=unsummable)
+    return _report(tx_rows=written.row_count, **{name: count for name, count in written.metrics.items() if count})
 
 
 def load_exports(update: Update, folder: str, allow_empty: bool = False) -> Counts:

@@ -8,7 +8,6 @@ from ledgersift.plans import stages
 from ledgersift.queries import query
 from ledgersift.queries.ingest import restored_exports
 from ledgersift.queries.triage import with_queue
-from ledgersift.settings import STEPS_PER_DAY
 from ledgersift.sources import tables
 from ledgersift.sources.exports import watch_exports
 from ledgersift.sources.inputs import read_log, watch_corrections, watch_feed
@@ -16,9 +15,6 @@ from ledgersift.sources.warehouse import Warehouse
 from ledgersift.streaming import cases, intake, patterns, windows
 from ledgersift.streaming.runner import drain
 
-# All files that have landed are taken together, so the watermark cannot pass any of their rows.
-_MAX_DISORDER = STEPS_PER_DAY
-
 
 @query
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +44,7 @@ def stream_balance_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Velocity alerts over the feed's rows that are at most a day late."""
     warehouse = Warehouse.in_scratch(spark)
-    drain(windows.velocity_alerts_job(watch_feed(spark, data_dir), warehouse, max_disorder=_MAX_DISORDER))
+    drain(windows.velocity_alerts_job(watch_feed(spark, data_dir), warehouse))
     return warehouse.read(tables.LIVE_VELOCITY_ALERTS)
 
 
@@ -56,7 +52,7 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_balance_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance cases over the feed's rows that are at most a day late."""
     warehouse = Warehouse.in_scratch(spark)
-    drain(windows.balance_cases_job(watch_feed(spark, data_dir), warehouse, max_disorder=_MAX_DISORDER))
+    drain(windows.balance_cases_job(watch_feed(spark, data_dir), warehouse))
     return warehouse.read(tables.LIVE_CASES)
 
 

@@ -76,8 +76,19 @@ RULE_SETTINGS = _schema(
 
 STORED_TRANSACTIONS = _schema(TRANSACTIONS, extra_columns=MapType(TEXT, TEXT), last_change_id=LONG)
 LANDED_TRANSACTIONS = _schema(file_name=TEXT, **TRANSACTION_FIELDS, extra_columns=MapType(TEXT, TEXT))
+LANDED_EXPORTS = _schema(export=TEXT)
 REJECTED_LINES = _schema(file_name=TEXT, line_no=LONG, reason=TEXT, bad_column=TEXT, line_text=TEXT)
 APPLIED_CHANGES = _only(CORRECTIONS, "tx_rowid", "change_id")
+VERSIONS = _schema(
+    tx_rowid=LONG,
+    version_no=LONG,
+    change_id=LONG,
+    change_kind=TEXT,
+    next_change_id=LONG,
+    **TRANSACTION_FIELDS,
+    changed_columns=ArrayType(TEXT),
+    reason_code=TEXT,
+)
 
 # From signals to the review queue
 
@@ -168,6 +179,7 @@ FEED_HEALTH = _schema(
     max_delay=LONG,
 )
 LIVE_SIGNALS = _schema(SIGNALS, arrival_step=LONG)
+VELOCITY_TALLIES = _without(VELOCITY_ALERTS, "end_step")
 LIVE_CASES = _schema(CASES, last_arrival_step=LONG)
 CASE_NOTICES = _schema(
     _CASE_KEY, opened_step=LONG, signal_count=LONG, impossible_count=LONG, total_amount=MONEY, detection_delay=LONG

@@ -7,27 +7,43 @@ are read as lines, split by split, so a large one is shared among many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from ledgersift.functions.csv_fields import BYTE_ORDER_MARK
-from ledgersift.sources.files import Folder, landing_files
+from ledgersift.sources.files import Folder, landing_files, literal_pattern
 
 _LINE_SCHEMA = "line_text string"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _PART_OF_EXPORT = r"(?<=/)file_name=([^/]*)/[^/]*\z"
+_HIDDEN_EXPORT = "{[_.]*,[_.]*/*}.[cC][sS][vV]{,.gz,.bz2}"
+
+
+class HiddenExportError(ValueError):
+    """The folder holds exports under names that Spark would pass over without a word."""
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Read every line in the folder, with the ``path`` of its file and the offset of its split, ``block``."""
     _require(spark, folder)
-    return _lines(spark.read.option("recursiveFileLookup", True), folder)
+    return _lines(spark, [folder])
 
 
 def watch_exports(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
-    """Like ``read_exports``, as a stream. An export must appear whole, so rename it into the folder."""
+    """Return a stream that names the ``export`` of each file that lands, for ``read_named_exports``.
+
+    An export must appear whole, so rename it into the folder. One with several parts is named once for each.
+    """
     _require(spark, folder)
-    return _lines(landing_files(spark, batch_bytes), folder)
+    files = landing_files(spark, batch_bytes).format("binaryFile").schema(_FILE_SCHEMA).load(folder)
+    return files.select(export_of(F.col("path")).alias("export"))
+
+
+def read_named_exports(spark: SparkSession, exports: Sequence[str]) -> DataFrame:
+    """Like ``read_exports``, for some exports, each with all its parts."""
+    return _lines(spark, [literal_pattern(export) for export in exports])
 
 
 def exports_fingerprint(spark: SparkSession, folder: str) -> str | None:
@@ -64,10 +80,12 @@ def restore_exports(archive: DataFrame, folder: str) -> None:
 def _require(spark: SparkSession, folder: str) -> None:
     if not Folder(spark, folder).exists():
         raise FileNotFoundError(f"No CSV exports to load: {folder} does not exist.")
+    if hidden := Folder(spark, folder).find(_HIDDEN_EXPORT):
+        raise HiddenExportError(f"Names that begin with '_' or '.' cannot be loaded; rename {', '.join(hidden)}.")
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    lines = reader.schema(_LINE_SCHEMA).text(folder)
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    lines = spark.read.schema(_LINE_SCHEMA).text(paths, recursiveFileLookup=True)
     return lines.select(
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), "line_text"
     )

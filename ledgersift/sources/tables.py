@@ -21,14 +21,15 @@ SIGNALS = Table("balance_signals", schemas.SIGNALS, "step", (_SUBJECT, "step"))
 CASES = Table("balance_cases", schemas.CASES, "start_step", (_SUBJECT,))
 QUEUE = _queue("daily_queue", schemas.QUEUE)
 ENRICHED_QUEUE = _queue("enriched_queue", schemas.ENRICHED_QUEUE)
+ARCHIVE = Table("archived_transactions", schemas.STORED_TRANSACTIONS, "step", ("nameorig", "step"))
 
 # Corrections
+VERSIONS = Table("transaction_versions", schemas.VERSIONS, "step", ("tx_rowid", "version_no"))
 APPLIED_CHANGES = Table("applied_changes", schemas.APPLIED_CHANGES, sort_by=("tx_rowid",))
 APPLIED_SIGNAL_CHANGES = Table("applied_signal_changes", schemas.APPLIED_CHANGES, sort_by=("tx_rowid",))
 INVALID_CHANGES = Table("invalid_changes", schemas.CORRECTIONS, sort_by=("change_id",))
 
-# Further rules, exports, profiles and models
-DOSSIERS = _queue("case_dossiers", schemas.DOSSIERS, "json")
+# Further rules, profiles and models
 NOVELTY_SIGNALS = Table("novelty_signals", schemas.NOVELTY_SIGNALS, "step", (_SUBJECT, "step"))
 MASTER_QUEUE = _queue("master_queue", schemas.MASTER_QUEUE)
 ACCOUNT_DAYS = Table("account_day_profile", schemas.ACCOUNT_DAYS, "day_start_step", ("account_id",))
@@ -56,7 +57,12 @@ LIVE_NOVELTY_SIGNALS = Table(
 WATCH_MATCHES = Table("watch_matches", schemas.WATCH_MATCHES, "step", (_SUBJECT,))
 
 # What the streaming jobs remember between batches
+LANDED_EXPORTS = Table("landed_exports", schemas.LANDED_EXPORTS, sort_by=("export",))
 FEED_IDS = Table("feed_ids", schemas.FEED_IDS, "arrival_step", ("tx_rowid",))
+VELOCITY_IDS = Table("live_velocity_ids", schemas.FEED_IDS, "arrival_step", ("tx_rowid",))
+VELOCITY_TALLIES = Table("live_velocity_tallies", schemas.VELOCITY_TALLIES, "start_step", (_SUBJECT,))
+CASE_IDS = Table("live_balance_ids", schemas.FEED_IDS, "arrival_step", ("tx_rowid",))
+CASE_TALLIES = Table("live_balance_tallies", schemas.LIVE_CASES, "start_step", (_SUBJECT,))
 NOTICE_SIGNALS = Table("case_notice_signals", schemas.LIVE_SIGNALS, "step", ("tx_rowid",))
 BURST_IDS = Table("live_burst_ids", schemas.FEED_IDS, "arrival_step", ("tx_rowid",))
 BURST_PIECES = Table("live_burst_pieces", schemas.BURST_PIECES, "last_step")
@@ -64,3 +70,6 @@ CASH_OUT_ROWS = Table("live_cash_out_rows", schemas.FEED_PAYMENTS, "step", ("typ
 LOGGED_PAIRS = Table("logged_pairs", schemas.PAIRS)
 
 BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}
+
+# Published for review tools, outside the warehouse's commits
+DOSSIERS = _queue("case_dossiers", schemas.DOSSIERS, "json")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgersift.operators import balance
+from ledgersift.functions.steps import window_start
+from ledgersift.operators import balance, queue
 from ledgersift.operators.feed import case_openings
+from ledgersift.operators.frames import stack
 from ledgersift.plans import stages
-from ledgersift.plans.edits import append_unseen, linked_days
-from ledgersift.plans.maintenance import accept_changes, correct_cases
+from ledgersift.plans.edits import KeyedRows, exchange_rows, linked_days, take_unseen, upsert
+from ledgersift.plans.maintenance import accept_changes, cases_with, correct_cases
 from ledgersift.settings import DEFAULTS, RuleSettings
 from ledgersift.sources import tables
 from ledgersift.sources.warehouse import Update, Warehouse
@@ -22,11 +24,25 @@ def balance_signals_job(feed: DataFrame, warehouse: Warehouse, settings: RuleSet
 
 
 def enriched_queue_job(feed: DataFrame, warehouse: Warehouse, settings: RuleSettings = DEFAULTS) -> Job:
-    """Add the feed's signals to the tables of the batch run, and rank the days that they fall on again."""
+    """Add the feed's signals to the tables of a finished batch run, or to new ones, and keep the queue current.
+
+    Only the cases that gain a signal are summed again. A signal can only raise a case, so the new queue of a day
+    comes from the old one and those cases alone.
+    """
 
     def refresh(update: Update, batch: DataFrame) -> None:
-        if days := append_unseen(update, tables.SIGNALS, batch).days:
-            stages.refresh_queue(update, days, settings)
+        fresh = take_unseen(update, tables.SIGNALS, batch)
+        if not fresh.row_count:
+            return
+        touched, cases = cases_with(update, fresh.rows, settings)
+        raised = KeyedRows(cases, tables.CASES, ["subject_entity_id", "start_step"], match_nulls=True)
+        if raised.row_count:
+            exchange_rows(update, tables.CASES, raised, raised.rows)
+            queued = update.read(tables.QUEUE, raised.days)
+            others = raised.renamed(start_step="day_start_step").join(queued, "left_anti")
+            contenders = stack([others.drop("day_rank"), queue.scored_cases(raised.rows, settings)])
+            update.replace(tables.QUEUE, queue.daily_queue(contenders, settings), raised.days)
+        stages.store_enriched_queue(update, settings, linked_days(touched.days, settings.day_steps))
 
     kept = [tables.ENRICHED_QUEUE, tables.QUEUE, tables.CASES, tables.SIGNALS]
     return [into_warehouse(balance.balance_signals(feed, settings), warehouse, kept, refresh)]
@@ -36,10 +52,13 @@ def case_notices_job(feed: DataFrame, warehouse: Warehouse, settings: RuleSettin
     """Keep one notice per case in ``CASE_NOTICES``, saying at which arrival hour it opened and on what grounds."""
 
     def notify(update: Update, batch: DataFrame) -> None:
-        days = linked_days(append_unseen(update, tables.NOTICE_SIGNALS, batch).days, settings.day_steps)
-        known = update.read(tables.NOTICE_SIGNALS, linked_days(days, settings.day_steps))
-        update.replace(tables.CASE_NOTICES, case_openings(known, settings), days)
+        fresh = take_unseen(update, tables.NOTICE_SIGNALS, batch).rows.withColumn("day_start_step", day)
+        touched = KeyedRows(fresh.select(queue.CASE_KEY).distinct(), tables.CASE_NOTICES, queue.CASE_KEY)
+        known = update.read(tables.NOTICE_SIGNALS, linked_days(touched.days, settings.day_steps))
+        openings = case_openings(touched.narrow(known.withColumn("day_start_step", day)), settings)
+        upsert(update, tables.CASE_NOTICES, touched.join(openings, "left_semi"), queue.CASE_KEY)
 
+    day = window_start("step", settings.day_steps)
     signals = balance.balance_signals(feed, settings, carry=["arrival_step"])
     return [into_warehouse(signals, warehouse, [tables.CASE_NOTICES, tables.NOTICE_SIGNALS], notify)]
 

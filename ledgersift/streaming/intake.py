@@ -7,24 +7,31 @@ from pyspark.sql import DataFrame
 from ledgersift import scratch
 from ledgersift.operators.feed import feed_health
 from ledgersift.operators.ingest import ingest_exports
-from ledgersift.plans.edits import days_in, days_of, unseen_rows
+from ledgersift.plans.edits import days_in, days_of, take_unseen, unseen_rows
 from ledgersift.sources import tables
+from ledgersift.sources.exports import read_named_exports
 from ledgersift.sources.warehouse import Update, Warehouse
 from ledgersift.streaming.runner import Job, into_warehouse
 
 
-def csv_ingest_job(lines: DataFrame, warehouse: Warehouse) -> Job:
+def csv_ingest_job(exports: DataFrame, warehouse: Warehouse) -> Job:
     """Append each export that lands to ``LANDED_TRANSACTIONS``, and its bad lines to ``LANDED_REJECTED_LINES``.
 
-    Rows get no ``tx_rowid``, since it would depend on the order in which the files land.
+    An export is read whole by the batch that sees its first part, so batch borders never cut one. Rows get no
+    ``tx_rowid``, since it would depend on the order in which the files land.
     """
 
     def load(update: Update, batch: DataFrame) -> None:
-        transactions, rejected = ingest_exports(batch)
-        update.append(tables.LANDED_TRANSACTIONS, transactions)
-        update.append(tables.LANDED_REJECTED_LINES, rejected)
+        # One row per file at most: no more than Spark has listed to plan the batch.
+        landed = scratch.checkpoint(unseen_rows(update, tables.LANDED_EXPORTS, batch, "export")).rows
+        if names := [name for (name,) in landed.collect()]:
+            transactions, rejected = ingest_exports(read_named_exports(update.spark, names))
+            update.append(tables.LANDED_TRANSACTIONS, transactions)
+            update.append(tables.LANDED_REJECTED_LINES, rejected)
+            update.append(tables.LANDED_EXPORTS, landed)
 
-    return [into_warehouse(lines, warehouse, [tables.LANDED_TRANSACTIONS, tables.LANDED_REJECTED_LINES], load)]
+    kept = [tables.LANDED_TRANSACTIONS, tables.LANDED_REJECTED_LINES, tables.LANDED_EXPORTS]
+    return [into_warehouse(exports, warehouse, kept, load)]
 
 
 def feed_health_job(feed: DataFrame, warehouse: Warehouse) -> Job:
@@ -33,8 +40,7 @@ def feed_health_job(feed: DataFrame, warehouse: Warehouse) -> Job:
     def count(update: Update, batch: DataFrame) -> None:
         delivered = scratch.checkpoint(batch, days=days_of(tables.FEED_HEALTH))
         days = days_in(delivered.metrics["days"])
-        first = scratch.checkpoint(unseen_rows(update, tables.FEED_IDS, delivered.rows)).rows
-        update.append(tables.FEED_IDS, first)
+        first = take_unseen(update, tables.FEED_IDS, delivered.rows).rows
         earlier = update.read(tables.FEED_HEALTH, days)
         update.replace(tables.FEED_HEALTH, feed_health(delivered.rows, first, earlier), days)
 

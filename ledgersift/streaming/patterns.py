@@ -11,18 +11,22 @@ from pyspark.sql import functions as F
 
 from ledgersift import schemas, scratch
 from ledgersift.functions import rules
-from ledgersift.functions.nulls import present
+from ledgersift.functions.nulls import or_zero, present
 from ledgersift.operators import bursts, patterns, velocity
 from ledgersift.operators.feed import is_on_time
+from ledgersift.operators.frames import stack
 from ledgersift.operators.joins import Lookup
 from ledgersift.operators.patterns import PAIR
-from ledgersift.operators.ranking import first_per_group
-from ledgersift.plans.edits import KeyedRows, append_unseen, days_around, exchange_rows, unseen_rows
+from ledgersift.plans.edits import KeyedRows, days_around, days_in, days_of, exchange_rows, replace_rows_of, take_unseen
 from ledgersift.settings import DEFAULTS, STEPS_PER_DAY, RuleSettings
 from ledgersift.sources import tables
+from ledgersift.sources.inputs import watch_parquet
 from ledgersift.sources.warehouse import Update, Warehouse
 from ledgersift.streaming.runner import Job, append_once, into_warehouse
 
+_SUBJECT = "subject_entity_id"
+_NOVELTY_CLOCK = "novelty_read_at"
+
 
 def outgoing_bursts_job(feed: DataFrame, warehouse: Warehouse, settings: RuleSettings = DEFAULTS) -> Job:
     """Keep one row per burst in ``LIVE_BURSTS``, extending and joining bursts as on-time rows fill the gaps."""
@@ -36,10 +40,15 @@ def transfer_cash_out_job(feed: DataFrame, warehouse: Warehouse, settings: RuleS
     """Keep one match per withdrawal in ``LIVE_CASH_OUTS``, whether it or its transfer arrives first."""
 
     def match(update: Update, batch: DataFrame) -> None:
-        if days := days_around(append_unseen(update, tables.CASH_OUT_ROWS, batch).days, 0, patterns.CASH_OUT_SPAN):
+        fresh = take_unseen(update, tables.CASH_OUT_ROWS, batch, days=days_of(tables.CASH_OUT_ROWS))
+        if days := days_around(days_in(fresh.metrics["days"]), 0, patterns.CASH_OUT_SPAN):
+            subjects = Lookup(fresh.rows.select(subject).distinct(), [_SUBJECT])
             known = update.read(tables.CASH_OUT_ROWS, days_around(days, patterns.CASH_OUT_SPAN, 0))
-            update.replace(tables.LIVE_CASH_OUTS, patterns.transfer_then_cash_out(known, settings), days)
+            matches = patterns.transfer_then_cash_out(subjects.join(known.select("*", subject), "left_semi"), settings)
+            on_those_days = matches.where(tables.LIVE_CASH_OUTS.day().isin(days))
+            replace_rows_of(update, tables.LIVE_CASH_OUTS, subjects, days, on_those_days)
 
+    subject = F.when(patterns.is_cash_out(), F.col("nameorig")).otherwise(F.col("namedest")).alias(_SUBJECT)
     takes_part = is_on_time() & (patterns.is_cash_out() | patterns.is_large_transfer(settings))
     payments = feed.where(takes_part).select(schemas.FEED_PAYMENTS.names)
     return [into_warehouse(payments, warehouse, [tables.LIVE_CASH_OUTS, tables.CASH_OUT_ROWS], match)]
@@ -50,13 +59,26 @@ def counterparty_novelty_job(
 ) -> Job:
     """Keep in ``LIVE_NOVELTY_SIGNALS`` the first payment to arrive for each pair that ``history`` lacks.
 
-    ``history`` is the stored transaction table unless given. Its pairs are extracted once, at the first start.
+    Pairs live in Spark's state store, so a batch looks up only its own. The first batch fills it with the pairs of
+    ``history``, which is the stored transaction table unless given; they count as having arrived before all else.
     """
     if not warehouse.snapshot().has(tables.LOGGED_PAIRS):
         logged = velocity.outgoing(warehouse.read(tables.TRANSACTIONS) if history is None else history, settings)
         warehouse.replace(tables.LOGGED_PAIRS, logged.where(present(*PAIR)).select(PAIR).distinct())
+    folders = warehouse.snapshot().paths(tables.LOGGED_PAIRS)
+    seeds = [watch_parquet(warehouse.spark, folder, schemas.PAIRS) for folder in folders]
     paid = velocity.outgoing(feed, settings).where(present(*PAIR)).select(schemas.LIVE_NOVELTY_SIGNALS.names)
-    return [into_warehouse(paid, warehouse, [tables.LIVE_NOVELTY_SIGNALS], _flag_new_pairs)]
+    pairs = (
+        stack([paid, *seeds])
+        .withColumn("read_at", F.unix_micros(F.current_timestamp()))
+        .groupBy(PAIR)
+        .agg(
+            F.min(F.struct("arrival_step", "tx_rowid", "read_at", "step", "type", "amount")).alias("first"),
+            F.collect_set(tables.LIVE_NOVELTY_SIGNALS.day()).alias("arrival_days"),
+            F.max("read_at").alias("last_read_at"),
+        )
+    )
+    return [into_warehouse(pairs, warehouse, [tables.LIVE_NOVELTY_SIGNALS], _flag_new_pairs, "update")]
 
 
 def queued_subject_watch_job(feed: DataFrame, warehouse: Warehouse, settings: RuleSettings = DEFAULTS) -> Job:
@@ -65,31 +87,35 @@ def queued_subject_watch_job(feed: DataFrame, warehouse: Warehouse, settings: Ru
     return [append_once(matches, warehouse, tables.WATCH_MATCHES)]
 
 
-def _flag_new_pairs(update: Update, batch: DataFrame) -> None:
-    """Store the batch's first payment of each new pair, in place of a stored one that arrived after it."""
-    table, arrival = tables.LIVE_NOVELTY_SIGNALS, ["arrival_step", "tx_rowid"]
-    offered = Lookup(first_per_group(batch, PAIR, arrival), PAIR)
-    new_pairs = offered.missing_from(update.read(tables.LOGGED_PAIRS))
-    flagged = offered.narrow(update.read(table)).select(*PAIR, F.struct(*arrival).alias("flagged"))
-    is_first = F.col("flagged").isNull() | (F.struct(*arrival) < F.col("flagged"))
-    firsts = scratch.checkpoint(new_pairs.join(flagged, PAIR, "left").where(is_first)).rows
-    overtaken = KeyedRows(firsts.where(present("flagged")).select(*PAIR, "flagged.*"), table, PAIR)
-    exchange_rows(update, table, overtaken, firsts.drop("flagged"))
+def _flag_new_pairs(update: Update, pairs: DataFrame) -> None:
+    """Store the first payments that this batch brought, each in place of a stored one that arrived after it.
+
+    The time of reading only spares looking up those that earlier batches stored, and is ignored unless it rose.
+    """
+    table, stored_until = tables.LIVE_NOVELTY_SIGNALS, update.notes.get(_NOVELTY_CLOCK, 0)
+    unlogged = pairs.select("*", "first.*").drop("first").where(present("tx_rowid"))
+    firsts, _, seen = scratch.checkpoint(unlogged, now=or_zero(F.max("last_read_at")))
+    if seen["now"] > stored_until:
+        firsts, update.notes[_NOVELTY_CLOCK] = firsts.where(F.col("read_at") > stored_until), seen["now"]
+    days = {day for (day,) in firsts.select(F.explode("arrival_days")).distinct().collect()}
+    offered = Lookup(firsts, PAIR)
+    overtaken = KeyedRows(offered.select().join(update.read(table, days), "left_semi"), table, PAIR)
+    exchange_rows(update, table, overtaken, offered.rows)
 
 
 def _extend_bursts(update: Update, batch: DataFrame, settings: RuleSettings) -> None:
-    """Merge the batch into the runs that end late enough to touch it.
+    """Merge the batch into those runs of its senders that end late enough to touch it.
 
     Runs are stored by their last step, so one that never pauses moves along with the feed, and earlier days
     are not read again.
     """
-    fresh = scratch.checkpoint(unseen_rows(update, tables.BURST_IDS, batch), earliest=F.min("step"))
+    fresh = take_unseen(update, tables.BURST_IDS, batch, earliest=F.min("step"))
     if not fresh.row_count:
         return
-    update.append(tables.BURST_IDS, fresh.rows)
-    reach = fresh.metrics["earliest"] - bursts.MAX_GAP
+    reach, added = fresh.metrics["earliest"] - bursts.MAX_GAP, bursts.as_pieces(fresh.rows, settings)
     open_days = {day for day in update.days(tables.BURST_PIECES) if day + STEPS_PER_DAY > reach}
-    pieces = update.read(tables.BURST_PIECES, open_days).unionByName(bursts.as_pieces(fresh.rows, settings))
-    days = update.append(tables.BURST_PIECES, bursts.merge_pieces(pieces), dropping_days=open_days).days
-    merged = update.read(tables.BURST_PIECES, days)
-    update.append(tables.LIVE_BURSTS, bursts.bursts_of(merged, settings), dropping_days=open_days)
+    senders = Lookup(added.select(_SUBJECT).distinct(), [_SUBJECT])
+    pieces = senders.join(update.read(tables.BURST_PIECES, open_days), "left_semi").unionByName(added)
+    merged = scratch.checkpoint(bursts.merge_pieces(pieces)).rows
+    replace_rows_of(update, tables.BURST_PIECES, senders, open_days, merged)
+    replace_rows_of(update, tables.LIVE_BURSTS, senders, open_days, bursts.bursts_of(merged, settings))

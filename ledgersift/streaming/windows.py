@@ -1,78 +1,61 @@
-"""The velocity and balance rules as stateful aggregations over event-time windows.
+"""The velocity and balance rules over event-time windows of the live feed.
 
-Only rows that are on time count; the others go to a side table. Results are emitted in update mode, so a
-window is in the stored table while it is still open.
-
-``max_disorder`` is the source's promise about its order: no transaction is first delivered after one that
-arrived more than that many steps later. It sets the watermark by which closed windows and their transaction
-ids leave the state. With None nothing is promised and nothing is forgotten, so any order gives the same result.
+Only rows that are on time count; the others go to a side table. There is no watermark: a row's own columns decide,
+whenever it is read. Each batch adds its tallies to stored ones, so a window is in the result while it is still
+open, Spark holds no state, and a batch reads only the days that it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from ledgersift.functions import rules
-from ledgersift.functions.steps import window_start
 from ledgersift.operators import balance, velocity
-from ledgersift.operators.feed import ALLOWED_DELAY, is_on_time, thin_repeats
-from ledgersift.plans.edits import upsert
+from ledgersift.operators.feed import is_on_time
+from ledgersift.operators.queue import CASE_MEASURES
+from ledgersift.plans.edits import add_tallies, take_unseen, upsert
 from ledgersift.settings import DEFAULTS, RuleSettings
 from ledgersift.sources import tables
-from ledgersift.sources.warehouse import Table, Warehouse
+from ledgersift.sources.warehouse import Update, Warehouse
 from ledgersift.streaming.runner import Job, append_once, into_warehouse
 
 _WINDOW_KEY = ["subject_entity_id", "start_step"]
-# Steps are placed in the middle of the range of timestamps, since Spark treats times before 1970 as late.
-_STEP_RANGE = 30_000_000
 
 
-def velocity_alerts_job(
-    feed: DataFrame, warehouse: Warehouse, settings: RuleSettings = DEFAULTS, max_disorder: int | None = None
-) -> Job:
+def velocity_alerts_job(feed: DataFrame, warehouse: Warehouse, settings: RuleSettings = DEFAULTS) -> Job:
     """Keep one row per velocity alert in ``LIVE_VELOCITY_ALERTS``, with its count so far."""
-    sent = velocity.outgoing(feed.where(is_on_time()), settings).select("tx_rowid", "subject_entity_id", "step")
-    counts = _windows(sent, settings.velocity_window, max_disorder).agg(F.count("*").alias("out_tx_count"))
+
+    def count(update: Update, batch: DataFrame) -> None:
+        counts = velocity.window_counts(take_unseen(update, tables.VELOCITY_IDS, batch).rows, settings)
+        tallies = add_tallies(update, tables.VELOCITY_TALLIES, counts, _WINDOW_KEY)
+        alerts = velocity.alerts_from_counts(tallies.agg(F.sum("out_tx_count").alias("out_tx_count")), settings)
+        upsert(update, tables.LIVE_VELOCITY_ALERTS, alerts, _WINDOW_KEY)
+
+    sent = feed.where(is_on_time() & rules.is_outgoing(settings))
+    sent = sent.select(*tables.VELOCITY_IDS.schema.names, "type", "nameorig")
+    kept = [tables.LIVE_VELOCITY_ALERTS, tables.VELOCITY_TALLIES, tables.VELOCITY_IDS]
     return [
-        _keep_current(velocity.alerts_from_counts(counts, settings), warehouse, tables.LIVE_VELOCITY_ALERTS),
+        into_warehouse(sent, warehouse, kept, count),
         append_once(feed.where(~is_on_time()), warehouse, tables.UNTIMELY_FOR_VELOCITY),
     ]
 
 
-def balance_cases_job(
-    feed: DataFrame, warehouse: Warehouse, settings: RuleSettings = DEFAULTS, max_disorder: int | None = None
-) -> Job:
+def balance_cases_job(feed: DataFrame, warehouse: Warehouse, settings: RuleSettings = DEFAULTS) -> Job:
     """Keep one row per balance case in ``LIVE_CASES``. Signals only add to a case, so none is ever withdrawn."""
+
+    def tally(update: Update, batch: DataFrame) -> None:
+        fresh = take_unseen(update, tables.CASE_IDS, batch).rows
+        increments = balance.daily_tallies(fresh, settings, last_arrival_step=F.max("arrival_step"))
+        totals = add_tallies(update, tables.CASE_TALLIES, increments, _WINDOW_KEY).agg(
+            *[F.sum(name).alias(name) for name in CASE_MEASURES],
+            *[F.max(name).alias(name) for name in ("end_step", "max_drain_ratio", "last_arrival_step")],
+        )
+        upsert(update, tables.LIVE_CASES, totals.where(rules.is_case(settings)), _WINDOW_KEY)
+
     signals = balance.balance_signals(feed.where(is_on_time()), settings, carry=["arrival_step"])
-    measured = signals.drop("type", "namedest", "oldbalanceorg", "newbalanceorig")
-    tallies = _windows(measured, settings.day_steps, max_disorder).agg(
-        *balance.signal_measures(), F.max("arrival_step").alias("last_arrival_step")
-    )
-    cases = balance.with_end_step(tallies.drop("window_time"), settings).where(rules.is_case(settings))
+    signals = signals.drop("type", "namedest", "oldbalanceorg", "newbalanceorig")
     return [
-        _keep_current(cases, warehouse, tables.LIVE_CASES),
+        into_warehouse(signals, warehouse, [tables.LIVE_CASES, tables.CASE_TALLIES, tables.CASE_IDS], tally),
         append_once(feed.where(~is_on_time()), warehouse, tables.UNTIMELY_FOR_CASES),
     ]
-
-
-def _windows(rows: DataFrame, length: int, max_disorder: int | None) -> GroupedData:
-    """Group rows by subject and window, each transaction once."""
-    rows = thin_repeats(rows).withColumn("start_step", window_start("step", length))
-    rows = rows.withColumn("window_time", _time("start_step"))
-    if max_disorder is not None:
-        # A window's start lies less than one length from its rows, on either side for negative steps.
-        rows = rows.withWatermark("window_time", f"{ALLOWED_DELAY + max_disorder + 2 * length} hours")
-    return rows.dropDuplicates(["tx_rowid", "window_time"]).groupBy(*_WINDOW_KEY, "window_time")
-
-
-def _time(step: str) -> Column:
-    within_range = F.greatest(F.least(step, F.lit(_STEP_RANGE)), F.lit(1 - _STEP_RANGE))
-    return F.timestamp_seconds((within_range + _STEP_RANGE) * 3600)
-
-
-def _keep_current(results: DataFrame, warehouse: Warehouse, table: Table) -> DataStreamWriter:
-    return into_warehouse(
-        results, warehouse, [table], lambda update, batch: upsert(update, table, batch, _WINDOW_KEY), "update"
-    )

@@ -16,7 +16,7 @@ from ledgersift.functions import csv_fields
 from ledgersift.operators.ingest import ingest_exports
 from ledgersift.plans import stages
 from ledgersift.sources import tables
-from ledgersift.sources.exports import read_exports
+from ledgersift.sources.exports import HiddenExportError, read_exports
 from tests.helpers import configured, frame, set_of
 
 
@@ -128,3 +128,22 @@ def test_further_columns_are_stored(warehouse, tmp_path):
 def test_missing_input_is_named(warehouse, tmp_path, folder, message):
     with pytest.raises(FileNotFoundError, match=message), warehouse.update() as update:
         stages.load_exports(update, str(tmp_path / folder))
+
+
+def test_an_export_that_spark_would_skip_is_named(warehouse, tmp_path):
+    (tmp_path / "in" / "week").mkdir(parents=True)
+    for name in ("a.csv", "_SUCCESS", ".a.csv.crc", "week/_b.csv"):
+        (tmp_path / "in" / name).write_text("step\n1\n")
+    with pytest.raises(HiddenExportError, match=r"rename \S*/week/_b\.csv\.$"), warehouse.update() as update:
+        stages.load_exports(update, str(tmp_path / "in"))
+
+
+def test_stray_files_and_amounts_too_large_to_sum_are_reported(warehouse, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("step,amount\n1,9e29\n2,1e30\n")
+    (tmp_path / "in" / "notes.md").write_text("# Notes\n\nsent on Monday\n")
+    with warehouse.update() as update:
+        counts = stages.load_exports(update, str(tmp_path / "in"))
+    assert counts == {"tx_rows": 2, "unsummable_amounts": 1, "rejected_lines": 2}
+    rejected = set_of(warehouse.read(tables.REJECTED_LINES), "file_name", "line_no", "reason")
+    assert rejected == {("notes.md", 1, "NOT_AN_EXPORT"), ("notes.md", 3, "NOT_AN_EXPORT")}

@@ -57,6 +57,17 @@ JOBS = {
 }
 
 
+def rows_shuffled_by(spark, job):
+    """Let a job's main query catch up, and count the rows that all stages of its batches wrote to shuffles."""
+    query = job[0].trigger(availableNow=True).start()
+    query.awaitTermination()
+    context, tracker = spark._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    spark_jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stage_ids = {stage for spark_job in spark_jobs for stage in spark_job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stage_ids)
+
+
 def drain_with_a_stop(warehouse, job, after_commit):
     stop_at_commit(warehouse, just_after=after_commit)
     with pytest.raises(StreamingQueryException, match="Stopped"):
@@ -94,35 +105,84 @@ def test_table_is_right_after_every_delivery(request, stages_of_replay, name):
         assert stored == expected
 
 
-def test_an_ordered_feed_lets_closed_windows_leave_the_state(spark, warehouse, tmp_path):
-    ledger = write_ledger(tmp_path / "ledger")
-    rows = sorted(RECORDED["tx_feed"], key=lambda row: row["arrival_step"])
-    job = windows.balance_cases_job(watch_feed(spark, ledger), warehouse, max_disorder=0)
+@pytest.mark.parametrize(
+    ("name", "side_table"),
+    [("stream_velocity_alerts", tables.UNTIMELY_FOR_VELOCITY), ("stream_balance_cases", tables.UNTIMELY_FOR_CASES)],
+    ids=["velocity", "cases"],
+)
+def test_no_on_time_row_is_lost_when_the_newest_come_first(spark, warehouse, tmp_path, name, side_table):
+    (build, table), ledger = JOBS[name], write_ledger(tmp_path / "ledger")
+    far_ahead = tx(10**6, "much later", balance=0.0, tx_rowid=99_999, arrival_step=10**6)
+    rows = [far_ahead, *sorted(RECORDED["tx_feed"], key=lambda row: -row["arrival_step"])]
     for delivery in (rows[:500], rows[500:] + rows[:200]):
         land(ledger, "tx_feed", delivery)
-        runner.drain(job)
-
-    land(ledger, "tx_feed", [tx(1000, "much later", balance=0.0, tx_rowid=99_999, arrival_step=1000)])
-    query = job[0].trigger(availableNow=True).start()
-    query.awaitTermination()
-    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [1, 1]
-    assert rows_of(warehouse.read(tables.LIVE_CASES)) == by_sql("stream_balance_cases", ledger)[1]
+        runner.drain(build(warehouse, ledger))
+    assert rows_of(warehouse.read(table)) == by_sql(name, ledger)[1]
+    assert not warehouse.folder.exists(f"_streams/{table.name}/state")
 
     untimely = [row for row in rows if row["step"] is None or not 0 <= row["arrival_step"] - row["step"] <= 24]
-    assert set_of(warehouse.read(tables.UNTIMELY_FOR_CASES), "tx_rowid") == {(row["tx_rowid"],) for row in untimely}
+    assert set_of(warehouse.read(side_table), "tx_rowid") == {(row["tx_rowid"],) for row in untimely}
 
 
 def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, warehouse, tmp_path):
     rows = [tx(1, "A", tx_rowid=number, arrival_step=1) for number in range(6)]
     land(tmp_path, "tx_feed", rows + rows[:1] * 25_000)
-    job = windows.velocity_alerts_job(watch_feed(spark, str(tmp_path)), warehouse)
-    query = job[0].trigger(availableNow=True).start()
-    query.awaitTermination()
-    (state,) = [operator for operator in query.recentProgress[0].stateOperators if operator.operatorName == "dedupe"]
-    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert rows_shuffled_by(spark, windows.velocity_alerts_job(watch_feed(spark, str(tmp_path)), warehouse)) < 100
     assert set_of(warehouse.read(tables.LIVE_VELOCITY_ALERTS)) == {("A", 0, 11, 6)}
 
 
+@pytest.fixture(scope="module")
+def costs_of_a_small_batch(request, spark, tmp_path_factory):
+    """The rows shuffled for ten rows of known accounts, after a history of 300 rows and after one of 3,000."""
+
+    def payments(first_id, accounts):
+        legs = [(account, kind) for account in accounts for kind in ("TRANSFER", "CASH_OUT")]
+        return [
+            tx(30, f"C{account}", f"C{account}", 300_000.0, 0.0, kind, tx_rowid=number, arrival_step=30)
+            for number, (account, kind) in enumerate(legs, first_id)
+        ]
+
+    def measure(name):
+        ledger, costs = write_ledger(folders[name] / "ledger"), []
+        job = JOBS[name][0](Warehouse(spark, str(folders[name] / "warehouse")), ledger)
+        for first_id, history in ((0, range(150)), (10_000, range(150, 1500))):
+            land(ledger, "tx_feed", payments(first_id, history))
+            runner.drain(job[:1])
+            land(ledger, "tx_feed", payments(first_id + 5000, range(5)))
+            costs.append(rows_shuffled_by(spark, job))
+        return costs
+
+    folders = {name: tmp_path_factory.mktemp(name) for name in JOBS}
+    with started_ahead(request, measure) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_enriched_queue",
+        "stream_outgoing_bursts",
+        "stream_balance_cases",
+        "stream_transfer_cash_out",
+        "stream_case_open_time",
+        "stream_counterparty_novelty",
+    ],
+)
+def test_a_small_batch_shuffles_no_more_after_a_long_history(request, costs_of_a_small_batch, name):
+    after_short, after_long = costs_of_a_small_batch[request.node.nodeid].result()
+    assert 0 < after_long < 1.5 * after_short
+
+
+def test_an_export_in_parts_is_loaded_whole_by_the_smallest_batches(spark, warehouse, tmp_path):
+    export = tmp_path / "landing" / "file_name=a [1].csv"
+    export.mkdir(parents=True)
+    (export / "part-0").write_text("step,amount\n1,5\n2,6\n")
+    (export / "part-1").write_text("3,7\n4,8\n")
+    runner.drain(intake.csv_ingest_job(watch_exports(spark, str(export.parent), batch_bytes=1), warehouse))
+    landed = set_of(warehouse.read(tables.LANDED_TRANSACTIONS), "file_name", "step", "amount")
+    assert landed == {("a [1].csv", step, step + 4) for step in range(1, 5)}
+
+
 def test_a_late_row_joins_two_bursts_and_leaves_a_distant_one(spark, warehouse, tmp_path):
     def deliver(*steps):
         land(tmp_path, "tx_feed", [tx(step, "A", f"M{step % 5}", tx_rowid=step, arrival_step=step) for step in steps])
