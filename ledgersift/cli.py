@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersift import schemas
 from ledgersift.models import HELD_OUT_FROM_STEP
 from ledgersift.operators.investigate import FOUND
-from ledgersift.plans import extras, full_run, maintenance, stages
+from ledgersift.plans import extras, full_run, maintenance, retention, stages
 from ledgersift.plans.investigation import Investigation, TypedCase, export_dossiers
 from ledgersift.plans.overview import run_overview
 from ledgersift.queries.catalog import all_queries
 from ledgersift.session import build_session
 from ledgersift.settings import DEFAULTS, InvalidSettingError, RuleSettings
 from ledgersift.sources import tables
-from ledgersift.sources.exports import watch_exports
+from ledgersift.sources.exports import HiddenExportError, watch_exports
 from ledgersift.sources.inputs import read_parquet, watch_parquet
+from ledgersift.sources.published import EARLIER_VERSIONS, PublishedTables
 from ledgersift.sources.warehouse import MissingTableError, Warehouse
 from ledgersift.streaming import cases, intake, patterns, runner, windows
 
@@ -31,6 +32,8 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 _STAGES = {stage.name: stage for stage in (*full_run.RULE_STAGES, *extras.EXTRA_STAGES)}
 _FEED_JOBS = {
     "signals": cases.balance_signals_job,
+    "velocity": windows.velocity_alerts_job,
+    "cases": windows.balance_cases_job,
     "queue": cases.enriched_queue_job,
     "notices": cases.case_notices_job,
     "bursts": patterns.outgoing_bursts_job,
@@ -38,7 +41,6 @@ _FEED_JOBS = {
     "novelty": patterns.counterparty_novelty_job,
     "watch": patterns.queued_subject_watch_job,
 }
-_WINDOW_JOBS = {"velocity": windows.velocity_alerts_job, "cases": windows.balance_cases_job}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -48,7 +50,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return args.command(spark or build_session(), args) or 0
-    except (FileNotFoundError, MissingTableError, InvalidSettingError) as error:
+    except (FileNotFoundError, HiddenExportError, MissingTableError, InvalidSettingError) as error:
         print(error, file=sys.stderr)
         return 2
 
@@ -95,7 +97,9 @@ def investigate(spark: SparkSession, args: argparse.Namespace) -> int:
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge corrections into the stored log and rebuild the days that they change."""
     warehouse, corrections = Warehouse(spark, args.warehouse), read_parquet(spark, args.source, schemas.CORRECTIONS)
-    print(json.dumps(maintenance.merge_corrections(warehouse, corrections, full_run.last_settings(warehouse))))
+    counts = retention.record_versions(warehouse, corrections) if args.keep_versions else {}
+    counts |= maintenance.merge_corrections(warehouse, corrections, full_run.last_settings(warehouse))
+    print(json.dumps(counts))
 
 
 def add(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,7 +111,19 @@ def add(spark: SparkSession, args: argparse.Namespace) -> None:
 def dossiers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export one JSON document per queued case, and print the folders, one per day."""
     warehouse = Warehouse(spark, args.warehouse)
-    print(*export_dossiers(warehouse, _chosen_settings(warehouse, args)), sep="\n")
+    print(*export_dossiers(warehouse, _published(warehouse, args), _chosen_settings(warehouse, args)), sep="\n")
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the six result tables as plain Parquet folders under fixed names."""
+    warehouse = Warehouse(spark, args.warehouse)
+    print(json.dumps(retention.publish_results(warehouse, _published(warehouse, args))))
+
+
+def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move aged transactions to the archive, except those that queued cases need."""
+    warehouse = Warehouse(spark, args.warehouse)
+    print(json.dumps(retention.archive_aged(warehouse, args.before, full_run.last_settings(warehouse))))
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,6 +160,8 @@ def tidy(spark: SparkSession, args: argparse.Namespace) -> None:
         for table in tables.BY_NAME.values():
             update.compact(table)
     folders = [folder for table in tables.BY_NAME.values() for folder in update.unused_folders(table)]
+    published = _published(warehouse, args).folder
+    folders += [published.path(f"{EARLIER_VERSIONS}/{name}") for name in published.children(EARLIER_VERSIONS)]
     for path in folders + warehouse.superseded_commits():
         print(path)
 
@@ -163,11 +181,13 @@ def _streaming_job(warehouse: Warehouse, settings: RuleSettings, args: argparse.
     feed = watch_parquet(spark, args.source, schemas.FEED, args.batch_bytes)
     if args.name == "health":
         return intake.feed_health_job(feed, warehouse)
-    if args.name in _WINDOW_JOBS:
-        return _WINDOW_JOBS[args.name](feed, warehouse, settings, args.max_disorder)
     return _FEED_JOBS[args.name](feed, warehouse, settings)
 
 
+def _published(warehouse: Warehouse, args: argparse.Namespace) -> PublishedTables:
+    return PublishedTables(warehouse.spark, args.published or warehouse.folder.path("published"))
+
+
 def _chosen_settings(warehouse: Warehouse, args: argparse.Namespace) -> RuleSettings:
     given = {name: value for name in vars(DEFAULTS) if (value := getattr(args, name, None)) is not None}
     return dataclasses.replace(full_run.last_settings(warehouse), **given)
@@ -212,9 +232,14 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("account")
     options.add_argument("day", help="first step of the day")
 
-    command(merge).add_argument("source", help="Parquet table of corrections")
+    options = command(merge)
+    options.add_argument("source", help="Parquet table of corrections")
+    options.add_argument("--keep-versions", action="store_true", help="first add them to the audit trail")
+
     command(add).add_argument("source", help="Parquet table of transactions")
-    _with_settings(command(dossiers), list_lengths)
+    command(archive).add_argument("--before", type=int, default=retention.ARCHIVE_CUTOFF, help="first step that stays")
+    for options in (_with_settings(command(dossiers), list_lengths), command(publish), command(tidy)):
+        options.add_argument("--published", help="folder of the tables for other tools; by default in the warehouse")
     command(train).add_argument("--until", type=int, default=HELD_OUT_FROM_STEP, help="first held-out step")
 
     options = _with_output(command(score))
@@ -222,18 +247,15 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--since", type=int, default=HELD_OUT_FROM_STEP, help="first step to score")
 
     options = command(stream)
-    options.add_argument("name", choices=["exports", "corrections", "health", *_WINDOW_JOBS, *_FEED_JOBS])
+    options.add_argument("name", choices=["exports", "corrections", "health", *_FEED_JOBS])
     options.add_argument("source", help="folder in which the files land")
     options.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
     options.add_argument("--batch-bytes", type=int, help="size of the files to take in one batch")
-    options.add_argument("--max-disorder", type=int, help="steps by which deliveries can overtake each other")
 
     options = _with_output(command(show))
     options.add_argument("name", choices=tables.BY_NAME, metavar="TABLE", help="one of: %(choices)s")
     options.add_argument("--days", type=int, nargs="+", help="read only the days that start at these steps")
 
-    command(tidy)
-
     options = _with_output(command(query, on_warehouse=False))
     options.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     options.add_argument("ledger", help="folder of the input tables, or a warehouse")

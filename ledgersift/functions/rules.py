@@ -47,6 +47,11 @@ def is_signal(settings: RuleSettings) -> Column:
     return F.coalesce(is_outgoing(settings) & is_balance_anomaly(settings.drain_ratio), F.lit(False))
 
 
+def reason_code() -> Column:
+    """Return why a transaction that is known to be anomalous is a signal."""
+    return F.when(spends_from_zero(), IMPOSSIBLE).otherwise(DRAINS)
+
+
 def has_impossible() -> Column:
     """Tell whether a tally of signals includes a payment from a zero balance."""
     return F.col("impossible_count") >= 1

@@ -34,7 +34,7 @@ def describe_signals(flagged: DataFrame, carry: Sequence[str] = ()) -> DataFrame
         "namedest",
         "oldbalanceorg",
         "newbalanceorig",
-        F.when(rules.spends_from_zero(), rules.IMPOSSIBLE).otherwise(rules.DRAINS).alias("reason_code"),
+        rules.reason_code().alias("reason_code"),
         rules.balance_share().alias("drain_ratio"),
         *carry,
     )

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift import scratch
+from ledgersift.functions import rules
 from ledgersift.functions.nulls import or_false, present
-from ledgersift.operators.ranking import first_per_group
-from ledgersift.schemas import TRANSACTION_FIELDS
+from ledgersift.operators.ranking import first_per_group, number_rows
+from ledgersift.schemas import CORRECTIONS, TRANSACTION_FIELDS, VERSIONS
+from ledgersift.settings import DEFAULTS, RuleSettings
 
+ORIGINAL = "original"
 UPSERT = "upsert"
 DELETE = "delete"
 
@@ -27,3 +31,30 @@ def upserted_rows(changes: DataFrame) -> DataFrame:
     """Return the transactions that changes write, each with the ``last_change_id`` that wrote it."""
     upserts = changes.where(F.col("change_kind") == UPSERT)
     return upserts.select("tx_rowid", *TRANSACTION_FIELDS, F.col("change_id").alias("last_change_id"))
+
+
+def numbered_versions(states: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
+    """Number each transaction's original row and changes, and tell what each altered and whether it is a signal.
+
+    Neighbours meet by a join on the number, so a transaction with very many changes is shared among tasks.
+    """
+    values = {name: F.when(F.col("change_kind") != DELETE, F.col(name)) for name in TRANSACTION_FIELDS}
+    states = states.select(CORRECTIONS.names).withColumns(values)
+    numbered = number_rows(states, ["tx_rowid"], [F.asc_nulls_first("change_id")], "version_no")
+    versions = scratch.checkpoint(numbered).rows
+
+    def offered_to(distance: int, column: Column) -> DataFrame:
+        return versions.select("tx_rowid", (F.col("version_no") + distance).alias("version_no"), column)
+
+    key = ["tx_rowid", "version_no"]
+    altered = [
+        F.when(present("before") & ~F.col(name).eqNullSafe(F.col("before")[name]), name)
+        for name in sorted(TRANSACTION_FIELDS)
+    ]
+    return (
+        versions.join(offered_to(1, F.struct(*TRANSACTION_FIELDS).alias("before")), key, "left")
+        .join(offered_to(-1, F.col("change_id").alias("next_change_id")), key, "left")
+        .withColumn("changed_columns", F.array_compact(F.array(*altered)))
+        .withColumn("reason_code", F.when(rules.is_signal(settings), rules.reason_code()))
+        .select(VERSIONS.names)
+    )

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift import scratch
 from ledgersift.functions import rules
 from ledgersift.functions.money import money_sum
+from ledgersift.functions.money import money_sum
 from ledgersift.functions.nulls import or_zero
 from ledgersift.functions.steps import window_start
 from ledgersift.operators.balance import balance_signals, daily_tallies
@@ -119,3 +120,14 @@ def latest_enriched_cases(enriched: DataFrame, limit: int = PREVIEW_ROWS) -> Dat
     evidence = ["evidence_step", "evidence_type", "evidence_amount", "evidence_namedest"]
     shown = enriched.select(*CASE_KEY, "day_rank", *evidence, "primary_reason_text")
     return top_overall(shown, [F.desc("day_start_step"), "day_rank"], limit)
+
+
+def daily_control_totals(rows: DataFrame, day: Column) -> DataFrame:
+    """Count a result table's rows and accounts per day and total its money, for a receiving system to check."""
+    subject = "nameorig" if "nameorig" in rows.columns else "subject_entity_id"
+    amount = next((F.col(name) for name in ("amount", "total_amount") if name in rows.columns), F.lit(0))
+    return rows.groupBy(day.alias("day_start_step")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(subject).alias("subjects"),
+        money_sum(amount).alias("amount_sum"),
+    )

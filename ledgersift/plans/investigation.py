@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,10 +14,9 @@ from ledgersift.operators.frames import one_row
 from ledgersift.plans.edits import linked_days
 from ledgersift.settings import DEFAULTS, RuleSettings
 from ledgersift.sources import tables
+from ledgersift.sources.published import PublishedTables
 from ledgersift.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 class TypedCase(NamedTuple):
     """One case as an investigator typed it: the account, and the first step of the day."""
@@ -59,11 +57,10 @@ class Investigation:
         signals = self._asked_accounts(self._snapshot.read(tables.SIGNALS, self._days), "subject_entity_id")
         return investigate.case_evidence(self.answers, signals, self._settings)
 
-    def context(self, transactions: DataFrame | None = None) -> DataFrame:
-        """Return each found case's largest outgoing transactions. Pass ``transactions`` if they are kept elsewhere."""
-        if transactions is None:
-            transactions = self._snapshot.read(tables.TRANSACTIONS, self._days)
-        return investigate.case_context(self.answers, self._asked_accounts(transactions, "nameorig"), self._settings)
+    def context(self) -> DataFrame:
+        """Return each found case's largest outgoing transactions."""
+        transactions = self._asked_accounts(self._snapshot.read(tables.TRANSACTIONS, self._days), "nameorig")
+        return investigate.case_context(self.answers, transactions, self._settings)
 
     def account_history(self) -> DataFrame:
         """Return the day-by-day history of every account that was asked for, queued or not."""
@@ -75,16 +72,10 @@ class Investigation:
         return rows.where(F.col(account).between(self._asked["first_account"], self._asked["last_account"]))
 
 
-def export_dossiers(
-    warehouse: Warehouse, settings: RuleSettings = DEFAULTS, transactions: DataFrame | None = None
-) -> list[str]:
-    """Replace the export of queued cases, one JSON document per line, and return its folders, one per day.
-
-    Pass ``transactions`` if they are kept outside the warehouse.
-    """
-    with warehouse.update() as update:
-        if transactions is None:
-            transactions = update.read(tables.TRANSACTIONS)
-        queue, signals = update.read(tables.QUEUE), update.read(tables.SIGNALS)
-        update.replace(tables.DOSSIERS, investigate.case_dossiers(queue, signals, transactions, settings))
-        return update.paths(tables.DOSSIERS)
+def export_dossiers(warehouse: Warehouse, target: PublishedTables, settings: RuleSettings = DEFAULTS) -> list[str]:
+    """Replace the export of queued cases, one JSON document per line, and return its folders, one per day."""
+    snapshot = warehouse.snapshot()
+    days = linked_days(snapshot.days(tables.QUEUE), settings.day_steps)
+    stored = [snapshot.read(table, days) for table in (tables.QUEUE, tables.SIGNALS, tables.TRANSACTIONS)]
+    target.publish([(tables.DOSSIERS, investigate.case_dossiers(*stored, settings))])
+    return target.day_folders(tables.DOSSIERS)

@@ -1,7 +1,4 @@
-"""What investigators look at: their requested cases, the transactions behind them, and account backgrounds.
-
-A ledger's log already is the loaded transaction table, so context is read from it where it lies.
-"""
+"""What investigators look at: their requested cases, the transactions behind them, and account backgrounds."""
 
 from __future__ import annotations
 
@@ -14,6 +11,8 @@ from ledgersift.queries import query, stored
 from ledgersift.queries.triage import logged_queue, with_queue, with_signals_and_queue
 from ledgersift.sources import tables
 from ledgersift.sources.inputs import read_log, read_requests
+from ledgersift.sources.published import PublishedTables
+from ledgersift.sources.warehouse import Warehouse
 
 
 @query
@@ -31,24 +30,22 @@ def case_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def case_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest outgoing transactions on the day of each requested case."""
-    return Investigation(with_queue(spark, data_dir), read_requests(spark, data_dir)).context(read_log(spark, data_dir))
+    return Investigation(_with_log(with_queue(spark, data_dir), data_dir), read_requests(spark, data_dir)).context()
 
 
 @query
 def account_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily activity and queue ranks of every account that was asked about."""
-    warehouse = with_queue(spark, data_dir)
-    with warehouse.update() as update:
-        stages.store_transactions(update, read_log(spark, data_dir))
+    warehouse = _with_log(with_queue(spark, data_dir), data_dir)
     return Investigation(warehouse, read_requests(spark, data_dir)).account_history()
 
 
 @query
 def case_dossier_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON documents, one per queued case, that a review tool imports, as read back from the export."""
-    warehouse = with_signals_and_queue(spark, data_dir)
-    export_dossiers(warehouse, transactions=read_log(spark, data_dir))
-    return warehouse.read(tables.DOSSIERS)
+    export = PublishedTables.in_scratch(spark)
+    export_dossiers(_with_log(with_signals_and_queue(spark, data_dir), data_dir), export)
+    return export.read(tables.DOSSIERS)
 
 
 @query
@@ -61,3 +58,9 @@ def queue_review_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each account sent and received on each day."""
     return stored(tables.ACCOUNT_DAYS, profiles.account_day_profile(read_log(spark, data_dir)))
+
+
+def _with_log(warehouse: Warehouse, data_dir: str) -> Warehouse:
+    with warehouse.update() as update:
+        stages.store_transactions(update, read_log(warehouse.spark, data_dir))
+    return warehouse

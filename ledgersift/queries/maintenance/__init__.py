@@ -1,15 +1,20 @@
-"""Corrections and late deliveries, applied to stored tables and audited."""
+"""Corrections and late deliveries, applied to stored tables and audited; archiving and publishing."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgersift import schemas
-from ledgersift.operators import what_if
-from ledgersift.plans import full_run, maintenance, stages
+from ledgersift import schemas, scratch
+from ledgersift.operators import reports, what_if
+from ledgersift.operators.frames import stack
+from ledgersift.plans import full_run, maintenance, retention, stages
 from ledgersift.queries import query
+from ledgersift.queries.ingest import restored_exports
+from ledgersift.queries.triage import with_signals_and_queue
 from ledgersift.sources import tables
 from ledgersift.sources.inputs import read_corrections, read_feed, read_log
+from ledgersift.sources.published import PublishedTables
 from ledgersift.sources.warehouse import Warehouse
 
 
@@ -42,6 +47,47 @@ def queue_as_of_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return what_if.queue_as_of_day_close(read_feed(spark, data_dir))
 
 
+@query
+def tx_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each corrected transaction, with what it changed and whether it raised a signal."""
+    warehouse = Warehouse.in_scratch(spark)
+    retention.record_versions(warehouse, read_corrections(spark, data_dir), read_log(spark, data_dir))
+    return warehouse.read(tables.VERSIONS)
+
+
+@query
+def archive_aged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log and the archive after the first 16 days were moved, but for what queued cases need."""
+    warehouse = with_signals_and_queue(spark, data_dir)
+    with warehouse.update() as update:
+        stages.store_transactions(update, read_log(spark, data_dir))
+    retention.archive_aged(warehouse)
+    return retention.retention_states(warehouse)
+
+
+@query
+def publish_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What outside readers find in the published tables after a run on the log, and after a rerun on the exports."""
+    warehouse, target = _with_log(spark, data_dir), PublishedTables.in_scratch(spark)
+
+    def run(number: int) -> DataFrame:
+        full_run.run_rules(warehouse)
+        retention.publish_results(warehouse, target)
+        warehouse.free_replaced()
+        totals = stack(
+            reports.daily_control_totals(target.read(table), table.day()).select(
+                F.lit(number).alias("run_no"), F.lit(table.name).alias("table_name"), "*"
+            )
+            for _, table in retention.PUBLISHED_TABLES
+        )
+        return scratch.checkpoint(totals).rows
+
+    first = run(1)
+    with warehouse.update() as update:
+        stages.load_exports(update, restored_exports(spark, data_dir), allow_empty=True)
+    return first.unionByName(run(2))
+
+
 def _with_log(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.in_scratch(spark)
     with warehouse.update() as update:

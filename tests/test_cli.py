@@ -50,8 +50,13 @@ def test_from_exports_to_an_investigation(ledgersift, tmp_path):
     assert ("C3" in queue, "Cé" in queue) == (True, False)
 
     land(tmp_path, "tx_corrections", [{"change_id": 1, "tx_rowid": 10, "change_kind": "delete"}])
-    assert json.loads(ledgersift("merge", tmp_path / "tx_corrections.parquet"))["deleted"] == 1
+    merged = json.loads(ledgersift("merge", tmp_path / "tx_corrections.parquet", "--keep-versions"))
+    assert (merged["deleted"], merged["recorded_changes"]) == (1, 1)
+    assert "original" in ledgersift("show", "transaction_versions")
     assert json.loads(ledgersift("stage", "queue", "--top-k", 9))["queued_cases"] == 2
+    assert json.loads(ledgersift("archive")) == {"archived": 0}
+    assert json.loads(ledgersift("publish", "--published", tmp_path / "out"))["queue_balance_anomaly"] == 2
+    assert pq.read_table(tmp_path / "out" / "transactions").num_rows == 3
     assert "daily_queue" in ledgersift("tidy")
 
 
