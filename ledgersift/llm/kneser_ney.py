@@ -65,17 +65,19 @@ def adjusted_counts(highest: DataFrame, order: int) -> Counts:
     """Add to the ``count`` of each distinct ``gram`` the lower orders, which count distinct preceding symbols."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must lie between 1 and {MAX_ORDER}.")
-    levels = {order: highest.select("gram", "count")}
-    for length in range(order - 1, 0, -1):
-        levels[length] = levels[length + 1].groupBy(shorten(F.col("gram"), length).alias("gram")).count()
-    tagged = [level.withColumn("order", F.lit(length)) for length, level in levels.items()]
+    lengths, gram, total = range(1, order + 1), F.col("gram"), F.sum("count").alias("count")
+    suffixes = F.array(*[F.struct(F.lit(n).alias("order"), shorten(gram, n).alias("gram")) for n in lengths])
+    distinct = highest.select(F.inline(suffixes), "count").groupBy("order", "gram").agg(total)
+    itself = F.when(F.col("order") == order, F.struct("order", "gram", "count"))
+    continuation = F.get(suffixes, F.col("order") - 2).withField("count", F.lit(1).cast("long"))
+    votes = distinct.select(F.inline(F.array(itself, continuation))).dropna()
     tallies = {
         f"n_{length}_{count}": F.count_if((F.col("order") == length) & (F.col("count") == count))
-        for length in levels
+        for length in lengths
         for count in (1, 2, 3, 4)
     }
-    rows, _, seen = scratch.spool(functools.reduce(DataFrame.unionByName, tagged).hint("rebalance"), **tallies)
-    return Counts(rows, {n: discounts_from([seen[f"n_{n}_{count}"] for count in (1, 2, 3, 4)]) for n in levels})
+    rows, _, seen = scratch.spool(votes.groupBy("order", "gram").agg(total), **tallies)
+    return Counts(rows, {n: discounts_from([seen[f"n_{n}_{count}"] for count in (1, 2, 3, 4)]) for n in lengths})
 
 
 def discounts_from(tallies: Sequence[int]) -> Discounts:
