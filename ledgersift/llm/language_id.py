@@ -22,7 +22,7 @@ from ledgersift.llm.chain_crf import forward_backward
 from ledgersift.llm.chunks import Chunk, SliceHashes, characters, offsets_of, ranges, runs
 from ledgersift.llm.mixing import Adagrad, feature_rows, fit_by_mixing, summed_weights
 from ledgersift.llm.sampling import bounded_sample, texts_of
-from ledgersift.llm.tasks import Columns, map_batches, text_chunks, with_text_results
+from ledgersift.llm.tasks import CHUNK_BYTES, Columns, map_batches, text_chunks, with_text_results
 from ledgersift.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -78,7 +78,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A null text or one without letters, and any text if no language was learned, gets ``und``, 0 and no segments.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    return with_text_results(documents, lambda texts: _identify(texts, shared.value), _RESULT)
+    # Memory grows with words times languages.
+    chunk_bytes = CHUNK_BYTES * 8 // max(len(model.languages), 8)
+    return with_text_results(documents, lambda texts: _identify(texts, shared.value), _RESULT, chunk_bytes=chunk_bytes)
 
 
 class _Words:

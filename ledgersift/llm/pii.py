@@ -31,7 +31,6 @@ _EXCERPTS_PER_DOCUMENT = 8
 _EXCERPT_REACH = 40
 _EXAMPLES_PER_STEP = 48
 _STEPS_PER_EPOCH = 80
-# A text in capitals has eight candidates per word, so chunks are kept small.
 _CHUNK_BYTES = 1 << 18
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 
@@ -63,7 +62,7 @@ def detect(texts: pa.Array, weights: np.ndarray) -> Columns:
     """Return the columns of ``find_personal_data`` for one chunk, with a masked text only where it differs."""
     strings, candidates = texts.to_pylist(), Candidates(texts)
     matches = [pattern_spans(text) for text in strings]
-    scores = summed_weights(weights, candidates.features(matches))
+    scores = np.vstack([summed_weights(weights, block) for block in candidates.features(matches)])
     entities: list[list[Span]] = [[] for _ in strings]
     for segment, kind in semi_crf.best_labelling(candidates.segments, scores, weights[_TRANSITION_ROWS]):
         entities[candidates.segments.texts[segment]].append(candidates.span(segment, kind))
@@ -82,7 +81,7 @@ def train_epoch(learner: Adagrad, batches: Iterator[pa.RecordBatch], random: np.
     for _ in range(_STEPS_PER_EPOCH):
         texts, planted = zip(*[maker.example() for _ in range(_EXAMPLES_PER_STEP)])
         candidates, matches = Candidates(pa.array(texts)), [pattern_spans(text) for text in texts]
-        features, segments = candidates.features(matches), candidates.segments
+        features, segments = np.hstack(list(candidates.features(matches))), candidates.segments
         kinds = candidates.kinds_by([_merged(*found) for found in zip(planted, matches)])
         truth = (kinds[:, None] == np.arange(len(KINDS))).astype(float)
         one, other = np.flatnonzero(kinds >= 0)[:-1], np.flatnonzero(kinds >= 0)[1:]

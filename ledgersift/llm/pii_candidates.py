@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,25 @@ KINDS = (*PATTERN_KINDS, "name", "address", "birth_date", "national_id", "iban",
 MAX_ENTITY_TOKENS = 8
 FEATURE_BITS = 17
 
+# A text in capitals has eight candidates per word, too many to describe at once if it is long.
+_BLOCK_SEGMENTS = 1 << 16
 _UPPER, _LOWER, _DIGIT, _OTHER = b"Aa9?"
 _IS_ALPHANUMERIC = np.isin(np.arange(128), [_UPPER, _LOWER, _DIGIT])
 _IS_JOINER = np.isin(np.arange(128), list(b"@._%+-/:'"))
 
 
+class _Views(NamedTuple):
+    """A chunk as lower-case text, as shapes, and as shapes without repeats, with running counts over it."""
+
+    words: SliceHashes
+    exact_shape: SliceHashes
+    squeezed: SliceHashes
+    changes_before: np.ndarray
+    gaps_before: np.ndarray
+    digits: np.ndarray
+    matched: np.ndarray
+
+
 class Candidates:
     """Every run of up to ``MAX_ENTITY_TOKENS`` in a line whose first and last token hold a capital, digit or at sign.
 
@@ -68,14 +83,25 @@ class Candidates:
         found = pc.index_in(places, pa.array(list(placed), pa.int64())).fill_null(-1).to_numpy()
         return np.array([*placed.values(), -1])[found]
 
-    def features(self, matches: Sequence[Sequence[Span]]) -> np.ndarray:
-        """Return the weight rows of each segment's features, given the texts' ``pattern_spans``."""
-        first, last, owners = self._firsts, self._lasts, self.segments.texts
-        start, end, n_tokens = self._starts[first], self._ends[last], last - first + 1
-        words, exact_shape = SliceHashes(characters().lower.take(self._chunk.symbols)), SliceHashes(self._shapes)
+    def features(self, matches: Sequence[Sequence[Span]]) -> Iterator[np.ndarray]:
+        """Yield the weight rows of the segments' features in blocks, given the texts' ``pattern_spans``."""
         changes = np.diff(self._shapes, prepend=np.uint8(255)) != 0
-        changes_before, digits = offsets_of(changes), np.flatnonzero(self._shapes == _DIGIT)
-        squeezed = SliceHashes(self._shapes.compress(changes))
+        views = _Views(
+            SliceHashes(characters().lower.take(self._chunk.symbols)),
+            SliceHashes(self._shapes),
+            SliceHashes(self._shapes.compress(changes)),
+            offsets_of(changes),
+            self._starts - offsets_of(self._ends - self._starts)[:-1],
+            np.flatnonzero(self._shapes == _DIGIT),
+            self.kinds_by(matches),
+        )
+        for first in range(0, max(len(self._firsts), 1), _BLOCK_SEGMENTS):
+            yield self._describe(slice(first, first + _BLOCK_SEGMENTS), views)
+
+    def _describe(self, block: slice, views: _Views) -> np.ndarray:
+        words, exact_shape, squeezed, changes_before, gaps_before, digits, matched = views
+        first, last, owners = self._firsts[block], self._lasts[block], self.segments.texts[block]
+        start, end, n_tokens = self._starts[first], self._ends[last], last - first + 1
 
         def outline(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
             return squeezed(changes_before[starts], changes_before[ends])
@@ -91,18 +117,17 @@ class Candidates:
         whole, previous, first_word = outline(start, end), words(*before), words(start, self._ends[first])
         n_digits = np.searchsorted(digits, end) - np.searchsorted(digits, start)
         bulk = _combined(np.minimum(n_tokens, 3), _magnitude(changes_before[end] - changes_before[start]), n_digits > 0)
-        gaps_before = self._starts - offsets_of(self._ends - self._starts)[:-1]
         inner_marks = gaps_before[last] - gaps_before[first] - (n_tokens - 1)
         last_word, one_further = words(self._starts[last], end), words(*token(first - 2))
         cue, lead_in = _classes_of(previous), outline(before[0], start)
         templates = [
             n_tokens,
-            self._n_plain,
+            self._n_plain[block],
             np.minimum(inner_marks, 3),
             whole,
             exact_shape(start, end) * (n_digits > 0),
             _combined(bulk, _magnitude(end - start)),
-            _combined(np.minimum(n_digits, 24), self.kinds_by(matches)),
+            _combined(np.minimum(n_digits, 24), matched[block]),
             _combined(_classes_of(first_word), whole),
             _combined(_classes_of(last_word), bulk),
             _combined(cue, whole),
