@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from ledgersift import Warehouse
+from ledgersift import Warehouse, scratch
 from ledgersift.operators.joins import BROADCAST_LIMIT_CONF
 from ledgersift.session import build_session
 from tests import awkward
@@ -50,6 +50,25 @@ def without_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def losing_executors(spark, monkeypatch):
+    """Forget all shuffle outputs and cached blocks, as the loss of every executor would, after each saved step."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def followed_by_loss(save):
+        def save_then_lose(rows, **metrics):
+            saved = save(rows, **metrics)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(rdd_id, True)
+            return saved
+
+        return save_then_lose
+
+    for name in ("checkpoint", "spool"):
+        monkeypatch.setattr(scratch, name, followed_by_loss(getattr(scratch, name)))
+
+
 @pytest.fixture(scope="session")
 def small_ledger():
     return sample_folder("sf0.001")

@@ -2,30 +2,10 @@
 
 import pytest
 
-from ledgersift import scratch
 from ledgersift.queries import catalog
 from tests.helpers import by_sql, rows_of
 
 
-@pytest.fixture
-def losing_executors(spark, monkeypatch):
-    """Forget all shuffle outputs and cached blocks, as the loss of every executor would, after each saved step."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-
-    def followed_by_loss(save):
-        def save_then_lose(rows, **metrics):
-            saved = save(rows, **metrics)
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(rdd_id, True)
-            return saved
-
-        return save_then_lose
-
-    for name in ("checkpoint", "spool"):
-        monkeypatch.setattr(scratch, name, followed_by_loss(getattr(scratch, name)))
-
-
 @pytest.mark.usefixtures("losing_executors")
 @pytest.mark.parametrize("name", ["load_tx_csv", "rank_score_disagreement", "trace_case_funds"])
 def test_result_survives_the_loss(spark, awkward_ledger, name):
