@@ -1,7 +1,12 @@
-"""The whole pipeline on a corpus with one planted case for each stage."""
+"""The whole pipeline on a corpus with one planted case for each stage, and jobs run from end to end."""
+
+import pytest
 
 import corpus_pipeline
+from ledgersift.llm import queries
+from ledgersift.llm.__main__ import main
 from ledgersift.llm.tokenization import decode_ids
+from tests.helpers import rows_of
 from tests.llm.corpus import document_rows, in_order, prose, write_corpus
 
 
@@ -17,3 +22,16 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tokeni
     result = decode_ids(corpus_pipeline.run(spark, corpus), tokenizer)
     masked = private.replace("jo.doe@example.com", "[EMAIL]")
     assert in_order(result, "doc_id", "text") == [*enumerate(clean), (21, masked)]
+
+
+def test_the_command_line_stores_a_result(spark, tmp_path):
+    corpus = write_corpus(tmp_path / "corpus", document_rows(["All rights reserved."]))
+    main(["license_notices", corpus, str(tmp_path / "out")], spark)
+    assert in_order(spark.read.parquet(str(tmp_path / "out")), "labels") == ["all-rights-reserved"]
+
+
+@pytest.mark.parametrize("query", [queries.near_duplicates, queries.training_sequences])
+def test_results_survive_the_loss_of_executors(request, spark, small_ledger, query):
+    undisturbed = rows_of(query(spark, small_ledger))
+    request.getfixturevalue("losing_executors")
+    assert rows_of(query(spark, small_ledger)) == undisturbed
