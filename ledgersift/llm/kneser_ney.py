@@ -11,7 +11,6 @@ distribution. What the table lacks has an ``own`` of 0 and a ``backoff`` of 1.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 

@@ -54,7 +54,7 @@ def summed_weights(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def fit_by_mixing(examples: DataFrame, epoch: Epoch, shape: tuple[int, int], rate: float, epochs: int) -> np.ndarray:
-    """Train on rows with ``doc_id`` and ``text``. Only the weights reach the driver, and a rerun gives the same."""
+    """Train on rows with ``doc_id`` and ``text``. Only the weights are collected, and a rerun gives the same."""
     lot = F.xxhash64("doc_id", "text")
     dealt = examples.repartitionById(N_SHARDS, F.pmod(lot, F.lit(N_SHARDS)).cast("int")).sortWithinPartitions(lot)
     shards = scratch.checkpoint(dealt.withColumn("seed", lot)).rows

@@ -1,6 +1,6 @@
 """A quality filter by perplexity under a byte n-gram model of trusted text.
 
-The model is a table of any size and never passes through the driver. Documents are dealt into blocks; each block
+The model is a table of any size and is neither collected nor broadcast. Documents are dealt into blocks; each block
 names its distinct n-grams, a join sharded by n-gram fetches their rows of the model, and the block is scored
 against those (after Brants et al., EMNLP 2007). So the texts are shuffled once, compressed, and the most frequent
 n-gram costs the join one row per block.

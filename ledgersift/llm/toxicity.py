@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgersift import scratch
 from ledgersift.llm import kneser_ney
-from ledgersift.llm.chunks import Chunk, binary_array, characters, offsets_of, ranges
+from ledgersift.llm.chunks import Chunk, binary_array, characters, ranges
 from ledgersift.llm.kneser_ney import N_SYMBOLS, ModelPart, context_of
 from ledgersift.llm.sampling import binary_labels, distinct_texts_of
 from ledgersift.llm.tasks import Columns, map_batches, text_chunks, with_text_results
