@@ -27,6 +27,9 @@ Columns = Mapping[str, Any]
 
 CHUNK_BYTES = 1 << 20
 
+# A batch lies in memory several times over, in the JVM and in Python, while only one chunk of it is worked on.
+_BATCH_BYTES_CONF, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -38,7 +41,7 @@ def with_text_results(
 
     Only the text and ``others`` travel to Python, and nothing is shuffled.
     """
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     schema = arrow_schema(fields)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -53,7 +56,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], fields: str
 ) -> DataFrame:
     """Like ``mapInArrow``, for a function that yields its columns by name and needs this package."""
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     schema = arrow_schema(fields)
     return rows.mapInArrow(lambda batches: (record_batch(columns, schema) for columns in work(batches)), fields)
 
@@ -82,7 +85,14 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema=schema)
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship this package, and keep Arrow batches small unless the session has a size of its own for them."""
+    if spark.conf.get(_BATCH_BYTES_CONF, None) is None:
+        spark.conf.set(_BATCH_BYTES_CONF, str(_BATCH_BYTES))
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable in tasks, once per application, so that executors need not have it installed."""
     context, root = spark.sparkContext, Path(ledgersift.__file__).parent
     with _shipping:

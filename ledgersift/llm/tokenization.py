@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from ledgersift.llm.chunks import Chunk, binary_array, code_points, offsets_of
 from ledgersift.llm.piece_lattice import NO_PIECE, PieceLattice
 from ledgersift.llm.piece_model import SPACE_MARK, Kind, Piece, PieceModel
-from ledgersift.llm.tasks import Columns, ship_package, with_text_results
+from ledgersift.llm.tasks import Columns, prepare_tasks, with_text_results
 
 # Larger chunks repeat more of their words.
-ENCODING_CHUNK_BYTES = 3 << 20
+ENCODING_CHUNK_BYTES = 2 << 20
 
 _DECODING_CHUNK_ROWS = 512
 _UNKNOWN_TEXT = " ⁇ "
@@ -119,7 +119,7 @@ def decode_ids(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Control tokens spell nothing, a null or unknown id spells U+2047, and byte tokens that form no UTF-8 spell U+FFFD.
     """
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
