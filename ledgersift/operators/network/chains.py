@@ -9,7 +9,6 @@ from ledgersift.functions.nulls import or_zero, present
 from ledgersift.operators.joins import SpooledLookup
 from ledgersift.operators.matching import with_earlier_match
 from ledgersift.operators.network.edges import transfers_to_others
-from ledgersift.operators.ranking import first_per_group
 from ledgersift.settings import DEFAULTS, STEPS_PER_DAY, RuleSettings
 
 

@@ -25,7 +25,7 @@ _TIE_BREAK_SCALE = 1e-18
 # A gain below this many transfers is a tie, blurred by rounding.
 _NO_GAIN = 1e-6
 # Once two passes add less modularity than this, moving whole communities at the next level is faster.
-_SLOW_PROGRESS = 5e-3
+_SLOW_PROGRESS = 1e-3
 
 
 def transfer_communities(transactions: DataFrame, queue: DataFrame, resolution: float = 1.0) -> DataFrame:

@@ -12,6 +12,7 @@ from ledgersift.functions import rules
 from ledgersift.functions.steps import window_start
 from ledgersift.operators import changes
 from ledgersift.operators.balance import balance_cases, balance_signals
+from ledgersift.operators.frames import stack
 from ledgersift.operators.joins import IdLookup
 from ledgersift.plans import stages
 from ledgersift.plans.edits import KeyedRows, append_unseen, exchange_rows, linked_days
@@ -117,11 +118,9 @@ def cases_with(update: Update, signals: DataFrame, settings: RuleSettings) -> tu
 
 
 def _known_ids(update: Update) -> DataFrame:
-    """A transaction that a correction deleted stays known, so that a late delivery cannot bring it back."""
-    ids = update.read(tables.TRANSACTIONS).select("tx_rowid")
-    if update.days(tables.APPLIED_CHANGES):
-        return ids.union(update.read(tables.APPLIED_CHANGES).select("tx_rowid"))
-    return ids
+    """A transaction that was deleted or archived stays known, so that a late delivery cannot bring it back."""
+    elsewhere = [table for table in (tables.APPLIED_CHANGES, tables.ARCHIVE) if update.days(table)]
+    return stack(update.read(table).select("tx_rowid") for table in (tables.TRANSACTIONS, *elsewhere))
 
 
 def _refresh_velocity_alerts(update: Update, changed_days: Days, settings: RuleSettings) -> None:

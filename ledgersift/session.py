@@ -17,7 +17,7 @@ RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column expression takes longer than running many of the small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The ids of two days of a large feed do not fit on the heap.
+    # The known pairs of sender and receiver do not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

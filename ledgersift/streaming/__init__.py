@@ -3,7 +3,7 @@
 A job is a function from a streaming DataFrame and a warehouse to its configured stream writers; run them
 with ``runner.drain`` or ``runner.follow``. Every micro-batch is one commit of the warehouse.
 
-What a job has to remember only for a while, such as the counts of open windows, is Spark state under a
-watermark. What it has to remember for good, such as the ids of stored signals, is in its day-partitioned
-tables, of which a batch reads only the days that it touches.
+No job forgets by a watermark. What one has to remember, such as tallies and the ids of stored signals, is in its
+day-partitioned tables, of which a batch reads only the days that it touches. Known pairs of sender and receiver
+belong to no day, so they are in Spark's state store.
 """

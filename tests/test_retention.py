@@ -10,7 +10,7 @@ import pytest
 
 from ledgersift import Warehouse, schemas, scratch
 from ledgersift.operators import investigate
-from ledgersift.plans import full_run, retention, stages
+from ledgersift.plans import full_run, maintenance, retention, stages
 from ledgersift.plans.investigation import Investigation, TypedCase, export_dossiers
 from ledgersift.sources import tables
 from ledgersift.sources.files import Folder
@@ -78,6 +78,7 @@ def test_archiving_in_steps_and_after_a_stop_moves_each_row_once(warehouse):
     states = ["HELD", "HELD", "ARCHIVED", "ARCHIVED", "CURRENT", "CURRENT"]
     assert set_of(retention.retention_states(warehouse, 48), "tx_rowid", "retention_state") == set(enumerate(states, 1))
     assert rows_of(Investigation(warehouse, TypedCase("early", "0")).context()) == context
+    assert maintenance.add_transactions(warehouse, log_of(warehouse.spark, TWO_CASES))["added"] == 0
 
 
 def test_context_scans_only_the_requested_day_of_the_stored_log(warehouse):
