@@ -33,7 +33,7 @@ from ledgersift.sources.files import Folder
 END_TOKEN = "</s>"
 
 # A run ends with the document that takes it past a multiple of this many tokens, so that rows stay small.
-_RUN_TOKENS = 1 << 14
+_RUN_TOKENS = 1 << 17
 
 
 class WrittenShards(NamedTuple):
@@ -89,6 +89,12 @@ def write_training_shards(
     return WrittenShards(layout, written)
 
 
+def _fragment_compressor() -> zstandard.ZstdCompressor:
+    """Most repeats in token ids are two tokens long, which is less than fast levels look for by default."""
+    parameters = zstandard.ZstdCompressionParameters.from_level(1, min_match=4)
+    return zstandard.ZstdCompressor(compression_params=parameters)
+
+
 def _encoded_runs(documents: DataFrame, tokenizer: Tokenizer, dtype: str) -> DataFrame:
     """Encode runs of documents with consecutive ids as one row each.
 
@@ -122,7 +128,7 @@ def _encoded_runs(documents: DataFrame, tokenizer: Tokenizer, dtype: str) -> Dat
 
 def _fragments(layout: ShardLayout, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Cut runs at the borders of sequences, and address each fragment to its sequence's slot."""
-    compressor, decompressor = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+    compressor, decompressor = _fragment_compressor(), zstandard.ZstdDecompressor()
     length = layout.sequence_tokens
     for batch in batches:
         positions, fragments = [], []
