@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift import scratch
+from ledgersift.operators.joins import lookup_join
 
 MAX_ORDER = 7
 N_SYMBOLS = 256
@@ -112,6 +113,21 @@ def estimate(counts: Counts) -> DataFrame:
     return merged.fillna({"own": 0.0, "backoff": 1.0})
 
 
+def with_probability(rows: DataFrame, model: DataFrame, order: int) -> DataFrame:
+    """Add to rows with distinct values of ``gram`` the ``probability`` of its newest symbol, by joins with a model."""
+    suffixes = [shorten(F.col("gram"), length) for length in range(1, order + 1)]
+    asked = rows.select("*", F.posexplode(F.array(*suffixes, *map(context_of, suffixes))).alias("step", "key"))
+    fetched = lookup_join(model.withColumnRenamed("gram", "key"), asked.select("key").distinct(), ["key"])
+
+    def answer(step: int, name: str, default: float) -> Column:
+        return F.coalesce(F.max(F.when(F.col("step") == step, F.col(name))), F.lit(default))
+
+    probability = F.lit(1 / N_SYMBOLS)
+    for step in range(order):
+        probability = answer(step, "own", 0.0) + answer(order + step, "backoff", 1.0) * probability
+    return lookup_join(asked, fetched, ["key"], "left").groupBy(rows.columns).agg(probability.alias("probability"))
+
+
 class ModelPart:
     """Some rows of a model in a task's memory: those that ``with_backoff_chain`` names for the n-grams to score."""
 

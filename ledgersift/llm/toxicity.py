@@ -2,8 +2,8 @@
 
 Both models back off to the same lower orders, estimated from the counts of both classes. A word that is too rare
 to tell the classes apart, by itself or by its stem, has the shared count at the highest order too, so it is no
-evidence either way. The models thus differ only after the contexts within telling words. Only those are broadcast,
-and scoring is one scan without a shuffle. Training counts every labelled text, and exact copies once.
+evidence either way. The models thus differ only after the contexts within telling words. Spark estimates all of
+those, however many they are, and scoring needs no shuffle. Training counts every labelled text, and exact copies once.
 """
 
 from __future__ import annotations
@@ -15,15 +15,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift import scratch
 from ledgersift.llm import kneser_ney
 from ledgersift.llm.chunks import Chunk, binary_array, characters, ranges
-from ledgersift.llm.kneser_ney import N_SYMBOLS, ModelPart, context_of
+from ledgersift.llm.kneser_ney import N_SYMBOLS, context_of
 from ledgersift.llm.sampling import binary_labels, distinct_texts_of
 from ledgersift.llm.tasks import Columns, map_batches, text_chunks, with_text_results
+from ledgersift.operators.joins import Lookup, lookup_join
 
 ORDER = kneser_ney.MAX_ORDER
 
@@ -34,70 +36,85 @@ MIN_ODDS = 4.0
 MIN_EVIDENCE = 15.1
 
 _CLASSES = ("ordinary", "toxic")
+_COUNTS = ("count", *_CLASSES)
 _WORD_END = ord(" ")
+# The context of a word's first symbol, which every word passes once.
+_WORD_START = 1 << 8 * (ORDER - 1)
+_SCORES = "log_ratio double, score double, predicted int"
 
 
 @dataclasses.dataclass(frozen=True)
 class ToxicityModel:
-    """Both models as the logarithms of their ratios.
+    """Both models as the logarithms of their ratios, in tables of any size.
 
     Attributes:
-        stems: the words with one of these are spelled by each class in its own way.
-        log_ratios: ``[i, symbol]`` compares the models after ``contexts[i]``; after any other context they agree.
-        other_words: the ratio of any other word. Both spell it alike, but leave different shares to such words.
+        stems: rows of ``stem``, of which no word has two. Each class spells a word with one in its own way.
+        gains: rows of ``gram`` and the ``gain`` that it adds to the ratio of such a word; other n-grams add nothing.
+        per_word: the ratio that every word starts from, as the classes leave different shares to ordinary words.
     """
 
-    stems: pa.Array
-    contexts: np.ndarray
-    log_ratios: np.ndarray
-    other_words: float = 0.0
+    stems: DataFrame
+    gains: DataFrame
+    per_word: float = 0.0
     slope: float = 0.0
     intercept: float = 0.0
 
-    def log_ratio(self, texts: pa.Array) -> np.ndarray:
-        """Return the toxic minus the ordinary log-likelihood of each text, per word; zero without words."""
-        words, owners = _words(texts)
-        telling = np.flatnonzero(_has_stem(words.dictionary, self.stems))
-        grams, spellings = _spell(words.dictionary.take(telling))
-        rows = pc.index_in(pa.array(context_of(grams)), pa.array(self.contexts)).fill_null(-1).to_numpy()
-        gains = self.log_ratios[rows[rows >= 0], grams[rows >= 0] % N_SYMBOLS]
-        by_word = np.full(len(words.dictionary), self.other_words)
-        by_word[telling] = np.bincount(spellings[rows >= 0], gains, len(telling))
-        totals = np.bincount(owners, by_word.take(words.indices.to_numpy()), len(texts))
-        return totals / np.maximum(np.bincount(owners, minlength=len(texts)), 1)
 
-
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel, block_rows: int = 1 << 20) -> DataFrame:
     """Add ``log_ratio``, the calibrated ``score`` between 0 and 1, and ``predicted``, which is 1 from 0.5 on.
 
-    A text without words, so also a null one, has the ratio and the score zero.
+    The ratio is the toxic minus the ordinary log-likelihood, per word. A text without words, so also a null one,
+    has the ratio and the score zero. The model's tables are broadcast in blocks of about ``block_rows``, at up to
+    36 bytes a row. Ratios are sums, so a larger model gives the same result by one scan for each pair of blocks.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    n_stem_blocks, n_gain_blocks = (_n_blocks(table, block_rows) for table in (model.stems, model.gains))
+    scored = documents.withColumn("log_ratio", F.lit(model.per_word))
+    for number in range(n_stem_blocks * n_gain_blocks):
+        stems = _block(model.stems, "stem", number % n_stem_blocks, n_stem_blocks)
+        gains = _block(model.gains, "gram", number // n_stem_blocks, n_gain_blocks)
+        add_gains = functools.partial(_add_gains, stems, gains, model.slope, model.intercept)
+        so_far = scratch.checkpoint(scored).rows if number else scored
+        scored = with_text_results(so_far, add_gains, _SCORES, F.col("log_ratio"))
+    return scored
+
+
+def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from all documents for which ``labels.toxic`` is 0 or 1. Without both classes, a score is the prior."""
+    examples = distinct_texts_of(documents, binary_labels(labels, "toxic")).select("label", "text")
+    words, empty = _word_counts(examples), documents.sparkSession.range(0)
+    model = ToxicityModel(empty.selectExpr("X'' AS stem"), empty.selectExpr("id AS gram", "0F AS gain"))
+    if all(words.metrics.values()) and (stems := _telling_stems(words)).row_count:
+        model = _likelihood_ratios(_smoothed_gram_counts(words, stems), stems.rows)
+    bins = score_toxicity(examples, model).groupBy(F.round("log_ratio", 3), "label").count()
+    return dataclasses.replace(model, **_calibration(*np.array(sorted(bins.collect())).reshape(-1, 3).T))
 
-    def score(texts: pa.Array) -> Columns:
-        ratios = shared.value.log_ratio(texts)
-        has_words = pc.match_substring_regex(texts, r"[\p{L}\p{Nd}]").to_numpy(zero_copy_only=False)
-        scores = _logistic(shared.value.slope * _damped(ratios) + shared.value.intercept) * has_words
-        return {"log_ratio": ratios, "score": scores, "predicted": (scores >= 0.5).astype(np.int32)}
 
-    return with_text_results(documents, score, "log_ratio double, score double, predicted int")
+def _n_blocks(table: DataFrame, block_rows: int) -> int:
+    return max(-(-table.count() // block_rows), 1)
 
 
-def train_toxicity(
-    documents: DataFrame, labels: DataFrame, max_stems: int = 8192, max_contexts: int = 32_768
-) -> ToxicityModel:
-    """Learn from all documents for which ``labels.toxic`` is 0 or 1. Without both classes, a score is the prior.
+def _block(table: DataFrame, key: str, number: int, n_blocks: int) -> Broadcast[pa.Table]:
+    """Broadcast one block in the order of ``key``. Keys are distinct, so their hashes fill the blocks evenly."""
+    rows = table.where(F.pmod(F.xxhash64(key), F.lit(n_blocks)) == number).toArrow()
+    return table.sparkSession.sparkContext.broadcast(rows.sort_by(key).combine_chunks())
 
-    The limits bound the model, at a kilobyte per context. Beyond them the weakest stems and contexts share their
-    counts like rare ones.
-    """
-    examples = distinct_texts_of(documents, binary_labels(labels, "toxic")).select("label", "text")
-    words = _word_counts(examples)
-    model = ToxicityModel(pa.array([], pa.binary()), np.empty(0, np.int64), np.empty((0, N_SYMBOLS), np.float32))
-    if all(words.metrics.values()) and len(stems := _telling_stems(words, max_stems)):
-        model = _likelihood_ratios(_smoothed_gram_counts(words, stems), stems, max_contexts)
-    bins = score_toxicity(examples, model).groupBy(F.round("log_ratio", 3), "label").count()
-    return dataclasses.replace(model, **_calibration(*np.array(sorted(bins.collect())).reshape(-1, 3).T))
+
+def _add_gains(
+    stems: Broadcast, gains: Broadcast, slope: float, intercept: float, texts: pa.Array, ratios_so_far: pa.Array
+) -> Columns:
+    """Add to each text's ratio what one block of n-grams says about its words with one block of stems."""
+    words, owners = _words(texts)
+    telling = np.flatnonzero(_has_stem(words.dictionary, stems.value["stem"].combine_chunks()))
+    grams, spellings = _spell(words.dictionary.take(telling))
+    known_grams, known_gains = (gains.value[name].to_numpy() for name in ("gram", "gain"))
+    places = np.searchsorted(known_grams, grams)
+    is_known = places < np.searchsorted(known_grams, grams, "right")
+    by_word = np.bincount(telling[spellings[is_known]], known_gains[places[is_known]], len(words.dictionary))
+    totals = np.bincount(owners, by_word.take(words.indices.to_numpy()), len(texts))
+    n_words = np.bincount(owners, minlength=len(texts))
+    ratios = np.where(n_words > 0, ratios_so_far.to_numpy() + totals / np.maximum(n_words, 1), 0.0)
+    scores = _logistic(slope * _damped(ratios) + intercept) * (n_words > 0)
+    return {"log_ratio": ratios, "score": scores, "predicted": (scores >= 0.5).astype(np.int32)}
 
 
 @functools.cache
@@ -151,76 +168,81 @@ def _word_counts(examples: DataFrame) -> scratch.Saved:
     return scratch.spool(merged, **{name: F.sum(name) for name in columns})
 
 
-def _telling_stems(words: scratch.Saved, limit: int) -> pa.Array:
-    """Test stems by documents rather than occurrences, so that one text which repeats a word proves nothing."""
+def _with_each_stem(words: DataFrame) -> DataFrame:
+    stems = F.array(*[F.substring("word", 1, length) for length in STEM_LENGTHS])
+    return words.withColumn("stem", F.explode(F.array_distinct(stems)))
+
+
+def _telling_stems(words: scratch.Saved) -> Lookup:
+    """Return the stems that tell, but for those that begin with a shorter one that does.
+
+    They are tested by documents rather than occurrences, so that one text which repeats a word proves nothing.
+    """
     columns = [f"{name}_docs" for name in _CLASSES]
-    stem = F.explode(F.array_distinct(F.array(*[F.substring("word", 1, length) for length in STEM_LENGTHS])))
-    stems = words.rows.withColumn("stem", stem).groupBy("stem").agg(*[F.sum(name).alias(name) for name in columns])
+    stems = _with_each_stem(words.rows).groupBy("stem").agg(*[F.sum(name).alias(name) for name in columns])
     all_docs = sum(words.metrics[name] for name in columns)
     lifts = {name: F.col(name) / sum(map(F.col, columns)) * (all_docs / words.metrics[name]) for name in columns}
     evidence = 2 * sum(F.col(name) * F.coalesce(F.log(lift), F.lit(0)) for name, lift in lifts.items())
-    telling = stems.where((evidence >= MIN_EVIDENCE) & (lifts["toxic_docs"] >= MIN_ODDS * lifts["ordinary_docs"]))
-    return telling.orderBy(evidence.desc(), "stem").limit(limit).toArrow()["stem"].combine_chunks()
+    tells = (evidence >= MIN_EVIDENCE) & (lifts["toxic_docs"] >= MIN_ODDS * lifts["ordinary_docs"])
+    telling = Lookup(stems.where(tells).select("stem"), ["stem"])
+    beginnings = _with_each_stem(telling.rows.select(F.col("stem").alias("word"))).where("stem != word")
+    return Lookup(telling.rows.subtract(telling.join(beginnings).select("word")), ["stem"])
 
 
-def _smoothed_gram_counts(words: scratch.Saved, stems: pa.Array) -> DataFrame:
+def _smoothed_gram_counts(words: scratch.Saved, stems: Lookup) -> DataFrame:
     """Return each n-gram's shared ``count``, and one per class in which telling words count as that class has them."""
-    totals = words.metrics
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            tells = _has_stem(batch["word"], stems)
-            counts = {"count": sum(batch[f"{name}_count"].to_numpy() for name in _CLASSES)}
-            for name in _CLASSES:
-                scale = (totals["toxic_count"] + totals["ordinary_count"]) / totals[f"{name}_count"]
-                counts[name] = np.where(tells, (batch[f"{name}_count"].to_numpy() * scale).round(), counts["count"])
             grams, owners = _spell(batch["word"])
             distinct, groups = np.unique(grams, return_inverse=True)
-            sums = {name: np.bincount(groups, values[owners]).astype(np.int64) for name, values in counts.items()}
+            sums = {name: np.bincount(groups, batch[name].to_numpy()[owners]).astype(np.int64) for name in _COUNTS}
             yield {"gram": distinct, **sums}
 
-    partial = map_batches(words.rows, spell, "gram long, count long, ordinary long, toxic long")
-    return scratch.spool(partial.groupBy("gram").agg(*[F.sum(name).alias(name) for name in ("count", *_CLASSES)])).rows
+    shared = sum(F.col(f"{name}_count") for name in _CLASSES)
+    totals = {name: words.metrics[f"{name}_count"] for name in _CLASSES}
+    scaled = {name: F.rint(F.col(f"{name}_count") * (sum(totals.values()) / totals[name])) for name in _CLASSES}
+    pooled = words.rows.select("word", *[shared.alias(name) for name in _COUNTS])
+    corrections = stems.join(_with_each_stem(words.rows)).select(
+        "word", F.lit(0).alias("count"), *[(own.cast("long") - shared).alias(name) for name, own in scaled.items()]
+    )
+    partial = map_batches(pooled.unionByName(corrections), spell, "gram long, count long, ordinary long, toxic long")
+    return scratch.spool(partial.groupBy("gram").agg(*[F.sum(name).alias(name) for name in _COUNTS])).rows
 
 
-def _likelihood_ratios(grams: DataFrame, stems: pa.Array, max_contexts: int) -> ToxicityModel:
+def _likelihood_ratios(grams: DataFrame, stems: DataFrame) -> ToxicityModel:
     """Estimate both models after the contexts where they differ, and tabulate their ratio for every next symbol.
 
     The shared counts decide how much a context leaves to the lower orders, so a symbol that was never seen after
     it is equally likely in both classes. The rest goes by the class's discounted counts, or the shared ones if
     the class has none there.
     """
-    spark, grams = grams.sparkSession, grams.withColumn("context", context_of(F.col("gram")))
-    gap = F.abs(F.col("toxic") - F.col("ordinary"))
-    differing = grams.where(gap > 0).groupBy("context").agg(F.sum(gap).alias("gap"))
-    strongest = differing.orderBy(F.desc("gap"), "context").limit(max_contexts).select("context")
-    followers = grams.join(F.broadcast(strongest), "context").toArrow().sort_by("gram")
-    seen = followers["gram"].to_numpy()
-    contexts, rows = np.unique(context_of(seen), return_inverse=True)
-
+    grams, pooled = grams.withColumn("context", context_of(F.col("gram"))), F.col("count")
+    differing = grams.where(F.col("toxic") != F.col("ordinary")).select("context").distinct()
     shared = kneser_ney.adjusted_counts(grams, ORDER)
-    needed = spark.createDataFrame(pa.table({"gram": kneser_ney.with_backoff_chain(seen, ORDER - 1)}))
     lower_orders = kneser_ney.estimate(shared._replace(rows=shared.rows.where(F.col("order") < ORDER)))
-    backoff_model = ModelPart(lower_orders.join(F.broadcast(needed), "gram", "left_semi").toArrow())
-    lower = backoff_model.probabilities(kneser_ney.shorten(seen, ORDER - 1), ORDER - 1)
+    followers = kneser_ney.with_probability(lookup_join(grams, differing, ["context"]), lower_orders, ORDER - 1)
 
-    def in_context(values: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, values)[rows]
+    def in_context(values: Column) -> Column:
+        in_order = Window.partitionBy("context").orderBy("gram")
+        return F.sum(values).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
-    def discounted(counts: np.ndarray) -> np.ndarray:
-        return counts - np.take([0, *shared.discounts[ORDER]], counts, mode="clip")
+    def discounted(counts: Column) -> Column:
+        return counts - F.lit([0.0, *shared.discounts[ORDER]])[F.least(counts, F.lit(3))]
 
-    def probabilities(name: str) -> np.ndarray:
-        own, pooled = followers[name].to_numpy(), followers["count"].to_numpy()
-        weights = discounted(np.where(in_context(own) > 0, own, pooled))
+    def probability(own: Column) -> Column:
+        weights = discounted(F.when(in_context(own) > 0, own).otherwise(pooled))
+        all_weights = F.when(in_context(own) > 0, in_context(discounted(own))).otherwise(in_context(discounted(pooled)))
         kept = in_context(discounted(pooled)) / in_context(pooled)
-        return kept * weights / in_context(weights) + (1 - kept) * lower
-
-    log_ratios = np.zeros((len(contexts), N_SYMBOLS), np.float32)
-    log_ratios[rows, seen % N_SYMBOLS] = np.log(probabilities("toxic") / probabilities("ordinary"))
-    # The least context is the blank one, which every word passes once.
-    n_ordinary, n_toxic = (followers[name].to_numpy()[rows == 0].sum() for name in _CLASSES)
-    return ToxicityModel(stems, contexts, log_ratios, float(np.log((n_ordinary + 1) / (n_toxic + 1))))
+        return kept * weights / all_weights + (1 - kept) * F.col("probability")
+
+    gain = F.log(probability(F.col("toxic")) / probability(F.col("ordinary")))
+    starts_word = F.col("context") == _WORD_START
+    n_words = {name: F.coalesce(F.sum(F.when(starts_word, F.col(name))), F.lit(0)) for name in _CLASSES}
+    ratios = scratch.spool(followers.withColumn("gain", gain), **n_words)
+    per_word = float(np.log((ratios.metrics["ordinary"] + 1) / (ratios.metrics["toxic"] + 1)))
+    net_gain = (F.col("gain") - F.when(starts_word, per_word).otherwise(0)).cast("float")
+    return ToxicityModel(stems, ratios.rows.select("gram", net_gain.alias("gain")), per_word)
 
 
 def _calibration(ratios: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> dict[str, float]:

@@ -1,5 +1,6 @@
 """The Kneser-Ney scores against the textbook recursion, and both filters against labels."""
 
+import dataclasses
 import math
 import random
 from collections import Counter, defaultdict
@@ -61,6 +62,15 @@ def test_sharded_scores_equal_the_textbook_recursion(spark, order):
         assert whole.probabilities(last + np.arange(256), order).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_probabilities_by_joins_equal_the_textbook_recursion(spark):
+    trusted = [*map(prose, range(10))]
+    grams = {int.from_bytes(b"\1" + gram): gram for gram in grams_of(prose("unseen", 12) + " é?", 4)}
+    model = perplexity.train_model(documents(spark, trusted), 4)
+    joined = kneser_ney.with_probability(frame(spark, zip(grams), "gram long"), model.table, 4)
+    probability = textbook_model(trusted, 4)
+    assert dict(joined.collect()) == pytest.approx({key: probability(gram) for key, gram in grams.items()}, rel=1e-5)
+
+
 def test_texts_are_shuffled_once_and_the_model_is_not_broadcast(spark, small_ledger):
     docs = tables.read_documents(spark, small_ledger)
     plan = executed_plan(perplexity.score_documents(docs, perplexity.train_model(docs, 2)))
@@ -107,6 +117,24 @@ def test_toxicity_generalises_to_new_forms_and_ignores_rare_words(spark):
     assert in_order(scored, "score")[6:9] == [0, 0, 0]
 
 
+def test_no_telling_word_is_lost_from_a_large_model_in_any_number_of_blocks(spark):
+    # Ten thousand made-up insults, which all toxic texts have.
+    rng = random.Random(0)
+    insults = ["".join(rng.choices("bcfgjklmpquvwxyz", k=12)) for _ in range(10_000)]
+    toxic = [" ".join([*insults, prose(number, 3)]) for number in range(8)]
+    ordinary = [" ".join([*map(str, range(10_000)), prose(number, 3)]) for number in range(40)]
+    labels = frame(spark, [(number, 1, int(number < 8)) for number in range(48)], tables.LABELS)
+    model = train_toxicity(documents(spark, toxic + ordinary), labels)
+
+    docs = documents(spark, [*insults, "17 4711", None])
+    ratios = in_order(score_toxicity(docs, model), "log_ratio")
+    assert min(ratios[:-2]) > 0 >= max(ratios[-2:])
+    some = dataclasses.replace(model, gains=model.gains.where("gram % 7 = 0"))
+    in_blocks = score_toxicity(docs, some, block_rows=9000)
+    assert min(some.stems.count(), some.gains.count()) > 9000
+    assert in_order(in_blocks, "log_ratio") == pytest.approx(in_order(score_toxicity(docs, some), "log_ratio"))
+
+
 def test_toxicity_is_right_on_held_out_labels(spark, medium_ledger):
     scores = queries.toxicity_scores(spark, medium_ledger).where("held_out")
     outcomes = rows_of(scores.join(tables.read_labels(spark, medium_ledger), "doc_id"), "toxic", "predicted")
