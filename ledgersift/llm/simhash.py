@@ -22,6 +22,9 @@ from ledgersift.llm.tasks import Columns, with_text_results
 from ledgersift.operators.joins import Lookup, lookup_join
 from ledgersift.operators.network.clusters import connected_components
 
+# A fingerprint is hot if it has more than one row in this many, so there are fewer hot ones than this.
+_MAX_HOT = 100_000
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -79,7 +82,7 @@ def _members(documents: DataFrame, method: SimHash) -> DataFrame:
         return {"fingerprint": [method.fingerprint(text) for text in texts.cast(pa.large_binary()).to_pylist()]}
 
     keyed = documents.select("doc_id", "text", _row_key().alias("row"))
-    rows = scratch.spool(with_text_results(keyed, fingerprints, "fingerprint long").drop("text")).rows
+    rows, n_rows, _ = scratch.spool(with_text_results(keyed, fingerprints, "fingerprint long").drop("text"))
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
     distinct = scratch.checkpoint(distinct).rows
 
@@ -87,9 +90,17 @@ def _members(documents: DataFrame, method: SimHash) -> DataFrame:
     shared = (
         distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         .where(F.col("component").isNotNull() | (F.col("n_rows") > 1))
-        .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group"))
+        .select("fingerprint", "first_id", "n_rows", F.coalesce("component", "fingerprint").alias("group"))
     )
     names = shared.groupBy("group").agg(F.min("first_id").alias("least_id"))
-    groups = lookup_join(shared.drop("first_id"), names, ["group"])
-    members = lookup_join(rows, groups, ["fingerprint"], "left")
-    return members.withColumn("component_id", F.coalesce("least_id", "doc_id")).drop("least_id")
+    groups = Lookup(lookup_join(shared.drop("first_id"), names, ["group"]), ["fingerprint"])
+    members = _with_groups(rows, groups, hot_rows=n_rows // _MAX_HOT)
+    return members.withColumn("component_id", F.coalesce("least_id", "doc_id")).drop("least_id", "n_rows")
+
+
+def _with_groups(rows: DataFrame, groups: Lookup, hot_rows: int) -> DataFrame:
+    """Join rows with their fingerprints' groups. Those of a hot fingerprint stay where they are, never shuffled."""
+    if groups.is_small:
+        return groups.join(rows, "left")
+    hot = F.broadcast(groups.rows.where(F.col("n_rows") > hot_rows))
+    return rows.join(hot, "fingerprint").unionByName(groups.join(rows.join(hot, "fingerprint", "left_anti"), "left"))

@@ -6,11 +6,12 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from ledgersift.llm import queries, tables
+from ledgersift.llm import queries, simhash, tables
 from ledgersift.llm.hamming import spanning_links
-from ledgersift.llm.simhash import drop_near_duplicates
-from tests.helpers import rows_of, set_of
+from ledgersift.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from tests.helpers import configured, rows_of, set_of
 from tests.llm.corpus import frame, in_order, prose
 
 
@@ -62,3 +63,15 @@ def test_one_row_of_each_group_stays_even_if_ids_repeat_or_are_null(spark):
     rows += [(None, prose(4)), (None, prose(4)), (7, None), (6, " ")]
     kept = drop_near_duplicates(frame(spark, rows, "doc_id long, text string"))
     assert set_of(kept) == {(3, long + " more"), (1, other), (1, third), (None, prose(4)), (6, " ")}
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_copies_that_make_up_half_of_the_corpus_do_not_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "_MAX_HOT", 10)
+    text = "if(id % 2 = 0, 'the same again', concat('pair ', id DIV 4)) AS text"
+    docs = spark.range(0, 2400, numPartitions=6).selectExpr("id AS doc_id", text)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.files.minPartitionNum": "6"}):
+        groups = near_duplicate_groups(docs)
+        per_task = rows_of(groups.withColumn("task", F.spark_partition_id()).where("component_id = 0"), "task")
+    assert max(per_task.values()) <= per_task.total() / 3
+    assert in_order(groups, "component_id") == [number // 4 * 4 + 1 if number % 2 else 0 for number in range(2400)]
