@@ -3,6 +3,7 @@
 With all receivers ordered from rare to busy, two sets that overlap enough must share one of their first few
 receivers (Xiao et al., WWW 2008). Only those are joined, so a receiver that everyone pays pairs nobody by
 itself. Where even those are busy, sets are joined on their first two, three or more shared receivers at once.
+Of identical sets only one takes part in the search; the others inherit its pairs at the end.
 """
 
 from __future__ import annotations
@@ -34,9 +35,31 @@ def similar_counterparty_sets(
         raise ValueError("The thresholds must require two shared receivers, or every busy receiver pairs its payers.")
     paid = transactions.where(rules.is_outgoing(settings) & present("nameorig", "namedest"))
     paid = scratch.spool(paid.select(F.col("nameorig").alias("account"), "namedest").distinct()).rows
-    sizes = paid.groupBy("account").agg(F.count("*").alias("size")).where(F.col("size") >= min_receivers)
-    members = scratch.spool(lookup_join(paid, sizes, ["account"])).rows
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "namedest")).alias(half) for half in ("high", "low")])
+    sets = paid.groupBy("account").agg(F.count("*").alias("size"), digest.alias("digest"))
+    sets = scratch.checkpoint(sets.where(F.col("size") >= min_receivers)).rows
+    kinds = sets.groupBy("size", "digest").agg(F.min("account").alias("first"), F.count("*").alias("copies"))
+    kinds = Lookup(kinds, ["size", "digest"])
+    firsts = kinds.rows.select(F.col("first").alias("account"), "size")
+    pairs = _similar_pairs(scratch.spool(lookup_join(paid, firsts, ["account"])).rows, min_similarity)
+
+    with_itself = kinds.rows.where(F.col("copies") > 1).select("first", "first", "size", F.lit(1.0))
+    pairs = pairs.union(with_itself).withColumn("is_identical", F.col("smaller") == F.col("larger"))
+    twins = kinds.join(sets).where(F.col("account") != F.col("first"))
+    for side in ("smaller", "larger"):
+        of_side = Sharded(twins.select(F.col("first").alias(side), "account"), [side], _SETS_PER_SHARD)
+        known = Lookup(pairs, [side])
+        pairs = known.rows.unionByName(of_side.join(known).drop(side).withColumnRenamed("account", side))
+    return pairs.where(~F.col("is_identical") | (F.col("smaller") < F.col("larger"))).select(
+        F.least("smaller", "larger").alias("account_a"),
+        F.greatest("smaller", "larger").alias("account_b"),
+        "shared_receivers",
+        "similarity",
+    )
+
 
+def _similar_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
+    """Return the accounts with the ``smaller`` and the ``larger`` set of each similar pair, and its figures."""
     # A receiver with one payer is in no intersection; it only counts toward the size of that payer's set.
     payers = members.groupBy("namedest").agg(F.count("*").alias("payers")).where(F.col("payers") > 1)
     busiest_first = [F.desc("payers"), F.desc("namedest")]
@@ -51,12 +74,7 @@ def similar_counterparty_sets(
         probes.join(receivers.withColumnRenamed("account", "larger"), ["larger", "namedest"], "left_semi")
         .groupBy("smaller", "larger", "both_sizes")
         .agg(F.count("*").alias("shared_receivers"))
-        .select(
-            F.least("smaller", "larger").alias("account_a"),
-            F.greatest("smaller", "larger").alias("account_b"),
-            overlap,
-            (overlap / (F.col("both_sizes") - overlap)).alias("similarity"),
-        )
+        .select("smaller", "larger", overlap, (overlap / (F.col("both_sizes") - overlap)).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
 

@@ -177,6 +177,11 @@ def test_similar_sets_are_all_pairs_above_the_threshold(spark, threshold):
     assert set_of(similarity.similar_counterparty_sets(log, min_similarity=threshold)) == expected
 
 
+def candidates_in(lookup):
+    (candidates,) = (call.args[0] for call in lookup.call_args_list if "both_sizes" in call.args[0].columns)
+    return candidates
+
+
 def test_accounts_that_pay_five_of_a_few_agents_give_few_candidates(spark):
     rng, n_accounts = random.Random(5), 6000
     paid = {f"s{number}": rng.sample(range(60), 5) for number in range(n_accounts)}
@@ -188,8 +193,17 @@ def test_accounts_that_pay_five_of_a_few_agents_give_few_candidates(spark):
     expected = {pair for senders in by_four.values() for pair in itertools.combinations(senders, 2)}
     with mock.patch.object(similarity, "Lookup", wraps=similarity.Lookup) as lookup:
         assert set_of(similarity.similar_counterparty_sets(log), "account_a", "account_b") == expected
-    candidates, _ = lookup.call_args.args
-    assert candidates.count() < 5 * (n_accounts + len(expected))
+    assert candidates_in(lookup).count() < 5 * (n_accounts + len(expected))
+
+
+def test_identical_sets_are_searched_once_and_all_get_their_pairs(spark):
+    paid = {f"s{number}": set(range(5 + number % 2)) for number in range(120)}
+    log = log_of(spark, [tx(1, sender, f"agent{agent}") for sender in paid for agent in paid[sender]])
+    expected = {(a, b, len(paid[a] & paid[b])) for a, b in itertools.combinations(sorted(paid), 2)}
+    with mock.patch.object(similarity, "Lookup", wraps=similarity.Lookup) as lookup:
+        pairs = similarity.similar_counterparty_sets(log)
+    assert rows_of(pairs, "account_a", "account_b", "shared_receivers") == dict.fromkeys(expected, 1)
+    assert candidates_in(lookup).count() == 1
 
 
 def attributed(log, **limits):
