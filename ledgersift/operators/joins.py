@@ -90,6 +90,13 @@ class SpooledLookup(Lookup):
         return scratch.spool(rows, **metrics)
 
 
+class StoredLookup(Lookup):
+    """A lookup in a stored table, which is measured where it lies instead of being copied."""
+
+    def _save(self, rows: DataFrame, **metrics: Column) -> scratch.Saved:
+        return scratch.measure(rows, **metrics)
+
+
 class IdLookup(Lookup):
     """A lookup by one id that narrows the other side to its range of ids, whether or not it is broadcast.
 

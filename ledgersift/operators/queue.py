@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions import rules
 from ledgersift.functions.steps import enclosing_start
-from ledgersift.operators.joins import Lookup
+from ledgersift.operators.joins import Lookup, StoredLookup
 from ledgersift.operators.ranking import first_per_group, number_rows, top_per_group
 from ledgersift.settings import DEFAULTS, RuleSettings
 
@@ -48,12 +48,15 @@ def with_enclosing_day(rows: DataFrame, settings: RuleSettings) -> DataFrame:
     return rows.withColumn("day_start_step", enclosing_start("step", settings.day_steps))
 
 
-def enrich_queue(queue: DataFrame, signals: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
+def enrich_queue(
+    queue: DataFrame, signals: DataFrame, settings: RuleSettings = DEFAULTS, is_stored: bool = False
+) -> DataFrame:
     """Attach to each queued case its largest signal, the earliest loaded of equals, and a reason text.
 
-    Cases without a subject or a day have no evidence and drop out; the others keep their rank.
+    Cases without a subject or a day have no evidence and drop out; the others keep their rank. A queue that
+    ``is_stored`` is read in place; any other is computed into a checkpoint first.
     """
-    queued = Lookup(queue.select(QUEUE_COLUMNS), CASE_KEY)
+    queued = (StoredLookup if is_stored else Lookup)(queue.select(QUEUE_COLUMNS), CASE_KEY)
     candidates = with_enclosing_day(signals, settings).select(*CASE_KEY, "tx_rowid", *_EVIDENCE_FIELDS)
     largest = first_per_group(queued.narrow(candidates), CASE_KEY, [F.desc("amount"), "tx_rowid"])
     return queued.join(largest).select(

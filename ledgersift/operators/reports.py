@@ -15,7 +15,7 @@ from ledgersift.functions.nulls import or_zero
 from ledgersift.functions.steps import window_start
 from ledgersift.operators.balance import balance_signals, daily_tallies
 from ledgersift.operators.frames import stack
-from ledgersift.operators.joins import Lookup
+from ledgersift.operators.joins import StoredLookup
 from ledgersift.operators.queue import CASE_KEY, CASE_MEASURES, daily_queue, enrich_queue, with_enclosing_day
 from ledgersift.operators.ranking import first_per_group, top_overall
 from ledgersift.operators.velocity import velocity_alerts
@@ -41,7 +41,7 @@ def run_summary(transactions: DataFrame, settings: RuleSettings = DEFAULTS) -> D
         {
             "tx_rows": transactions,
             "velocity_alerts": velocity_alerts(transactions, settings),
-            "enriched_cases": enrich_queue(queue.rows, signals, settings),
+            "enriched_cases": enrich_queue(queue.rows, signals, settings, is_stored=True),
         }
     )
     counted = counted.withColumns({name: F.lit(count).cast("long") for name, count in known.items()})
@@ -84,8 +84,8 @@ def duplicate_cases(enriched: DataFrame) -> DataFrame:
 
 
 def duplicate_case_check(enriched: DataFrame, signals: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
-    """Count the cases whose largest signal is tied, and the duplicates that those ties caused."""
-    cases = Lookup(enriched.select(CASE_KEY), CASE_KEY)
+    """Count the stored cases whose largest signal is tied, and the duplicates that those ties caused."""
+    cases = StoredLookup(enriched.select(CASE_KEY), CASE_KEY)
     amounts = cases.narrow(with_enclosing_day(signals, settings)).groupBy(*CASE_KEY, "amount").count()
     tied = first_per_group(amounts, CASE_KEY, [F.desc("amount")]).where(F.col("count") > 1)
     return row_counts(

@@ -97,7 +97,7 @@ def store_queue(update: Update, settings: RuleSettings = DEFAULTS, days: Days |
 def store_enriched_queue(update: Update, settings: RuleSettings = DEFAULTS, days: Days | None = None) -> Counts:
     """Replace the enriched queue, from the stored queue and signals, and check that no case is in it twice."""
     signals = update.read(tables.SIGNALS, linked_days(days, settings.day_steps))
-    enriched = queue.enrich_queue(update.read(tables.QUEUE, days), signals, settings)
+    enriched = queue.enrich_queue(update.read(tables.QUEUE, days), signals, settings, is_stored=True)
     written = update.replace(tables.ENRICHED_QUEUE, enriched, days)
     duplicates = reports.duplicate_cases(update.read(tables.ENRICHED_QUEUE, days)).count()
     if duplicates:

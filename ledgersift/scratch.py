@@ -70,6 +70,13 @@ def spool(rows: DataFrame, **metrics: Column) -> Saved:
     return _saved(spooled, observation)
 
 
+def measure(rows: DataFrame, **metrics: Column) -> Saved:
+    """Like ``checkpoint``, for rows that are stored already: they are read once, and nothing is written."""
+    observed, observation = observe(rows, **metrics)
+    observed.write.format("noop").mode("append").save()
+    return _saved(rows, observation)
+
+
 def advance(state: DataFrame, next_state: DataFrame, **metrics: Column) -> Saved:
     """Spool the next state of a loop, and then remove the spool of the last one, which nothing may read again."""
     saved = spool(next_state, **metrics)

@@ -54,6 +54,16 @@ def test_a_join_side_is_broadcast_only_if_its_bytes_are_few(spark, skewed, name_
         assert join in executed_plan(joins.lookup_join(skewed, names, ["key"]))
 
 
+@pytest.mark.parametrize(("name_length", "is_small"), [(10, True), (1000, False)])
+def test_a_stored_join_side_is_measured_unpacked_and_not_copied(spark, tmp_path, name_length, is_small):
+    spark.range(50).selectExpr("id AS key", f"repeat('x', {name_length}) AS name").write.parquet(f"{tmp_path}/names")
+    names = spark.read.parquet(f"{tmp_path}/names")
+    with configured(spark, {joins.BROADCAST_LIMIT_CONF: "10000"}):
+        lookup = joins.StoredLookup(names, ["key"])
+    assert (lookup.row_count, lookup.is_small) == (50, is_small)
+    assert lookup.rows.inputFiles() == names.inputFiles()
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_a_hot_key_is_split_when_it_meets_its_own_totals(spark, skewed):
     as_if_large = {
