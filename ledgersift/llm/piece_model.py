@@ -61,11 +61,13 @@ class PieceModel:
         content = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)).read_bytes()
         fields = list(_fields(content))
         pieces = tuple(_piece(dict(_fields(value))) for number, value in fields if number == _PIECES)
-        trainer, normalizer = (dict(_fields(dict(fields).get(number, b""))) for number in (_TRAINER, _NORMALIZER))
+        trainer, normalizer = _settings(fields, _TRAINER), _settings(fields, _NORMALIZER)
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
-        has_special_pieces = any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces)
-        if model_type not in (_UNIGRAM, _BPE) or trainer.get(_SPACE_AS_SUFFIX) or has_special_pieces:
-            raise ValueError("Only unigram and BPE models with leading spaces and no user-defined pieces are read.")
+        if model_type not in (_UNIGRAM, _BPE) or trainer.get(_SPACE_AS_SUFFIX):
+            raise ValueError("Only unigram and BPE models with leading spaces are read.")
+        kinds = {piece.kind for piece in pieces}
+        if Kind.UNUSED in kinds or (model_type == _UNIGRAM and Kind.USER_DEFINED in kinds):
+            raise ValueError("Unused pieces are not supported, and user-defined ones only in BPE models.")
         rewrites = normalizer.get(_CHARACTER_MAP) or normalizer.get(_TRIM_SPACES, True)
         return cls(pieces, model_type == _BPE, bool(normalizer.get(_ADD_PREFIX, True)), content if rewrites else None)
 
@@ -74,6 +76,11 @@ class PieceModel:
         return {piece.text: number for number, piece in enumerate(self.pieces) if piece.kind == kind}
 
 
+def _settings(fields: list[tuple[int, int | bytes]], wanted: int) -> dict[int, int | bytes]:
+    """Return the fields of one nested message. If it is written several times, later fields override earlier ones."""
+    return dict(_fields(b"".join(value for number, value in fields if number == wanted)))
+
+
 def _piece(fields: dict) -> Piece:
     (score,) = struct.unpack("<f", fields.get(_SCORE, bytes(4)))
     return Piece(fields[_TEXT].decode().replace(SPACE_MARK, " "), score, Kind(fields.get(_KIND, Kind.NORMAL)))

@@ -7,7 +7,9 @@ is broadcast; its size is that of the model file, whatever the corpus.
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +47,11 @@ class Tokenizer:
         spelled = np.frombuffer(b"\xff".join(text.encode() for text in model.ids_of(Kind.NORMAL)), np.uint8)
         self._may_cut[spelled[:-1], spelled[1:]] = False
 
+        # User-defined pieces are never cut or merged. The leftmost counts, and of those the longest.
+        whole = sorted(model.ids_of(Kind.USER_DEFINED).items(), reverse=True)
+        self._whole_pieces = [text.encode() for text, _ in whole]
+        self._whole_ids = pa.array([[number] for _, number in whole], pa.list_(pa.int32()))
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the ids of texts without nulls."""
         chunk = Chunk.of_bytes(self._normalized(texts))
@@ -52,9 +59,12 @@ class Tokenizer:
         is_cut = np.ones(len(content) + 1, bool)
         is_cut[1:-1] = self._may_cut.take(content[:-1].astype(np.uint16) << 8 | content[1:])
         is_cut[bounds] = True
+        for start, end in self._whole_spans(content, bounds):
+            is_cut[start:end], is_cut[[start, end]] = False, True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(content, cuts).dictionary_encode()
-        by_word = self._encode_words(words.dictionary).take(words.indices)
+        whole = self._whole_ids.take(pc.index_in(words.dictionary, pa.array(self._whole_pieces, words.dictionary.type)))
+        by_word = pc.coalesce(whole, self._encode_words(words.dictionary)).take(words.indices)
         ids, offsets = by_word.values.to_numpy(), by_word.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
         return _lists(ids, offsets) if len(self._byte_ids) else self._with_unknowns_joined(ids, offsets)
 
@@ -77,6 +87,12 @@ class Tokenizer:
         has_marks = pc.any(pc.match_substring_regex(texts, SPACE_MARK)).as_py()
         return pc.replace_substring(texts, SPACE_MARK, " ") if has_marks else texts
 
+    def _whole_spans(self, content: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+        if self._whole_pieces:
+            pattern = re.compile(b"|".join(map(re.escape, self._whole_pieces)))
+            for start, end in pairwise(bounds):
+                yield from (match.span() for match in pattern.finditer(content, start, end))
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         offsets = offsets_of(pc.binary_length(words).to_numpy())
         content = np.frombuffer(words.buffers()[2], np.uint8, offsets[-1])

@@ -35,6 +35,53 @@ def test_ties_spaces_and_unknown_characters_are_cut_as_the_library_does(tokenize
     assert tokenizer.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def message(number, content):
+    """Return a short nested field of a model file. Appended to one, it adds a piece or overrides settings."""
+    return bytes([number << 3 | 2, len(content)]) + content
+
+
+def both_tokenizers(library, folder, appended):
+    path = folder / "changed.model"
+    path.write_bytes(library.serialized_model_proto() + appended)
+    return Tokenizer(PieceModel.load(path)), sentencepiece.SentencePieceProcessor(model_file=str(path))
+
+
+MARKERS = ["<sep>", "<sep>2", "p><", "\n\n", "▁語語"]
+MODEL_CHANGES = {
+    "no prefix": message(3, b"\x18\x00"),
+    "trimmed spaces": message(3, b"\x20\x01"),
+    "user-defined pieces": b"".join(message(1, message(1, text.encode()) + b"\x18\x04") for text in MARKERS),
+}
+
+
+@pytest.mark.parametrize("change", MODEL_CHANGES)
+def test_models_with_other_settings_agree_with_the_library(library, tmp_path, change):
+    ours, theirs = both_tokenizers(library, tmp_path, MODEL_CHANGES[change])
+    rng, parts = random.Random(3), [*MARKERS, "  ", "the", "se", *" <>p2\né語😀"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(2000)]
+    ids = ours.encode(pa.array(texts))
+    assert ids.to_pylist() == theirs.encode(texts)
+    assert ours.decode(ids).to_pylist() == [theirs.decode(own) for own in ids.to_pylist()]
+
+
+def test_read_as_a_unigram_model_the_whole_vocabulary_gives_the_best_cuts(library, tmp_path):
+    ours, theirs = both_tokenizers(library, tmp_path, message(2, b"\x18\x01"))
+    scores = {piece.text: piece.score for piece in PieceModel.load().pieces if piece.kind == Kind.NORMAL}
+
+    def best(text):
+        totals = [0.0]
+        for end in range(1, len(text) + 1):
+            totals.append(max(total + scores.get(text[start:end], -np.inf) for start, total in enumerate(totals)))
+        return totals[-1]
+
+    texts = [prose(seed, 12, lang) + "語😀" for seed in range(200) for lang in ("north", "south", "east")]
+    ids = ours.encode(pa.array(texts))
+    assert ours.decode(ids).to_pylist() == texts
+    for text, own in zip(texts, ids.to_pylist()):
+        # With these scores the library misses the best cut of a few words, so it only gives a lower bound.
+        assert sum(theirs.get_score(own)) == best(f" {text}") >= sum(theirs.get_score(theirs.encode(text)))
+
+
 def test_a_unigram_model_gets_the_cut_with_the_best_score():
     rng = random.Random(2)
     scores = {"".join(rng.choices("abé", k=rng.randint(1, 4))): rng.uniform(-9, -1) for _ in range(60)}
