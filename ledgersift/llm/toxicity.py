@@ -1,61 +1,53 @@
 """Toxicity as the likelihood ratio of two Kneser-Ney models that spell out words, one per class.
 
-Both models back off to the same lower orders, estimated from the counts of both classes. A word that is too rare
-to tell the classes apart, by itself or by its stem, has the shared count at the highest order too, so it is no
-evidence either way. The models thus differ only after the contexts within telling words. Spark estimates all of
-those, however many they are, and scoring needs no shuffle. Training counts every labelled text, and exact copies once.
+Every n-gram of every labelled text is counted per class, and every word is scored. Both models back off to the same
+lower orders, estimated from the counts of both classes. Most rare words lean to one class by chance, so the split of
+each count between the classes is smoothed by empirical Bayes: its weight grows with every text, from the first one
+on. Scoring shuffles no text. Training counts exact copies once.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift import scratch
 from ledgersift.llm import kneser_ney
+from ledgersift.llm.blocks import read_block, write_blocks
 from ledgersift.llm.chunks import Chunk, binary_array, characters, ranges
-from ledgersift.llm.kneser_ney import N_SYMBOLS, context_of
+from ledgersift.llm.kneser_ney import N_SYMBOLS, context_of, shorten
 from ledgersift.llm.sampling import binary_labels, distinct_texts_of
 from ledgersift.llm.tasks import Columns, map_batches, text_chunks, with_text_results
-from ledgersift.operators.joins import Lookup, lookup_join
 
 ORDER = kneser_ney.MAX_ORDER
 
-# A word's stems are its first so many symbols, its end included; the longest is the word itself.
-STEM_LENGTHS = (4, 6, 8, 32)
-# A stem tells if it is this many times likelier in toxic documents, with a G-statistic for p < 0.0001.
-MIN_ODDS = 4.0
-MIN_EVIDENCE = 15.1
-
 _CLASSES = ("ordinary", "toxic")
-_COUNTS = ("count", *_CLASSES)
+# The ordinary and toxic occurrences that each estimate of an n-gram's gain leaves out.
+_LEFT_OUT = {"gain": (0, 0), "ordinary_gain": (1, 0), "toxic_gain": (0, 1)}
+# How far the toxic share of an offensive n-gram may lie on the way from that of all words to 1, each equally likely.
+_LEANINGS = (np.arange(32) + 0.5) / 32
+_CHUNK_BYTES = 1 << 21
 _WORD_END = ord(" ")
-# The context of a word's first symbol, which every word passes once.
-_WORD_START = 1 << 8 * (ORDER - 1)
 _SCORES = "log_ratio double, score double, predicted int"
 
 
 @dataclasses.dataclass(frozen=True)
 class ToxicityModel:
-    """Both models as the logarithms of their ratios, in tables of any size.
+    """Both models as the logarithms of their ratios, in a table of any size.
 
     Attributes:
-        stems: rows of ``stem``, of which no word has two. Each class spells a word with one in its own way.
-        gains: rows of ``gram`` and the ``gain`` that it adds to the ratio of such a word; other n-grams add nothing.
-        per_word: the ratio that every word starts from, as the classes leave different shares to ordinary words.
+        gains: rows of ``gram`` and the ``gain`` that it adds to the ratio of a word, for every n-gram and every context
+            seen in training. An unseen n-gram thus has its context's gain, which is the ratio of the backoff weights.
     """
 
-    stems: DataFrame
     gains: DataFrame
-    per_word: float = 0.0
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -64,55 +56,52 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, block_rows: int =
     """Add ``log_ratio``, the calibrated ``score`` between 0 and 1, and ``predicted``, which is 1 from 0.5 on.
 
     The ratio is the toxic minus the ordinary log-likelihood, per word. A text without words, so also a null one,
-    has the ratio and the score zero. The model's tables are broadcast in blocks of about ``block_rows``, at up to
-    36 bytes a row. Ratios are sums, so a larger model gives the same result by one scan for each pair of blocks.
+    has the ratio and the score zero. The model is stored in the shared folder in blocks of about ``block_rows``, at
+    12 bytes a row. Ratios are sums, so a task reads one block after another for each chunk of texts.
     """
-    n_stem_blocks, n_gain_blocks = (_n_blocks(table, block_rows) for table in (model.stems, model.gains))
-    scored = documents.withColumn("log_ratio", F.lit(model.per_word))
-    for number in range(n_stem_blocks * n_gain_blocks):
-        stems = _block(model.stems, "stem", number % n_stem_blocks, n_stem_blocks)
-        gains = _block(model.gains, "gram", number // n_stem_blocks, n_gain_blocks)
-        add_gains = functools.partial(_add_gains, stems, gains, model.slope, model.intercept)
-        so_far = scratch.checkpoint(scored).rows if number else scored
-        scored = with_text_results(so_far, add_gains, _SCORES, F.col("log_ratio"))
-    return scored
+    blocks = write_blocks(model.gains, -(-model.gains.count() // block_rows), _sorted_gains)
+    score = functools.partial(_score, blocks, model.slope, model.intercept)
+    return with_text_results(documents, score, _SCORES, chunk_bytes=_CHUNK_BYTES)
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from all documents for which ``labels.toxic`` is 0 or 1. Without both classes, a score is the prior."""
-    examples = distinct_texts_of(documents, binary_labels(labels, "toxic")).select("label", "text")
-    words, empty = _word_counts(examples), documents.sparkSession.range(0)
-    model = ToxicityModel(empty.selectExpr("X'' AS stem"), empty.selectExpr("id AS gram", "0F AS gain"))
-    if all(words.metrics.values()) and (stems := _telling_stems(words)).row_count:
-        model = _likelihood_ratios(_smoothed_gram_counts(words, stems), stems.rows)
-    bins = score_toxicity(examples, model).groupBy(F.round("log_ratio", 3), "label").count()
-    return dataclasses.replace(model, **_calibration(*np.array(sorted(bins.collect())).reshape(-1, 3).T))
+    """Learn from all documents for which ``labels.toxic`` is 0 or 1. Without both classes, a score is the prior.
 
-
-def _n_blocks(table: DataFrame, block_rows: int) -> int:
-    return max(-(-table.count() // block_rows), 1)
+    For the calibration, each n-gram of a text is estimated without that occurrence, as it would be in a new text.
+    """
+    examples = distinct_texts_of(documents, binary_labels(labels, "toxic")).select("label", "text")
+    words = _word_counts(examples)
+    gains = documents.sparkSession.range(0).selectExpr("id AS gram", *[f"0F AS {name}" for name in _LEFT_OUT])
+    if all(words.metrics.values()):
+        gains = _likelihood_ratios(words)
+    ordinary, toxic = (
+        score_toxicity(examples.where(F.col("label") == label), ToxicityModel(gains.select("gram", gain.alias("gain"))))
+        for label, gain in enumerate(F.col(f"{name}_gain") for name in _CLASSES)
+    )
+    bins = ordinary.union(toxic).groupBy(F.round("log_ratio", 3), "label").count()
+    curve = _calibration(*np.array(sorted(bins.collect())).reshape(-1, 3).T)
+    return ToxicityModel(gains.select("gram", "gain"), **curve)
 
 
-def _block(table: DataFrame, key: str, number: int, n_blocks: int) -> Broadcast[pa.Table]:
-    """Broadcast one block in the order of ``key``. Keys are distinct, so their hashes fill the blocks evenly."""
-    rows = table.where(F.pmod(F.xxhash64(key), F.lit(n_blocks)) == number).toArrow()
-    return table.sparkSession.sparkContext.broadcast(rows.sort_by(key).combine_chunks())
+def _sorted_gains(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    rows = rows.sort_by("gram")
+    return rows["gram"].to_numpy(), rows["gain"].to_numpy()
 
 
-def _add_gains(
-    stems: Broadcast, gains: Broadcast, slope: float, intercept: float, texts: pa.Array, ratios_so_far: pa.Array
-) -> Columns:
-    """Add to each text's ratio what one block of n-grams says about its words with one block of stems."""
+def _score(blocks: Sequence[str], slope: float, intercept: float, texts: pa.Array) -> Columns:
+    """Add up the gains of the n-grams and contexts of all words in each text."""
     words, owners = _words(texts)
-    telling = np.flatnonzero(_has_stem(words.dictionary, stems.value["stem"].combine_chunks()))
-    grams, spellings = _spell(words.dictionary.take(telling))
-    known_grams, known_gains = (gains.value[name].to_numpy() for name in ("gram", "gain"))
-    places = np.searchsorted(known_grams, grams)
-    is_known = places < np.searchsorted(known_grams, grams, "right")
-    by_word = np.bincount(telling[spellings[is_known]], known_gains[places[is_known]], len(words.dictionary))
+    grams, spellings = _spell(words.dictionary)
+    distinct, groups = np.unique(grams, return_inverse=True)
+    gains = np.zeros(len(distinct))
+    for known_grams, known_gains in map(read_block, blocks):
+        for keys in (distinct, context_of(distinct)):
+            places = np.minimum(np.searchsorted(known_grams, keys), len(known_grams) - 1)
+            gains += np.where(known_grams[places] == keys, known_gains[places], 0)
+    by_word = np.bincount(spellings, gains[groups], len(words.dictionary))
     totals = np.bincount(owners, by_word.take(words.indices.to_numpy()), len(texts))
     n_words = np.bincount(owners, minlength=len(texts))
-    ratios = np.where(n_words > 0, ratios_so_far.to_numpy() + totals / np.maximum(n_words, 1), 0.0)
+    ratios = totals / np.maximum(n_words, 1)
     scores = _logistic(slope * _damped(ratios) + intercept) * (n_words > 0)
     return {"log_ratio": ratios, "score": scores, "predicted": (scores >= 0.5).astype(np.int32)}
 
@@ -136,11 +125,6 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), chunk.owners(np.flatnonzero(is_end))
 
 
-def _has_stem(words: pa.Array, stems: pa.Array) -> np.ndarray:
-    found = [pc.is_in(pc.binary_slice(words, 0, length), stems.cast(words.type)) for length in STEM_LENGTHS]
-    return functools.reduce(pc.or_, found).to_numpy(zero_copy_only=False)
-
-
 def _spell(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the n-gram of every symbol, with zeros for what lies before its word, and the number of that word."""
     lengths = pc.binary_length(words).to_numpy()
@@ -151,98 +135,144 @@ def _spell(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_counts(examples: DataFrame) -> scratch.Saved:
-    """Count per word and class its occurrences and the documents that have it, with the totals as metrics."""
-    columns = [f"{name}_{unit}" for name in _CLASSES for unit in ("count", "docs")]
+    """Count per word and class the texts that have it, so that repeats prove nothing, with the totals as metrics."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
             words, owners = _words(chunk["text"])
-            pairs, repeats = np.unique(owners << 32 | words.indices.to_numpy(), return_counts=True)
+            pairs = pa.array(owners << 32 | words.indices.to_numpy()).unique().to_numpy()
             cells = 2 * (pairs & 0xFFFFFFFF) + chunk["label"].to_numpy()[pairs >> 32]
-            tallies = [np.bincount(cells, weights, 2 * len(words.dictionary)) for weights in (repeats, None)]
-            by_column = [tally[label::2].astype(np.int64) for label in (0, 1) for tally in tallies]
-            yield {"word": words.dictionary, **dict(zip(columns, by_column))}
+            tally = np.bincount(cells, minlength=2 * len(words.dictionary))
+            yield {"word": words.dictionary, "ordinary": tally[::2], "toxic": tally[1::2]}
 
-    partial = map_batches(examples, count, ", ".join(["word binary", *[f"{name} long" for name in columns]]))
-    merged = partial.groupBy("word").agg(*[F.sum(name).alias(name) for name in columns])
-    return scratch.spool(merged, **{name: F.sum(name) for name in columns})
+    sums = {name: F.sum(name).alias(name) for name in _CLASSES}
+    partial = map_batches(examples, count, "word binary, ordinary long, toxic long")
+    return scratch.spool(partial.groupBy("word").agg(*sums.values()), **sums)
 
 
-def _with_each_stem(words: DataFrame) -> DataFrame:
-    stems = F.array(*[F.substring("word", 1, length) for length in STEM_LENGTHS])
-    return words.withColumn("stem", F.explode(F.array_distinct(stems)))
+def _gram_counts(words: DataFrame) -> DataFrame:
+    """Return each n-gram's count per class, and their sum as ``count``."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            grams, owners = _spell(batch["word"])
+            distinct, groups = np.unique(grams, return_inverse=True)
+            sums = {name: np.bincount(groups, batch[name].to_numpy()[owners]).astype(np.int64) for name in _CLASSES}
+            yield {"gram": distinct, **sums}
+
+    partial = map_batches(words, spell, "gram long, ordinary long, toxic long")
+    merged = scratch.spool(partial.groupBy("gram").agg(*[F.sum(name).alias(name) for name in _CLASSES])).rows
+    return merged.withColumn("count", F.col("ordinary") + F.col("toxic"))
 
 
-def _telling_stems(words: scratch.Saved) -> Lookup:
-    """Return the stems that tell, but for those that begin with a shorter one that does.
+def _evidence(ordinary: np.ndarray, toxic: np.ndarray, base_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Return the log Bayes factor of being offensive rather than neutral, and the expected toxic share if offensive.
 
-    They are tested by documents rather than occurrences, so that one text which repeats a word proves nothing.
+    Neutral n-grams fall into toxic texts at ``base_share``. None is taken to avoid them, as no word undoes an insult.
     """
-    columns = [f"{name}_docs" for name in _CLASSES]
-    stems = _with_each_stem(words.rows).groupBy("stem").agg(*[F.sum(name).alias(name) for name in columns])
-    all_docs = sum(words.metrics[name] for name in columns)
-    lifts = {name: F.col(name) / sum(map(F.col, columns)) * (all_docs / words.metrics[name]) for name in columns}
-    evidence = 2 * sum(F.col(name) * F.coalesce(F.log(lift), F.lit(0)) for name, lift in lifts.items())
-    tells = (evidence >= MIN_EVIDENCE) & (lifts["toxic_docs"] >= MIN_ODDS * lifts["ordinary_docs"])
-    telling = Lookup(stems.where(tells).select("stem"), ["stem"])
-    beginnings = _with_each_stem(telling.rows.select(F.col("stem").alias("word"))).where("stem != word")
-    return Lookup(telling.rows.subtract(telling.join(beginnings).select("word")), ["stem"])
+    total = weighted = np.full(len(toxic), -np.inf)
+    for share in base_share + (1 - base_share) * _LEANINGS:
+        log_ratio = toxic * np.log(share / base_share) + ordinary * np.log((1 - share) / (1 - base_share))
+        total, weighted = np.logaddexp(total, log_ratio), np.logaddexp(weighted, log_ratio + np.log(share))
+    return total - np.log(len(_LEANINGS)), np.exp(weighted - total)
+
+
+def _prior_log_odds(grams: DataFrame, base_share: float) -> float:
+    """Estimate how common offensive n-grams are, by expectation-maximisation over the distinct pairs of counts."""
+    pairs = grams.groupBy(*_CLASSES).count().toArrow().sort_by([(name, "ascending") for name in _CLASSES])
+    ordinary, toxic, n_grams = (column.to_numpy() for column in pairs.columns)
+    evidence, log_odds = _evidence(ordinary, toxic, base_share)[0], 0.0
+    while True:
+        n_offensive = (n_grams * _logistic(evidence + log_odds)).sum()
+        last, log_odds = log_odds, float(np.log((n_offensive + 1) / (n_grams.sum() - n_offensive + 1)))
+        if abs(log_odds - last) < 1e-6:
+            return log_odds
+
+
+def _with_toxic_shares(grams: DataFrame, base_share: float) -> DataFrame:
+    """Return ``gram``, ``count`` and, for each estimate in ``_LEFT_OUT``, the share that toxic texts are due of it."""
+    log_odds = _prior_log_odds(grams, base_share)
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            pairs, groups = np.unique(np.column_stack([batch[name] for name in _CLASSES]), axis=0, return_inverse=True)
+            shares = {}
+            for name, left_out in _LEFT_OUT.items():
+                evidence, share = _evidence(*np.maximum(pairs - left_out, 0).T, base_share)
+                shares[f"{name}_share"] = (base_share + _logistic(evidence + log_odds) * (share - base_share))[groups]
+            yield {"gram": batch["gram"], "count": batch["count"], **shares}
 
+    fields = ["gram long, count long", *[f"{name}_share double" for name in _LEFT_OUT]]
+    return map_batches(grams, smooth, ", ".join(fields))
 
-def _smoothed_gram_counts(words: scratch.Saved, stems: Lookup) -> DataFrame:
-    """Return each n-gram's shared ``count``, and one per class in which telling words count as that class has them."""
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            grams, owners = _spell(batch["word"])
-            distinct, groups = np.unique(grams, return_inverse=True)
-            sums = {name: np.bincount(groups, batch[name].to_numpy()[owners]).astype(np.int64) for name in _COUNTS}
-            yield {"gram": distinct, **sums}
+def _in_context(values: Column) -> Column:
+    in_order = Window.partitionBy("context").orderBy("gram")
+    return F.sum(values).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
-    shared = sum(F.col(f"{name}_count") for name in _CLASSES)
-    totals = {name: words.metrics[f"{name}_count"] for name in _CLASSES}
-    scaled = {name: F.rint(F.col(f"{name}_count") * (sum(totals.values()) / totals[name])) for name in _CLASSES}
-    pooled = words.rows.select("word", *[shared.alias(name) for name in _COUNTS])
-    corrections = stems.join(_with_each_stem(words.rows)).select(
-        "word", F.lit(0).alias("count"), *[(own.cast("long") - shared).alias(name) for name, own in scaled.items()]
-    )
-    partial = map_batches(pooled.unionByName(corrections), spell, "gram long, count long, ordinary long, toxic long")
-    return scratch.spool(partial.groupBy("gram").agg(*[F.sum(name).alias(name) for name in _COUNTS])).rows
 
+def _discounted(counts: Column, discounts: kneser_ney.Discounts) -> Column:
+    return counts - F.lit([0.0, *discounts])[F.least(counts, F.lit(3))]
 
-def _likelihood_ratios(grams: DataFrame, stems: DataFrame) -> ToxicityModel:
-    """Estimate both models after the contexts where they differ, and tabulate their ratio for every next symbol.
 
-    The shared counts decide how much a context leaves to the lower orders, so a symbol that was never seen after
-    it is equally likely in both classes. The rest goes by the class's discounted counts, or the shared ones if
-    the class has none there.
+def _with_backoff(grams: DataFrame, shared: kneser_ney.Counts, order: int) -> DataFrame:
+    """Add to seen n-grams their ``context``, and as ``lower`` their probability by the orders below.
+
+    Each order is joined to the next one only, so at most 256 rows share a key.
+    """
+    grams = grams.withColumn("context", context_of(F.col("gram")))
+    if order == 1:
+        return grams.withColumn("lower", F.lit(1 / N_SYMBOLS))
+    suffixes = _with_backoff(shared.rows.where(F.col("order") == order - 1), shared, order - 1)
+    own, total = _discounted(F.col("count"), shared.discounts[order - 1]), _in_context(F.col("count"))
+    probability = own / total + (1 - _in_context(own) / total) * F.col("lower")
+    known = suffixes.select(F.col("gram").alias("suffix"), probability.alias("lower"))
+    return grams.withColumn("suffix", shorten(F.col("gram"), order - 1)).join(known, "suffix").drop("suffix")
+
+
+def _kinship(grams: DataFrame, n_words: int) -> Column:
+    """Return the chance that a new word is a form of the known ones with its ``context``, and no accidental match."""
+    by_symbol = grams.groupBy(shorten(F.col("gram"), 1)).sum("count").collect()
+    counts = np.array([count for _, count in sorted(by_symbol)], float)
+    same_symbol = float(np.square(counts / counts.sum()).sum())
+    length = sum((F.col("context").bitwiseAND(255 << 8 * place) != 0).cast("int") for place in range(ORDER - 1))
+    return 1 / (1 + n_words * F.pow(same_symbol, length))
+
+
+def _likelihood_ratios(words: scratch.Saved) -> DataFrame:
+    """Estimate both models, and tabulate their ratio for every n-gram and context, for each estimate in ``_LEFT_OUT``.
+
+    Each class has its share of every discounted count. What the discounts free for the lower orders is shared like
+    the context's counts as far as a new word is akin to its known ones, and otherwise like all words.
     """
-    grams, pooled = grams.withColumn("context", context_of(F.col("gram"))), F.col("count")
-    differing = grams.where(F.col("toxic") != F.col("ordinary")).select("context").distinct()
-    shared = kneser_ney.adjusted_counts(grams, ORDER)
-    lower_orders = kneser_ney.estimate(shared._replace(rows=shared.rows.where(F.col("order") < ORDER)))
-    followers = kneser_ney.with_probability(lookup_join(grams, differing, ["context"]), lower_orders, ORDER - 1)
-
-    def in_context(values: Column) -> Column:
-        in_order = Window.partitionBy("context").orderBy("gram")
-        return F.sum(values).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-
-    def discounted(counts: Column) -> Column:
-        return counts - F.lit([0.0, *shared.discounts[ORDER]])[F.least(counts, F.lit(3))]
-
-    def probability(own: Column) -> Column:
-        weights = discounted(F.when(in_context(own) > 0, own).otherwise(pooled))
-        all_weights = F.when(in_context(own) > 0, in_context(discounted(own))).otherwise(in_context(discounted(pooled)))
-        kept = in_context(discounted(pooled)) / in_context(pooled)
-        return kept * weights / all_weights + (1 - kept) * F.col("probability")
-
-    gain = F.log(probability(F.col("toxic")) / probability(F.col("ordinary")))
-    starts_word = F.col("context") == _WORD_START
-    n_words = {name: F.coalesce(F.sum(F.when(starts_word, F.col(name))), F.lit(0)) for name in _CLASSES}
-    ratios = scratch.spool(followers.withColumn("gain", gain), **n_words)
-    per_word = float(np.log((ratios.metrics["ordinary"] + 1) / (ratios.metrics["toxic"] + 1)))
-    net_gain = (F.col("gain") - F.when(starts_word, per_word).otherwise(0)).cast("float")
-    return ToxicityModel(stems, ratios.rows.select("gram", net_gain.alias("gain")), per_word)
+    grams, base_share = _gram_counts(words.rows), words.metrics["toxic"] / sum(words.metrics.values())
+    shared, count = kneser_ney.adjusted_counts(grams, ORDER), F.col("count")
+    discounted = functools.partial(_discounted, discounts=shared.discounts[ORDER])
+    parts = {"kept": discounted(count), "toxic": discounted(count) * F.col("gain_share"), "count": count}
+    followers = _with_backoff(_with_toxic_shares(grams, base_share), shared, ORDER).select(
+        "*",
+        *[(_in_context(part) - part).alias(f"other_{name}") for name, part in parts.items()],
+        (F.row_number().over(Window.partitionBy("context").orderBy("gram")) == 1).alias("is_first"),
+        _kinship(grams, words.row_count).alias("kinship"),
+    )
+
+    def gain(remaining: Column, share: Column, is_seen: bool = True) -> Column:
+        own = discounted(remaining)
+        kept, toxic = F.col("other_kept") + own, F.col("other_toxic") + own * share
+        freed = F.col("other_count") + remaining - kept
+        freed_share = base_share + F.col("kinship") * (F.try_divide(toxic, kept) - base_share)
+
+        def log_odds(both: Column, toxic: Column, backoff: Column) -> Column:
+            return F.log(toxic + backoff * freed_share) - F.log(both - toxic + backoff * (1 - freed_share))
+
+        symbol = log_odds(own, own * share, freed * F.col("lower")) if is_seen else log_odds(F.lit(0), F.lit(0), freed)
+        return F.when(F.col("other_count") + remaining > 0, symbol - log_odds(kept, toxic, freed)).otherwise(0)
+
+    gains = {name: gain(count - sum(left_out), F.col(f"{name}_share")) for name, left_out in _LEFT_OUT.items()}
+    ratios = followers.withColumns({**gains, "unseen": gain(count, F.col("gain_share"), is_seen=False)})
+    as_gram = F.struct("gram", *[(F.col(name) - F.col("unseen")).cast("float").alias(name) for name in gains])
+    as_context = F.struct(F.col("context").alias("gram"), *map(F.col("unseen").cast("float").alias, gains))
+    return scratch.spool(ratios.select(F.inline(F.array(as_gram, F.when(F.col("is_first"), as_context)))).dropna()).rows
 
 
 def _calibration(ratios: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> dict[str, float]:

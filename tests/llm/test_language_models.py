@@ -117,6 +117,19 @@ def test_toxicity_generalises_to_new_forms_and_ignores_rare_words(spark):
     assert in_order(scored, "score")[6:9] == [0, 0, 0]
 
 
+def test_a_rare_insult_weighs_more_with_every_toxic_text_that_has_it(spark):
+    # Made-up insults, in one, two and three toxic texts. The made-up harmless word is in one ordinary text.
+    harmless, *rare = ["vlomp", "quuzzik", "jibwock", "klumfy"]
+    texts = [" ".join([with_insults(seed, ["grublord"]), *rare[seed:]]) for seed in range(30)]
+    texts += [f"{prose(99)} {harmless}", *map(prose, range(100, 300))]
+    labels = frame(spark, [(number, 1, int(number < 30)) for number in range(len(texts))], tables.LABELS)
+    model = train_toxicity(documents(spark, texts), labels)
+
+    scored = score_toxicity(documents(spark, [f"{prose(50, 9)} {word}" for word in (harmless, *rare)]), model)
+    assert min(np.diff(in_order(scored, "log_ratio"))) > 1e-6
+    assert min(np.diff(in_order(scored, "score"))) > 0
+
+
 def test_no_telling_word_is_lost_from_a_large_model_in_any_number_of_blocks(spark):
     # Ten thousand made-up insults, which all toxic texts have.
     rng = random.Random(0)
@@ -131,7 +144,7 @@ def test_no_telling_word_is_lost_from_a_large_model_in_any_number_of_blocks(spar
     assert min(ratios[:-2]) > 0 >= max(ratios[-2:])
     some = dataclasses.replace(model, gains=model.gains.where("gram % 7 = 0"))
     in_blocks = score_toxicity(docs, some, block_rows=9000)
-    assert min(some.stems.count(), some.gains.count()) > 9000
+    assert some.gains.count() > 9000
     assert in_order(in_blocks, "log_ratio") == pytest.approx(in_order(score_toxicity(docs, some), "log_ratio"))
 
 
