@@ -1,7 +1,7 @@
 """Finds and masks personal data with a semi-Markov conditional random field, beside checked patterns.
 
-Patterns find what has a fixed form. The model scores whole candidate segments by their shape, words and
-surroundings, and chooses boundaries and kinds together; it adds names, street addresses, dates of birth, national
+Patterns find what has a fixed form. The model scores all segments, whatever their case, by their shape, words
+and surroundings, and chooses boundaries and kinds together; it adds names, street addresses, dates of birth, national
 ids, IBANs, secrets, IPv6 addresses and phone numbers without a country code. Detection is one scan without a
 shuffle, with weights of a fixed 5 MB.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.llm import semi_crf
 from ledgersift.llm.chunks import replace_spans
-from ledgersift.llm.mixing import Adagrad, fit_by_mixing, summed_weights
+from ledgersift.llm.mixing import Adagrad, fit_by_mixing
 from ledgersift.llm.pii_candidates import FEATURE_BITS, KINDS, Candidates
 from ledgersift.llm.pii_examples import ExampleMaker
 from ledgersift.llm.pii_patterns import Span, pattern_spans
@@ -62,10 +62,16 @@ def detect(texts: pa.Array, weights: np.ndarray) -> Columns:
     """Return the columns of ``find_personal_data`` for one chunk, with a masked text only where it differs."""
     strings, candidates = texts.to_pylist(), Candidates(texts)
     matches = [pattern_spans(text) for text in strings]
-    scores = np.vstack([summed_weights(weights, block) for block in candidates.features(matches)])
+    transitions, contenders = weights[_TRANSITION_ROWS], []
+    for block in candidates.blocks(matches):
+        scores = block.scores(weights)
+        viable = np.unique(semi_crf.viable(scores, transitions)[0])
+        contenders.append((block.firsts[viable], block.lasts[viable], scores[viable]))
+    firsts, lasts, scores = map(np.concatenate, zip(*contenders))
+    segments = candidates.segments(firsts, lasts)
     entities: list[list[Span]] = [[] for _ in strings]
-    for segment, kind in semi_crf.best_labelling(candidates.segments, scores, weights[_TRANSITION_ROWS]):
-        entities[candidates.segments.texts[segment]].append(candidates.span(segment, kind))
+    for segment, kind in semi_crf.best_labelling(segments, scores, transitions):
+        entities[segments.texts[segment]].append(candidates.span(firsts[segment], lasts[segment], kind))
     spans = [_merged(*found) for found in zip(matches, entities)]
     masked = [
         replace_spans(text, [(start, end, f"[{kind.upper()}]") for kind, start, end in own]) if own else None
@@ -81,15 +87,18 @@ def train_epoch(learner: Adagrad, batches: Iterator[pa.RecordBatch], random: np.
     for _ in range(_STEPS_PER_EPOCH):
         texts, planted = zip(*[maker.example() for _ in range(_EXAMPLES_PER_STEP)])
         candidates, matches = Candidates(pa.array(texts)), [pattern_spans(text) for text in texts]
-        features, segments = np.hstack(list(candidates.features(matches))), candidates.segments
-        kinds = candidates.kinds_by([_merged(*found) for found in zip(planted, matches)])
+        (block,) = candidates.blocks(matches, block_tokens=sum(map(len, texts)))
+        segments = candidates.segments(block.firsts, block.lasts)
+        kinds = candidates.kinds_by(block, [_merged(*found) for found in zip(planted, matches)])
         truth = (kinds[:, None] == np.arange(len(KINDS))).astype(float)
         one, other = np.flatnonzero(kinds >= 0)[:-1], np.flatnonzero(kinds >= 0)[1:]
         touch = (segments.texts[one] == segments.texts[other]) & (segments.ends[one] == segments.firsts[other])
 
-        scores, transitions = summed_weights(learner.weights, features), learner.weights[_TRANSITION_ROWS]
+        scores, transitions = block.scores(learner.weights), learner.weights[_TRANSITION_ROWS]
         expected, expected_transitions = semi_crf.expectations(segments, scores, transitions)
-        learner.step(features.ravel(), np.tile(truth - expected, (len(features), 1)))
+        for rows, cases in block.factors:
+            gradients = np.column_stack([np.bincount(cases, errors, rows.shape[1]) for errors in (truth - expected).T])
+            learner.step(rows.ravel(), np.tile(gradients, (len(rows), 1)))
         learner.step(_TRANSITION_ROWS, truth[one[touch]].T @ truth[other[touch]] - expected_transitions)
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import functools
+import operator
+import unicodedata
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -11,8 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ledgersift.llm.chunks import HASH_BASE, Chunk, SliceHashes, characters, offsets_of, ranges, runs
-from ledgersift.llm.mixing import feature_rows
-from ledgersift.llm.pii_examples import word_classes
+from ledgersift.llm.mixing import feature_rows, summed_weights
+from ledgersift.llm.pii_examples import UNSPACED_RANGES, word_classes
 from ledgersift.llm.pii_patterns import PATTERN_KINDS, Span
 from ledgersift.llm.semi_crf import Segments
 
@@ -20,13 +22,33 @@ KINDS = (*PATTERN_KINDS, "name", "address", "birth_date", "national_id", "iban",
 MAX_ENTITY_TOKENS = 8
 FEATURE_BITS = 17
 
-# A text in capitals has eight candidates per word, too many to describe at once if it is long.
-_BLOCK_SEGMENTS = 1 << 16
-_UPPER, _LOWER, _DIGIT, _OTHER = b"Aa9?"
-_IS_ALPHANUMERIC = np.isin(np.arange(128), [_UPPER, _LOWER, _DIGIT])
+# Every token begins up to eight segments, too many to describe at once if a text is long.
+_BLOCK_TOKENS = 1 << 13
+_UPPER, _LOWER, _CASELESS, _UNSPACED, _DIGIT, _OTHER = b"Aaxc9?"
+_IS_ALPHANUMERIC = np.isin(np.arange(128), [_UPPER, _LOWER, _CASELESS, _DIGIT])
 _IS_JOINER = np.isin(np.arange(128), list(b"@._%+-/:'"))
 
 
+class Factor(NamedTuple):
+    """Features that many segments share: segment ``i`` has the weight rows ``rows[:, cases[i]]``."""
+
+    rows: np.ndarray
+    cases: np.ndarray
+
+
+class Block(NamedTuple):
+    """Some segments by their first and last token in the chunk, with their features."""
+
+    firsts: np.ndarray
+    lasts: np.ndarray
+    factors: list[Factor]
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """Return a row per segment and a column per kind."""
+        parts = (summed_weights(weights, rows).take(cases, axis=0) for rows, cases in self.factors)
+        return functools.reduce(operator.iadd, parts)
+
+
 class _Views(NamedTuple):
     """A chunk as lower-case text, as shapes, and as shapes without repeats, with running counts over it."""
 
@@ -35,14 +57,17 @@ class _Views(NamedTuple):
     squeezed: SliceHashes
     changes_before: np.ndarray
     gaps_before: np.ndarray
-    digits: np.ndarray
+    digits_before: np.ndarray
+    plain_before: np.ndarray
+    line_ends: np.ndarray
     matched: np.ndarray
 
 
 class Candidates:
-    """Every run of up to ``MAX_ENTITY_TOKENS`` in a line whose first and last token hold a capital, digit or at sign.
+    """Every run of up to ``MAX_ENTITY_TOKENS`` in a line, in any case and script.
 
     A token is a run of letters and digits, with single joining marks inside and possibly a plus before a number.
+    A Chinese character or a hiragana is a token by itself, as no spaces tell their words apart.
     """
 
     def __init__(self, texts: pa.Array) -> None:
@@ -50,103 +75,166 @@ class Candidates:
         self._shapes = shapes = _shape_table().take(self._chunk.symbols)
         solid = _IS_ALPHANUMERIC.take(shapes)
         joins = _IS_JOINER.take(shapes) & np.roll(solid, 1) & np.roll(solid, -1)
-        self._starts, self._ends = runs(solid | joins | ((shapes == ord("+")) & (np.roll(shapes, -1) == _DIGIT)))
-
-        striking = np.flatnonzero((shapes == _UPPER) | (shapes == _DIGIT) | (joins & (shapes == ord("@"))))
-        marked = np.flatnonzero(np.bincount(np.searchsorted(self._ends, striking, "right")))
-        breaks = np.flatnonzero(shapes == ord("\n"))
-        line_ends = np.searchsorted(self._starts, breaks[np.searchsorted(breaks, self._starts[marked])])
-        own = np.arange(len(marked))
-        n_partners = np.searchsorted(marked, np.minimum(marked + MAX_ENTITY_TOKENS, line_ends)) - own
-        self._firsts, self._lasts = np.repeat(marked, n_partners), marked[ranges(own, n_partners)]
-        self._n_plain = self._lasts - self._firsts - ranges(0, n_partners)
-
-        owners = self._chunk.owners(self._starts[self._firsts])
+        starts, ends = runs(solid | joins | ((shapes == ord("+")) & (np.roll(shapes, -1) == _DIGIT)))
+        alone = np.flatnonzero(shapes == _UNSPACED)
+        places = np.searchsorted(starts, alone)
+        self._starts, self._ends = np.insert(starts, places, alone), np.insert(ends, places, alone + 1)
         self._first_tokens = np.searchsorted(self._starts, self._chunk.bounds)
-        origins = self._first_tokens[owners]
-        self.segments = Segments(owners, self._firsts - origins, self._lasts + 1 - origins)
+        self._owners = self._chunk.owners(self._starts)
+        self._striking = np.flatnonzero((shapes == _UPPER) | (shapes == _DIGIT) | (joins & (shapes == ord("@"))))
 
-    def span(self, segment: int, kind: int) -> Span:
+    def segments(self, firsts: np.ndarray, lasts: np.ndarray) -> Segments:
+        """Express runs of the chunk's tokens in those of their texts."""
+        origins = self._first_tokens[self._owners[firsts]]
+        return Segments(self._owners[firsts], firsts - origins, lasts + 1 - origins)
+
+    def span(self, first: int, last: int, kind: int) -> Span:
         """Return where a segment lies in its text."""
-        origin = self._chunk.bounds[self.segments.texts[segment]]
-        start, end = self._starts[self._firsts[segment]], self._ends[self._lasts[segment]]
-        return Span(KINDS[kind], int(start - origin), int(end - origin))
+        origin = self._chunk.bounds[self._owners[first]]
+        return Span(KINDS[kind], int(self._starts[first] - origin), int(self._ends[last] - origin))
 
-    def kinds_by(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
+    def kinds_by(self, block: Block, spans: Sequence[Sequence[Span]]) -> np.ndarray:
         """Return for each segment the kind of the span, among those of its text, that it equals; else -1."""
-        placed = {
-            (origin + span.start) << 32 | (origin + span.end): KINDS.index(span.kind)
-            for origin, own in zip(self._chunk.bounds.tolist(), spans)
-            for span in own
-        }
-        places = pa.array(self._starts[self._firsts] << 32 | self._ends[self._lasts])
-        found = pc.index_in(places, pa.array(list(placed), pa.int64())).fill_null(-1).to_numpy()
-        return np.array([*placed.values(), -1])[found]
-
-    def features(self, matches: Sequence[Sequence[Span]]) -> Iterator[np.ndarray]:
-        """Yield the weight rows of the segments' features in blocks, given the texts' ``pattern_spans``."""
-        changes = np.diff(self._shapes, prepend=np.uint8(255)) != 0
+        return _kinds(block.firsts, block.lasts, self._in_tokens(spans))
+
+    def blocks(self, matches: Sequence[Sequence[Span]], block_tokens: int = _BLOCK_TOKENS) -> Iterator[Block]:
+        """Yield all segments, ordered by first and last token, given the texts' ``pattern_spans``."""
+        shapes, n_tokens = self._shapes, len(self._starts)
+        changes = (np.diff(shapes, prepend=np.uint8(255)) != 0) | (shapes == _UNSPACED)
+        lines = np.searchsorted(self._starts, np.flatnonzero(shapes == ord("\n")))
+
+        def per_token(positions: np.ndarray) -> np.ndarray:
+            return np.bincount(np.searchsorted(self._ends, positions, "right"), minlength=n_tokens)
+
         views = _Views(
             SliceHashes(characters().lower.take(self._chunk.symbols)),
-            SliceHashes(self._shapes),
-            SliceHashes(self._shapes.compress(changes)),
+            SliceHashes(shapes),
+            SliceHashes(shapes.compress(changes)),
             offsets_of(changes),
             self._starts - offsets_of(self._ends - self._starts)[:-1],
-            np.flatnonzero(self._shapes == _DIGIT),
-            self.kinds_by(matches),
+            offsets_of(per_token(np.flatnonzero(shapes == _DIGIT))),
+            offsets_of(per_token(self._striking) == 0),
+            np.repeat(lines, np.diff(lines, prepend=0)),
+            self._in_tokens(matches),
         )
-        for first in range(0, max(len(self._firsts), 1), _BLOCK_SEGMENTS):
-            yield self._describe(slice(first, first + _BLOCK_SEGMENTS), views)
+        for first in range(0, max(n_tokens, 1), block_tokens):
+            yield self._describe(np.arange(first, min(first + block_tokens, n_tokens)), views)
 
-    def _describe(self, block: slice, views: _Views) -> np.ndarray:
-        words, exact_shape, squeezed, changes_before, gaps_before, digits, matched = views
-        first, last, owners = self._firsts[block], self._lasts[block], self.segments.texts[block]
-        start, end, n_tokens = self._starts[first], self._ends[last], last - first + 1
+    def _in_tokens(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
+        """Return the first tokens, last tokens and kinds of the spans that consist of whole tokens."""
+        placed = [
+            (origin + span.start, origin + span.end, KINDS.index(span.kind))
+            for origin, own in zip(self._chunk.bounds.tolist(), spans)
+            for span in own
+        ]
+        starts, ends, kinds = np.array(placed, np.int64).reshape(-1, 3).T
+        firsts, lasts = np.searchsorted(self._starts, starts), np.searchsorted(self._ends, ends)
+        is_whole = (np.append(self._starts, -1)[firsts] == starts) & (np.append(self._ends, -1)[lasts] == ends)
+        return np.stack([firsts, lasts, kinds])[:, is_whole]
+
+    def _describe(self, openers: np.ndarray, views: _Views) -> Block:
+        """Describe the segments that begin at some consecutive tokens. What they share is worked out only once."""
+        words, exact_shape, squeezed, changes_before, gaps_before, digits_before, plain_before = views[:7]
+        reach = np.minimum(views.line_ends[openers] - openers, MAX_ENTITY_TOKENS)
+        own = np.arange(len(openers))
+        first, last = np.repeat(own, reach), ranges(own, reach)
+        tokens, n_tokens = openers[:1] + np.arange(last.max(initial=-1) + 1), last - first + 1
+        start, end, owners = self._starts[tokens], self._ends[tokens], self._owners[tokens]
 
         def outline(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
             return squeezed(changes_before[starts], changes_before[ends])
 
-        def token(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def neighbour(step: int) -> tuple[np.ndarray, np.ndarray]:
             """Beyond either end of its text, a token is empty and lies at that end."""
-            low, high = self._chunk.bounds[owners], self._chunk.bounds[owners + 1] - 1
+            numbers = tokens + step
             exists = (numbers >= self._first_tokens[owners]) & (numbers < self._first_tokens[owners + 1])
-            edge = np.where(numbers < first, low, high)
+            edge = self._chunk.bounds[owners] if step < 0 else self._chunk.bounds[owners + 1] - 1
             return tuple(np.where(exists, side.take(numbers, mode="clip"), edge) for side in (self._starts, self._ends))
 
-        before, after, second = token(first - 1), token(last + 1), np.minimum(first + 1, last)
-        whole, previous, first_word = outline(start, end), words(*before), words(start, self._ends[first])
-        n_digits = np.searchsorted(digits, end) - np.searchsorted(digits, start)
-        bulk = _combined(np.minimum(n_tokens, 3), _magnitude(changes_before[end] - changes_before[start]), n_digits > 0)
-        inner_marks = gaps_before[last] - gaps_before[first] - (n_tokens - 1)
-        last_word, one_further = words(self._starts[last], end), words(*token(first - 2))
-        cue, lead_in = _classes_of(previous), outline(before[0], start)
-        templates = [
-            n_tokens,
-            self._n_plain[block],
-            np.minimum(inner_marks, 3),
-            whole,
-            exact_shape(start, end) * (n_digits > 0),
-            _combined(bulk, _magnitude(end - start)),
-            _combined(np.minimum(n_digits, 24), matched[block]),
-            _combined(_classes_of(first_word), whole),
-            _combined(_classes_of(last_word), bulk),
-            _combined(cue, whole),
-            _combined(cue, bulk),
+        before, after = neighbour(-1), neighbour(1)
+        word, previous, one_further = words(start, end), words(*before), words(*neighbour(-2))
+        classes, cue, further_cue = map(_classes_of, (word, previous, one_further))
+        shape, lead_in, gap = outline(start, end), outline(before[0], start), words(before[1], start)
+        is_longer = np.array([[False], [True]])
+        at_first = [
             _combined(cue, lead_in),
-            _combined(cue, _classes_of(one_further)),
-            _combined(outline(start, self._ends[first]), n_tokens > 1),
-            _combined(first_word, n_tokens > 1),
-            _combined(words(self._starts[second], self._ends[second]), n_tokens > 1),
-            _combined(last_word, n_tokens > 1),
-            words(np.maximum(self._ends[first] - 5, start), self._ends[first]),
+            _combined(cue, further_cue),
+            _combined(shape, is_longer),
+            _combined(word, is_longer),
+            _combined(np.stack([word, words(*after)]), is_longer),
+            words(np.maximum(end - 5, start), end),
             previous,
-            _combined(previous, bulk),
             one_further,
-            words(before[1], start),
+            gap,
             lead_in,
-            outline(end, np.minimum(after[0] + 1, after[1])),
+            _combined(previous, gap),
+            _combined(previous, one_further, is_longer),
+        ]
+        at_last = [_combined(word, is_longer), outline(end, np.minimum(after[0] + 1, after[1]))]
+
+        firsts, lasts = tokens[first], tokens[last]
+        matched = _kinds(firsts, lasts, views.matched)
+        low, high = changes_before[start][first], changes_before[end][last]
+        whole, size = squeezed(low, high), _magnitude(end[last] - start[first])
+        n_digits = digits_before[1:][lasts] - digits_before[firsts]
+        inner_marks = np.minimum(gaps_before[lasts] - gaps_before[firsts] - (n_tokens - 1), 3)
+        exact, numeric = np.zeros(len(first), np.uint64), np.flatnonzero(n_digits)
+        exact[numeric] = exact_shape(start[first[numeric]], end[last[numeric]])
+        one, forms = _distinct(_combined(whole, exact, (inner_marks * 8 + size) * 16 + matched))
+        bulk = _combined(np.minimum(n_tokens[one], 3), _magnitude(high[one] - low[one]), n_digits[one] > 0)
+        outlines = whole[one]
+        of_form = [
+            n_tokens[one],
+            plain_before[lasts[one] + 1] - plain_before[firsts[one]],
+            inner_marks[one],
+            outlines,
+            exact[one],
+            _combined(bulk, size[one]),
+            _combined(np.minimum(n_digits[one], 24), matched[one]),
+            _combined(shape[first[one]], shape[last[one]]),
+        ]
+
+        one, settings = _distinct(_combined(_combined(classes, cue)[first], classes[last], forms))
+        head, tail, form = first[one], last[one], forms[one]
+        of_setting = [
+            _combined(classes[head], outlines[form]),
+            _combined(classes[tail], bulk[form]),
+            _combined(classes[head], classes[tail], n_tokens[one]),
+            _combined(cue[head], outlines[form]),
+            _combined(cue[head], bulk[form]),
+        ]
+
+        is_new = (n_tokens == 1) | (np.diff(bulk[forms], prepend=np.uint64(0)) != 0)
+        variant = (n_tokens > 1) * len(tokens)
+        groups = [
+            (at_first, first + variant),
+            (at_last, last + variant),
+            (of_form, forms),
+            (of_setting, settings),
+            ([_combined(previous[first[is_new]], bulk[forms[is_new]])], np.cumsum(is_new) - 1),
         ]
-        return feature_rows(templates, FEATURE_BITS)
+        factors = [
+            Factor(feature_rows([*map(np.ravel, np.broadcast_arrays(*templates))], FEATURE_BITS, 32 * number), cases)
+            for number, (templates, cases) in enumerate(groups)
+        ]
+        return Block(firsts, lasts, factors)
+
+
+def _kinds(firsts: np.ndarray, lasts: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """Return for each of some ordered segments the kind of the span, given in tokens, that it equals; else -1."""
+    keys, wanted = np.append(firsts << 32 | lasts, -1), spans[0] << 32 | spans[1]
+    places, kinds = np.searchsorted(keys[:-1], wanted), np.full(len(firsts), -1)
+    is_found = keys[places] == wanted
+    kinds[places[is_found]] = spans[2, is_found]
+    return kinds
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return one place of each distinct value, and for each place the number of its value."""
+    coded = pa.array(values).dictionary_encode()
+    numbers, places = coded.indices.to_numpy().astype(np.int64), np.empty(len(coded.dictionary), np.int64)
+    places[numbers] = np.arange(len(values))
+    return places, numbers
 
 
 def _combined(*values: np.ndarray) -> np.ndarray:
@@ -154,16 +242,25 @@ def _combined(*values: np.ndarray) -> np.ndarray:
 
 
 def _magnitude(counts: np.ndarray) -> np.ndarray:
-    return np.frexp(np.minimum(counts, 64))[1]
+    return np.frexp(np.arange(65))[1].take(counts, mode="clip")
 
 
 @functools.cache
 def _shape_table() -> np.ndarray:
-    """Map capitals to A, other letters to a and digits to 9. Other ASCII stays, and the rest becomes one mark."""
+    """Map capitals to A, small letters to a, digits to 9, unspaced letters to c, and other letters and signs to x.
+
+    Other ASCII stays, and the rest becomes one mark.
+    """
     known = characters()
     points = np.arange(len(known.lower))
-    classes = [known.is_letter & known.is_upper, known.is_letter, known.is_digit, points >= 128]
-    return np.select(classes, [_UPPER, _LOWER, _DIGIT, _OTHER], points).astype(np.uint8)
+    is_unspaced = np.any([(points >= ord(low)) & (points <= ord(high)) for low, high in UNSPACED_RANGES], axis=0)
+    in_word = known.is_letter.copy()
+    in_word[[point for point in range(0x20000) if unicodedata.category(chr(point)) in ("Mn", "Mc")]] = True
+    # Variation selectors follow symbols, not letters.
+    in_word[0xFE00:0xFE10] = False
+    is_small = in_word & np.strings.islower(points.astype(np.uint32).view("U1"))
+    classes = [is_unspaced, in_word & known.is_upper, is_small, in_word, known.is_digit, points >= 128]
+    return np.select(classes, [_UNSPACED, _UPPER, _LOWER, _CASELESS, _DIGIT, _OTHER], points).astype(np.uint8)
 
 
 def _classes_of(words: np.ndarray) -> np.ndarray:

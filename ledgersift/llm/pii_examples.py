@@ -13,6 +13,9 @@ from collections.abc import Sequence
 
 from ledgersift.llm.pii_patterns import Span, passes_luhn
 
+# The first and last hiragana and Chinese characters, which are written without spaces between words.
+UNSPACED_RANGES = (("\u3041", "\u3096"), ("\u3400", "\u4dbf"), ("\u4e00", "\u9fff"), ("\U00020000", "\U000323af"))
+
 _GIVEN_NAMES = """
     Ahmed Aisha Alice Amanda Ana Andrea Andrew Anna Anne Antonio Barbara Bob Brian Camille Carlos Carmen Charles Chen
     Chloé Christian Christopher Claire Daniel David Diego Elena Elizabeth Emily Emma Eric Fatima Felix François Frank
@@ -42,6 +45,19 @@ _CHOICES = {
     "number_cue": "order|invoice|item|serial|ticket|page|room|no.|ISBN|total|{word}|{word}|{word}",
     "thing": "License|Public License|Foundation|University|Company|Edition|Version|Project|River|Act|Inc.",
     "mark": "!|!!|?|.|,|:| -| /|***",
+    "known_family": "Smith|Miller|Garcia|Müller|Dubois|Nguyen|Jones|Johnson|Williams|Schmidt|López|Patel|Khan|Rossi",
+    "small_word": "is|by|my|me|je|ich",
+    "password_cue": "password|passphrase|passwd|pwd|Passwort|contraseña",
+    "han_cue": "我叫|他叫|她叫|我的名字是|姓名：|联系人：",
+    "han_family": "|".join("王李张刘陈杨黄赵吴周徐孙朱胡郭何林罗郑梁"),
+    "han_given": "|".join([*"伟芳娜敏静丽强磊军洋勇艳杰娟涛明秀英华", *["{han}"] * 6]),
+    "han_word": "|".join([*"我们 他们 今天 天气 很好 的 是 在 了 和 工作 学习 明天 这个 人".split(), *["{han}{han}"] * 8]),
+    "arabic_cue": "اسمي|اسمه|اسمها|السيد|السيدة|الدكتور",
+    "arabic_name": "محمد|أحمد|علي|فاطمة|خالد|مريم|عمر|حسن|يوسف|ليلى",
+    "arabic_word": "في|من|إلى|هذا|اليوم|كان|مع|{arabic}|{arabic}|{arabic}|{arabic}",
+    "hindi_cue": "मेरा नाम|उसका नाम|श्री|श्रीमती",
+    "hindi_name": "राहुल|प्रिया|अमित|सीता|राज|अनिल|शर्मा|कुमार|सिंह|गुप्ता",
+    "hindi_word": "है|में|और|यह|आज|का|से|{hindi}|{hindi}|{hindi}|{hindi}",
 }
 
 _ENTITIES = (
@@ -88,6 +104,37 @@ _ENTITIES = (
     "{secret_cue}=<secret:{key}>",
     "{secret_cue}: <secret:{key}>",
     "Bearer <secret:{random}>",
+    "<name:{given} {known_family}>",
+    "{password_cue}: <secret:{word}{word}{word}>",
+    "{password_cue}=<secret:{word}{word}>",
+    "{password_cue} is <secret:{word}{word}{word}>",
+    "{han_cue}<name:{han_family}{han_given}>，{han_word}{han_word}",
+    "{han_cue}<name:{han_family}{han_given}{han_given}>。{han_word}",
+    "{han_word}<name:{han_family}{han_given}>{han_word}{han_word}",
+    "{arabic_cue} <name:{arabic_name} {arabic}> {arabic_word}",
+    "{arabic_word} <name:{arabic_name} {arabic_name}> {arabic_word}",
+    "{hindi_cue} <name:{hindi_name} {hindi}> {hindi_word}",
+    "{hindi_word} <name:{hindi_name} {hindi_name}> {hindi_word}",
+)
+
+# Entities that their words or cues give away even when they are typed without capitals, and look-alikes of those.
+_IN_LOWER_CASE = (
+    "<name:{given} {known_family}>",
+    "{title} <name:{unknown}>",
+    "{title} <name:{unknown}>",
+    "{title} <name:{given} {unknown}>",
+    "{name_cue} <name:{given} {unknown}>",
+    "{name_cue} <name:{given} {known_family}>",
+    "{name_cue} <name:{unknown} {unknown}>",
+    "<address:{house} {place} {street}>",
+    "<address:{Word}straße {day}>",
+    "<address:{day} rue {Word}>",
+    "<address:Calle {place} {day}>",
+    "{birth_cue} <birth_date:{date}>",
+    "{password_cue}: <secret:{unknown}{unknown}>",
+    "{given} {word}",
+    "{given} {word} {given} {word}{word}",
+    "{small_word} {small_word} {word} {word}",
 )
 
 _LOOK_ALIKES = (
@@ -124,6 +171,12 @@ _LOOK_ALIKES = (
     "{two}:{two}:{two}",
     "{hash_cue} {hex40}",
     "{hash_cue}: {key}",
+    "{password_cue} {word} {word}",
+    "{word} is {word} {word}",
+    "{word} by {word} {word}",
+    "{han_word}{han_word}{han_word}，{han_word}{han_word}{han_word}。",
+    "{arabic_word} {arabic_word} {arabic_word} {arabic_word}",
+    "{hindi_word} {hindi_word} {hindi_word} {hindi_word}",
 )
 
 _HEX = "0123456789abcdef"
@@ -133,6 +186,15 @@ _STRINGS = {
     "HEX40": (_HEX.upper(), 40),
     "LETTER": (string.ascii_uppercase, 1),
 }
+# Words that no text has: the first and last code point of their letters, and their least and greatest length.
+_NEW_WORDS = {
+    "unknown": (0x61, 0x7A, 4, 10),
+    "han": (0x4E00, 0x9FA5, 1, 1),
+    "arabic": (0x627, 0x63A, 2, 7),
+    "hindi": (0x915, 0x939, 2, 7),
+}
+_UNSPACED = "".join(map("-".join, UNSPACED_RANGES))
+_WORD = re.compile(rf"[{_UNSPACED}]|\w[\w'\u0900-\u0963]*")
 _NUMBERS = {"byte": (0, 255), "day": (1, 31), "house": (1, 1999), "year": (1930, 2029)}
 _FIELD = re.compile(r"\{(\w+)\}")
 _MARKED = re.compile(r"<(\w+):([^>]*)>")
@@ -142,7 +204,7 @@ def word_classes() -> dict[str, int]:
     """Return the lower-cased fixed words of the fields, each with a bit for every field that has it."""
     classes: dict[str, int] = {}
     for bit, choices in enumerate(_CHOICES.values()):
-        for word in re.findall(r"\w[\w']*", _FIELD.sub("", choices).lower()):
+        for word in _WORD.findall(_FIELD.sub("", choices).lower()):
             classes[word] = classes.get(word, 0) | 1 << bit
     return classes
 
@@ -158,8 +220,9 @@ class ExampleMaker:
     def example(self) -> tuple[str, list[Span]]:
         """Return a short text with the spans that were planted in it."""
         pick = self._random.choice
-        (before, after), template = pick(self._excerpts), pick(pick((_ENTITIES, _LOOK_ALIKES)))
-        plain, *marked = _MARKED.split(self._fill(template))
+        (before, after), templates = pick(self._excerpts), pick((_ENTITIES, _LOOK_ALIKES) * 2 + (_IN_LOWER_CASE,))
+        phrase = self._fill(pick(templates))
+        plain, *marked = _MARKED.split(phrase.lower() if templates is _IN_LOWER_CASE else phrase)
         text, spans = pick((f"{before} ",) * 6 + (f"{before}\n", "")) + plain, []
         for kind, value, plain in zip(marked[::3], marked[1::3], marked[2::3]):
             spans.append(Span(kind, len(text), len(text) + len(value)))
@@ -177,6 +240,9 @@ class ExampleMaker:
             return self._string(*_STRINGS[field])
         if field in _NUMBERS:
             return str(self._random.randint(*_NUMBERS[field]))
+        if field in _NEW_WORDS:
+            low, high, *lengths = _NEW_WORDS[field]
+            return "".join(chr(self._random.randint(low, high)) for _ in range(self._random.randint(*lengths)))
         if field == "random":
             return self._string(string.ascii_letters + string.digits, self._random.randint(16, 48))
         if field in ("card", "no_card"):

@@ -22,14 +22,18 @@ class Segments(NamedTuple):
     ends: np.ndarray
 
 
-def best_labelling(segments: Segments, scores: np.ndarray, transitions: np.ndarray) -> list[tuple[int, int]]:
-    """Return the segment and kind of every entity in the best labelling of each text.
+def viable(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the segments and kinds that can be in a best labelling; ``scores`` has a row and a column for each.
 
-    ``scores`` has a row per segment and a column per kind. An entity that scores below zero even between its best
-    neighbours is in no best labelling, so dropping it first changes nothing and leaves few.
+    An entity that scores below zero even between its best neighbours is in none, so dropping it changes nothing.
     """
     best_gain = transitions.max(axis=0, initial=0) + transitions.max(axis=1, initial=0)
-    numbers, kinds = np.divmod(np.flatnonzero(scores > -best_gain), scores.shape[1])
+    return np.divmod(np.flatnonzero(scores > -best_gain), scores.shape[1])
+
+
+def best_labelling(segments: Segments, scores: np.ndarray, transitions: np.ndarray) -> list[tuple[int, int]]:
+    """Return the segment and kind of every entity in the best labelling of each text."""
+    numbers, kinds = viable(scores, transitions)
     order = np.lexsort((segments.ends[numbers], segments.texts[numbers]))
     numbers, kinds = numbers[order], kinds[order]
     columns = [values.tolist() for values in (segments.firsts[numbers], segments.ends[numbers], kinds)]

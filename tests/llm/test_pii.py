@@ -10,10 +10,12 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgersift.llm import queries, semi_crf, tables
-from ledgersift.llm.pii import find_personal_data, train_detector
+from ledgersift.llm.pii import WEIGHTS_SHAPE, find_personal_data, train_detector
+from ledgersift.llm.pii_candidates import MAX_ENTITY_TOKENS, Candidates
 from ledgersift.llm.pii_patterns import pattern_spans
 from tests.llm.corpus import documents, in_order, prose
 
@@ -113,6 +115,36 @@ def test_the_model_adds_what_patterns_miss_and_leaves_look_alikes(spark, small_l
     assert in_order(found, "masked_text") == [*MASKED.values(), *HARMLESS]
 
 
+WITHOUT_CAPITALS = {
+    "my name is john smith": "my name is [NAME]",
+    "please ask dr. okonkwo about it": "please ask dr. [NAME] about it",
+    "password: correcthorsebattery": "password: [SECRET]",
+    "she lives at 42 willow street and works nearby": "she lives at [ADDRESS] and works nearby",
+    "我叫王伟，今天很忙。": "我叫[NAME]，今天很忙。",
+    "اسمي محمد الخطيب": "اسمي [NAME]",
+    "मेरा नाम राहुल वर्मा है": "मेरा नाम [NAME] है",
+    **{text: text for text in ("the weather is fine today", "今天天气很好。", "الطقس جميل اليوم", "आज मौसम अच्छा है")},
+}
+
+
+def test_entities_are_found_in_lower_case_and_caseless_text(spark, small_ledger):
+    weights = train_detector(tables.read_documents(spark, small_ledger))
+    found = find_personal_data(documents(spark, WITHOUT_CAPITALS), weights)
+    assert in_order(found, "masked_text") == [*WITHOUT_CAPITALS.values()]
+
+
+def test_every_segment_is_scored_alike_in_blocks_of_any_size():
+    texts = [prose("plain", 20).lower(), "", *MASKED, *WITHOUT_CAPITALS]
+    candidates, matches = Candidates(pa.array(texts)), [*map(pattern_spans, texts)]
+    (whole,) = candidates.blocks(matches)
+    segments = [(first, end) for text, first, end in zip(*candidates.segments(whole.firsts, whole.lasts)) if text == 0]
+    assert segments == [(first, end) for first, end in combinations(range(21), 2) if end - first <= MAX_ENTITY_TOKENS]
+
+    weights = np.random.default_rng(0).normal(size=WEIGHTS_SHAPE)
+    in_blocks = [block.scores(weights) for block in candidates.blocks(matches, block_tokens=1)]
+    assert np.array_equal(np.vstack(in_blocks), whole.scores(weights))
+
+
 def test_the_report_keeps_every_pattern_match(spark, small_ledger):
     texts = in_order(tables.read_documents(spark, small_ledger), "text")
     report = queries.personal_data(spark, small_ledger)
