@@ -6,17 +6,17 @@ Documents are never shuffled. Words are compared exactly, through a vocabulary r
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift import scratch
+from ledgersift.llm.blocks import read_block, write_blocks
 from ledgersift.llm.chunks import WORD_BYTES, Chunk, binary_array, offsets_of, ranges, replace_spans, runs
 from ledgersift.llm.columns import unused_name, whole_text
 from ledgersift.llm.fm_index import END, FMIndex
@@ -44,17 +44,16 @@ def find_contamination(
     ``n_words``, ``n_hit``, ``item_ids`` (distinct, sorted as strings), ``removal_spans`` (the merged stretches of
     hit words, in words and code points, ends exclusive) and ``clean_text`` (the text without those stretches).
 
-    Items without words match nothing. An item with a null id marks words but is not listed. The benchmark is
-    broadcast in blocks of ``block_bytes``; if it needs several, the documents are searched once for each.
+    Items without words match nothing. An item with a null id marks words but is not listed. Tasks prepare the
+    benchmark in blocks of about ``block_bytes`` in the shared folder; the documents are searched once for each.
     """
-    spark, earlier = documents.sparkSession, unused_name("items")
+    earlier = unused_name("items")
     nothing = {"removal_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
     found = documents.withColumns(nothing)
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        windows = spark.sparkContext.broadcast(_Windows.of(items, window_words))
+    for number, block in enumerate(_window_blocks(benchmark, window_words, block_bytes)):
         found = with_text_results(
             (scratch.checkpoint(found).rows if number else found).withColumnRenamed("item_ids", earlier),
-            lambda texts, spans, windows=windows: _search_shard(texts, spans, windows.value),
+            lambda texts, spans, block=block: _search_shard(texts, spans, read_block(block)),
             _FINDINGS,
             F.col("removal_spans"),
             chunk_bytes=shard_bytes,
@@ -63,18 +62,13 @@ def find_contamination(
     return found.withColumn("clean_text", F.coalesce("clean_text", "text"))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """Stream the items in at least one block. Only a single item can make a block exceed its size."""
-    block, size = [], 0
+def _window_blocks(benchmark: DataFrame, width: int, block_bytes: int) -> list[str]:
+    """Store the windows of the distinct items. One more item, without words, makes sure that there is a block."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), whole_text().alias("text"))
-    for item in items.toLocalIterator():
-        item_bytes = len(item.text.encode()) + len(item.item_id or "") + 1
-        if block and size + item_bytes > block_bytes:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += item_bytes
-    yield block
+    wordless = benchmark.sparkSession.sql("SELECT CAST(NULL AS string), ''")
+    item_bytes = F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0)) + 1
+    saved = scratch.spool(items.union(wordless).distinct(), n_bytes=F.sum(item_bytes))
+    return write_blocks(saved.rows, -(-saved.metrics["n_bytes"] // block_bytes), lambda rows: _Windows.of(rows, width))
 
 
 class _Words(NamedTuple):
@@ -103,8 +97,8 @@ class _Windows(NamedTuple):
     item_ids: list[str | None]
 
     @classmethod
-    def of(cls, items: list[Row], width: int) -> _Windows:
-        words = _Words.of(Chunk.of_bytes(pa.array([item.text for item in items], pa.string())))
+    def of(cls, items: pa.Table, width: int) -> _Windows:
+        words = _Words.of(Chunk.of_bytes(items["text"].combine_chunks()))
         coded = words.values.dictionary_encode()
         lengths = np.diff(words.firsts)
         counts = np.where(lengths > 0, np.maximum(lengths - width + 1, 1), 0)
@@ -117,7 +111,7 @@ class _Windows(NamedTuple):
         ]
         phrases, rows = np.unique(np.column_stack(columns), axis=0, return_inverse=True)
         bounds = offsets_of(np.bincount(rows, minlength=len(phrases)))
-        return cls(coded.dictionary, phrases, bounds, owners[np.argsort(rows)], [item.item_id for item in items])
+        return cls(coded.dictionary, phrases, bounds, owners[np.argsort(rows)], items["item_id"].to_pylist())
 
     def ids_by_text(self, texts: np.ndarray, rows: np.ndarray, n_texts: int) -> list[list[str]]:
         """List the ids of the items that have the windows ``rows``, which were found in ``texts``."""

@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
-from ledgersift.llm import queries, tables
+from ledgersift.llm import decontamination, queries, tables
 from ledgersift.llm.decontamination import find_contamination
 from ledgersift.llm.fm_index import END, FMIndex, suffix_array
 from tests.helpers import executed_plan
-from tests.llm.corpus import assert_equals_sql, documents, frame, in_order
+from tests.llm.corpus import assert_equals_sql, documents, frame, in_order, prose
 
 
 @pytest.mark.parametrize(("size", "alphabet"), [(0, 2), (63, 2), (64, 3), (500, 4), (500, 37)])
@@ -43,3 +43,12 @@ def test_overlapping_passages_merge_and_none_spans_two_documents(spark, sizes):
     assert [tuple(span.values()) for span in hit[3]] == [(2, 7, 4, 13), (8, 9, 17, 21)]
     assert hit[4] == "😀 x ! y ."
     assert [row[1:] for row in others] == [(0, [], [], text) for text in texts[1:]]
+
+
+def test_the_benchmark_is_split_into_words_only_in_tasks(spark, monkeypatch):
+    # Tasks run in other processes, where the splitter stays in place.
+    monkeypatch.delattr(decontamination._Words, "of")
+    texts = [prose(number, 20) for number in range(12)]
+    items = frame(spark, [*enumerate(texts)] * 2, tables.BENCHMARK)
+    found = find_contamination(documents(spark, [*texts, prose("clean")]), items, block_bytes=500)
+    assert in_order(found, "n_hit", "item_ids") == [*[(20, [str(number)]) for number in range(12)], (0, [])]
