@@ -85,7 +85,8 @@ def _verified(probes: DataFrame, entries: DataFrame, max_distance: int) -> DataF
         return F.bit_count(member.bitwiseXOR(F.col("fingerprint"))).between(1, max_distance)
 
     table = entries.groupBy(_BUCKET).agg(F.collect_list("fingerprint").alias("members"))
-    fetched = probes.join(table, _BUCKET)
+    # The planner sizes both sides as they were before their rows were multiplied, and would broadcast the probes.
+    fetched = probes.join(table.hint("merge"), _BUCKET)
     return fetched.select("fingerprint", F.filter("members", is_near).alias("near")).where(F.size("near") > 0)
 
 
