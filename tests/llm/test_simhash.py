@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgersift.llm import queries, simhash, tables
 from ledgersift.llm.hamming import spanning_links
 from ledgersift.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.helpers import configured, rows_of, set_of
+from tests.helpers import configured, executed_plan, rows_of, set_of
 from tests.llm.corpus import frame, in_order, prose
 
 
@@ -57,6 +57,11 @@ def test_a_dense_crowd_gives_few_links(spark):
     assert {node for link in links for node in link} == set(range(1 << 12))
 
 
+def test_the_probes_of_fingerprints_that_look_small_are_not_broadcast(spark):
+    fingerprints = spark.range(2000).select(F.xxhash64("id").alias("fingerprint"))
+    assert "Broadcast" not in executed_plan(spanning_links(fingerprints, 3))
+
+
 def test_one_row_of_each_group_stays_even_if_ids_repeat_or_are_null(spark):
     long, other, third = prose(1, 3000), prose(2), prose(3)
     rows = [(5, long), (3, long + " more"), (9, long.upper()), (None, long), (1, other), (1, other), (1, third)]
