@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from unittest import mock
 
@@ -256,6 +257,29 @@ def test_money_is_followed_through_thousands_of_small_pieces(spark):
     }
 
 
+def test_the_withdrawals_of_many_cases_are_summed_without_being_shuffled(spark, capsys):
+    rows = [tx(1, f"thief{number}", "splitter", 300_000.0, 0.0) for number in range(20)]
+    rows += [tx(2, "splitter", f"m{number}", 20_000.0, None) for number in range(300)]
+    rows += [tx(3, f"m{number}", "agent", 5000.0, None, "CASH_OUT") for number in range(300)] * 3
+    result = attributed(log_of(spark, rows))
+    ends = Counter((row.outcome, row.tainted_amount) for row in result.collect())
+    assert ends == {("CASHED_OUT", 250.0): 18_000, ("HELD", 250.0): 6000}
+    result.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", capsys.readouterr().out)
+    assert shuffled and sum(map(float, shuffled)) < 100
+
+
+def test_it_makes_no_difference_which_accounts_count_as_busy(spark, monkeypatch):
+    rows = [tx(1, "thief", "hub", 300_000.0, 0.0), tx(1, "hub", "friend", 250_000.0, 0.0)]
+    rows += [tx(1, "friend", "hub", 90_000.0, None), tx(4, "friend", "shop", 700.0, None, "PAYMENT")]
+    for receiver, kind in [("shop", "PAYMENT"), (None, "DEBIT"), ("agent", "CASH_OUT")]:
+        rows += [tx(step, "hub", receiver, 1234.0, None, kind) for step in range(5)]
+    with_none_busy = set_of(attributed(log_of(spark, rows)))
+    monkeypatch.setattr(taint, "_BUSY_MOVES", 4)
+    monkeypatch.setattr(taint, "_FEW_RECEIPTS", 0)
+    assert set_of(attributed(log_of(spark, rows))) == with_none_busy
+
+
 def mixed_hour_by_hour(rows, case_row):
     """Return where the money of one transfer is held or cashed out, keeping every account's balance by hand."""
     moves = [row for row in rows if row["step"] is not None and row["amount"] > 0 and row["type"] != "REVERSAL"]
