@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm.tasks import Columns, map_batches
-from ledgersift.operators.joins import Lookup
+from ledgersift.operators.joins import BoundedLookup
 
 # A bucket: where the run of bits begins in which its members may differ, and the value of all other bits.
 _BUCKET = ["free_at", "key"]
@@ -43,7 +43,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int
         if width == 32:
             # Each of two fingerprints lies in the other's ball, so only the one with the greater key has to ask.
             probes = probes.where(F.col("key") <= _key(F.col("fingerprint"), width))
-        crowded = Lookup(entries.groupBy(_BUCKET).count().where(F.col("count") > bucket_rows), _BUCKET)
+        crowded = BoundedLookup(entries.groupBy(_BUCKET).count().where(F.col("count") > bucket_rows), _BUCKET)
         roomy = crowded.join(entries, "left_anti") if crowded.row_count else entries
         matches.append(_verified(probes, roomy, max_distance))
         if not crowded.row_count:

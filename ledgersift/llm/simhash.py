@@ -19,7 +19,7 @@ from ledgersift import scratch
 from ledgersift.llm.columns import unused_name
 from ledgersift.llm.hamming import spanning_links
 from ledgersift.llm.tasks import Columns, with_text_results
-from ledgersift.operators.joins import Lookup, lookup_join
+from ledgersift.operators.joins import BoundedLookup, Lookup, lookup_join
 from ledgersift.operators.network.clusters import connected_components
 
 # A fingerprint is hot if it has more than one row in this many, so there are fewer hot ones than this.
@@ -86,14 +86,15 @@ def _members(documents: DataFrame, method: SimHash) -> DataFrame:
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
     distinct = scratch.checkpoint(distinct).rows
 
-    linked = connected_components(spanning_links(distinct, method.max_distance))
+    components = connected_components(spanning_links(distinct, method.max_distance))
+    linked = BoundedLookup(components.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
     shared = (
-        distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        linked.join(distinct, "left")
         .where(F.col("component").isNotNull() | (F.col("n_rows") > 1))
         .select("fingerprint", "first_id", "n_rows", F.coalesce("component", "fingerprint").alias("group"))
     )
-    names = shared.groupBy("group").agg(F.min("first_id").alias("least_id"))
-    groups = Lookup(lookup_join(shared.drop("first_id"), names, ["group"]), ["fingerprint"])
+    names = BoundedLookup(shared.groupBy("group").agg(F.min("first_id").alias("least_id")), ["group"])
+    groups = BoundedLookup(names.join(shared.drop("first_id")), ["fingerprint"])
     members = _with_groups(rows, groups, hot_rows=n_rows // _MAX_HOT)
     return members.withColumn("component_id", F.coalesce("least_id", "doc_id")).drop("least_id", "n_rows")
 

@@ -21,6 +21,8 @@ BROADCAST_LIMIT_CONF = "spark.ledgersift.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 _BYTES_PER_FIELD = 16
+# A broadcast is a hash table, in which even a row of two numbers takes about 100 bytes.
+_FEW_ROWS = 100_000
 # Without it Spark leaves a hot key whole if splitting costs another shuffle. A session's own choice is respected.
 _FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
@@ -37,7 +39,7 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str], match_nulls: bool = False, **metrics: Column) -> None:
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_CONF, str(DEFAULT_BROADCAST_LIMIT)))
         self.rows, self.row_count, self.metrics = self._save(rows, size=F.sum(_row_bytes(rows)), **metrics)
-        self.is_small = (self.metrics.pop("size") or 0) <= limit
+        self.is_small = self._fits(self.metrics.pop("size") or 0, limit)
         self._keys = list(keys)
         self._match_nulls = match_nulls
         if not self.is_small and rows.sparkSession.conf.get(_FORCE_SKEW_SPLIT, None) is None:
@@ -75,6 +77,9 @@ class Lookup:
     def _save(self, rows: DataFrame, **metrics: Column) -> scratch.Saved:
         return scratch.checkpoint(rows, **metrics)
 
+    def _fits(self, size: int, limit: int) -> bool:
+        return size <= limit
+
     def _on_keys(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         if not self._match_nulls:
             return left.join(right, self._keys, how)
@@ -83,6 +88,21 @@ class Lookup:
         return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+class BoundedLookup(Lookup):
+    """A lookup for a series of joins with many narrow rows, whose broadcasts would pile up in one process.
+
+    It is broadcast only if its rows are few as well as its bytes. Otherwise neither side is: the planner goes by
+    estimates and compressed sizes, and would overrule the measurement.
+    """
+
+    def join(self, large: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``large``, as the left side, with these rows: by sorting and merging, unless they are small."""
+        return super().join(large, how) if self.is_small else self._on_keys(large, self.rows.hint("merge"), how)
+
+    def _fits(self, size: int, limit: int) -> bool:
+        return self.row_count <= _FEW_ROWS and super()._fits(size, limit)
+
+
 class SpooledLookup(Lookup):
     """A lookup in a spool, for the state of a loop that joins it with itself pass after pass."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift import scratch
-from ledgersift.operators.joins import Lookup, lookup_join
+from ledgersift.operators.joins import BoundedLookup, Lookup, lookup_join
 from ledgersift.operators.network.edges import in_both_directions, transfers_to_others
 from ledgersift.operators.queue import queued_accounts
 
@@ -47,7 +47,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while merges:
         earlier = merges.pop().rows
         chained = resolved.renamed(node="component", component="final").join(earlier, "left")
-        resolved = Lookup(chained.select("node", F.coalesce("final", "component").alias("component")), ["node"])
+        final = F.coalesce("final", "component").alias("component")
+        resolved = BoundedLookup(chained.select("node", final), ["node"])
     return resolved.rows
 
 
@@ -66,7 +67,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> Lookup:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("order"), F.col(node).alias("node"))
 
     neighbours = in_both_directions(edges).groupBy(F.col("src").alias("node"))
-    first = Lookup(neighbours.agg(F.min(ordered("dst")).getField("node").alias("near")), ["node"])
+    first = BoundedLookup(neighbours.agg(F.min(ordered("dst")).getField("node").alias("near")), ["node"])
     two_steps = first.renamed(node="near", near="far").join(first.rows)
     target = F.least(ordered("near"), ordered("far")).getField("node")
-    return Lookup(two_steps.select("node", target.alias("component")), ["node"])
+    return BoundedLookup(two_steps.select("node", target.alias("component")), ["node"])

@@ -5,13 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgersift import schemas
+from ledgersift import schemas, scratch
 from ledgersift.functions.money import with_finite_numbers, with_money_as_double
 from ledgersift.queries import catalog
 
@@ -95,6 +96,19 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def saved_plans():
+    """Yield a list that receives the physical plan of every intermediate result that the block saves."""
+    plans, observe = [], scratch.observe
+
+    def record(rows, **metrics):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return observe(rows, **metrics)
+
+    with mock.patch.object(scratch, "observe", record):
+        yield plans
+
+
 @contextmanager
 def configured(spark, conf):
     before = {key: spark.conf.get(key, None) for key in conf}

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ledgersift.llm import queries, simhash, tables
 from ledgersift.llm.hamming import spanning_links
 from ledgersift.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.helpers import configured, executed_plan, rows_of, set_of
-from tests.llm.corpus import frame, in_order, prose
+from ledgersift.operators.joins import BROADCAST_LIMIT_CONF
+from tests.helpers import configured, executed_plan, rows_of, saved_plans, set_of
+from tests.llm.corpus import documents, frame, in_order, prose
 
 
 def fingerprint_of(text):
@@ -62,6 +63,16 @@ def test_the_probes_of_fingerprints_that_look_small_are_not_broadcast(spark):
     assert "Broadcast" not in executed_plan(spanning_links(fingerprints, 3))
 
 
+def test_groups_measured_as_too_large_are_not_broadcast_on_an_estimate(spark):
+    texts = [prose(number // 3, 300) + " more" * (number % 3) for number in range(45)]
+    prints = dict(enumerate(map(fingerprint_of, texts)))
+    close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
+    with configured(spark, {BROADCAST_LIMIT_CONF: "-1"}), saved_plans() as plans:
+        groups = near_duplicate_groups(documents(spark, texts))
+    assert set(re.findall(r"\w+Join", "".join(plans))) == {"SortMergeJoin"}
+    assert in_order(groups, "component_id") == least_reachable(prints, close)
+
+
 def test_one_row_of_each_group_stays_even_if_ids_repeat_or_are_null(spark):
     long, other, third = prose(1, 3000), prose(2), prose(3)
     rows = [(5, long), (3, long + " more"), (9, long.upper()), (None, long), (1, other), (1, other), (1, third)]

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersift import schemas, scratch
 from ledgersift.operators.balance import balance_cases, balance_signals
@@ -15,7 +16,7 @@ from ledgersift.operators.network import chains, clusters, communities, cycles,
 from ledgersift.operators.network.edges import in_both_directions, transfers_to_others
 from ledgersift.operators.queue import CASE_KEY, daily_queue
 from ledgersift.sources.inputs import read_log
-from tests.helpers import frame, log_of, numbered, rows_of, set_of, tx
+from tests.helpers import frame, log_of, numbered, rows_of, saved_plans, set_of, tx
 
 NO_EDGES = [
     tx(1, "self", "self", balance=0.0),
@@ -56,6 +57,15 @@ def test_clusters_are_the_connected_components(spark):
     assert set_of(result) == {(node, min(all_), len(all_), len(all_ & queued)) for node, all_ in components.items()}
 
 
+def test_many_nodes_are_not_broadcast_although_their_bytes_are_few(spark):
+    pairs = spark.range(60_000).selectExpr("2 * id AS src", "2 * id + 1 AS dst")
+    with saved_plans() as plans:
+        components = clusters.connected_components(pairs)
+    assert {"Broadcast" in plan for plan in plans} == {False}
+    ends = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
+    assert set_of(ends) == {(2 * number, 2 * number + 1, 2) for number in range(60_000)}
+
+
 def test_circles_are_the_strong_components_of_each_day(spark):
     two_rings = [*chain("r", 30), ("r029", "r000"), ("r005", "s000"), *chain("s", 3), ("s002", "s000")]
     days = {-24: two_rings, 0: random_edges(2, 40, 75) * 2, 24: [("n1", "n2")], 48: [("n2", "n1")]}
